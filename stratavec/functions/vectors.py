@@ -45,6 +45,13 @@ def norm(vector: str) -> Column:
     return F.expr(f"aggregate({vector}, 0D, (length, x) -> hypot(length, x))")
 
 
+def unit(vector: str) -> Column:
+    """A usable vector scaled to length 1. Dividing by its largest component first rules out overflow."""
+    peak = f"greatest(array_max({vector}), -array_min({vector}))"
+    scaled = f"transform({vector}, x -> x / peak / sqrt(total))"
+    return F.expr(f"transform(array({peak}), peak -> aggregate({vector}, 0D, (total, x) -> total + pow(x / peak, 2), total -> {scaled}))[0]")
+
+
 def divide(vector: str, divisor: str) -> Column:
     return F.expr(f"transform({vector}, x -> x / {divisor})")
 

@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import from_matrix, run_starts, to_matrix, to_numpy
+from stratavec.functions.draws import double
+from stratavec.functions.vectors import dot
 from stratavec.operators.embeddings import sound_vectors, unit_vectors
 from stratavec.operators.graph import edge_ends
 from stratavec.operators.joins import lookup, with_ends
 from stratavec.operators.regions import cut_edges, label_edges
 from stratavec.workspace import materialize, row_count
 
-# Sweeps that refine the rotations after the last region has got its first.
-SETTLING_SWEEPS = 1
+# The weight with which a region holds on to its present orientation where the evidence says little.
+INERTIA = 0.3
+# Sweeps end when no region is newly reached and the agreement with the evidence grows by less than this share.
+MIN_GAIN = 0.02
 # Vectors that are multiplied by one copy of their region's rotation.
 ROTATION_BLOCK = 50_000
 
@@ -66,21 +70,25 @@ def _rotations(evidence: DataFrame, dim: int) -> DataFrame:
     weighted = both_ways.selectExpr("region_id", "other", "transform(x, value -> value * weight) AS x", "y")
     ties = materialize(_sum_products(weighted, ["region_id", "other"], dim).withColumnRenamed("total", "x"))
     support = both_ways.groupBy("region_id").count().orderBy(F.desc("count"), "region_id").limit(1)
-    identity = f"transform(sequence(0, {dim * dim - 1}), i -> double(i % {dim + 1} = 0)) AS rotation"
-    rotations = root = materialize(support.selectExpr("region_id", identity))
+    identity = f"transform(sequence(0, {dim * dim - 1}), i -> double(i % {dim + 1} = 0))"
+    rotations = root = materialize(support.selectExpr("region_id", f"{identity} AS rotation", "0D AS agreement"))
 
     @F.arrow_udf("array<double>")
     def nearest_rotation(totals: pa.Array) -> pa.Array:
         left, _, right = np.linalg.svd(to_matrix(totals).reshape(-1, dim, dim))
         return from_matrix((left @ right).reshape(len(totals), -1))
 
-    settling = SETTLING_SWEEPS
-    while settling:
-        pulls = lookup(ties, rotations.toDF("other", "y"), ["other"], "inner").join(root, "region_id", "left_anti")
-        turned = _sum_products(pulls, ["region_id"], dim).select("region_id", nearest_rotation("total"))
-        placed, rotations = row_count(rotations), materialize(root.union(turned))
-        settling -= row_count(rotations) == placed
-    return rotations
+    held = F.expr(f"zip_with(total, coalesce(rotation, {identity}), (pull, now) -> pull + {double(INERTIA)} * now)")
+    reached, agreement = 1, 0.0
+    while True:
+        pulls = lookup(ties, rotations.selectExpr("region_id AS other", "rotation AS y"), ["other"], "inner")
+        totals = _sum_products(pulls, ["region_id"], dim).join(root, "region_id", "left_anti")
+        turned = totals.join(rotations, "region_id", "left").withColumn("rotation", nearest_rotation(held))
+        rotations = materialize(root.union(turned.select("region_id", "rotation", dot("total", "rotation"))))
+        before = reached, agreement + MIN_GAIN * abs(agreement)
+        reached, agreement = rotations.agg(F.count("*"), F.sum("agreement")).first()
+        if (reached, agreement) <= before:
+            return rotations.drop("agreement")
 
 
 def _sum_products(rows: DataFrame, keys: list[str], dim: int) -> DataFrame:

@@ -63,10 +63,8 @@ def sum_vectors(embeddings: Sequence[DataFrame], dim: int) -> DataFrame:
     """(vertex, vector_count, vector): the sum of each vertex's vectors. A width other than `dim` is an error."""
     rows = reduce(DataFrame.union, (embedding.select("vertex", "vector") for embedding in embeddings))
     failure = f"raise_error(concat('a vector of vertex ', vertex, ' is not {dim} wide'))"
-    return rows.groupBy("vertex").agg(
-        F.expr(f"count(IF(array_size(vector) = {dim}, 1, {failure})) AS vector_count"),
-        vector_sum("vector", dim).alias("vector"),
-    )
+    checked = rows.where(f"IF(array_size(vector) = {dim}, true, {failure})")
+    return checked.groupBy("vertex").agg(F.count("*").alias("vector_count"), vector_sum("vector", dim).alias("vector"))
 
 
 def merge_levels(blocks: DataFrame, levels: Sequence[Level]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stratavec.functions.vectors import divide, is_finite, is_sound, is_usable, is_zero, norm, vector_sum, zeros
+from stratavec.functions.vectors import divide, is_finite, is_sound, is_usable, is_zero, norm, unit, vector_sum, zeros
 from stratavec.operators.graph import neighbor_pairs, vertex_set
 from stratavec.operators.joins import lookup
 from stratavec.operators.sizing import reusable
@@ -30,9 +30,7 @@ def usable_vectors(embedding: DataFrame, dim: int) -> DataFrame:
 
 def unit_vectors(embedding: DataFrame, dim: int) -> DataFrame:
     """The usable rows with `unit`, the vector scaled to length 1, in place of `vector`."""
-    measured = usable_vectors(embedding, dim).withColumn("length", norm("vector"))
-    # Naming `length` twice keeps the optimizer from moving its computation into the loop over components.
-    return measured.withColumn("unit", F.when(F.col("length") > 0, divide("vector", "length"))).drop("vector", "length")
+    return usable_vectors(embedding, dim).withColumn("unit", unit("vector")).drop("vector")
 
 
 def preview_embeddings(embedding: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

@@ -78,7 +78,8 @@ def partition_hierarchy(vertices: DataFrame, edges: DataFrame, options: Options
             if options.border == "endpoints":
                 vertices = materialize(vertex_set(edges))
             width -= next_width(size, row_count(vertices), width)
-        levels.append(Level(depth, width, total_width(levels), zero_vector=narrow and not few))
+        regions = 1 if few or narrow else min(options.regions, size)
+        levels.append(Level(depth, width, total_width(levels), narrow and not few, regions))
 
     labels, labelled = (reduce(DataFrame.unionByName, parts[1:] or parts) for parts in (all_labels, all_edges))
     return Hierarchy(levels, all_vertices, labels, labelled)

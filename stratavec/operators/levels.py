@@ -14,12 +14,17 @@ MAX_LEVELS = 1024
 
 
 class Level(NamedTuple):
-    """One graph of the hierarchy. Its block is `dim` wide and starts at `dim_offset`."""
+    """One graph of the hierarchy. Its block is `dim` wide and starts at `dim_offset`.
+
+    `zero_vector` flags a level that is too narrow to be worth training. `regions` is the number of regions that
+    were started on it; it is not known for a stored level.
+    """
 
     depth: int
     dim: int
     dim_offset: int = 0
     zero_vector: bool = False
+    regions: int | None = None
 
 
 def stack_levels(levels: Iterable[tuple[int, int, bool]]) -> list[Level]:
