@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def is_well_formed(path: str) -> Column:
     """At least one id, and none that is null or negative. False, never null, otherwise."""
-    return F.expr(f"(size({path}) > 0 AND forall({path}, id -> id >= 0)) IS TRUE")
+    # array_contains is null, not false, for an array with a null element.
+    return F.expr(f"(array_min({path}) >= 0 AND NOT array_contains({path}, -1L)) IS TRUE")
 
 
 def is_complete(path: str, walk_length: int) -> Column:

@@ -10,8 +10,13 @@ COSINE_DECIMALS = 9
 
 
 def is_finite(vector: str) -> Column:
-    """No component is null, NaN or infinite. False, never null, for a null vector."""
-    return F.expr(f"forall({vector}, x -> abs(x) < double('Infinity')) IS TRUE")
+    """There are components, and none is null, NaN or infinite. False, never null, otherwise."""
+    # array_contains is null, not false, for an array with a null element.
+    return F.expr(f"({_peak(vector)} < double('Infinity') AND NOT array_contains({vector}, double('NaN'))) IS TRUE")
+
+
+def _peak(vector: str) -> str:
+    return f"greatest(array_max({vector}), -array_min({vector}))"
 
 
 def is_sound(vector: str, width: int | Column) -> Column:
@@ -20,7 +25,7 @@ def is_sound(vector: str, width: int | Column) -> Column:
 
 
 def is_zero(vector: str) -> Column:
-    return F.expr(f"forall({vector}, x -> x = 0)")
+    return F.expr(f"{_peak(vector)} = 0")
 
 
 def is_usable(vector: str, width: int | Column) -> Column:
@@ -47,9 +52,9 @@ def norm(vector: str) -> Column:
 
 def unit(vector: str) -> Column:
     """A usable vector scaled to length 1. Dividing by its largest component first rules out overflow."""
-    peak = f"greatest(array_max({vector}), -array_min({vector}))"
-    scaled = f"transform({vector}, x -> x / peak / sqrt(total))"
-    return F.expr(f"transform(array({peak}), peak -> aggregate({vector}, 0D, (total, x) -> total + pow(x / peak, 2), total -> {scaled}))[0]")
+    scaled = f"length -> transform({vector}, x -> x / peak / length)"
+    measured = f"peak -> aggregate({vector}, 0D, (length, x) -> hypot(length, x / peak), {scaled})"
+    return F.expr(f"transform(array({_peak(vector)}), {measured})[0]")
 
 
 def divide(vector: str, divisor: str) -> Column:

@@ -106,7 +106,8 @@ GROUP BY region_id"""
 def walk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored walk a verdict against the current edges and regions."""
     tables = GraphTables(spark, data_dir)
-    return walk_checks.walk_audit(tables.read("walk_log"), tables.labelled_edges, tables.stored_labels, Options.walk_length)
+    log = tables.read("walk_log")
+    return walk_checks.walk_audit(log, tables.labelled_edges, tables.stored_labels, Options.walk_length)
 
 
 WALK_VERDICTS_SQL = f"""{VIEWS},

@@ -51,7 +51,9 @@ def _evidence(units: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFram
     """(one, other, weight, one_unit, other_unit): directions in two regions that should coincide."""
     own = materialize(units.join(labels, ["region_id", "vertex"]))
     twice = own.selectExpr("vertex", "region_id AS one", "unit AS one_unit").join(units, "vertex")
-    twice = twice.where("one != region_id").selectExpr("one", "region_id AS other", "1D AS weight", "one_unit", "unit AS other_unit")
+    twice = twice.where("one != region_id").selectExpr(
+        "one", "region_id AS other", "1D AS weight", "one_unit", "unit AS other_unit"
+    )
 
     # An edge counts less the more cut edges its ends have, so that hubs do not decide the rotation.
     cut = materialize(cut_edges(label_edges(edges, labels)).select("src", "dst"))
@@ -65,9 +67,12 @@ def _evidence(units: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFram
 def _rotations(evidence: DataFrame, dim: int) -> DataFrame:
     """(region_id, rotation). In each sweep every region turns to fit its neighbours that have a rotation."""
     both_ways = evidence.selectExpr(
-        "weight", "stack(2, one, other, other_unit, one_unit, other, one, one_unit, other_unit) AS (region_id, other, x, y)"
+        "stack(2, one, other, other_unit, one_unit, other, one, one_unit, other_unit) AS (region_id, other, x, y)",
+        "weight",
     )
-    weighted = both_ways.selectExpr("region_id", "other", "transform(x, value -> value * weight) AS x", "y")
+    # Ranges keep a small pair of regions in one task and let a large pair span many.
+    ranged = both_ways.repartitionByRange("region_id", "other", F.expr("xxhash64(x[0], y[0])"))
+    weighted = ranged.selectExpr("region_id", "other", "transform(x, value -> value * weight) AS x", "y")
     ties = materialize(_sum_products(weighted, ["region_id", "other"], dim).withColumnRenamed("total", "x"))
     support = both_ways.groupBy("region_id").count().orderBy(F.desc("count"), "region_id").limit(1)
     identity = f"transform(sequence(0, {dim * dim - 1}), i -> double(i % {dim + 1} = 0))"
@@ -113,7 +118,8 @@ def _sum_products(rows: DataFrame, keys: list[str], dim: int) -> DataFrame:
             yield as_row(key, sum(product for _, product in run))
 
     def across_tasks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_row(tuple(part.as_py() for part in key), sum(to_matrix(batch["total"]).sum(axis=0) for batch in batches))
+        total = sum(to_matrix(batch["total"]).sum(axis=0) for batch in batches)
+        yield as_row(tuple(part.as_py() for part in key), total)
 
     partial = rows.select(*keys, "x", "y").sortWithinPartitions(*keys).mapInArrow(within_task, schema)
     return partial.groupBy(*keys).applyInArrow(across_tasks, schema)
@@ -127,10 +133,13 @@ def _rotate(members: DataFrame, rotations: DataFrame, dim: int) -> DataFrame:
         if rotation.num_rows:
             matrix = matrix @ to_matrix(rotation["rotation"]).reshape(dim, dim)
         aligned = np.full(len(matrix), rotation.num_rows > 0)
-        return pa.table([vectors["vertex"], vectors["region_id"], aligned, from_matrix(matrix)], ["vertex", "region_id", "aligned", "vector"])
+        ids = {name: vectors[name] for name in ("vertex", "region_id")}
+        return pa.table({**ids, "aligned": aligned, "vector": from_matrix(matrix)})
 
     blocks = materialize(members.groupBy("region_id").agg(F.expr(f"ceil(count(*) / {ROTATION_BLOCK}) AS blocks")))
     vectors = lookup(members, blocks, ["region_id"], "inner").selectExpr("*", "pmod(xxhash64(vertex), blocks) AS block")
-    copies = rotations.join(blocks, "region_id").selectExpr("region_id AS region", "rotation", "explode(sequence(0L, blocks - 1)) AS copy")
+    copies = rotations.join(blocks, "region_id").selectExpr(
+        "region_id AS region", "rotation", "explode(sequence(0L, blocks - 1)) AS copy"
+    )
     paired = vectors.groupBy("region_id", "block").cogroup(copies.groupBy("region", "copy"))
     return paired.applyInArrow(turn, "vertex bigint, region_id bigint, aligned boolean, vector array<double>")

@@ -34,7 +34,8 @@ def link_classifier(examples: DataFrame, units: DataFrame) -> DataFrame:
     if not pairs.selectExpr("max(label) > min(label)").first()[0]:
         return open_pairs.selectExpr("pair_id", "src", "dst", "double(NULL) AS probability")
     model = LogisticRegression(maxIter=12, regParam=0.01, tol=1e-4).fit(pairs.where("label IS NOT NULL"))
-    return model.transform(open_pairs).select("pair_id", "src", "dst", vector_to_array("probability")[1].alias("probability"))
+    scored = model.transform(open_pairs)
+    return scored.select("pair_id", "src", "dst", vector_to_array("probability")[1].alias("probability"))
 
 
 def classify_vertices(register: DataFrame, units: DataFrame, dim: int) -> DataFrame:

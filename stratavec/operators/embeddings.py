@@ -102,10 +102,11 @@ def valid_updates(updates: DataFrame, dim: int) -> DataFrame:
 
 def invalid_updates(updates: DataFrame, dim: int) -> DataFrame:
     """The other rows, with the `verdict` 'bad_id' or 'damaged_vector'."""
-    return updates.where(~_is_valid_update(dim)).selectExpr("*", "IF(vertex >= 0, 'damaged_vector', 'bad_id') AS verdict")
+    verdict = F.expr("IF(vertex >= 0, 'damaged_vector', 'bad_id')")
+    return updates.where(~_is_valid_update(dim)).withColumn("verdict", verdict)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Per vertex, the update written last, and of those the highest id. Rows without either lose to all others."""
     winner = F.expr("max(struct(written_at, update_id, vector)) AS winner")
-    return updates.groupBy("vertex").agg(winner).select("vertex", "winner.update_id", "winner.written_at", "winner.vector")
+    return updates.groupBy("vertex").agg(winner).select("vertex", "winner.*")

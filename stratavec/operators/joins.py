@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from stratavec.operators.sizing import fits_broadcast, is_small, reusable, task_count
+from stratavec.operators.sizing import fits_broadcast, is_small, reusable, spread, table_bytes, task_count
 from stratavec.workspace import materialize, row_count
 
 LANE_ROWS = 20_000
 SAMPLE_SHARE = 0.01
 # Bounds the broadcast list. A key that misses it holds under 1/MAX_HOT_KEYS of the rows and joins unsplit.
 MAX_HOT_KEYS = 100_000
+# Spark sizes a stage by its input, the vertices. With more edges than this behind them, it pays to spread them.
+EDGES_PER_TASK = 400_000
 
 
 def level_keys(rows: DataFrame) -> list[str]:
@@ -105,12 +107,14 @@ class LoopEdges:
 
     def __init__(self, edges: DataFrame) -> None:
         self.edges = materialize(edges)
-        self._broadcast = fits_broadcast(self.edges)
+        self._broadcast = fits_broadcast(edges.sparkSession, table_bytes(row_count(self.edges), len(edges.columns)))
         self._hubs = None if self._broadcast else hot_keys(self.edges, ["src"])
 
     def carry(self, values: DataFrame) -> DataFrame:
         """Every edge that leaves a `vertex` of `values`, with that vertex's other columns."""
         values = values.withColumnRenamed("vertex", "src")
-        if self._broadcast:
-            return values.join(F.broadcast(self.edges), "src")
-        return lane_join(self.edges, values, ["src"], "inner", self._hubs)
+        if not self._broadcast:
+            return lane_join(self.edges, values, ["src"], "inner", self._hubs)
+        if row_count(self.edges) > EDGES_PER_TASK:
+            values = spread(values, "src")
+        return values.join(F.broadcast(self.edges), "src")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratavec.workspace import materialize, row_count
+from stratavec.workspace import materialize
 
 # A loop joins the same table many times, which repays a larger broadcast than Spark allows one join.
-LOOP_BROADCAST_FACTOR = 16
+LOOP_BROADCAST_FACTOR = 24
 MAX_BROADCAST_BYTES = 256 << 20
+MAX_HASH_TABLE_BYTES = 64 << 20
 
 _SCAN_NODES = {"Project", "Filter", "Generate", "Union", "SubqueryAlias", "LogicalRelation", "LocalRelation"}
 
@@ -19,8 +21,9 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash `rows` over all tasks. Unlike an ordinary shuffle, this one is not merged for being small."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    """Deal `rows` over all tasks, equal keys together. This shuffle is never merged for being small."""
+    # With the bare keys, Spark would drop it in favour of an earlier shuffle by them, and merge that one.
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -30,13 +33,19 @@ def is_small(rows: DataFrame) -> bool:
     return all(int(str(leaves.apply(i).stats().sizeInBytes())) <= threshold for i in range(leaves.size()))
 
 
-def fits_broadcast(table: DataFrame, extra_bytes: int = 0) -> bool:
-    """Whether a loop may broadcast `table`, going by its exact row count.
+def table_bytes(rows: int, columns: int) -> int:
+    """The memory that a join's hash table needs for rows of fixed-width columns."""
+    return rows * (8 * columns + 16)
 
-    Every column counts as eight bytes; `extra_bytes` is what arrays and maps hold beyond that.
-    """
-    budget = min(LOOP_BROADCAST_FACTOR * _broadcast_threshold(table.sparkSession), MAX_BROADCAST_BYTES)
-    return row_count(table) * (8 * len(table.columns) + 16) + extra_bytes <= budget
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a loop may broadcast a table of `size` bytes. Never so in a session that forbids broadcasts."""
+    return size <= min(LOOP_BROADCAST_FACTOR * _broadcast_threshold(spark), MAX_BROADCAST_BYTES)
+
+
+def fits_hash_join(spark: SparkSession, size: int) -> bool:
+    """Whether each task can hold its share of an evenly keyed table of `size` bytes, which saves sorting."""
+    return size <= MAX_HASH_TABLE_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def approx_neighbor_overlap(edges: DataFrame, sketch_size: int = 256) -> DataFra
     sketches = smallest.groupBy("vertex").agg(F.collect_list("hashed").alias("sketch"))
     matched = with_ends(pairs.where("low != high").select("low", "high"), sketches, "inner", ends=("low", "high"))
     merged = matched.selectExpr(
-        "low", "high", "array_union(low_sketch, high_sketch) AS either", "array_intersect(low_sketch, high_sketch) AS shared"
+        "*", "array_union(low_sketch, high_sketch) AS either", "array_intersect(low_sketch, high_sketch) AS shared"
     )
     sampled = f"array_intersect(shared, slice(sort_array(either), 1, {sketch_size}))"
     jaccard = f"IF(size(either) <= {sketch_size}, size(shared) / size(either), size({sampled}) / {sketch_size})"
@@ -50,7 +50,7 @@ def approx_reach(vertices: DataFrame, edges: DataFrame, hops: int = 3) -> DataFr
     owner = F.expr("dst AS vertex")
     sketches = routes.edges.groupBy(owner).agg(F.hll_sketch_agg("src", REACH_BITS).alias("sketch"))
     for _ in range(hops - 1):
-        sketches = routes.carry(spread(sketches, "vertex")).groupBy(owner).agg(F.hll_union_agg("sketch").alias("sketch"))
+        sketches = routes.carry(sketches).groupBy(owner).agg(F.hll_union_agg("sketch").alias("sketch"))
     return sketches.selectExpr("vertex", "hll_sketch_estimate(sketch) AS reach")
 
 
@@ -64,5 +64,5 @@ def approx_graph_growth(sightings: DataFrame) -> DataFrame:
     )
     # The window sees one row per calendar day, whatever the size of the log.
     so_far = Window.orderBy("seen_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(name) for name in ("vertices", "edges"))
-    return daily.select("seen_day", F.sum("sightings").over(so_far).alias("sightings"), *estimates)
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)) for name in ("vertices", "edges")}
+    return daily.withColumns({"sightings": F.sum("sightings").over(so_far), **estimates})

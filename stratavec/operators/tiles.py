@@ -41,7 +41,9 @@ def assign_tiles(members: DataFrame) -> DataFrame:
         "explode(sequence(0L, IF(keep IS NULL, seeker_blocks, candidate_blocks) - 1)) AS other",
     )
     return copies.selectExpr(
-        *members.columns, "IF(keep IS NULL, other, own) AS seeker_block", "IF(keep IS NULL, own, other) AS candidate_block"
+        *members.columns,
+        "IF(keep IS NULL, other, own) AS seeker_block",
+        "IF(keep IS NULL, own, other) AS candidate_block",
     )
 
 
@@ -55,8 +57,8 @@ def match_tiles(tiled: DataFrame) -> DataFrame:
             for start, end in pairwise([*run_starts(*(to_numpy(rows[key]) for key in _TILE)), len(ids)]):
                 split = end - np.count_nonzero(keep[start:end])
                 if start < split < end:
-                    seekers, candidates = slice(split, end), slice(start, split)
-                    found.append(best_matches(ids[seekers], units[seekers], keep[seekers], ids[candidates], units[candidates]))
+                    seekers = ids[split:end], units[split:end], keep[split:end]
+                    found.append(best_matches(*seekers, ids[start:split], units[start:split]))
             if found:
                 yield match_batch(found)
 

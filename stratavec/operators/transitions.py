@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stratavec.functions.draws import double
 from stratavec.operators.graph import link_sides, links
 from stratavec.operators.joins import lookup, with_ends
-from stratavec.operators.sizing import spread
+from stratavec.operators.sizing import task_count
 from stratavec.operators.triangles import closed_steps
 from stratavec.options import require_positive
 from stratavec.workspace import materialize
@@ -85,7 +85,8 @@ def transition_probs(walkable: DataFrame, p: float, q: float) -> DataFrame:
         f"returns * {back} + common + outward * {away} AS total",
         f"explode(sequence(0L, ceil((returns + common + outward) / {SUCCESSORS_PER_PAGE}) - 1)) AS page",
     )
-    steps = spread(lookup(steps, successors, ["cur", "page"], "inner"), "prev", "cur", "page")
+    steps = lookup(steps, successors, ["cur", "page"], "inner")
+    steps = steps.repartition(task_count(steps.sparkSession), "prev", "cur", "page")
     moves = steps.join(shared, ["prev", "cur", "page"], "left").selectExpr("*", "explode(successors) AS nxt")
     return moves.selectExpr(
         "prev",

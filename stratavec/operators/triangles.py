@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratavec.operators.joins import level_keys, lookup, with_ends
-from stratavec.operators.sizing import reusable, spread
+from stratavec.operators.sizing import reusable, task_count
 from stratavec.workspace import materialize
 
 
@@ -29,7 +29,8 @@ def closed_steps(pairs: DataFrame) -> DataFrame:
         "IF(low_count <= high_count, struct(high AS id, up AS there, down AS back),"
         " struct(low AS id, down AS there, up AS back)) AS link",
     )
-    lists = materialize(spread(filed, *scope, "a").groupBy(*scope, "a").agg(F.collect_list("link").alias("links")))
+    filed = filed.repartition(task_count(pairs.sparkSession), *scope, "a")
+    lists = materialize(filed.groupBy(*scope, "a").agg(F.collect_list("link").alias("links")))
 
     sides = lists.selectExpr(*scope, "a", "links AS a_links", "inline(links) AS (b, ab, ba)")
     met = lookup(sides, lists.selectExpr(*scope, "a AS b", "links AS b_links"), [*scope, "b"], "inner")
@@ -39,7 +40,7 @@ def closed_steps(pairs: DataFrame) -> DataFrame:
         *("a", "b", "c", "ab", "ba"),
         *(f"{end}_links[int(array_position({end}_ids, c)) - 1] AS {end}_link" for end in "ab"),
     )
-    tags = {"ab": "ab", "ba": "ba", "ac": "a_link.there", "ca": "a_link.back", "bc": "b_link.there", "cb": "b_link.back"}
+    tags = dict(ab="ab", ba="ba", ac="a_link.there", ca="a_link.back", bc="b_link.there", cb="b_link.back")
     routes = ", ".join(f"{x}, {y}, {z}, {tags[x + y]}, {tags[y + z]}" for x, y, z in permutations("abc"))
     steps = corners.selectExpr(*scope, f"stack(6, {routes}) AS (prev, cur, nxt, tag_in, tag_out)")
     return steps.where("tag_in IS NOT NULL AND tag_out IS NOT NULL")

@@ -21,7 +21,8 @@ def walk_audit(log: DataFrame, labelled: DataFrame, labels: DataFrame, walk_leng
     The verdict is the first that applies of 'malformed', 'missing_edge', 'self_loop', 'wrong_region', 'short'
     and 'ok'. `bad_hops` counts the hops that are no walkable edge of the walk's region; null if malformed.
     """
-    walks = reusable(log.select("walk_id", "region_id", F.when(is_well_formed("path"), F.col("path")).alias("path")).distinct())
+    path = F.when(is_well_formed("path"), F.col("path")).alias("path")
+    walks = reusable(log.select("walk_id", "region_id", path).distinct())
     malformed = walks.where("path IS NULL").selectExpr("walk_id", "'malformed' AS verdict", "int(NULL) AS bad_hops")
 
     lone = walks.where("size(path) = 1").selectExpr("walk_id", "region_id AS filed_under", "get(path, 0) AS vertex")
@@ -32,7 +33,7 @@ def walk_audit(log: DataFrame, labelled: DataFrame, labels: DataFrame, walk_leng
     )
 
     hops = walks.where("size(path) > 1").selectExpr("*", "posexplode(path) AS (place, dst)").where("place > 0")
-    hops = hops.selectExpr("walk_id", "region_id", "size(path) AS length", "place", "get(path, place - 1) AS src", "dst")
+    hops = hops.selectExpr("* EXCEPT (path)", "size(path) AS length", "get(path, place - 1) AS src")
     inside = "(src_region <=> region_id AND dst_region <=> region_id)"
     longer = lookup(hops, labelled, ["src", "dst"]).groupBy("walk_id").agg(
         F.expr(

@@ -11,7 +11,7 @@ for any p and q, takes constant time, and needs space per triangle rather than p
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stratavec.operators.graph import links
 from stratavec.operators.joins import lane_join, level_keys, lookup
 from stratavec.operators.ranking import number_rows
-from stratavec.operators.sizing import fits_broadcast
+from stratavec.operators.sizing import fits_broadcast, fits_hash_join, table_bytes, task_count
 from stratavec.operators.triangles import closed_steps
 from stratavec.workspace import materialize, row_count
 
@@ -42,34 +42,41 @@ class WalkGraph:
         edges: (edge_no, region_id, src, dst) with the `first` and `degree` of `dst`. For biased walks also
             `back`, the number of the opposite edge if there is one, `common`, and the map `swaps`.
         overflow: (edge_no, slot, swapped), the swaps of edges with too many for one row; None if none has.
-        small: whether `edges` passed the size check for broadcasting.
+        size: an upper bound on the bytes of the columns of `edges` that a step joins.
     """
 
     spans: DataFrame
     edges: DataFrame
-    small: bool
+    size: int
     overflow: DataFrame | None = None
 
     @property
     def biased(self) -> bool:
         return "back" in self.edges.columns
 
+    @property
+    def broadcast(self) -> bool:
+        return fits_broadcast(self.edges.sparkSession, self.size)
+
     def cross(self, walkers: DataFrame, how: str, hot: DataFrame | None = None) -> DataFrame:
         """Give each walker the `dst` of its `edge_no` and what it needs to choose the step after."""
-        steps = self.edges.drop("depth", "region_id", "src")
-        if self.small:
-            return walkers.join(F.broadcast(steps), "edge_no", how)
+        spark, steps = walkers.sparkSession, self.edges.drop("depth", "region_id", "src")
+        if self.broadcast:
+            # coalesce moves no rows. It keeps the steps from fusing into a method too long for the JVM to compile.
+            return walkers.join(F.broadcast(steps), "edge_no", how).coalesce(task_count(spark))
+        if fits_hash_join(spark, self.size):
+            steps = steps.hint("shuffle_hash")
         return lane_join(walkers, steps, ["edge_no"], how, hot)
 
     def resolve_slots(self, walkers: DataFrame) -> DataFrame:
         """Add `chosen`, the edge number that the `slot` of a walker who crossed `edge_no` stands for."""
         if not self.biased:
             return walkers.selectExpr("*", "first + slot AS chosen")
-        place = "coalesce(swaps[slot], slot)"
+        place = "coalesce(swaps[try_cast(slot AS int)], slot)"
         if self.overflow is not None:
-            keyed = walkers.selectExpr("*", f"IF(common > {INLINE_SWAPS} AND slot >= 0, edge_no, {NO_EDGE}) AS wide")
+            keyed = walkers.selectExpr("*", f"IF({_is_wide()} AND slot >= 0, edge_no, {NO_EDGE}) AS wide")
             walkers = keyed.join(self.overflow.withColumnRenamed("edge_no", "wide"), ["wide", "slot"], "left")
-            place = "coalesce(swapped, swaps[slot], slot)"
+            place = f"coalesce(swapped, {place})"
         chosen = f"IF(slot = {RETURN_SLOT}, back, place + IF(place >= back, 1, 0))"
         return walkers.selectExpr("*", f"first + {place} AS place", f"{chosen} AS chosen")
 
@@ -82,7 +89,7 @@ def index_walkable(walkable: DataFrame, biased: bool = False) -> WalkGraph:
         F.expr("min(edge_no) AS first"), F.expr("count(*) AS degree")
     )
     edges = materialize(lookup(numbered, spans.drop("region_id").withColumnRenamed("vertex", "dst"), [*scope, "dst"]))
-    graph = WalkGraph(spans, edges, fits_broadcast(edges))
+    graph = WalkGraph(spans, edges, table_bytes(row_count(edges), 4))
     return add_bias(graph) if biased else graph
 
 
@@ -96,13 +103,20 @@ def add_bias(graph: WalkGraph) -> WalkGraph:
     counts = closed.groupBy("edge_no").agg(F.count("*").alias("common"))
     edges = materialize(edges.join(counts, "edge_no", "left").fillna(0, ["common"]))
     inline, overflow = closed, None
-    if edges.where(f"common > {INLINE_SWAPS}").count():
-        wide = materialize(edges.where(f"common > {INLINE_SWAPS}").select("edge_no", "first", "back", "common"))
+    total, any_wide = edges.selectExpr("coalesce(sum(common), 0)", f"any({_is_wide()})").first()
+    if any_wide:
+        wide = materialize(edges.where(_is_wide()).select("edge_no", "first", "back", "common"))
         marked = lookup(closed, wide, ["edge_no"])
         inline, overflow = marked.where("common IS NULL"), _swap_rows(wide, marked.where("common IS NOT NULL"))
 
     edges = materialize(_with_swap_maps(edges, inline))
-    return replace(graph, edges=edges, overflow=overflow, small=fits_broadcast(edges, 32 * row_count(closed)))
+    # Seven columns and a map's header per edge, and at most two int pairs per common successor.
+    return WalkGraph(graph.spans, edges, table_bytes(row_count(graph.edges), 12) + 16 * total, overflow)
+
+
+def _is_wide() -> str:
+    """The swaps of an edge are too many, or too large, for a map of ints."""
+    return f"(common > {INLINE_SWAPS} OR common > 0 AND degree >= {2**31})"
 
 
 def _place(successor: str) -> str:
@@ -115,8 +129,8 @@ def _with_swap_maps(edges: DataFrame, closed: DataFrame) -> DataFrame:
     lists = closed.groupBy("edge_no").agg(F.sort_array(F.collect_list("successor")).alias("successors"))
     placed = edges.join(lists, "edge_no", "left").selectExpr(
         "*",
-        f"transform(successors, successor -> {_place('successor')}) AS places",
-        "sequence(0L, array_size(successors) - 1) AS front",
+        f"transform(successors, successor -> int({_place('successor')})) AS places",
+        "sequence(0, array_size(successors) - 1) AS front",
     )
     split = placed.selectExpr("*", "array_except(front, places) AS inside", "array_except(places, front) AS behind")
     return split.selectExpr(*edges.columns, "map_from_arrays(inside || behind, behind || inside) AS swaps")

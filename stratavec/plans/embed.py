@@ -158,8 +158,7 @@ def sample_corpus(labelled: DataFrame, options: Options, graph: WalkGraph | None
     elif options.sampler == "forking":
         walks = branching_walks(graph, options)
     else:
-        walks = random_walks(graph, None, options)
-    walks = corpus.complete_walks(walks, options.walk_length)
+        walks = random_walks(graph, None, options, keep_short=False)
     if options.distinct_walks:
         walks = corpus.distinct_walks(walks)
     if options.max_walks is not None:

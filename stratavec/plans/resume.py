@@ -38,7 +38,7 @@ class ResumableRun:
             if changed := [name for name, value in json.loads(settings).items() if stored.get(name) != value]:
                 raise ValueError(f"cannot resume the run in {run_dir} with different {', '.join(changed)}")
         self.run_no = 1 if earlier is None else earlier.run_no + 1
-        starts.replace(self._spark.range(1, numPartitions=1).select(F.lit(self.run_no).alias("run_no"), F.lit(settings).alias("settings")))
+        starts.replace(self._spark.sql("SELECT ? AS run_no, ? AS settings", [self.run_no, settings]))
 
     def pending_levels(self) -> list[Level]:
         """The levels that no start has finished, shallowest first."""
@@ -67,13 +67,14 @@ class ResumableRun:
         """(vertex, vector), the same as `embed_hierarchy` gives in one go. All levels must be finished."""
         if pending := self.pending_levels():
             raise ValueError(f"levels {[level.depth for level in pending]} are not trained yet")
-        return assemble(self._hierarchy, self.blocks().where("learned").withColumnRenamed("block", "vector"), self._options)
+        learned = self.blocks().where("learned").withColumnRenamed("block", "vector")
+        return assemble(self._hierarchy, learned, self._options)
 
     def _store(self, depth: int) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._run_dir}/level_{depth}", _LEVEL_SCHEMA)
 
     def _settings(self) -> str:
-        tables = self._hierarchy.vertices, self._hierarchy.edges
-        hashes = reduce(DataFrame.union, (table.select(F.xxhash64(*sorted(table.columns)).alias("row")) for table in tables))
+        edges = self._hierarchy.edges.selectExpr("xxhash64(depth, src, dst, src_region, dst_region) AS row")
+        hashes = edges.union(self._hierarchy.vertices.selectExpr("xxhash64(vertex)"))
         fingerprint = hashes.agg(F.count("*"), F.bit_xor("row")).first()
         return json.dumps({**asdict(self._options), "levels": self._hierarchy.levels, "graph": list(fingerprint)})

@@ -20,6 +20,7 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles longer methods, and sums over wide vectors would exceed that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -22,13 +22,13 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     Null, blank and comment lines are skipped. A line is accepted if its first two fields are digits that fit
     a bigint; further fields do not matter.
     """
-    ids = {end: F.regexp_extract("line", _EDGE_LINE, group).try_cast("bigint") for group, end in enumerate(("src", "dst"), 1)}
+    src, dst = (F.regexp_extract("line", _EDGE_LINE, group).try_cast("bigint") for group in (1, 2))
     verdict = (
         F.when(F.col("src").isNotNull() & F.col("dst").isNotNull(), "accepted")
         .when(F.col("line").isNull() | F.col("line").rlike(_SKIPPED_LINE), "skipped")
         .otherwise("rejected")
     )
-    return lines.withColumns(ids).withColumn("verdict", verdict)
+    return lines.withColumns({"src": src, "dst": dst}).withColumn("verdict", verdict)
 
 
 def accepted_edges(parsed: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ class VersionedTable:
         SharedPath(self._spark, f"{folder}/{_MARKER}").touch()
 
     def _rows_of(self, version: _Version) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(version.folder).withColumn("_version", F.lit(version.number))
+        rows = self._spark.read.schema(self._schema).parquet(version.folder)
+        return rows.withColumn("_version", F.lit(version.number))
 
     def _no_rows(self) -> DataFrame:
         return self._spark.range(0).select(*(F.lit(None).alias(name) for name in self._schema.names)).limit(0)

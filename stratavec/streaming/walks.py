@@ -49,7 +49,11 @@ class WalkRefresh(StreamJob):
     """
 
     def __init__(
-        self, labels: DataFrame, folder: str | None = None, walk_length: int = Options.walk_length, seed: int = DEFAULT_SEED
+        self,
+        labels: DataFrame,
+        folder: str | None = None,
+        walk_length: int = Options.walk_length,
+        seed: int = DEFAULT_SEED,
     ) -> None:
         super().__init__(labels.sparkSession, folder)
         self._labels, self._options = labels, Options(walk_length=walk_length, seed=seed)
@@ -73,8 +77,8 @@ class WalkRefresh(StreamJob):
         affected = lookup(departures, walkable_edges(labelled).select("src").distinct(), ["src"], "inner")
         cut = stored.join(affected.groupBy("start_vertex").agg(F.min("place").alias("place")), "start_vertex")
         heads = cut.selectExpr("start_vertex", "region_id", "slice(path, 1, place + 1) AS path")
-        newcomers = connected_members(labelled).selectExpr("vertex AS start_vertex", "region_id", "array(vertex) AS path")
-        heads = heads.union(newcomers.join(stored, "start_vertex", "left_anti")).withColumn("rep", F.lit(batch_id))
+        starts = connected_members(labelled).selectExpr("vertex AS start_vertex", "region_id", "array(vertex) AS path")
+        heads = heads.union(starts.join(stored, "start_vertex", "left_anti")).withColumn("rep", F.lit(batch_id))
         self.walks.upsert(continue_walks(index_walkable(self.walkable.read()), heads, self._options), batch_id)
 
     def result(self) -> DataFrame:

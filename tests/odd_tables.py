@@ -12,7 +12,9 @@ START = datetime(2025, 3, 10, tzinfo=timezone.utc)
 def odd_rows():
     chance = random.Random(5)
     groups = {0: range(0, 16), 20: range(20, 32), -1: range(40, 46)}
-    edges = [(a, b) for group in groups.values() for a in group for b in group if chance.random() < 0.35]
+    # Region 20 is two communities, so that an embedding has something to learn there.
+    communities = {groups[0]: 0.35, groups[-1]: 0.35, range(20, 26): 0.7, range(26, 32): 0.7}
+    edges = [(a, b) for ids, density in communities.items() for a in ids for b in ids if chance.random() < density]
     edges += [(vertex, HUB) for vertex in range(32)] + [(HUB, vertex) for vertex in range(0, 32, 2)]
     edges += [(vertex, SINK) for vertex in range(0, 46, 5)] + [*pairwise([3, *range(100, 125)])]
     edges += [(60, 60), (61, 62), (62, 61), (HUGE, 0), (1, HUGE), (HUGE - 1, HUGE), (2**53 + 1, 2**53), (41, 22)]

@@ -84,7 +84,7 @@ def test_clusters_of_the_sample_embedding(spark, data_dir):
 def test_clusters_are_fewer_only_with_fewer_distinct_points(spark, distinct):
     angles = [0.0] * 200 + [10.0**-power for power in range(distinct - 1)]
     matrix = np.array([[np.cos(angle), np.sin(angle)] for angle in angles])
-    check_clusters(cluster_vertices(unit_frame(spark, matrix), 2, clusters=5), dict(enumerate(matrix)), min(distinct, 5))
+    check_clusters(cluster_vertices(unit_frame(spark, matrix), clusters=5), dict(enumerate(matrix)), min(distinct, 5))
 
 
 def test_link_model_ranks_held_out_pairs(spark, data_dir):

@@ -146,7 +146,8 @@ def test_only_regions_with_new_edges_are_retrained(spark, request, tmp_path, tab
 
 def test_tuning_saves_the_setting_that_predicts_links_best(spark, data_dir):
     report = keyed(jobs.tune_walk_bias(spark, data_dir))
-    assert {name: row[:2] for name, row in report.items()} == {"uniform": (1, 1), "outward": (2, 0.25), "local": (0.25, 2)}
+    settings = {name: row[:2] for name, row in report.items()}
+    assert settings == {"uniform": (1, 1), "outward": (2, 0.25), "local": (0.25, 2)}
     (best,) = [row for row in report.values() if row[4]]
     assert best[3] == max(row[3] for row in report.values())
 

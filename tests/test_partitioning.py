@@ -113,7 +113,9 @@ def test_a_small_graph_is_one_unflagged_level(spark):
     assert sorted(tuples(built.labels)) == [(1, vertex, 3, None) for vertex in (3, 4, 5)]
 
 
-@pytest.mark.parametrize("sizes, expected", [((9, 4, 128), 39), ((9, 9, 128), 64), ((0, 0, 128), 0), ((958, 24, 21), 0)])
+@pytest.mark.parametrize(
+    "sizes, expected", [((9, 4, 128), 39), ((9, 9, 128), 64), ((0, 0, 128), 0), ((958, 24, 21), 0)]
+)
 def test_width_passed_down(sizes, expected):
     assert hierarchy.next_width(*sizes) == expected
 

@@ -47,7 +47,8 @@ def test_growth_by_utc_day_in_any_time_zone(spark, tables):
     folder, graph = tables
     with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         growth = keyed(jobs.approx_graph_growth(spark, folder))
-    dated = sorted((row[3].date(), row[:2]) for row in read_rows(folder, "edge_log") if row[3] and row[:2] in graph.edges)
+    log = read_rows(folder, "edge_log")
+    dated = sorted((row[3].date(), row[:2]) for row in log if row[3] and row[:2] in graph.edges)
     exact, vertices, edges = {}, set(), set()
     for sightings, (day, edge) in enumerate(dated, 1):
         vertices.update(edge)

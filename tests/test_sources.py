@@ -48,7 +48,7 @@ def test_every_line_gets_one_verdict(spark):
         "skipped": [None, "", " \r\n", "#", "\n #1 2"],
         "rejected": ["1", "1 #2", "1 2#", "a b", f"1 {2**63}", " ", "\f1 2", "1 2\u0085", "１ ２"],
     }
-    lines = frame(spark, [("a", line) for group in verdicts.values() for line in group], "file_name string, line string")
+    lines = frame(spark, [(line,) for group in verdicts.values() for line in group], "line string")
     assert keyed(parse_edge_lines(lines).select("line", "verdict")) == {
         line: verdict for verdict, group in verdicts.items() for line in group
     }

@@ -10,7 +10,7 @@ from stratavec.jobs import corpus as jobs
 from stratavec.operators import training
 from stratavec.options import Options
 from tests.plain import closer_share, stored_walks, unit
-from tests.support import frame, keyed, tuples
+from tests.support import frame, keyed, tuples, vector_frame
 
 WALKS = "walk_id bigint, region_id bigint, path array<bigint>"
 
@@ -67,7 +67,7 @@ def test_a_model_depends_only_on_its_own_walks_and_the_seed(spark, monkeypatch):
 
 def test_training_continues_from_given_vectors(spark):
     given = {1: [1.0, 0.0, 0.5], 2: [0.0, -1.0, 0.25], 8: [1.0, 1.0, 1.0]}
-    initial = frame(spark, [(0, *item) for item in given.items()], "region_id bigint, vertex bigint, vector array<double>")
+    initial = vector_frame(spark, given).selectExpr("*", "0L AS region_id")
     model = fit(spark, [(0, 0, [1, 2, 3])], dim=3, options=Options(learning_rate=1e-6), initial=initial)
     assert model.keys() == {(0, 1), (0, 2), (0, 3)}
     assert all(model[0, vertex][1] == pytest.approx(given[vertex], abs=1e-4) for vertex in (1, 2))

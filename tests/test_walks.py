@@ -126,7 +126,9 @@ def test_step_weights_worked_by_hand(spark):
     walkable, edges = walkable_frame(spark, inside), edge_frame(spark, [*inside, (3, 4), (7, 0), (0, 0)])
     assert keyed(transitions.neighbor_overlap(walkable, edges, 2, 0.25), 2)[0, 1] == (1, 1, 5.5)
     steps = keyed(transitions.transition_probs(walkable, 2, 0.25), 3)
-    assert [steps[0, 1, nxt] for nxt in (0, 2, 3)] == [("return", 0.5, 1 / 11), ("common", 1, 2 / 11), ("outward", 4, 8 / 11)]
+    assert steps[0, 1, 0] == ("return", 0.5, 1 / 11)
+    assert steps[0, 1, 2] == ("common", 1, 2 / 11)
+    assert steps[0, 1, 3] == ("outward", 4, 8 / 11)
 
 
 @pytest.mark.parametrize("length, expected", [(1, [1, 1, 1, 1, 1]), (2, [2, 2, 1, 2, 2]), (4, [3, 2, 1, 4, 4])])
