@@ -34,15 +34,16 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))
 
 
-def pack_rows(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as float32 bytes, which Spark shuffles without looking at each component."""
-    data = pa.py_buffer(np.ascontiguousarray(matrix, dtype="<f4"))
-    return pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, data]).cast(pa.binary())
+def pack_rows(matrix: np.ndarray, dtype: str = "<f4") -> pa.Array:
+    """The rows of a matrix as bytes, which Spark shuffles without looking at each component."""
+    packed = np.ascontiguousarray(matrix, dtype=dtype)
+    row_type = pa.binary(packed.itemsize * matrix.shape[1])
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(packed)]).cast(pa.binary())
 
 
-def unpack_rows(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The inverse of `pack_rows`."""
-    return np.frombuffer(b"".join(to_numpy(column)), dtype="<f4").reshape(-1, width)
+def unpack_rows(column: pa.Array | pa.ChunkedArray, width: int, dtype: str = "<f4") -> np.ndarray:
+    """The inverse of `pack_rows`, as float32."""
+    return np.frombuffer(b"".join(to_numpy(column)), dtype=dtype).reshape(-1, width).astype(np.float32, copy=False)
 
 
 def run_starts(*keys: np.ndarray) -> np.ndarray:

@@ -71,10 +71,11 @@ def walk_vocabulary(walks: DataFrame, min_count: int = 1) -> DataFrame:
 def visit_counts(walks: DataFrame) -> DataFrame:
     """(region_id, vertex, freq, walks, starts): a vertex's occurrences, and the walks it is in and begins."""
     keys = model_keys(walks)
-    visits = walks.selectExpr(*keys, "path", "posexplode(path) AS (place, vertex)")
-    return visits.groupBy(*keys, "vertex").agg(
-        F.expr("count(*) AS freq"),
-        F.expr("count_if(array_position(path, vertex) = place + 1) AS walks"),
+    # Behind a path come its vertices once more, each of them once, to count the walk.
+    listed = walks.selectExpr(*keys, "size(path) AS length", "path || array_distinct(path) AS ids")
+    return listed.selectExpr("*", "posexplode_outer(ids) AS (place, vertex)").groupBy(*keys, "vertex").agg(
+        F.expr("count_if(place < length) AS freq"),
+        F.expr("count_if(place >= length) AS walks"),
         F.expr("count_if(place = 0) AS starts"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratavec.operators.graph import edge_ends, vertex_set
-from stratavec.operators.growth import grow_partitions, init_labels, sample_seeds, single_partition
+from stratavec.operators.growth import grow_from, sample_seeds, single_partition
 from stratavec.operators.joins import with_ends
 from stratavec.operators.levels import Level, at_levels, level_value, levels_table, total_width
 from stratavec.operators.regions import UNASSIGNED, border_share, cut_edges, label_edges
@@ -87,8 +87,8 @@ def partition_hierarchy(vertices: DataFrame, edges: DataFrame, options: Options
 
 def _split(vertices: DataFrame, edges: DataFrame, depth: int, options: Options) -> DataFrame:
     seed = options.seed ^ ((depth - 1) << 32)
-    labels = init_labels(vertices, sample_seeds(vertices, options.regions, seed))
-    return grow_partitions(edges, labels, seed, options.max_hops)
+    starts = sample_seeds(vertices, options.regions, seed).selectExpr("vertex", "vertex AS region_id")
+    return grow_from(vertices, edges, starts, seed, options.max_hops)
 
 
 def _at_depth(rows: DataFrame, depth: int) -> DataFrame:

@@ -101,13 +101,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 class LoopEdges:
     """An edge table that a loop joins again and again with one row per `src`.
 
-    It is stored and measured once. Within the broadcast bound it is broadcast; beyond it the join is
-    shuffled, with the edges of hubs spread over lanes.
+    Within the broadcast bound it is broadcast; beyond it the join is shuffled, with the edges of hubs spread
+    over lanes. The edges are stored and counted first, unless they are a view of stored tables and `count` is given.
     """
 
-    def __init__(self, edges: DataFrame) -> None:
-        self.edges = materialize(edges)
-        self._broadcast = fits_broadcast(edges.sparkSession, table_bytes(row_count(self.edges), len(edges.columns)))
+    def __init__(self, edges: DataFrame, count: int | None = None) -> None:
+        self.edges = materialize(edges) if count is None else edges
+        self.count = row_count(self.edges) if count is None else count
+        self._broadcast = fits_broadcast(edges.sparkSession, table_bytes(self.count, len(edges.columns)))
         self._hubs = None if self._broadcast else hot_keys(self.edges, ["src"])
 
     def carry(self, values: DataFrame) -> DataFrame:
@@ -115,6 +116,6 @@ class LoopEdges:
         values = values.withColumnRenamed("vertex", "src")
         if not self._broadcast:
             return lane_join(self.edges, values, ["src"], "inner", self._hubs)
-        if row_count(self.edges) > EDGES_PER_TASK:
+        if self.count > EDGES_PER_TASK:
             values = spread(values, "src")
         return values.join(F.broadcast(self.edges), "src")

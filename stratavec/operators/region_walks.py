@@ -1,0 +1,94 @@
+"""Walks through regions that are small enough for one task: one shuffle in place of one per step.
+
+A walk never leaves its region, so a task that has the region's rows of the `WalkGraph` can finish it. The draws
+are the same hashes that `walks` uses, and so are the paths.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from stratavec.functions.arrays import to_numpy
+from stratavec.functions.draws import fractions, hash_pairs
+from stratavec.operators.joins import level_keys
+from stratavec.operators.sizing import task_count
+from stratavec.options import Options
+
+STARTS_PER_BATCH = 4096
+
+
+def walk_small_regions(edges: DataFrame, starts: DataFrame, options: Options) -> DataFrame:
+    """The walks of `random_walks` from (region_id, vertex, lot, first, degree) `starts` that have successors.
+
+    `edges` are the index rows of their regions, each of which the caller has checked to fit one task.
+    """
+    scope = level_keys(edges)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        region = _Region(rows.filter(rows["edge_no"].is_valid()).sort_by("edge_no"), options)
+        for batch in rows.filter(rows["edge_no"].is_null()).combine_chunks().to_batches(STARTS_PER_BATCH):
+            for rep in range(1, options.walks_per_vertex + 1):
+                yield pa.record_batch(
+                    {name: batch[name] for name in scope}
+                    | {"start_vertex": batch["vertex"], "rep": np.full(len(batch), rep, dtype=np.int32)}
+                    | {"region_id": batch["region_id"], "path": region.paths(batch, rep)}
+                )
+
+    keys = [*scope, "region_id"]
+    rows = edges.drop("src").unionByName(starts, allowMissingColumns=True)
+    schema = [f"{name} bigint" for name in scope]
+    schema.append("start_vertex bigint, rep int, region_id bigint, path array<bigint>")
+    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(walk, ", ".join(schema))
+
+
+class _Region:
+    """One region's index as arrays, with edge numbers replaced by positions in them."""
+
+    def __init__(self, edges: pa.Table, options: Options) -> None:
+        self.options, self.numbers = options, to_numpy(edges["edge_no"])
+        self.dst, self.degree = to_numpy(edges["dst"]), to_numpy(edges["degree"].fill_null(0))
+        self.first = self._positions(edges["first"])
+        if options.biased:
+            self.back, self.common = self._positions(edges["back"]), to_numpy(edges["common"])
+            swaps = edges["swaps"].combine_chunks()
+            owners = np.repeat(np.arange(len(swaps)), np.diff(to_numpy(swaps.offsets)))
+            keys = np.append(owners * len(self.numbers) + to_numpy(swaps.keys), len(self.numbers) ** 2)
+            order = np.argsort(keys)
+            self.swap_keys, self.swapped = keys[order], np.append(to_numpy(swaps.items), 0)[order]
+
+    def paths(self, starts: pa.RecordBatch, rep: int) -> pa.ListArray:
+        paths = np.full((len(starts), self.options.walk_length), -1)
+        paths[:, 0] = to_numpy(starts["vertex"])
+        moving, walkers = np.arange(len(starts)), hash_pairs(to_numpy(starts["lot"]), rep)
+        edge = self._positions(starts["first"]) + hash_pairs(walkers, 1) % to_numpy(starts["degree"])
+        for length in range(2, self.options.walk_length + 1):
+            paths[moving, length - 1] = self.dst[edge]
+            onward = self.degree[edge] > 0
+            moving, walkers = moving[onward], walkers[onward]
+            edge = self._next_edges(edge[onward], walkers, length)
+        offsets = np.append(0, np.cumsum((paths >= 0).sum(axis=1)))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), paths[paths >= 0])
+
+    def _next_edges(self, edge: np.ndarray, walkers: np.ndarray, length: int) -> np.ndarray:
+        pick = hash_pairs(walkers, length)
+        if not self.options.biased:
+            return self.first[edge] + pick % self.degree[edge]
+        back, common = self.back[edge], self.common[edge]
+        can_return = back < len(self.numbers)
+        outward, return_weight = self.degree[edge] - can_return - common, can_return * (1 / self.options.p)
+        point = fractions(hash_pairs(walkers, -length)) * (return_weight + common + outward * (1 / self.options.q))
+        stays_near = (outward == 0) | (point < return_weight + common)
+        slot = np.where(stays_near, pick % np.maximum(common, 1), common + pick % np.maximum(outward, 1))
+        key = edge * len(self.numbers) + slot
+        found = np.searchsorted(self.swap_keys, key)
+        place = self.first[edge] + np.where(self.swap_keys[found] == key, self.swapped[found], slot)
+        return np.where((common + outward == 0) | (point < return_weight), back, place + (place >= back))
+
+    def _positions(self, numbers: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """A null number gets the position behind the last edge."""
+        return np.searchsorted(self.numbers, to_numpy(numbers.fill_null(self.numbers[-1] + 1)))

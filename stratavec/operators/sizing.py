@@ -10,7 +10,8 @@ from stratavec.workspace import materialize
 # A loop joins the same table many times, which repays a larger broadcast than Spark allows one join.
 LOOP_BROADCAST_FACTOR = 24
 MAX_BROADCAST_BYTES = 256 << 20
-MAX_HASH_TABLE_BYTES = 64 << 20
+# The most of a table that one task is asked to hold in memory.
+MAX_TASK_TABLE_BYTES = 64 << 20
 
 _SCAN_NODES = {"Project", "Filter", "Generate", "Union", "SubqueryAlias", "LogicalRelation", "LocalRelation"}
 
@@ -45,7 +46,7 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
 
 def fits_hash_join(spark: SparkSession, size: int) -> bool:
     """Whether each task can hold its share of an evenly keyed table of `size` bytes, which saves sorting."""
-    return size <= MAX_HASH_TABLE_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return size <= MAX_TASK_TABLE_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,15 @@ A biased step first draws a kind and then a *slot* among the successors other th
 `common` stand for the common successors and the rest for the outward ones. Slot and place in the successor
 list are the same except for a few swaps, which move the common successors to the front. So the draw is exact
 for any p and q, takes constant time, and needs space per triangle rather than per pair of edges.
+
+For example, let the other successors be [a, b, c, d, e], of which b and e are common. Then `common` is 2 and
+the swaps are {0: 4, 4: 0}: slots 0 and 1 give e and b, and slots 2 to 4 give c, d and a.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +23,9 @@ from pyspark.sql import functions as F
 from stratavec.operators.graph import links
 from stratavec.operators.joins import lane_join, level_keys, lookup
 from stratavec.operators.ranking import number_rows
-from stratavec.operators.sizing import fits_broadcast, fits_hash_join, table_bytes, task_count
+from stratavec.operators.sizing import MAX_TASK_TABLE_BYTES, fits_broadcast, fits_hash_join, table_bytes, task_count
 from stratavec.operators.triangles import closed_steps
+from stratavec.options import Options
 from stratavec.workspace import materialize, row_count
 
 # An edge with more common successors than this keeps its swaps as rows of their own, not in its row.
@@ -32,6 +37,12 @@ RETURN_SLOT = "-1L"
 # A negative join key per walker. A null would send every stopped walker to the same task.
 NO_EDGE = "(-1 - shiftrightunsigned(walker, 2))"
 
+# What a step joins per edge: four columns, or seven and the header of a map. A common successor adds at most
+# two entries to that map.
+_UNIFORM_EDGE_BYTES = table_bytes(rows=1, columns=4)
+_BIASED_EDGE_BYTES = table_bytes(rows=1, columns=12)
+_SWAP_BYTES = 32
+
 
 @dataclass(frozen=True)
 class WalkGraph:
@@ -41,8 +52,8 @@ class WalkGraph:
         spans: (region_id, vertex, first, degree) for every vertex with a successor.
         edges: (edge_no, region_id, src, dst) with the `first` and `degree` of `dst`. For biased walks also
             `back`, the number of the opposite edge if there is one, `common`, and the map `swaps`.
+        size: an upper bound on the bytes of `edges` that a step joins.
         overflow: (edge_no, slot, swapped), the swaps of edges with too many for one row; None if none has.
-        size: an upper bound on the bytes of the columns of `edges` that a step joins.
     """
 
     spans: DataFrame
@@ -54,32 +65,53 @@ class WalkGraph:
     def biased(self) -> bool:
         return "back" in self.edges.columns
 
-    @property
+    @cached_property
     def broadcast(self) -> bool:
         return fits_broadcast(self.edges.sparkSession, self.size)
 
+    def require_support(self, options: Options) -> None:
+        if options.biased and not self.biased:
+            raise ValueError("walks with p or q other than 1 need a biased walk graph")
+
+    def region_sizes(self) -> DataFrame:
+        """(region_id, size, small). A small region fits one task and is no more than an even share of the work."""
+        size, inline = f"count(*) * {_UNIFORM_EDGE_BYTES}", "true"
+        if self.biased:
+            size = f"count(*) * {_BIASED_EDGE_BYTES} + sum(common) * {_SWAP_BYTES}"
+            inline = f"max(common) <= {INLINE_SWAPS}"
+        limit = min(MAX_TASK_TABLE_BYTES, self.size // task_count(self.edges.sparkSession))
+        regions = self.edges.groupBy(*level_keys(self.edges), "region_id")
+        return materialize(regions.agg(F.expr(f"{size} AS size"), F.expr(f"{size} <= {limit} AND {inline} AS small")))
+
     def cross(self, walkers: DataFrame, how: str, hot: DataFrame | None = None) -> DataFrame:
         """Give each walker the `dst` of its `edge_no` and what it needs to choose the step after."""
-        spark, steps = walkers.sparkSession, self.edges.drop("depth", "region_id", "src")
-        if self.broadcast:
-            # coalesce moves no rows. It keeps the steps from fusing into a method too long for the JVM to compile.
-            return walkers.join(F.broadcast(steps), "edge_no", how).coalesce(task_count(spark))
-        if fits_hash_join(spark, self.size):
-            steps = steps.hint("shuffle_hash")
-        return lane_join(walkers, steps, ["edge_no"], how, hot)
+        if not self.broadcast:
+            return lane_join(walkers, self._steps, ["edge_no"], how, hot)
+        # coalesce moves no rows. It keeps the steps from fusing into a method too long for the JVM to compile.
+        return walkers.join(self._steps, "edge_no", how).coalesce(task_count(walkers.sparkSession))
 
     def resolve_slots(self, walkers: DataFrame) -> DataFrame:
         """Add `chosen`, the edge number that the `slot` of a walker who crossed `edge_no` stands for."""
         if not self.biased:
             return walkers.selectExpr("*", "first + slot AS chosen")
-        place = "coalesce(swaps[try_cast(slot AS int)], slot)"
+        place = "coalesce(swaps[slot], slot)"
         if self.overflow is not None:
-            keyed = walkers.selectExpr("*", f"IF({_is_wide()} AND slot >= 0, edge_no, {NO_EDGE}) AS wide")
-            walkers = keyed.join(self.overflow.withColumnRenamed("edge_no", "wide"), ["wide", "slot"], "left")
+            wide = f"IF(common > {INLINE_SWAPS} AND slot >= 0, edge_no, {NO_EDGE}) AS wide"
+            swaps = self.overflow.withColumnRenamed("edge_no", "wide")
+            if fits_broadcast(swaps.sparkSession, table_bytes(row_count(self.overflow), columns=5)):
+                swaps = F.broadcast(swaps)
+            walkers = walkers.selectExpr("*", wide).join(swaps, ["wide", "slot"], "left")
             place = f"coalesce(swapped, {place})"
         chosen = f"IF(slot = {RETURN_SLOT}, back, place + IF(place >= back, 1, 0))"
         return walkers.selectExpr("*", f"first + {place} AS place", f"{chosen} AS chosen")
 
+    @cached_property
+    def _steps(self) -> DataFrame:
+        steps = self.edges.drop("depth", "region_id", "src")
+        if self.broadcast:
+            return F.broadcast(steps)
+        return steps.hint("shuffle_hash") if fits_hash_join(steps.sparkSession, self.size) else steps
+
 
 def index_walkable(walkable: DataFrame, biased: bool = False) -> WalkGraph:
     """Index distinct walkable edges for uniform walks, or for walks of any p and q."""
@@ -89,7 +121,7 @@ def index_walkable(walkable: DataFrame, biased: bool = False) -> WalkGraph:
         F.expr("min(edge_no) AS first"), F.expr("count(*) AS degree")
     )
     edges = materialize(lookup(numbered, spans.drop("region_id").withColumnRenamed("vertex", "dst"), [*scope, "dst"]))
-    graph = WalkGraph(spans, edges, table_bytes(row_count(edges), 4))
+    graph = WalkGraph(spans, edges, row_count(edges) * _UNIFORM_EDGE_BYTES)
     return add_bias(graph) if biased else graph
 
 
@@ -99,24 +131,18 @@ def add_bias(graph: WalkGraph) -> WalkGraph:
     opposite = pairs.where("up IS NOT NULL AND down IS NOT NULL")
     edges = graph.edges.join(opposite.selectExpr("stack(2, up, down, down, up) AS (edge_no, back)"), "edge_no", "left")
     closed = materialize(closed_steps(pairs).selectExpr("tag_in AS edge_no", "tag_out AS successor"))
+    size = row_count(graph.edges) * _BIASED_EDGE_BYTES + row_count(closed) * _SWAP_BYTES
 
-    counts = closed.groupBy("edge_no").agg(F.count("*").alias("common"))
-    edges = materialize(edges.join(counts, "edge_no", "left").fillna(0, ["common"]))
-    inline, overflow = closed, None
-    total, any_wide = edges.selectExpr("coalesce(sum(common), 0)", f"any({_is_wide()})").first()
-    if any_wide:
-        wide = materialize(edges.where(_is_wide()).select("edge_no", "first", "back", "common"))
-        marked = lookup(closed, wide, ["edge_no"])
-        inline, overflow = marked.where("common IS NULL"), _swap_rows(wide, marked.where("common IS NOT NULL"))
-
-    edges = materialize(_with_swap_maps(edges, inline))
-    # Seven columns and a map's header per edge, and at most two int pairs per common successor.
-    return WalkGraph(graph.spans, edges, table_bytes(row_count(graph.edges), 12) + 16 * total, overflow)
+    crowded = materialize(closed.groupBy("edge_no").agg(F.expr("count(*) AS many")).where(f"many > {INLINE_SWAPS}"))
+    if not row_count(crowded):
+        return WalkGraph(graph.spans, materialize(_with_swap_maps(edges, closed)), size)
 
-
-def _is_wide() -> str:
-    """The swaps of an edge are too many, or too large, for a map of ints."""
-    return f"(common > {INLINE_SWAPS} OR common > 0 AND degree >= {2**31})"
+    edges = materialize(edges.join(crowded, "edge_no", "left"))
+    wide = materialize(edges.where("many IS NOT NULL").select("edge_no", "first", "back", "many"))
+    marked = lookup(closed, wide, ["edge_no"])
+    edges = _with_swap_maps(edges, marked.where("many IS NULL")).withColumn("common", F.coalesce("many", "common"))
+    overflow = _swap_rows(wide, marked.where("many IS NOT NULL"))
+    return WalkGraph(graph.spans, materialize(edges.drop("many")), size, overflow)
 
 
 def _place(successor: str) -> str:
@@ -125,31 +151,35 @@ def _place(successor: str) -> str:
 
 
 def _with_swap_maps(edges: DataFrame, closed: DataFrame) -> DataFrame:
-    """Pair the common places behind the front with the other places inside it, in ascending order."""
+    """Add `common` and `swaps`, which pair the common places behind the front with the other places inside it."""
     lists = closed.groupBy("edge_no").agg(F.sort_array(F.collect_list("successor")).alias("successors"))
     placed = edges.join(lists, "edge_no", "left").selectExpr(
         "*",
-        f"transform(successors, successor -> int({_place('successor')})) AS places",
-        "sequence(0, array_size(successors) - 1) AS front",
+        f"transform(successors, successor -> {_place('successor')}) AS places",
+        "sequence(0L, array_size(successors) - 1) AS front",
     )
     split = placed.selectExpr("*", "array_except(front, places) AS inside", "array_except(places, front) AS behind")
-    return split.selectExpr(*edges.columns, "map_from_arrays(inside || behind, behind || inside) AS swaps")
+    return split.selectExpr(
+        *edges.columns,
+        "coalesce(array_size(successors), 0L) AS common",
+        "map_from_arrays(inside || behind, behind || inside) AS swaps",
+    )
 
 
 def _swap_rows(wide: DataFrame, closed: DataFrame) -> DataFrame:
-    """The same pairs as `_with_swap_maps`, built row by row for the edges between hubs."""
-    chunks = wide.selectExpr("edge_no", "common", "explode(sequence(0L, common - 1, 65536)) AS start")
-    front = chunks.repartition("edge_no", "start").selectExpr(
-        "edge_no", "explode(sequence(start, least(start + 65536, common) - 1)) AS place", "true AS inside"
+    """The same pairs as `_with_swap_maps`, built row by row for the edges with `many` common successors."""
+    chunk = 65_536
+    chunks = wide.selectExpr("edge_no", "many", f"explode(sequence(0L, many - 1, {chunk})) AS start")
+    front = chunks.repartition(task_count(wide.sparkSession), "edge_no", "start").selectExpr(
+        "edge_no", f"explode(sequence(start, least(start + {chunk}, many) - 1)) AS place", "true AS inside"
     )
-    misplaced = (
+    misplaced = materialize(
         front.union(closed.selectExpr("edge_no", _place("successor"), "false"))
         .groupBy("edge_no", "place")
         .agg(F.expr("max(inside) AS inside"), F.expr("count(*) AS mentions"))
         .where("mentions = 1")
     )
     # Every edge has as many of one sort as of the other, so the two halves of the order line up.
-    misplaced = materialize(misplaced)
     numbered = number_rows(misplaced, ["inside", "edge_no", "place"], "number")
     couples = numbered.groupBy("edge_no", F.expr(f"number % {max(row_count(misplaced) // 2, 1)}")).agg(
         F.expr("min(place) AS one"), F.expr("max(place) AS other")
