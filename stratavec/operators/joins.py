@@ -106,8 +106,10 @@ class LoopEdges:
     """
 
     def __init__(self, edges: DataFrame, count: int | None = None) -> None:
-        self.edges = materialize(edges) if count is None else edges
-        self.count = row_count(self.edges) if count is None else count
+        edges = materialize(edges) if count is None else edges
+        self.count = row_count(edges) if count is None else count
+        # Spark would infer this filter for only some of the joins, and could then not share one exchange among them.
+        self.edges = edges.where("src IS NOT NULL AND dst IS NOT NULL")
         self._broadcast = fits_broadcast(edges.sparkSession, table_bytes(self.count, len(edges.columns)))
         self._hubs = None if self._broadcast else hot_keys(self.edges, ["src"])
 

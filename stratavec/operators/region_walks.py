@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import to_numpy
 from stratavec.functions.draws import fractions, hash_pairs
@@ -41,6 +42,9 @@ def walk_small_regions(edges: DataFrame, starts: DataFrame, options: Options) ->
 
     keys = [*scope, "region_id"]
     rows = edges.drop("src").unionByName(starts, allowMissingColumns=True)
+    if "swaps" in rows.columns:
+        # Spark's Arrow writer takes quadratic time over a run of null maps.
+        rows = rows.withColumn("swaps", F.expr("coalesce(swaps, map())"))
     schema = [f"{name} bigint" for name in scope]
     schema.append("start_vertex bigint, rep int, region_id bigint, path array<bigint>")
     return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(walk, ", ".join(schema))

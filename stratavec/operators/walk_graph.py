@@ -34,8 +34,9 @@ INLINE_SWAPS = 256
 # Expressions on a walker's row. `walker` is its random bigint, from which all of its draws are hashed.
 OTHERS = "(degree - IF(back IS NULL, 0, 1))"
 RETURN_SLOT = "-1L"
-# A negative join key per walker. A null would send every stopped walker to the same task.
-NO_EDGE = "(-1 - shiftrightunsigned(walker, 2))"
+# A negative join key per walker. A null would send every stopped walker to the same task, and even a key that
+# only might be null makes the optimizer copy the whole draw into a filter.
+NO_EDGE = "coalesce(-1 - shiftrightunsigned(walker, 2), -1)"
 
 # What a step joins per edge: four columns, or seven and the header of a map. A common successor adds at most
 # two entries to that map.
