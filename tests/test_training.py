@@ -94,6 +94,17 @@ def test_a_hub_and_a_huge_step_size_do_not_diverge():
     assert np.linalg.norm(vectors, axis=1).max() < 20 * skipgram.MAX_NORM
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_tiny_region_settles_although_every_batch_holds_all_of_it(seed):
+    chance = np.random.default_rng(seed)
+    paths = chance.integers(0, 6, (120, 20)) + 6 * (np.arange(120) % 2)[:, None]
+    start = skipgram.initial_vectors(np.arange(12), 36, salt=seed)
+    vectors = skipgram.descend(start, paths, np.zeros(120, int), (0.8, 0.08), Options(), chance)
+    # A score estimates pointwise mutual information: about log 2 inside a half, and below zero between the two.
+    scores = vectors @ vectors.T
+    assert min(scores[:6, :6].min(), scores[6:, 6:].min()) > 0.3 and scores[:6, 6:].max() < -0.3
+
+
 def test_small_moves_add_up_and_settled_ones_are_averaged():
     moves = np.ones((4, 2), dtype=np.float32)
     pooled = skipgram.pool_moves(moves, np.array([0.1, 0.1, 50, 50]), np.array([0, 0, 1, 1]), size=3)
