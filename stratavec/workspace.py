@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -75,12 +75,24 @@ def discard(*tables: DataFrame | None) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard, on leaving the block, every table that `materialize` wrote inside it."""
-    tables: list[DataFrame] = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard, on leaving the block, every table that `materialize` wrote inside it.
+
+    The block gets a function that materializes a result which is to outlast it.
+    """
+    outer, tables = _scope.get(), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        if stored in tables:
+            tables.remove(stored)
+            if outer is not None:
+                outer.append(stored)
+        return stored
+
     token = _scope.set(tables)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         discard(*tables)

@@ -24,6 +24,8 @@ def spark(tmp_path_factory, pytestconfig):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "8g",
         "spark.driver.maxResultSize": "4g",
+        # Thousands of small plans never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
@@ -36,6 +38,8 @@ def spark(tmp_path_factory, pytestconfig):
 @pytest.fixture(scope="session")
 def data_dir(pytestconfig):
     """The sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("--scale"))
 
 
