@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,9 +20,10 @@ from stratavec.options import require_sizes
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # How many words a Python worker remembers before it starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 2_000_000
 
-_PORTION_BYTES = 256 << 10
+_PORTION_BYTES = 4 << 20
+_TOKENIZER_BYTES = 256 << 10
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -42,7 +44,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int, end_
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
             for rows in portions(_PORTION_BYTES, batch["text"]):
-                encoded = [ids + end for ids in encoder.value.encode(to_bytes(batch["text"][rows]))]
+                encoded = [ids + end for ids in encoder.value.encode(batch["text"][rows])]
                 lengths = np.array([len(ids) // ID_TYPE.itemsize for ids in encoded])
                 owners, pieces = expand(-(-lengths // capacity))
                 yield pa.record_batch(
@@ -70,24 +72,31 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        probe = " It's 12  3 o'clock ,\tin New\r\nYork\x0b. .\x0cÉté ".encode()
-        whole, *words = self._tokenize([probe, *probe.split()])
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        probe = " It's 12  3 o'clock ,\tin New\r\nYork\x0b. .\x0cÉté "
+        whole, *words = self._tokenize(pa.array([probe, *probe.split()]))
         self._by_word = whole == b"".join(words)
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return self._tokenize(texts)
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        self._known.update(zip(new, self._tokenize(new)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _tokenize(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-        bounds = np.cumsum([0, *map(len, ids)]) * ID_TYPE.itemsize
-        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
+            return list(self._tokenize(texts))
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = pc.dictionary_encode(split.flatten())
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        old = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, old["word"])))
+        learned = pa.table([new, list(self._tokenize(new))], schema=old.schema)
+        needed = pa.concat_tables([old, learned])
+        self._known = pa.concat_tables([self._known, learned]) if len(self._known) < CACHED_WORDS else needed
+        return needed["ids"].combine_chunks().take(pc.index_in(words, needed["word"]))
+
+    def _tokenize(self, texts: pa.Array) -> Iterator[bytes]:
+        for rows in portions(_TOKENIZER_BYTES, texts):
+            decoded = [text.decode(errors="replace") for text in to_bytes(texts[rows])]
+            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+            packed = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
+            bounds = np.cumsum([0, *map(len, ids)]) * ID_TYPE.itemsize
+            yield from (packed[start:stop] for start, stop in pairwise(bounds.tolist()))

@@ -5,6 +5,7 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -98,7 +99,7 @@ def test_the_encoder_agrees_with_the_tokenizer(name, monkeypatch):
     @settings(deadline=None)
     @given(st.lists(st.lists(parts, max_size=8).map("".join), max_size=3))
     def check(texts):
-        encoded = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode([text.encode() for text in texts])]
+        encoded = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
         assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
     check()
