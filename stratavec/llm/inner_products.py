@@ -59,8 +59,8 @@ def top_inner_products(
     """
     require_sizes(count=count, block_rows=block_rows)
     kinds = [table.schema["embedding"].dataType.elementType for table in (queries, candidates)]
-    score_type, score_name = (np.int64, "bigint") if all(isinstance(k, IntegralType) for k in kinds) else (float, "double")
-    schema = f"query_id bigint, vec_id bigint, score {score_name}"
+    whole = all(isinstance(kind, IntegralType) for kind in kinds)
+    schema = f"query_id bigint, vec_id bigint, score {'bigint' if whole else 'double'}"
 
     with scratch_scope() as keep:
         seekers = materialize(_measured(queries).withColumnRenamed("vec_id", "query_id"))
@@ -68,7 +68,7 @@ def top_inner_products(
         distinct = materialize(top_per_group(_measured(candidates), ["vector"], ["vec_id"], count + 1, "copy"))
         ordered = number_rows(distinct.drop("copy"), [F.desc("length"), "vec_id"], "position")
         width = max(widest(seekers), widest(distinct))
-        search = _Search(*_singular_basis(distinct, width), count, skip_own, score_type)
+        search = _Search(*_singular_basis(distinct, width), count, skip_own, np.int64 if whole else np.float64)
 
         def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
             return _search_tile(left, right.sort_by("position"), search)
@@ -107,7 +107,8 @@ def _singular_basis(vectors: DataFrame, width: int) -> tuple[np.ndarray, int]:
             total += rows.T @ rows
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    cells = vectors.select("vector").mapInArrow(gram, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    partial = vectors.select("vector").mapInArrow(gram, "cell bigint, value double")
+    cells = partial.groupBy("cell").sum("value").toArrow()
     matrix = np.zeros(width * width)
     matrix[to_numpy(cells[0])] = np.nan_to_num(to_numpy(cells[1]))
     energies, basis = np.linalg.eigh(matrix.reshape(width, width) / (matrix.max() or 1))
@@ -145,7 +146,8 @@ def _side(table: pa.Table, id_column: str, search: _Search) -> _Side:
 
 
 def _search_tile(left: pa.Table, right: pa.Table, search: _Search) -> pa.Table:
-    queries, candidates, floors = _side(left, "query_id", search), _side(right, "vec_id", search), to_numpy(left["floor"])
+    queries, floors = _side(left, "query_id", search), to_numpy(left["floor"])
+    candidates = _side(right, "vec_id", search)
     groups = (slice(first, first + _QUERIES_AT_ONCE) for first in range(0, len(left) + 1, _QUERIES_AT_ONCE))
     found = [_scan(queries.rows(group), floors[group].copy(), candidates, search) for group in groups]
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])

@@ -84,8 +84,8 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24, map_di
     A slot map that exists in `map_dir` is edited, so that few documents move. There is no fixed rule for where a
     document would go with one more shard, so `grown_shard` is null.
     """
-    checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
-    records = materialize(read_table(spark, data_dir, "documents").select("doc_id", record_size().alias("size"), checksum))
+    measures = record_size().alias("size"), F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
+    records = materialize(read_table(spark, data_dir, "documents").select("doc_id", *measures))
     slot_map = SlotMap(spark, map_dir or new_folder(spark, "slot-map"))
     placed = slot_map.assign(records, slot_map.rebalance(records, shards, F.col("size")))
     return placed.selectExpr(

@@ -142,7 +142,7 @@ def _connect(members: DataFrame, suspects: DataFrame, rule: TextSimilarity) -> D
     bounds a text's overlap with any such member, and a text needs enough of it to be the lighter one of a pair.
     """
     vertices, links = suspects.select("vertex").distinct(), None
-    alone = suspects.selectExpr("vertex", "mass", "pull", "mass AS shared", "vertex AS component", "1 AS component_size")
+    alone = suspects.drop("text").selectExpr("*", "mass AS shared", "vertex AS component", "1 AS component_size")
     seats, limit = materialize(members.join(alone, "vertex")), 1
     while True:
         eligible = seats.where(F.col("shared") >= 2 * rule.overlap_share * F.col("mass"))

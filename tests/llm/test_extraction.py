@@ -18,6 +18,8 @@ TITLE, FIRST, SECOND, THIRD = "Rain returns", f"{prose(1, 60)}.", f"{prose(2, 45
 ARTICLE = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 MENU = "<ul>" + "".join(f"<li><a href='/{index}'>Section {index}</a>" for index in range(6)) + "</ul>"
 REMARK = f"<p>{prose(3, 70)}.</p>"
+SCRAPS = '< > </ <p> </p> </a> <li> <td> <h1> <svg> </svg> <b> </b> <div> </div> x & " = <article> <header>'.split()
+SCRAPS += ["<form>", "<script>", "<!--", "<br>", "<a href>", " "]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
@@ -27,11 +29,14 @@ LAYOUTS = {
     "nameless": f"<div>{MENU}</div><div>We use cookies.</div><div>{ARTICLE}</div><div><p>About us.</p>{MENU}</div>"
     "<div>© Example</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>Contact us</table>",
-    "long comments": f"<article>{ARTICLE}<section id=comments>{f'<article>{REMARK}</article>' * 20}</section></article>",
+    "long comments": f"<article>{ARTICLE}<section id=comments>{f'<article>{REMARK}</article>' * 20}</section>"
+    "</article>",
     "nameless comments": f"<div>{ARTICLE}</div><div>{f'<div><div>Reader says:</div>{REMARK}</div>' * 6}</div>",
     "interrupted": f"<article><header><h1><a href=/>{TITLE}</a></h1><p class=byline>By Someone</p></header>"
-    f"<p>{FIRST}<div class=ad>{REMARK}</div><p>{SECOND}<form>{REMARK}<button>Go</button></form><p>{THIRD}{MENU}</article>",
-    "wrapped": f"<form><div class='content-sidebar-wrap'><div class='entry tag-social'>{ARTICLE}</div>{MENU}</div></form>",
+    f"<p>{FIRST}<div class=ad>{REMARK}</div><p>{SECOND}<form>{REMARK}<button>Go</button></form>"
+    f"<p>{THIRD}{MENU}</article>",
+    "wrapped": f"<form><div class='content-sidebar-wrap'><div class='entry tag-social'>{ARTICLE}</div>"
+    f"{MENU}</div></form>",
     "headline apart": f"<div>{MENU}</div><h1>{TITLE}</h1><div>{FIRST}<br><br>{SECOND}<br>{THIRD}</div>",
     "hidden": f"<article>{ARTICLE}<p hidden>a</p><p style='display: none'>b</p><noscript><p>c</p></noscript></article>",
 }
@@ -83,8 +88,7 @@ def test_blocks_of_untidy_markup(page, texts):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a\thref> </a> <li> <td> <h1> <svg> </svg> <b> </b> <div> </div> x & \" = "
-                                "<article> <header> <form> <script> <!-- <br>  ".split(" "))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_can_be_read(parts):
     assert all(text == " ".join(text.split()) != "" for text, _, _ in label_blocks("".join(parts)))
 

@@ -16,9 +16,10 @@ WEIGHT = "source string, weight double"
 def plain_targets(sizes, weights, volume, max_repeats):
     full = {}
     while len(full) < len(sizes):
-        rest, open_weight = volume * sum(sizes.values()) - sum(full.values()), sum(weights[s] for s in sizes - full.keys())
-        targets = {source: rest * weights[source] / open_weight for source in sizes - full.keys()}
-        over = {source: max_repeats * sizes[source] for source in targets if targets[source] > max_repeats * sizes[source]}
+        rest, others = volume * sum(sizes.values()) - sum(full.values()), sizes - full.keys()
+        targets = {source: rest * weights[source] / sum(map(weights.get, others)) for source in others}
+        ceilings = {source: max_repeats * sizes[source] for source in others}
+        over = {source: ceiling for source, ceiling in ceilings.items() if targets[source] > ceiling}
         if not over:
             return full | targets
         full |= over
@@ -70,7 +71,8 @@ def test_odd_rows(spark):
     planned = plan_mix(documents, weights, volume=5, max_repeats=2)
     assert planned.columns == ["doc_id", "text", "source", "pool", "size", "source_size", "target", "copies"]
     assert Counter(row[:1] + row[4:] for row in tuples(planned)) == Counter(
-        [(1, 0, 6, 12, 2), (2, 0, 0, 0, 0), *[(3, 3, 6, 12, 2)] * 2, (None, 200_000, 200_000, 400_000, 2), (5, 1, 1, 0, 0)]
+        [(1, 0, 6, 12, 2), (2, 0, 0, 0, 0), *[(3, 3, 6, 12, 2)] * 2]
+        + [(None, 200_000, 200_000, 400_000, 2), (5, 1, 1, 0, 0)]
     )
     mixed = mix_sources(documents, weights, volume=5, max_repeats=2)
     assert Counter(tuples(mixed)) == Counter((*rows[index], "x", 7) for index in (0, 2, 3, 4) * 2)

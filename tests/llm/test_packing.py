@@ -28,7 +28,8 @@ def encode():
 
 
 def bins_of(patterns):
-    return [sorted(size for size, copies in items for _ in range(copies)) for bins, items in patterns for _ in range(bins)]
+    contents = (items for bins, items in patterns for _ in range(bins))
+    return [sorted(size for size, copies in items for _ in range(copies)) for items in contents]
 
 
 def fewest_bins(sizes, capacity):
@@ -106,7 +107,8 @@ def test_the_encoder_agrees_with_the_tokenizer(name, monkeypatch):
 
 
 def test_sequences_hold_every_token_of_odd_documents(spark, encode):
-    rows = [(1, None), (2, ""), (3, "a " * 15), (4, "a " * 16), (5, prose(5, 20_000)), (None, "no id"), *[(6, "twice")] * 2]
+    rows = [(1, None), (2, ""), (3, "a " * 15), (4, "a " * 16), (5, prose(5, 20_000))]
+    rows += [(None, "no id"), (6, "twice"), (6, "twice")]
     documents = table(spark, [(*row, "x") for row in rows], "doc_id bigint, text string, length string")
     packed = pack_pieces(cut_documents(documents, jobs.tokenizer_path(), 16, 1), 16)
     pieces, sequences = records(packed), {row["sequence_id"]: row for row in records(assemble_sequences(packed))}

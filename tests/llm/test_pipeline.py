@@ -4,11 +4,11 @@ import pytest
 
 import corpus_pipeline
 from stratavec.llm.jobs import read_table
-from tests.llm.support import prose, records, stored, table
+from tests.llm.support import DOCUMENT, prose, records, stored, table
 from tests.support import tuples
 
 STAGES = dict(corpus_pipeline.STAGES)
-ODD_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, size string, row int"
+ODD_SCHEMA = f"{DOCUMENT}, lang string, source string, n_chars bigint, score string, size string, row int"
 # Ids that the sample's labels do not cover.
 ODD_ROWS = [
     (-1, None, None, None, None),
@@ -37,7 +37,8 @@ def test_filters_return_odd_rows_unchanged(spark, data_dir, odd_documents, name,
 
 
 def test_mixing_and_packing_take_odd_rows(spark, data_dir, odd_documents):
-    given, mixed = Counter(tuples(odd_documents)), Counter(tuples(STAGES["source_mixing"](spark, odd_documents, data_dir)))
+    given = Counter(tuples(odd_documents))
+    mixed = Counter(tuples(STAGES["source_mixing"](spark, odd_documents, data_dir)))
     assert given <= mixed <= given + given
     pieces = records(STAGES["best_fit_packing"](spark, odd_documents, data_dir))
     assert Counter(row["doc_id"] for row in pieces if row["piece"] == 0) == Counter(row[0] for row in ODD_ROWS)
