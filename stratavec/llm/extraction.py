@@ -20,7 +20,7 @@ from stratavec.llm.block_features import Features, describe_blocks
 from stratavec.llm.html_blocks import Block, split_blocks, tree_distance
 from stratavec.llm.learning import fit_logistic
 from stratavec.llm.min_cut import source_side
-from stratavec.llm.records import nested, text_or_empty, unnested
+from stratavec.llm.records import nested, text_or_empty, unnested, use_small_batches
 from stratavec.llm.words import portions, to_bytes
 from stratavec.options import DEFAULT_SEED, require_sizes
 
@@ -56,6 +56,7 @@ def extract_main_text(pages: DataFrame, weights: Features = DEFAULT_WEIGHTS, smo
     """
     if smoothness < 0:
         raise ValueError(f"smoothness must not be negative, got {smoothness!r}")
+    use_small_batches(pages.sparkSession)
 
     @F.arrow_udf("array<struct<text: string, odds: double, content: boolean>>")
     def label(column: pa.Array) -> pa.Array:
@@ -86,6 +87,7 @@ def fit_block_weights(examples: DataFrame, max_blocks: int = 200_000, seed: int
     as they are where the examples say nothing. Rows with a null in either column are ignored.
     """
     require_sizes(max_blocks=max_blocks)
+    use_small_batches(examples.sparkSession)
     schema = pa.schema([("text", pa.string()), ("features", pa.list_(pa.float64())), ("content", pa.bool_())])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import to_numpy
 from stratavec.llm.learning import sample_per_label
-from stratavec.llm.records import nested, text_or_empty, unnested
+from stratavec.llm.records import nested, text_or_empty, unnested, use_small_batches
 from stratavec.llm.scripts import SCRIPT_NUMBERS, script_table, scripts_of
 from stratavec.llm.viterbi import best_spans
 from stratavec.llm.words import HASH_BASE, Words, expand, find_words, lowered_points, portions, to_bytes
@@ -65,6 +65,7 @@ def fit_language_model(
     language is "und". The model has `buckets` numbers per language, and one too large to broadcast is refused.
     """
     require_sizes(texts_per_language=texts_per_language, buckets=buckets)
+    use_small_batches(documents.sparkSession)
     examples = documents.select(F.col("lang").cast("string").alias("label"), text_or_empty().alias("text")).dropna()
     most = MAX_BROADCAST_BYTES // (4 * buckets)
     sizes = dict(examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(most + 1))
@@ -93,6 +94,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     """
     if switch_penalty <= 0:
         raise ValueError(f"switch_penalty must be positive, got {switch_penalty!r}")
+    use_small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast((model, script_table()))
     limit = _PORTION_CELLS // max(len(model.languages), 4)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import from_matrix
 from stratavec.llm.darts import WeightedSets, dart_signatures, shingle_sets, weighted_jaccard
-from stratavec.llm.records import digest, nested, text_or_empty, unnested
+from stratavec.llm.records import digest, nested, text_or_empty, unnested, use_small_batches
 from stratavec.llm.words import portions, to_bytes
 from stratavec.operators.components import connected_components
 from stratavec.operators.joins import lookup, with_ends, with_group_totals
@@ -91,6 +91,7 @@ def _identity() -> list[Column]:
 
 
 def _classify(documents: DataFrame, rule: TextSimilarity) -> DataFrame:
+    use_small_batches(documents.sparkSession)
     texts = documents.select(*_identity(), text_or_empty().alias("text"))
     with scratch_scope() as keep:
         signed = materialize(_sign(texts, rule))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import to_numpy
 from stratavec.llm.learning import fit_logistic, logistic, sample_per_label
-from stratavec.llm.records import nested, text_or_empty, unnested
+from stratavec.llm.records import nested, text_or_empty, unnested, use_small_batches
 from stratavec.llm.words import portions, to_bytes
 from stratavec.options import DEFAULT_SEED, require_sizes
 
@@ -76,6 +76,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     It needs no shuffle. A null text scores as an empty one does, which is like a very short one. Equal texts score
     equally, and the two results replace columns of their names.
     """
+    use_small_batches(documents.sparkSession)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,10 +1,21 @@
-"""Carry a caller's rows through an operator, whatever their columns are called."""
+"""Carry a caller's rows through an operator, whatever their columns are called and however long their texts are."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark's own limit lets a batch of documents grow to 64 MB, which a task holds several times over outside its heap.
+TEXT_BATCH_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the bytes that go to Python at a time, unless its owner has chosen one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, TEXT_BATCH_BYTES)
+
 
 def nested(rows: DataFrame, **columns: Column) -> DataFrame:
     """`columns` beside the struct `row`, which holds the input row, so that no working column can clash with it."""

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from stratavec.llm.records import text_or_empty
+from stratavec.llm.records import text_or_empty, use_small_batches
 from stratavec.llm.words import expand, portions, to_bytes
 from stratavec.options import require_sizes
 
@@ -36,6 +36,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int, end_
     Other columns are ignored. `tokenizer_file` is a local file of the `tokenizers` library; executors need no copy.
     """
     require_sizes(capacity=capacity)
+    use_small_batches(documents.sparkSession)
     encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(Path(tokenizer_file).read_text("utf-8")))
     end, step = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
