@@ -53,3 +53,10 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     for key in keys:
         begins[1:] |= key[1:] != key[:-1]
     return np.flatnonzero(begins)
+
+
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """A random uint64 per uint64 key: the SplitMix64 finaliser."""
+    keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9
+    keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB
+    return keys ^ (keys >> 31)

@@ -6,14 +6,6 @@ partitioning and a retried task repeats them exactly.
 
 from __future__ import annotations
 
-import numpy as np
-
-# The five primes of the XXH64 hash.
-_P1, _P2, _P3, _P4, _P5 = np.array(
-    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
-)
-_SPARK_HASH_SEED = 42
-
 
 def draw(seed: int, purpose: str, *keys: str) -> str:
     """A random bigint per value of `keys`. Draws for different purposes are independent."""
@@ -28,25 +20,3 @@ def fraction(hashed: str) -> str:
 def double(value: float) -> str:
     """A double literal; a bare 0.25 would be a decimal."""
     return f"{float(value)!r}D"
-
-
-def hash_pairs(bigints: np.ndarray, number: int) -> np.ndarray:
-    """Spark's `xxhash64(bigint, int)` in numpy, so that code inside a task can repeat a draw made in SQL."""
-
-    def rotate(bits: np.ndarray, by: int) -> np.ndarray:
-        return (bits << by) | (bits >> (64 - by))
-
-    def avalanche(bits: np.ndarray) -> np.ndarray:
-        bits = (bits ^ (bits >> 33)) * _P2
-        bits = (bits ^ (bits >> 29)) * _P3
-        return bits ^ (bits >> 32)
-
-    state = (_P5 + _SPARK_HASH_SEED + 8) ^ (rotate(bigints.view(np.uint64) * _P2, 31) * _P1)
-    state = avalanche(rotate(state, 27) * _P1 + _P4)
-    state = (state + _P5 + 4) ^ np.uint64(number % 2**32 * int(_P1) % 2**64)
-    return avalanche(rotate(state, 23) * _P2 + _P3).view(np.int64)
-
-
-def fractions(hashed: np.ndarray) -> np.ndarray:
-    """`fraction` in numpy."""
-    return (hashed.view(np.uint64) >> 11) * 2.0**-53

@@ -23,8 +23,8 @@ class ResumableRun:
     """One start of a run that keeps its finished levels in `run_dir`.
 
     Making the object registers the start, under the next `run_no`. It raises if an earlier start used other
-    options, other levels or another graph. A level counts once its write is committed; what a stopped run
-    left half written is never read, and that level is trained again.
+    options, other levels or another graph. A level counts once its write is committed. A write that fails
+    removes its own files. Those of a killed process are never read, and that level is trained again.
     """
 
     def __init__(self, hierarchy: Hierarchy, run_dir: str, options: Options = Options()) -> None:

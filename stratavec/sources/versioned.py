@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from stratavec.operators.joins import with_group_totals
 from stratavec.sources.files import SharedPath
 
-# After this many versions of changes, the next write folds them all into a full version.
+# After this many versions of changes, the next write to a table that merges folds them all into a full version.
 MAX_CHANGE_VERSIONS = 16
 
 _MARKER = "_COMMITTED"
@@ -33,22 +33,37 @@ class VersionedTable:
 
     Every write goes to a new subfolder and counts only once its marker file exists, so a failed write leaves
     the table as it was. An upsert costs as much as its rows, not as much as the table; `merge` folds the
-    versions together on reading. It gets their rows with a `_version` column. There must be one writer at a
-    time. Nothing is ever removed: the versions before the newest full one may be deleted at leisure.
+    versions together on reading. It gets their rows with a `_version` column. Without one the table only grows,
+    and no row is written twice. There must be one writer at a time.
+
+    An upsert removes the versions that a fold has replaced once no replay can ask for them, but only those that this
+    object wrote. What earlier runs left before the newest full version may be deleted at leisure.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None) -> None:
         self._spark, self._path, self._merge = spark, path, merge
         self._schema = StructType.fromDDL(schema)
+        self._written: list[_Version] = []
 
     def latest_version(self) -> int | None:
         """The number of the newest finished write; None if there is none."""
         return max((version.number for version in self._current()), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before version `before` was written."""
-        parts = [self._rows_of(version) for version in self._current(before)]
-        return self._fold(parts) if len(parts) > 1 else self._conform(parts[0] if parts else self._no_rows())
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was before version `before` was written.
+
+        `only` narrows it to the rows with these keys before any are merged. They must be keys that `merge` groups by.
+        """
+        versions = self._current(before)
+        merges = self._merge is not None and len(versions) > 1
+        rows = reduce(DataFrame.unionByName, map(self._rows_of, versions)) if merges else self._scan(versions)
+        if only is not None:
+            rows = rows.join(only.distinct(), only.columns, "left_semi")
+        return self._fold([rows]) if merges else self._conform(rows)
+
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The rows of `read` along with outdated ones, as a plain scan."""
+        return self._scan(self._current(before))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -61,11 +76,14 @@ class VersionedTable:
         if version < expected:
             return
         current = self._current()
-        if len(current) <= MAX_CHANGE_VERSIONS:
+        if self._merge is None or len(current) <= MAX_CHANGE_VERSIONS:
             self._write(changes, version, full=False)
         else:
             newest = self._conform(changes).withColumn("_version", F.lit(version))
             self._write(self._fold([*map(self._rows_of, current), newest]), version, full=True)
+        # A replay of this write reads the table as it was before, which takes all of `current`.
+        while current and self._written[0].number < current[0].number:
+            SharedPath(self._spark, self._written.pop(0).folder).delete()
 
     def _next_version(self) -> int:
         latest = self.latest_version()
@@ -84,19 +102,25 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int, full: bool) -> None:
         folder = f"{self._path}/{number:012d}-{'full' if full else 'changes'}-{uuid.uuid4().hex}"
-        self._conform(rows).write.parquet(folder)
+        try:
+            self._conform(rows).write.parquet(folder)
+        except BaseException:
+            SharedPath(self._spark, folder).delete()
+            raise
         SharedPath(self._spark, f"{folder}/{_MARKER}").touch()
+        self._written.append(_Version(number, full, folder))
 
     def _rows_of(self, version: _Version) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(version.folder)
-        return rows.withColumn("_version", F.lit(version.number))
+        return self._scan([version]).withColumn("_version", F.lit(version.number))
 
-    def _no_rows(self) -> DataFrame:
-        return self._spark.range(0).select(*(F.lit(None).alias(name) for name in self._schema.names)).limit(0)
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        if versions:
+            return self._spark.read.schema(self._schema).parquet(*(version.folder for version in versions))
+        nulls = (F.lit(None).alias(name) for name in self._schema.names)
+        return self._conform(self._spark.range(0).select(*nulls).limit(0))
 
     def _fold(self, parts: list[DataFrame]) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, parts)
-        return self._conform(self._merge(rows) if self._merge else rows)
+        return self._conform(self._merge(reduce(DataFrame.unionByName, parts)))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema))

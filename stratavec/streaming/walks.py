@@ -9,12 +9,11 @@ from stratavec.functions.paths import is_well_formed
 from stratavec.operators.corpus import complete_walks, visit_counts
 from stratavec.operators.joins import lookup
 from stratavec.operators.regions import connected_members, label_edges, walkable_edges
-from stratavec.operators.walk_graph import index_walkable
-from stratavec.operators.walks import continue_walks
 from stratavec.options import DEFAULT_SEED, Options
 from stratavec.sources.versioned import newest_version, running_totals
 from stratavec.streaming.base import StreamJob, first_arrivals
 from stratavec.streaming.edges import new_edges
+from stratavec.streaming.successors import SuccessorIndex
 from stratavec.workspace import materialize, row_count
 
 
@@ -57,7 +56,7 @@ class WalkRefresh(StreamJob):
     ) -> None:
         super().__init__(labels.sparkSession, folder)
         self._labels, self._options = labels, Options(walk_length=walk_length, seed=seed)
-        self.walkable = self.table("walkable", "region_id bigint, src bigint, dst bigint")
+        self.graph = SuccessorIndex(self.spark, f"{self.folder}/graph")
         schema = "start_vertex bigint, region_id bigint, path array<bigint>"
         self.walks = self.table("walks", schema, newest_version(["start_vertex"]))
 
@@ -68,18 +67,24 @@ class WalkRefresh(StreamJob):
         if not row_count(batch):
             return
         labelled = materialize(label_edges(batch, self._labels))
-        self.walkable.upsert(walkable_edges(labelled), batch_id)
-
-        stored = materialize(self.walks.read(before=batch_id))
-        departures = stored.selectExpr(
-            "start_vertex", f"posexplode(slice(path, 1, {self._options.walk_length - 1})) AS (place, src)"
-        )
-        affected = lookup(departures, walkable_edges(labelled).select("src").distinct(), ["src"], "inner")
-        cut = stored.join(affected.groupBy("start_vertex").agg(F.min("place").alias("place")), "start_vertex")
-        heads = cut.selectExpr("start_vertex", "region_id", "slice(path, 1, place + 1) AS path")
+        self.graph.append(walkable_edges(labelled), batch_id)
+        changed = materialize(walkable_edges(labelled).select("src").distinct())
         starts = connected_members(labelled).selectExpr("vertex AS start_vertex", "region_id", "array(vertex) AS path")
+
+        # A scan of all versions finds the walks that may be affected. Only those are merged and copied.
+        suspects = self._first_visits(self.walks.unmerged(batch_id), changed).select("start_vertex")
+        suspects = materialize(suspects.union(starts.select("start_vertex")))
+        stored = materialize(self.walks.read(batch_id, only=suspects))
+        cut = stored.join(self._first_visits(stored, changed), "start_vertex")
+        heads = cut.selectExpr("start_vertex", "region_id", "slice(path, 1, place + 1) AS path")
         heads = heads.union(starts.join(stored, "start_vertex", "left_anti")).withColumn("rep", F.lit(batch_id))
-        self.walks.upsert(continue_walks(index_walkable(self.walkable.read()), heads, self._options), batch_id)
+        self.walks.upsert(self.graph.continue_walks(heads, self._options), batch_id)
 
     def result(self) -> DataFrame:
         return self.walks.read()
+
+    def _first_visits(self, walks: DataFrame, changed: DataFrame) -> DataFrame:
+        """(start_vertex, place) where each walk first stands on a `changed` src with a step still to take."""
+        departures = f"posexplode(slice(path, 1, {self._options.walk_length - 1})) AS (place, src)"
+        affected = lookup(walks.selectExpr("start_vertex", departures), changed, ["src"], "inner")
+        return affected.groupBy("start_vertex").agg(F.min("place").alias("place"))

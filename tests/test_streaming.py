@@ -1,5 +1,4 @@
 from itertools import combinations
-from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,12 +10,12 @@ from stratavec.sources.tables import SCHEMAS
 from stratavec.sources.versioned import VersionedTable
 from stratavec.streaming.base import read_stream
 from stratavec.streaming.edges import EdgeIngest
+from stratavec.streaming.successors import SuccessorIndex
 from stratavec.streaming.walks import WalkRefresh
-from stratavec.workspace import shared_folder
 from tests.checks import check_uniform_hops, check_walk
 from tests.odd_tables import odd_rows
 from tests.plain import PlainGraph, closer_share, published_units, unit
-from tests.support import arrow_table, assert_matches_sql, keyed, label_frame
+from tests.support import arrow_table, assert_matches_sql, edge_frame, keyed, label_frame, scratch_tables
 from tests.test_sql_agreement import STATEMENTS
 
 SOURCES = {
@@ -78,12 +77,21 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, job):
 def test_bad_rows_are_quarantined_and_batches_leave_no_scratch(spark, tmp_path):
     deliver_edges(tmp_path, [(1, 2), (None, 2)])
     deliver_edges(tmp_path, [(1, 2), (3, -1)])
-    before = set(Path(shared_folder(spark)).glob("*scratch*"))
+    before = scratch_tables(spark)
     job = EdgeIngest(spark, f"{tmp_path}/output")
     assert keyed(job.catch_up(edge_stream(spark, tmp_path, files_per_batch=1)), 2) == {(1, 2): (2, None, None)}
     assert job.edges.latest_version() == 1
     assert keyed(job.quarantine.read().select("dst", "verdict")) == {2: "null_id", -1: "negative_id"}
-    assert set(Path(shared_folder(spark)).glob("*scratch*")) == before
+    assert scratch_tables(spark) == before
+
+
+def test_new_edges_take_the_next_slots_and_no_edge_is_written_again(spark, tmp_path):
+    index = SuccessorIndex(spark, str(tmp_path))
+    for version, edges in [(0, [(1, 9), (1, 7), (2, 1)]), (1, [(1, 3), (5, 1)]), (1, [(1, 3), (5, 1)]), (2, [(1, 8)])]:
+        index.append(edge_frame(spark, edges), version)
+    assert keyed(index.slots.read(), 2) == {(1, 0): 7, (1, 1): 9, (1, 2): 3, (1, 3): 8, (2, 0): 1, (5, 0): 1}
+    assert keyed(index.degrees.read()) == {1: 4, 2: 1, 5: 1}
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "slots").rglob("*.parquet")) == 6
 
 
 def test_walks_of_the_sample_stream(spark, data_dir, sample):

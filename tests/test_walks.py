@@ -3,6 +3,7 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from stratavec.jobs import walks as jobs
@@ -57,9 +58,8 @@ def test_walks_are_the_same_on_every_plan(spark, odd_dir, odd, request, monkeypa
 
 
 @pytest.mark.parametrize("p, q", [(1, 1), (0.5, 3)])
-@pytest.mark.parametrize("large_region", [False, True])
-def test_small_regions_are_walked_in_place_with_the_same_draws(spark, request, p, q, large_region):
-    sizes = [3, 4, 5, 6, 7] * 4 + [25] * large_region
+def test_regions_of_several_levels_are_walked_alike_on_every_plan(spark, request, p, q):
+    sizes = [3, 4, 5, 6, 7] * 4 + [25]
     rows = [
         (depth, region, 2**62 + 100 * region + src, 2**62 + 100 * region + dst)
         for depth in (1, 2)
@@ -67,12 +67,11 @@ def test_small_regions_are_walked_in_place_with_the_same_draws(spark, request, p
         for src, dst in tangle(size, 0.6).walkable
     ]
     walkable = frame(spark, rows, "depth bigint, region_id bigint, src bigint, dst bigint")
-    options = Options(walk_length=5, p=p, q=q)
-    by_joins = keyed(random_walks(index_walkable(walkable, options.biased), options=options), 3)
+    options = Options(walk_length=8, p=p, q=q)
+    by_broadcast = keyed(random_walks(index_walkable(walkable, options.biased), options=options), 3)
     request.getfixturevalue("as_if_large")
     index = index_walkable(walkable, options.biased)
-    assert index.region_sizes().where("NOT small").count() == 2 * large_region
-    assert keyed(random_walks(index, options=options), 3) == by_joins
+    assert keyed(random_walks(index, options=options), 3) == by_broadcast
 
 
 @pytest.mark.parametrize("length", [1, 2, 45])
@@ -101,10 +100,8 @@ def test_forking_walks_on_the_sample_graph(spark, data_dir, sample):
     assert 0.4 * len(openings) < last_edges.total() < 1.4 * len(openings)
 
 
-@pytest.mark.parametrize("direct_trials", [0, 100], ids=["by_gaps", "by_trials"])
 @pytest.mark.parametrize("p, q", [(1, 1), (2, 0.25)])
-def test_forks_are_independent_trials(spark, monkeypatch, direct_trials, p, q):
-    monkeypatch.setattr(branching, "DIRECT_TRIALS", direct_trials)
+def test_forks_are_independent_trials(spark, p, q):
     graph, copies = tangle(6, 0.6), 1000
     edges = [(src + 10 * copy, dst + 10 * copy) for src, dst in graph.walkable for copy in range(copies)]
     options = Options(walk_length=3, p=p, q=q)
@@ -123,6 +120,12 @@ def test_forks_are_independent_trials(spark, monkeypatch, direct_trials, p, q):
         assert plausible(survivors[prev, cur], 1 - math.prod(1 - chance for chance in chances.values()))
 
 
+def test_a_path_may_have_any_number_of_children():
+    walker, first, end = pa.array([7, 8]), pa.array([0, 0]), pa.array([1000, 10**12])
+    sure, rare = branching._successes.func(walker, first, end, pa.array([1.0, 1e-10])).to_pylist()
+    assert sure == list(range(1000)) and 60 < len(set(rare)) == len(rare) < 140
+
+
 def test_forking_paths_are_limited_per_last_edge(spark, as_if_large):
     funnel = [(leaf, 0) for leaf in range(10, 60)] + [(0, 1), (1, 2)]
     paths = tuples(branching.branching_walks(index_walkable(walkable_frame(spark, funnel)), Options(walk_length=4)))
