@@ -16,7 +16,7 @@ from stratavec.operators.joins import with_ends
 from stratavec.operators.levels import Level, at_levels, level_value, levels_table, total_width
 from stratavec.operators.regions import UNASSIGNED, border_share, cut_edges, label_edges
 from stratavec.options import Options
-from stratavec.workspace import materialize, row_count
+from stratavec.workspace import discard, materialize, row_count, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,7 @@ def partition_hierarchy(vertices: DataFrame, edges: DataFrame, options: Options
     all_vertices = vertices = materialize(vertices)
     edges = materialize(edges)
     levels: list[Level] = []
+    border = None
     # The empty heads give an empty graph tables of the right shape.
     all_labels = [_at_depth(single_partition(vertices), 0).limit(0)]
     all_edges = [_at_depth(label_edges(edges, all_labels[0]), 0).limit(0)]
@@ -69,18 +70,21 @@ def partition_hierarchy(vertices: DataFrame, edges: DataFrame, options: Options
     while row_count(vertices) and (width := options.dim - total_width(levels)):
         depth, size = len(levels) + 1, row_count(vertices)
         few, narrow = size <= options.vertex_limit, width < options.min_dim
-        labels = materialize(single_partition(vertices) if few or narrow else _split(vertices, edges, depth, options))
-        labelled = materialize(label_edges(edges, labels))
+        with scratch_scope() as keep:
+            labels = keep(single_partition(vertices) if few or narrow else _split(vertices, edges, depth, options))
+            labelled = keep(label_edges(edges, labels))
         all_labels.append(_at_depth(labels, depth))
         all_edges.append(_at_depth(labelled, depth))
         if not (few or narrow):
             edges = cut_edges(labelled).select("src", "dst")
             if options.border == "endpoints":
-                vertices = materialize(vertex_set(edges))
+                discard(border)
+                vertices = border = materialize(vertex_set(edges))
             width -= next_width(size, row_count(vertices), width)
         regions = 1 if few or narrow else min(options.regions, size)
         levels.append(Level(depth, width, total_width(levels), narrow and not few, regions))
 
+    discard(border)
     labels, labelled = (reduce(DataFrame.unionByName, parts[1:] or parts) for parts in (all_labels, all_edges))
     return Hierarchy(levels, all_vertices, labels, labelled)
 

@@ -16,7 +16,7 @@ from stratavec.options import Options
 from stratavec.plans.maintain import label_store
 from tests.checks import check_growth, check_hierarchy
 from tests.plain import PlainGraph, both_ways
-from tests.support import edge_frame, keyed, read_rows, tuples, vertex_frame
+from tests.support import edge_frame, keyed, read_rows, scratch_tables, tuples, vertex_frame
 
 
 def grow(spark, graph, starts, **arguments):
@@ -61,27 +61,30 @@ def test_regions_grow_breadth_first(spark, data_dir, sample):
 
 
 def test_growth_is_the_same_on_every_plan(spark, odd_dir, odd, request, monkeypatch):
+    monkeypatch.setattr(growth, "PRUNE_SHARE", math.inf)
     labels = keyed(partitions.grow_partitions(spark, odd_dir))
     check_growth(odd, labels, {0: 0, 21: 21, 70: 70})
     request.getfixturevalue("as_if_large")
-    monkeypatch.setattr(growth, "TAIL_EDGES", 0)
+    monkeypatch.setattr(growth, "PRUNE_SHARE", 0)
     assert keyed(partitions.grow_partitions(spark, odd_dir)) == labels
 
 
-def test_the_tail_settles_ties_as_sweeps_do(spark, monkeypatch):
+def test_ties_are_fair_wherever_a_sweep_ends(spark, monkeypatch):
     layers = [[0, 1], *([10 * hop, 10 * hop + 1] for hop in range(1, 7))]
     lanes = [edge for upper, lower in pairwise(layers) for edge in zip(upper, lower)]
     graph = PlainGraph(lanes + [(src, dst) for src in layers[-1] for dst in range(100, 300)])
     labels = grow(spark, graph, [0, 1])
     assert 70 < sum(labels[vertex][0] for vertex in range(100, 300)) < 130
-    monkeypatch.setattr(growth, "TAIL_EDGES", 0)
+    monkeypatch.setattr(growth, "HOPS_PER_SWEEP", 3)
     assert grow(spark, graph, [0, 1]) == labels
 
 
 @pytest.mark.parametrize("limit", [None, 2, 9])
-def test_growth_follows_a_long_chain_up_to_the_limit(spark, limit):
-    graph = PlainGraph(pairwise(range(3000)))
+def test_growth_follows_a_long_chain_without_rewriting_the_rest(spark, monkeypatch, limit):
+    monkeypatch.delattr(growth, "_open_routes")
+    graph, before = PlainGraph([*pairwise(range(66)), *pairwise(range(100, 3000))]), scratch_tables(spark)
     check_growth(graph, grow(spark, graph, [5], max_hops=limit), {5: 5}, limit)
+    assert len(scratch_tables(spark) - before) == 3
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
