@@ -23,7 +23,7 @@ from stratavec.operators.embeddings import sound_vectors, unit_vectors
 from stratavec.operators.graph import edge_ends
 from stratavec.operators.joins import lookup, with_ends
 from stratavec.operators.regions import cut_edges, label_edges
-from stratavec.workspace import materialize, row_count
+from stratavec.workspace import discard, materialize, row_count
 
 # The weight with which a region holds on to its present orientation where the evidence says little.
 INERTIA = 0.3
@@ -89,7 +89,9 @@ def _rotations(evidence: DataFrame, dim: int) -> DataFrame:
         pulls = lookup(ties, rotations.selectExpr("region_id AS other", "rotation AS y"), ["other"], "inner")
         totals = _sum_products(pulls, ["region_id"], dim).join(root, "region_id", "left_anti")
         turned = totals.join(rotations, "region_id", "left").withColumn("rotation", nearest_rotation(held))
-        rotations = materialize(root.union(turned.select("region_id", "rotation", dot("total", "rotation"))))
+        turned = materialize(root.union(turned.select("region_id", "rotation", dot("total", "rotation"))))
+        discard(None if rotations is root else rotations)
+        rotations = turned
         before = reached, agreement + MIN_GAIN * abs(agreement)
         reached, agreement = rotations.agg(F.count("*"), F.sum("agreement")).first()
         if (reached, agreement) <= before:

@@ -68,6 +68,17 @@ def walk_vocabulary(walks: DataFrame, min_count: int = 1) -> DataFrame:
     return visits.agg(F.count("*").alias("freq")).where(F.col("freq") >= min_count)
 
 
+def without_rare_vertices(walks: DataFrame, min_count: int) -> DataFrame:
+    """The walks less the vertices that occur under `min_count` times in their region. A path may end up empty."""
+    keys, marked = model_keys(walks), walks.withColumn("route", F.xxhash64("path"))
+    visits = marked.selectExpr(*keys, "route", "explode(path) AS vertex")
+    rare = visits.groupBy(*keys, "vertex").count().where(F.col("count") < min_count).drop("count")
+    gaps = lookup(visits, rare, [*keys, "vertex"], "inner").groupBy(*keys, "route")
+    marked = lookup(marked, gaps.agg(F.collect_set("vertex").alias("rare")), [*keys, "route"])
+    thinned = F.expr("IF(rare IS NULL, path, filter(path, vertex -> NOT array_contains(rare, vertex)))")
+    return marked.withColumn("path", thinned).select(*walks.columns)
+
+
 def visit_counts(walks: DataFrame) -> DataFrame:
     """(region_id, vertex, freq, walks, starts): a vertex's occurrences, and the walks it is in and begins."""
     keys = model_keys(walks)

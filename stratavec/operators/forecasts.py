@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratavec.operators.joins import LoopEdges
 from stratavec.operators.regions import with_choices
 from stratavec.options import require_sizes
-from stratavec.workspace import materialize
+from stratavec.workspace import discard, materialize
 
 # Steps in one Spark plan before the per-vertex values are stored.
 STRIDE = 7
@@ -25,11 +25,13 @@ def expected_visits(starts: DataFrame, walkable: DataFrame, walk_length: int) ->
     moves = with_choices(walkable).selectExpr("src", "dst", "1 / choices AS share")
     # A route of share 0 to itself keeps a vertex without in-edges in the table.
     routes = LoopEdges(moves.union(starts.selectExpr("vertex", "vertex", "0D")))
-    visits = starts.selectExpr("vertex", "1D AS visits")
+    visits, stored = starts.selectExpr("vertex", "1D AS visits"), None
     for hop in range(1, walk_length):
         visits = routes.carry(visits).groupBy(F.expr("dst AS vertex")).agg(F.expr("1 + sum(visits * share) AS visits"))
         if hop % STRIDE == 0:
-            visits = materialize(visits)
+            spent, stored = stored, materialize(visits)
+            visits = stored
+            discard(spent)
     return starts.join(visits, "vertex")
 
 
@@ -44,7 +46,7 @@ def walk_reach(labels: DataFrame, walkable: DataFrame, walk_length: int) -> Data
     backward = with_choices(walkable).selectExpr("dst AS src", "src AS dst", "choices")
     routes = LoopEdges(backward.union(labels.selectExpr("vertex", "vertex", "NULL")))
     open_ends = routes.edges.groupBy(F.expr("dst AS vertex")).agg(F.expr("count(choices) AS open"))
-    state = open_ends.where("open = 0").selectExpr("vertex", "open", "1 AS longest")
+    state, stored = open_ends.where("open = 0").selectExpr("vertex", "open", "1 AS longest"), None
     for length in range(2, walk_length):
         news = routes.carry(state).where(f"src = dst OR (open = 0 AND longest = {length - 1})")
         state = news.groupBy(F.expr("dst AS vertex")).agg(
@@ -52,7 +54,9 @@ def walk_reach(labels: DataFrame, walkable: DataFrame, walk_length: int) -> Data
             F.expr("max(IF(src = dst, longest, longest + 1)) AS longest"),
         )
         if length % STRIDE == 0:
-            state = materialize(state)
+            spent, stored = stored, materialize(state)
+            state = stored
+            discard(spent)
             if state.where(f"open = 0 AND longest = {length}").isEmpty():
                 break
     settled = labels.join(state.where("open = 0"), "vertex", "left")

@@ -51,8 +51,9 @@ class Options:
         window: how many positions apart two vertices still count as each other's context.
         negatives: noise vertices weighed against each context vertex.
         epochs: how often training goes through each walk.
+        waves: how often the shards of a region pool what they learned. More suit regions of thousands of shards.
         learning_rate: first step size per visit of a vertex; it falls to a tenth during training.
-        min_count: visits that a vertex needs to get a vector.
+        min_count: visits that a vertex needs to get a vector; rarer ones are taken out of the walks first.
         missing: what a vertex without a learned vector gets: "zero", "drop" or "error".
         seed: fixes every random choice.
     """
@@ -77,6 +78,7 @@ class Options:
     window: int = 5
     negatives: int = 5
     epochs: int = 1
+    waves: int = 2
     learning_rate: float = 0.8
     min_count: int = 1
     missing: str = "zero"
@@ -85,7 +87,7 @@ class Options:
 
     def __post_init__(self) -> None:
         sizes = ["regions", "dim", "vertex_limit", "min_dim", "walk_length", "walks_per_vertex"]
-        sizes += ["paths_per_edge", "window", "negatives", "epochs", "min_count"]
+        sizes += ["paths_per_edge", "window", "negatives", "epochs", "waves", "min_count"]
         sizes += [name for name in ("max_hops", "max_walks") if getattr(self, name) is not None]
         require_sizes(**{name: getattr(self, name) for name in sizes})
         require_positive(p=self.p, q=self.q, learning_rate=self.learning_rate)

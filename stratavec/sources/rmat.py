@@ -9,7 +9,7 @@ from stratavec.functions.draws import double, draw, fraction
 from stratavec.operators.ranking import number_rows
 from stratavec.operators.sizing import task_count
 from stratavec.options import DEFAULT_SEED
-from stratavec.workspace import materialize, row_count
+from stratavec.workspace import discard, materialize, row_count
 
 # The chances that a bit is set in neither end of an edge, in src only, in dst only, or in both.
 NEITHER, SRC_ONLY, DST_ONLY, BOTH = 0.45, 0.15, 0.15, 0.25
@@ -36,7 +36,8 @@ def rmat_edges(spark: SparkSession, num_vertices: int, num_edges: int, seed: int
     drawn = num_edges + num_edges // 4 + 1000
     edges = _first_draws(_draws(spark, range(drawn), ids, seed))
     while row_count(edges) < num_edges:
-        edges = _first_draws(edges.unionByName(_draws(spark, range(drawn, 2 * drawn), ids, seed)))
+        spent, edges = edges, _first_draws(edges.unionByName(_draws(spark, range(drawn, 2 * drawn), ids, seed)))
+        discard(spent)
         drawn *= 2
     numbered = number_rows(edges, ["draw_no"], "earlier").where(F.col("earlier") < num_edges)
     return numbered.selectExpr("earlier + 1 AS edge_no", "src", "dst")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -42,7 +42,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/stratavec-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and return them as a stored table, which lasts until the application ends.
 
     The table belongs to the session `reader`, by default that of `rows`.
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), reader: Spark
         return rows
     spark = reader or rows.sparkSession
     folder = SharedPath(spark, new_folder(spark, "scratch"))
-    rows.write.parquet(folder.uri, partitionBy=list(partition_by) or None)
+    rows.write.parquet(folder.uri)
     folder.delete_on_exit()
     stored = spark.read.schema(rows.schema).parquet(folder.uri)
     _written[stored] = folder

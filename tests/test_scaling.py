@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 
 from stratavec import workspace
 from stratavec.jobs import analysis, corpus, graphs, partitions, walks
-from stratavec.operators import joins, training
+from stratavec.operators import forecasts, joins, training
 from stratavec.operators.ranking import consecutive_pairs, number_rows, top_per_group
 from stratavec.operators.sizing import spread
-from stratavec.operators.walk_graph import index_walkable
+from stratavec.operators.walk_graph import WalkGraph, index_walkable
 from stratavec.operators.walks import random_walks
 from stratavec.options import Options
-from tests.support import edge_frame, frame, keyed, physical_plan, session_settings, tuples, walkable_frame
+from tests.support import (
+    edge_frame,
+    frame,
+    keyed,
+    label_frame,
+    physical_plan,
+    scratch_tables,
+    session_settings,
+    tuples,
+    walkable_frame,
+)
 
 
 @pytest.fixture
@@ -53,6 +63,21 @@ def test_walkers_on_one_edge_and_stopped_walkers_are_spread(spark, sixteen_tasks
     assert largest_share(paths) < 0.2
 
 
+def test_a_crowd_is_spread_at_every_hop_of_a_chain(spark, sixteen_tasks, monkeypatch):
+    funnel = [(leaf, 0) for leaf in range(100, 1100)] + list(pairwise(range(25)))
+    cross, steps = WalkGraph.cross, []
+
+    def watched(graph, walkers, *rest):
+        crossed = cross(graph, walkers, *rest)
+        steps.extend([crossed] * ("rep" in walkers.columns))
+        return crossed
+
+    monkeypatch.setattr(WalkGraph, "cross", watched)
+    random_walks(index_walkable(walkable_frame(spark, funnel)))
+    assert len(steps) == 19 and all(largest_share(steps[length - 2]) < 0.25 for length in (4, 9, 20))
+    assert all(step.selectExpr("max(size(path))").first()[0] <= 5 for step in steps[::5])
+
+
 def test_spreading_survives_an_earlier_shuffle_by_the_same_key(spark):
     assert largest_share(spread(spark.range(1000).selectExpr("id % 500 AS key").distinct(), "key")) < 0.4
 
@@ -60,8 +85,8 @@ def test_spreading_survives_an_earlier_shuffle_by_the_same_key(spark):
 def test_no_training_task_gets_a_whole_region(spark, monkeypatch):
     monkeypatch.setattr(training, "SHARD_COMPONENTS", 64 * 1000)
     paths = spark.range(2000).selectExpr("id", "bigint(id < 10) AS region_id", "array_repeat(7L, 20) AS path")
-    plans, waves, _ = training._plan_shards(paths, F.lit(8))
-    assert keyed(plans.select("region_id", "shards")) == {0: 40, 1: 1} and waves == training.MAX_WAVES
+    plans, _ = training._plan_shards(paths, F.lit(8), waves=3)
+    assert keyed(plans.select("region_id", "shards")) == {0: 40, 1: 3}
 
 
 def test_rows_are_numbered_across_tasks(spark, sixteen_tasks):
@@ -110,6 +135,26 @@ def test_scratch_tables_live_in_the_shared_folder_until_discarded(spark):
     assert not folder.exists()
 
 
+def test_a_scope_frees_all_but_what_it_keeps(spark):
+    before = scratch_tables(spark)
+    with workspace.scratch_scope():
+        with workspace.scratch_scope() as keep:
+            kept = keep(workspace.materialize(edge_frame(spark, [(1, 2)])).select("dst"))
+        assert tuples(kept) == [(2,)] and len(scratch_tables(spark) - before) == 1
+    assert scratch_tables(spark) == before
+
+
+@pytest.mark.parametrize("forecast", [forecasts.expected_visits, forecasts.walk_reach])
+def test_longer_loops_leave_no_more_scratch(spark, forecast):
+    labels, chain = label_frame(spark, dict.fromkeys(range(30), 0)), walkable_frame(spark, pairwise(range(30)))
+    left = []
+    for length in (9, 23):
+        before = scratch_tables(spark)
+        forecast(labels, chain, length)
+        left.append(len(scratch_tables(spark) - before))
+    assert left[0] == left[1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,6 +8,7 @@ import pytest
 from stratavec.functions import skipgram
 from stratavec.jobs import corpus as jobs
 from stratavec.operators import training
+from stratavec.operators.corpus import without_rare_vertices
 from stratavec.options import Options
 from tests.plain import closer_share, stored_walks, unit
 from tests.support import frame, keyed, tuples, vector_frame
@@ -65,6 +66,13 @@ def test_a_model_depends_only_on_its_own_walks_and_the_seed(spark, monkeypatch):
     assert alone != fit(spark, walks, options=Options(seed=1))
 
 
+def test_rare_vertices_leave_the_walks_before_training(spark):
+    rows = [(0, 0, [1, 8, 2, 1]), (1, 0, [2, 9]), (2, 1, [8, 8, 1]), (3, 2, [5])]
+    thinned = without_rare_vertices(frame(spark, rows, WALKS), min_count=2)
+    assert sorted(tuples(thinned)) == [(0, 0, [1, 2, 1]), (1, 0, [2]), (2, 1, [8, 8]), (3, 2, [])]
+    assert fit(spark, rows, options=Options(min_count=2)) == fit(spark, tuples(thinned))
+
+
 def test_training_continues_from_given_vectors(spark):
     given = {1: [1.0, 0.0, 0.5], 2: [0.0, -1.0, 0.25], 8: [1.0, 1.0, 1.0]}
     initial = vector_frame(spark, given).selectExpr("*", "0L AS region_id")
