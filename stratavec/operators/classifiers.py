@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+import warnings
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +15,16 @@ from stratavec.operators.joins import lookup, with_ends
 from stratavec.operators.ranking import number_rows
 from stratavec.operators.similarity import similar_vertices
 from stratavec.operators.sizing import spread
+from stratavec.options import require_choice, require_sizes
 from stratavec.workspace import materialize, row_count
 
-# A softmax model goes whole to every task. With more categories, each is represented by its mean vector.
-MAX_SOFTMAX_CATEGORIES = 1000
-
 
-def link_classifier(examples: DataFrame, units: DataFrame) -> DataFrame:
+def link_classifier(examples: DataFrame, units: DataFrame, max_iterations: int = 200) -> DataFrame:
     """(pair_id, src, dst, probability) for the held-out and unlabelled pairs whose ends have usable vectors.
 
     A logistic regression on the cosine and the component-wise product of the two unit vectors learns from the
     other (pair_id, src, dst, linked, holdout) `examples`. The probability is null if those lack either label.
+    The fit runs until it converges, and warns if `max_iterations` stop it first.
     """
     known = examples.selectExpr("pair_id", "src", "dst", "IF(holdout, NULL, double(linked)) AS label")
     features = F.array_append(F.expr("zip_with(src_unit, dst_unit, (x, y) -> x * y)"), dot("src_unit", "dst_unit"))
@@ -33,16 +34,21 @@ def link_classifier(examples: DataFrame, units: DataFrame) -> DataFrame:
     open_pairs = pairs.where("label IS NULL")
     if not pairs.selectExpr("max(label) > min(label)").first()[0]:
         return open_pairs.selectExpr("pair_id", "src", "dst", "double(NULL) AS probability")
-    model = LogisticRegression(maxIter=12, regParam=0.01, tol=1e-4).fit(pairs.where("label IS NOT NULL"))
+    model = _fit_logistic(pairs.where("label IS NOT NULL"), max_iterations)
     scored = model.transform(open_pairs)
     return scored.select("pair_id", "src", "dst", vector_to_array("probability")[1].alias("probability"))
 
 
-def classify_vertices(register: DataFrame, units: DataFrame, dim: int) -> DataFrame:
+def classify_vertices(
+    register: DataFrame, units: DataFrame, dim: int, model: str = "softmax", max_iterations: int = 200
+) -> DataFrame:
     """(vertex, category, predicted) for the held-out and uncategorised vertices that have usable vectors.
 
     The model learns from the other (vertex, category, holdout) rows of `register`; without any, it predicts null.
+    A "softmax" regression runs until it converges, and warns if `max_iterations` stop it first. It goes whole to every
+    task, so for many thousands of categories choose "nearest_mean", which keeps each category's mean in a table.
     """
+    require_choice("model", model, ("softmax", "nearest_mean"))
     rows = materialize(spread(register.select("vertex", "category", "holdout").join(units, "vertex"), "vertex"))
     training, open_rows = rows.where("NOT holdout AND category IS NOT NULL"), rows.where("holdout OR category IS NULL")
     names = materialize(training.select("category").distinct())
@@ -51,17 +57,25 @@ def classify_vertices(register: DataFrame, units: DataFrame, dim: int) -> DataFr
 
     categories = number_rows(names, ["category"], "label")
     training = lookup(training, categories, ["category"], "inner")
-    if row_count(names) <= MAX_SOFTMAX_CATEGORIES:
-        guesses = _softmax_labels(training, open_rows)
+    if model == "softmax":
+        guesses = _softmax_labels(training, open_rows, max_iterations)
     else:
         guesses = _nearest_mean_labels(training, open_rows, dim)
     named = lookup(guesses, categories.withColumnRenamed("category", "predicted"), ["label"], "inner")
     return named.select("vertex", "category", "predicted")
 
 
-def _softmax_labels(training: DataFrame, open_rows: DataFrame) -> DataFrame:
+def _fit_logistic(training: DataFrame, max_iterations: int) -> LogisticRegressionModel:
+    require_sizes(max_iterations=max_iterations)
+    model = LogisticRegression(maxIter=max_iterations, regParam=0.01, tol=1e-4).fit(training)
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the regression had not converged after {max_iterations} iterations", stacklevel=3)
+    return model
+
+
+def _softmax_labels(training: DataFrame, open_rows: DataFrame, max_iterations: int) -> DataFrame:
     features = array_to_vector("unit")
-    model = LogisticRegression(maxIter=15, regParam=0.01, tol=1e-4).fit(training.withColumn("features", features))
+    model = _fit_logistic(training.withColumn("features", features), max_iterations)
     predictions = model.transform(open_rows.withColumn("features", features))
     return predictions.selectExpr("vertex", "category", "bigint(prediction) AS label")
 

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,37 +49,52 @@ def assign_tiles(members: DataFrame) -> DataFrame:
 
 
 def match_tiles(tiled: DataFrame) -> DataFrame:
-    """(vertex, neighbor, cosine): per tile, the `best_matches` of rows from `assign_tiles` that have a `unit`."""
+    """(vertex, neighbor, cosine): per tile, the `best_matches` of rows from `assign_tiles` that have a `unit`.
+
+    A seeker's row may list in `barred` the candidates of its tile that it must not get.
+    """
+    if "barred" not in tiled.columns:
+        tiled = tiled.withColumn("barred", F.array().cast("array<bigint>"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, _TILE):
             ids, units, keep = to_numpy(rows["vertex"]), to_matrix(rows["unit"]), to_numpy(rows["keep"].fill_null(0))
-            found = []
+            found, barred = [], rows["barred"].combine_chunks()
             for start, end in pairwise([*run_starts(*(to_numpy(rows[key]) for key in _TILE)), len(ids)]):
                 split = end - np.count_nonzero(keep[start:end])
                 if start < split < end:
                     seekers = ids[split:end], units[split:end], keep[split:end]
-                    found.append(best_matches(*seekers, ids[start:split], units[start:split]))
+                    found.append(best_matches(*seekers, ids[start:split], units[start:split], barred[split:end]))
             if found:
                 yield match_batch(found)
 
-    ordered = spread(tiled.select(*_TILE, "vertex", "keep", "unit"), *_TILE).sortWithinPartitions(*_TILE, "keep")
-    return ordered.mapInArrow(match, MATCH_SCHEMA)
+    dealt = spread(tiled.select(*_TILE, "vertex", "keep", "unit", "barred"), *_TILE)
+    return dealt.sortWithinPartitions(*_TILE, "keep").mapInArrow(match, MATCH_SCHEMA)
 
 
 def best_matches(
-    seekers: np.ndarray, seeker_units: np.ndarray, keep: np.ndarray, candidates: np.ndarray, units: np.ndarray
+    seekers: np.ndarray,
+    seeker_units: np.ndarray,
+    keep: np.ndarray,
+    candidates: np.ndarray,
+    units: np.ndarray,
+    barred: pa.ListArray | None = None,
 ) -> Matches:
-    """Each seeker's `keep` best candidates by rounded cosine, ties to the smaller id, less the seeker itself."""
-    cosines = seeker_units @ units.T
+    """Each seeker's `keep` best candidates by rounded cosine, ties to the smaller id; never itself or `barred`."""
+    allowed = seekers[:, None] != candidates
+    if barred is not None and len(barred.flatten()):
+        columns = to_numpy(pc.index_in(barred.flatten(), pa.array(candidates)).fill_null(-1))
+        rows = np.repeat(np.arange(len(seekers)), to_numpy(barred.value_lengths()))
+        allowed[rows[columns >= 0], columns[columns >= 0]] = False
+    cosines = np.where(allowed, seeker_units @ units.T, -2)
     if keep.min() >= len(candidates):
-        rows, columns = np.nonzero(seekers[:, None] != candidates)
+        rows, columns = np.nonzero(allowed)
     else:
         most = min(keep.max(), len(candidates))
         badness = np.rint(cosines * -(10.0**COSINE_DECIMALS)) * len(candidates) + candidates.argsort().argsort()
         bars = np.sort(np.partition(badness, most - 1, axis=1)[:, :most], axis=1)
         bar = bars[np.arange(len(seekers)), np.minimum(keep, most) - 1]
-        rows, columns = np.nonzero((badness <= bar[:, None]) & (seekers[:, None] != candidates))
+        rows, columns = np.nonzero((badness <= bar[:, None]) & allowed)
     return seekers[rows], candidates[columns], cosines[rows, columns]
 
 

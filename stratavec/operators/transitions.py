@@ -13,7 +13,7 @@ from stratavec.functions.draws import double
 from stratavec.operators.graph import link_sides, links
 from stratavec.operators.joins import lookup, with_ends
 from stratavec.operators.sizing import task_count
-from stratavec.operators.triangles import closed_steps
+from stratavec.operators.triangles import closed_steps, triangle_counts
 from stratavec.options import require_positive
 from stratavec.workspace import materialize
 
@@ -29,15 +29,15 @@ def neighbor_overlap(walkable: DataFrame, edges: DataFrame, p: float, q: float)
     """
     require_positive(p=p, q=q)
     pairs = materialize(links(edges).selectExpr("low", "high", "true AS up", "true AS down"))
-    shared = closed_steps(pairs).groupBy("prev", "cur").agg(F.count("*").alias("shared"))
     sizes = link_sides(pairs).groupBy(F.expr("vertex AS cur")).agg(
         F.expr("count(*) AS degree"), F.expr("count_if(vertex = neighbor) AS loops")
     )
     steps = lookup(walkable.selectExpr("src AS prev", "dst AS cur"), sizes, ["cur"], "inner")
-    return steps.join(shared, ["prev", "cur"], "left").selectExpr(
+    steps = steps.selectExpr("*", "least(prev, cur) AS low", "greatest(prev, cur) AS high")
+    return steps.join(triangle_counts(pairs), ["low", "high"], "left").selectExpr(
         "prev",
         "cur",
-        "coalesce(shared, 0) + loops AS common",
+        "coalesce(triangles, 0) + loops AS common",
         "degree - 1 - common AS outward",
         f"1 / {double(p)} + common + outward / {double(q)} AS denom",
     )

@@ -21,17 +21,7 @@ def closed_steps(pairs: DataFrame) -> DataFrame:
     however large the hubs, and each triangle is found once, where the lists of two linked vertices meet.
     """
     scope = level_keys(pairs)
-    pairs = reusable(pairs.where("low != high"))
-    degrees = pairs.selectExpr(*scope, "explode(array(low, high)) AS vertex").groupBy(*scope, "vertex").count()
-    filed = with_ends(pairs, degrees, "inner", ends=("low", "high")).selectExpr(
-        *scope,
-        "IF(low_count <= high_count, low, high) AS a",
-        "IF(low_count <= high_count, struct(high AS id, up AS there, down AS back),"
-        " struct(low AS id, down AS there, up AS back)) AS link",
-    )
-    filed = filed.repartition(task_count(pairs.sparkSession), *scope, "a")
-    lists = materialize(filed.groupBy(*scope, "a").agg(F.collect_list("link").alias("links")))
-
+    lists = _filed_links(pairs)
     sides = lists.selectExpr(*scope, "a", "links AS a_links", "inline(links) AS (b, ab, ba)")
     met = lookup(sides, lists.selectExpr(*scope, "a AS b", "links AS b_links"), [*scope, "b"], "inner")
     met = met.selectExpr("*", "a_links.id AS a_ids", "b_links.id AS b_ids")
@@ -44,3 +34,28 @@ def closed_steps(pairs: DataFrame) -> DataFrame:
     routes = ", ".join(f"{x}, {y}, {z}, {tags[x + y]}, {tags[y + z]}" for x, y, z in permutations("abc"))
     steps = corners.selectExpr(*scope, f"stack(6, {routes}) AS (prev, cur, nxt, tag_in, tag_out)")
     return steps.where("tag_in IS NOT NULL AND tag_out IS NOT NULL")
+
+
+def triangle_counts(pairs: DataFrame) -> DataFrame:
+    """(low, high, triangles) for the rows of `graph.links` that lie on any. Only ids are shuffled."""
+    lists = _filed_links(pairs).selectExpr("a", "links.id AS a_ids")
+    met = lookup(lists.withColumn("b", F.explode("a_ids")), lists.toDF("b", "b_ids"), ["b"], "inner")
+    corners = met.selectExpr("a", "b", "explode(array_intersect(a_ids, b_ids)) AS c")
+    sides = corners.selectExpr("stack(3, a, b, a, c, b, c) AS (one, other)")
+    ends = F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
+    return sides.groupBy(*ends).agg(F.count("*").alias("triangles"))
+
+
+def _filed_links(pairs: DataFrame) -> DataFrame:
+    """(a, links) as a stored table: the other end and the two tags of each link that is filed under `a`."""
+    scope = level_keys(pairs)
+    pairs = reusable(pairs.where("low != high"))
+    degrees = pairs.selectExpr(*scope, "explode(array(low, high)) AS vertex").groupBy(*scope, "vertex").count()
+    filed = with_ends(pairs, degrees, "inner", ends=("low", "high")).selectExpr(
+        *scope,
+        "IF(low_count <= high_count, low, high) AS a",
+        "IF(low_count <= high_count, struct(high AS id, up AS there, down AS back),"
+        " struct(low AS id, down AS there, up AS back)) AS link",
+    )
+    filed = filed.repartition(task_count(pairs.sparkSession), *scope, "a")
+    return materialize(filed.groupBy(*scope, "a").agg(F.collect_list("link").alias("links")))

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stratavec.jobs import analysis as jobs
@@ -50,7 +51,23 @@ def test_suggestions_through_hubs_are_exact(spark, tmp_path, monkeypatch):
         edge_log=[(*edge, None, None) for edge in edges],
         vertex_vectors=[(vertex, shapes[vertex % 20]) for vertex in range(1, 195)],
     )
+    match_tiles, sizes = similarity.match_tiles, []
+
+    def watched(tiled):
+        sizes.extend([tiled.where("keep IS NOT NULL").count(), match_tiles(tiled).count()])
+        return match_tiles(tiled)
+
+    monkeypatch.setattr(similarity, "match_tiles", watched)
     assert_matches_sql(jobs.recommend_links(spark, folder), folder, jobs.LINK_SUGGESTIONS_SQL)
+    seekers_in_tiles, matches = sizes
+    assert matches <= 10 * seekers_in_tiles
+
+
+def test_a_tile_fills_its_quota_from_the_candidates_that_are_not_barred():
+    angles = np.arange(40) / 40
+    units, barred = np.column_stack([np.cos(angles), np.sin(angles)]), pa.array([[*range(1, 30), 99], []])
+    seekers, found, _ = tiles.best_matches(np.array([0, 39]), units[::39], np.full(2, 3), np.arange(40), units, barred)
+    assert (seekers.tolist(), found.tolist()) == ([0, 0, 0, 39, 39, 39], [30, 31, 32, 36, 37, 38])
 
 
 def test_neighbours_of_the_sample_embedding(spark, data_dir):
@@ -72,8 +89,9 @@ def test_few_vertices_get_all_others_as_neighbours(spark):
 def test_auc_counts_ties_half_across_buckets(spark):
     positives, negatives = [-1.0, 0.00005, 0.00005, 0.5, 1.0], [-1.0, 0.00004, 0.00005, 0.00006, 0.7]
     rows = [(True, score) for score in [*positives, None]] + [(False, score + 1e-13) for score in negatives]
-    result = area_under_curve(frame(spark, rows, "linked boolean, cosine double"))
-    assert tuples(result) == [(5, 5, 1, pytest.approx(auc(positives, negatives)))]
+    scored = frame(spark, rows, "linked boolean, cosine double")
+    assert tuples(area_under_curve(scored, decimals=9)) == [(5, 5, 1, pytest.approx(auc(positives, negatives)))]
+    assert area_under_curve(scored).first().auc == pytest.approx(auc(positives, np.add(negatives, 1e-13)))
 
 
 def test_clusters_of_the_sample_embedding(spark, data_dir):
@@ -113,16 +131,22 @@ def test_categories_of_held_out_vertices(spark, data_dir):
     assert len(counted) - len(predicted) < 500 or np.mean(hits) >= 0.65
 
 
-@pytest.mark.parametrize("softmax_limit", [1000, 2], ids=["softmax", "nearest_mean"])
-def test_categories_compare_exactly(spark, monkeypatch, softmax_limit):
-    monkeypatch.setattr(classifiers, "MAX_SOFTMAX_CATEGORIES", softmax_limit)
+@pytest.mark.parametrize("model", ["softmax", "nearest_mean"])
+def test_categories_compare_exactly(spark, model):
     names = ["a", "A", "a ", ""]
     rows = [(vertex, names[vertex % 4] if vertex < 16 else "unseen", vertex >= 16, False) for vertex in range(20)]
     units = unit_frame(spark, np.tile(np.eye(4), (5, 1)))
-    predicted = keyed(classifiers.classify_vertices(frame(spark, rows, SCHEMAS["vertex_list"]), units, 4))
+    predicted = keyed(classifiers.classify_vertices(frame(spark, rows, SCHEMAS["vertex_list"]), units, 4, model))
     assert predicted == {vertex: ("unseen", names[vertex % 4]) for vertex in range(16, 20)}
 
 
+def test_a_fit_that_is_cut_short_warns(spark):
+    register = frame(spark, [(vertex, str(vertex % 3), False, False) for vertex in range(30)], SCHEMAS["vertex_list"])
+    units = unit_frame(spark, np.random.default_rng(0).normal(size=(30, 4)))
+    with pytest.warns(UserWarning, match="not converged"):
+        classifiers.classify_vertices(register, units, 4, max_iterations=1)
+
+
 @pytest.mark.parametrize("category", ["only", None])
 def test_one_category_or_none(spark, category):
     register = frame(spark, [(0, category, False, False), (1, "hidden", True, False)], SCHEMAS["vertex_list"])
