@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Sequence
 from dataclasses import fields
 
 from stratavec.options import Options, require_sizes
 from stratavec.plans.embed import embed_graph, embed_random_graph
 from stratavec.session import build_session
+from stratavec.sources.catalog import table_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -18,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--num-vertices", type=int, default=20, help="size of the random graph (default 20)")
     parser.add_argument("--num-edges", type=int, default=50, help="edges of the random graph (default 50)")
     parser.add_argument("--table", help="catalog table to overwrite with the vectors; without it nothing is saved")
-    parser.add_argument("--output-dir", help="folder for the files of that table")
+    parser.add_argument("--output-dir", help="folder for the files of that table (default: in the warehouse)")
     for field in fields(Options):
         reading = {"type": int if field.default is None else type(field.default)}
         reading = {"action": "store_true"} if field.default is False else reading
@@ -40,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         run = embed_random_graph(spark, args.num_vertices, args.num_edges, options, args.table, args.output_dir)
     print("\n".join(run.preview()))
+    if args.table:
+        print(f"Saved in {table_files(spark, args.table, args.output_dir)}", file=sys.stderr)
 
 
 if __name__ == "__main__":

@@ -13,6 +13,9 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        return self._system.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from stratavec import __main__ as command_line
@@ -8,9 +9,11 @@ def test_an_edge_table_is_embedded_saved_and_shown(spark, tmp_path, capsys, monk
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     edge_frame(spark, [(1, 2), (2, 1)]).write.parquet(f"{tmp_path}/edges")
     command_line.main(["--edges", f"{tmp_path}/edges", "--dim", "3", "--walk-length", "3", "--table", "from_shell"])
-    lines = [line.split(" : ") for line in capsys.readouterr().out.splitlines()]
+    printed = capsys.readouterr()
+    lines = [line.split(" : ") for line in printed.out.splitlines()]
     shown = {int(vertex): [float(x) for x in text.split(",")] for vertex, text in lines}
     assert shown == keyed(spark.table("from_shell")) and [len(vector) for vector in shown.values()] == [3, 3]
+    assert keyed(pq.read_table(printed.err.split("Saved in ")[1].strip(), partitioning=None)) == shown
 
 
 @pytest.mark.parametrize("flag", ["--num-vertices", "--regions", "--q"])

@@ -41,6 +41,6 @@ def test_each_last_edge_keeps_its_longest_walks(spark, folder):
 
 def test_a_regions_sentences_can_be_read_alone(spark, odd_dir, tmp_path):
     jobs.walk_sentences(spark, odd_dir, str(tmp_path))
-    (folder,) = tmp_path.glob("*/region_id=20")
+    (folder,) = tmp_path.rglob("region_id=20")
     expected = {walk_id: path for walk_id, (region, path) in stored_walks(odd_dir, 20).items() if region == 20}
     assert {walk_id: list(map(int, tokens)) for walk_id, tokens in tuples(pq.read_table(folder))} == expected

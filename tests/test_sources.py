@@ -1,13 +1,14 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stratavec.jobs import graphs
 from stratavec.operators.graph import clean_edges
 from stratavec.sources import rmat, versioned
-from stratavec.sources.catalog import save_embeddings
+from stratavec.sources.catalog import open_table, save_embeddings, save_table
 from stratavec.sources.edge_lists import parse_edge_lines
 from stratavec.sources.versioned import VersionedTable, newest_version, running_totals
 from tests.support import frame, keyed, read_rows, tuples, vector_frame
@@ -80,10 +81,38 @@ def test_narrow_integer_ids_are_widened(spark):
     assert clean_edges(frame(spark, [(1, 2)], "src int, dst int")).dtypes == [("src", "bigint"), ("dst", "bigint")]
 
 
-def test_saving_leaves_no_earlier_row(spark):
-    save_embeddings(vector_frame(spark, {1: [1.0], 2: [2.0]}), "twice_saved")
-    assert tuples(save_embeddings(vector_frame(spark, {2: [3.0]}), "twice_saved")) == [(2, [3.0])]
-    assert tuples(spark.table("twice_saved")) == [(2, [3.0])]
+def test_saving_leaves_one_copy_and_no_earlier_row(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not part of the table")
+    for vectors in ({1: [1.0], 2: [2.0]}, {2: [3.0]}, {}, {4: [5.0]}):
+        assert keyed(save_embeddings(vector_frame(spark, vectors), "often_saved", str(tmp_path))) == vectors
+        assert keyed(spark.table("often_saved")) == vectors
+        assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == len(vectors)
+    spark.sql("DROP TABLE often_saved")
+    assert keyed(open_table(spark.newSession(), "often_saved", str(tmp_path))) == {4: [5.0]}
+    assert (tmp_path / "notes.txt").exists()
+
+
+@pytest.mark.parametrize("partition_by", [[], ["total"]])
+def test_a_failed_save_leaves_the_earlier_table(spark, partition_by):
+    save_table(frame(spark, [("a", 1)], COUNTS), "safely_saved", partition_by=partition_by)
+    broken = spark.range(8).selectExpr("'b' AS name", "IF(id = 7, raise_error('lost'), id) AS total")
+    with pytest.raises(Exception, match="lost"):
+        save_table(broken, "safely_saved", partition_by=partition_by)
+    assert tuples(spark.table("safely_saved")) == tuples(open_table(spark, "safely_saved")) == [("a", 1)]
+
+
+def test_twenty_appends_store_each_row_once_and_folds_free_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_VERSIONS", 3)
+    log = VersionedTable(spark, f"{tmp_path}/log", COUNTS)
+    totals = VersionedTable(spark, f"{tmp_path}/totals", COUNTS, running_totals(["name"], total="sum"))
+    for version in range(20):
+        log.upsert(frame(spark, [("a", version)], COUNTS), version)
+        totals.upsert(frame(spark, [("a", 1), ("b", 2)], COUNTS), version)
+        assert len(list((tmp_path / "totals").iterdir())) <= 5
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "log").rglob("*.parquet")) == 20
+    assert sorted(tuples(log.read())) == [("a", version) for version in range(20)]
+    assert keyed(totals.read(before=19)) == {"a": 19, "b": 38}
+    assert keyed(totals.read(only=frame(spark, [("b",)], "name string"))) == {"b": 40}
 
 
 def test_versions_add_up_once_across_replays_and_folding(spark, tmp_path, monkeypatch):
@@ -92,8 +121,9 @@ def test_versions_add_up_once_across_replays_and_folding(spark, tmp_path, monkey
     assert tuples(table.read()) == []
     for version in (0, 1, 1, 2, 3, 3, 0, 5):
         table.upsert(frame(spark, [("all", 1), (f"v{version}", version)], COUNTS), version)
+        if version == 3:
+            assert keyed(table.read(before=3)) == {"all": 3, "v0": 0, "v1": 1, "v2": 2}
     assert keyed(table.read()) == {"all": 5, "v0": 0, "v1": 1, "v2": 2, "v3": 3, "v5": 5}
-    assert keyed(table.read(before=3)) == {"all": 3, "v0": 0, "v1": 1, "v2": 2}
     assert list(tmp_path.glob("*-full-*"))
 
 
@@ -103,6 +133,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     broken = spark.range(8).select(F.lit("a").alias("name"), F.expr("IF(id = 7, raise_error('lost'), id) AS total"))
     with pytest.raises(Exception, match="lost"):
         table.upsert(broken)
+    assert len({file.relative_to(tmp_path).parts[0] for file in tmp_path.glob("*/*.parquet")}) == 1
     assert sorted(tuples(table.read())) == [("a", 1), ("b", 1), ("b", 2)]
     table.upsert(frame(spark, [("b", 3)], COUNTS))
     assert sorted(tuples(table.read())) == [("a", 1), ("b", 3)]
