@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratavec.jobs.views import VIEWS, sound, zeros
+from stratavec.jobs.views import VIEWS, cosine, sound, zeros
 from stratavec.operators import alignment, blocks, embeddings
 from stratavec.plans import maintain
 from stratavec.sources import catalog
@@ -168,3 +168,22 @@ components AS (
 means AS (SELECT vertex, donors, list(mean ORDER BY place) AS vector FROM components GROUP BY ALL)
 SELECT vertex, coalesce(donors, 0) AS donors, coalesce(vector, {zeros(64)}) AS vector
 FROM lacking LEFT JOIN means USING (vertex)"""
+
+
+def republish_embedding(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "republished_embedding"
+) -> DataFrame:
+    """Publish the embedding, then reopen it from its name and folder alone, update it and report what changed."""
+    save_embeddings(spark, data_dir, output_dir, table)
+    updates = GraphTables(spark, data_dir).read("vector_updates")
+    return maintain.republish_embedding(updates, PUBLISHED_DIM, table, output_dir)
+
+
+VECTOR_CHANGES_SQL = f"""
+SELECT vertex,
+       CASE WHEN a.vector IS NULL THEN 'added' WHEN b.vector IS NULL THEN 'removed'
+            WHEN a.vector = b.vector THEN 'same' ELSE 'changed' END AS change,
+       CASE WHEN a.vector <> {zeros(64)} AND b.vector <> {zeros(64)}
+            THEN {cosine("a.vector", "b.vector")} END AS cosine,
+       b.vector
+FROM ({SOUND_VECTORS_SQL}) a FULL JOIN ({UPSERTED_VECTORS_SQL}) b USING (vertex)"""

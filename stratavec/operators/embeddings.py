@@ -9,7 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stratavec.functions.vectors import divide, is_finite, is_sound, is_usable, is_zero, norm, unit, vector_sum, zeros
+from stratavec.functions.vectors import (
+    divide,
+    dot,
+    is_finite,
+    is_sound,
+    is_usable,
+    is_zero,
+    norm,
+    unit,
+    vector_sum,
+    zeros,
+)
 from stratavec.operators.graph import neighbor_pairs, vertex_set
 from stratavec.operators.joins import lookup
 from stratavec.operators.sizing import reusable
@@ -77,6 +88,19 @@ def embedding_audit(embedding: DataFrame, vertices: DataFrame, dim: int) -> Data
     )
 
 
+def embedding_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """(vertex, change, cosine, vector) for two sound embeddings: 'added', 'removed', 'same' or 'changed'.
+
+    `vector` is the later one. `cosine` compares the two, and is null if either is absent or all zero.
+    """
+    both = earlier.selectExpr("vertex", "vector AS former").join(later, "vertex", "full")
+    change = """CASE WHEN former IS NULL THEN 'added' WHEN vector IS NULL THEN 'removed'
+        WHEN former = vector THEN 'same' ELSE 'changed' END AS change"""
+    units = {f"{name}_unit": F.when(~is_zero(name), unit(name)) for name in ("former", "vector")}
+    cosine = dot("former_unit", "vector_unit").alias("cosine")
+    return both.withColumns(units).select("vertex", F.expr(change), cosine, "vector")
+
+
 def infer_new_vectors(edges: DataFrame, embedding: DataFrame, dim: int) -> DataFrame:
     """(vertex, donors, vector): the mean of the neighbours' usable vectors, for edge ends that have none.
 

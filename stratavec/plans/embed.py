@@ -26,7 +26,7 @@ from stratavec.operators.walks import random_walks
 from stratavec.options import Options, require_sizes
 from stratavec.sources.catalog import save_embeddings, save_table
 from stratavec.sources.rmat import rmat_edges
-from stratavec.workspace import discard, materialize
+from stratavec.workspace import discard, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -135,6 +135,16 @@ def embed_regions(labels: DataFrame, labelled: DataFrame, options: Options = Opt
     return fill_missing(labels.join(learned, "vertex", "left"), options.dim, options.missing)
 
 
+def embed_with_visits(labels: DataFrame, labelled: DataFrame, options: Options = Options()) -> DataFrame:
+    """`embed_regions` with how many complete walks each vertex `started`, and its `freq` in all of them."""
+    with scratch_scope() as keep:
+        walks = keep(sample_corpus(labelled, options))
+    visits = corpus.visit_counts(walks).selectExpr("vertex", "starts AS started", "freq")
+    learned = fit_partition_vectors(walks, options.dim, options).select("vertex", "vector")
+    counted = labels.join(visits, "vertex", "left").fillna(0, ["started", "freq"])
+    return fill_missing(counted.join(learned, "vertex", "left"), options.dim, options.missing)
+
+
 def embed_single_partition(vertices: DataFrame, edges: DataFrame, options: Options = Options()) -> DataFrame:
     """(vertex, vector) from one model of the whole graph, so that all vectors can be compared."""
     return embed_regions(vertices, edges.selectExpr("src", "dst", "0L AS src_region", "0L AS dst_region"), options)
@@ -144,7 +154,8 @@ def learn_vectors(
     labelled: DataFrame, dim: int | Column, options: Options, graph: WalkGraph | None = None
 ) -> DataFrame:
     """Walk the regions of a labelled graph and train on the walks; see `fit_partition_vectors`."""
-    walks = materialize(sample_corpus(labelled, options, graph))
+    with scratch_scope() as keep:
+        walks = keep(sample_corpus(labelled, options, graph))
     learned = fit_partition_vectors(walks, dim, options)
     discard(walks)
     return learned

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratavec.operators.blocks import lookup_vectors
-from stratavec.operators.embeddings import latest_updates, sound_vectors, valid_updates
+from stratavec.operators.embeddings import embedding_changes, latest_updates, sound_vectors, valid_updates
 from stratavec.operators.graph import valid_sightings
 from stratavec.operators.growth import grow_partitions, keep_labels
 from stratavec.operators.joins import lookup
 from stratavec.operators.regions import label_edges
 from stratavec.options import DEFAULT_SEED, Options
 from stratavec.plans.embed import embed_regions
+from stratavec.sources.catalog import open_table, save_embeddings
 from stratavec.sources.tables import SCHEMAS
 from stratavec.sources.versioned import VersionedTable, newest_version
 from stratavec.workspace import materialize
@@ -77,3 +78,10 @@ def upsert_embeddings(store: VersionedTable, updates: DataFrame, dim: int) -> Da
     """Merge the valid `updates` into a `vector_store` and return its (vertex, vector, update_id) as read back."""
     store.upsert(latest_updates(valid_updates(updates, dim)))
     return store.read().where("vector IS NOT NULL").select("vertex", "vector", "update_id")
+
+
+def republish_embedding(updates: DataFrame, dim: int, table: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the valid `updates` into an embedding that any earlier run saved; return its `embedding_changes`."""
+    earlier = materialize(open_table(updates.sparkSession, table, output_dir))
+    merged = latest_updates(valid_updates(updates, dim).unionByName(earlier, allowMissingColumns=True))
+    return embedding_changes(earlier, save_embeddings(merged.where("vector IS NOT NULL"), table, output_dir))

@@ -1,3 +1,3 @@
 import pytest
 
-pytest.register_assert_rewrite("tests.checks", "tests.support")
+pytest.register_assert_rewrite("tests.checks", "tests.columns", "tests.support")
