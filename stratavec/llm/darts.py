@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stratavec.functions.arrays import run_starts
-from stratavec.llm.words import HASH_BASE, expand, find_words, lowered_points, scramble
+from stratavec.functions.arrays import run_starts, scramble
+from stratavec.llm.words import HASH_BASE, expand, find_words, lowered_points
 
 _ELEMENT_BITS = 48
 # No white space lies above U+3000, so the last entry stands for all higher code points.

@@ -10,12 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stratavec.functions.arrays import run_starts, to_numpy
+from stratavec.functions.arrays import run_starts, scramble, to_numpy
 
 CODE_POINTS = 0x110000
-# An odd multiplier for polynomial hashes, and the two multipliers of the SplitMix64 finaliser.
+# An odd multiplier for polynomial hashes.
 HASH_BASE = 0x9E3779B97F4A7C15
-_MIXERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 # What a text counts for besides its bytes, so that a portion of tiny texts is bounded too.
 _TEXT_OVERHEAD = 256
 
@@ -61,14 +60,6 @@ def find_words(points: np.ndarray, kinds: np.ndarray, text_starts: np.ndarray) -
     return Words(starts, ends, np.repeat(np.arange(len(counts)), counts), scramble(hashes))
 
 
-def scramble(keys: np.ndarray) -> np.ndarray:
-    """A random uint64 per uint64 key."""
-    for shift, mixer in zip((30, 27), _MIXERS):
-        keys = keys ^ (keys >> shift)
-        keys *= mixer
-    return keys ^ (keys >> 31)
-
-
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For counts [2, 0, 1], the parents [0, 0, 2] and their children's numbers [0, 1, 0]."""
     parents = np.repeat(np.arange(len(counts)), counts)
