@@ -24,8 +24,6 @@ def spark(tmp_path_factory, pytestconfig):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "8g",
         "spark.driver.maxResultSize": "4g",
-        # Thousands of small plans never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
