@@ -180,10 +180,11 @@ def republish_embedding(
 
 
 VECTOR_CHANGES_SQL = f"""
+WITH a AS MATERIALIZED ({SOUND_VECTORS_SQL}), b AS MATERIALIZED ({UPSERTED_VECTORS_SQL})
 SELECT vertex,
        CASE WHEN a.vector IS NULL THEN 'added' WHEN b.vector IS NULL THEN 'removed'
             WHEN a.vector = b.vector THEN 'same' ELSE 'changed' END AS change,
        CASE WHEN a.vector <> {zeros(64)} AND b.vector <> {zeros(64)}
             THEN {cosine("a.vector", "b.vector")} END AS cosine,
        b.vector
-FROM ({SOUND_VECTORS_SQL}) a FULL JOIN ({UPSERTED_VECTORS_SQL}) b USING (vertex)"""
+FROM a FULL JOIN b USING (vertex)"""
