@@ -53,12 +53,17 @@ def describe_blocks(elements: Sequence[Element], blocks: Sequence[Block]) -> lis
     marked = _with_descendants(elements, _marks_article)
     furniture = _furniture(elements, blocks, prose, names, marked)
     candidates = [(block, length) for block, length in zip(blocks, prose) if block.holder not in furniture]
-    has_article = any(length and block.holder in marked for block, length in candidates)
-    if has_article:
-        candidates = [(block, length) for block, length in candidates if block.holder in marked]
+    inside = [(block, length) for block, length in candidates if block.holder in marked]
+    # Teasers are marked as articles too, so the marks count only if they cover a headline or much of the prose.
+    covered = sum(length for _, length in inside) > sum(length for _, length in candidates) / 4
+    if has_article := covered or any(block.holder.tag == "h1" for block, _ in inside):
+        candidates = inside
     headlines = [(length, block.holder) for block, length in candidates if block.holder.tag == "h1"]
     headline = max(headlines, key=lambda pair: pair[0])[1] if headlines else None
-    densest = _densest_container(elements, candidates, headline, names)
+    best, sections = _densest_container(elements, candidates, headline, names)
+    densest = _with_descendants(elements, lambda element: _is_alike(element, best, names))
+    if best.tag == "article":
+        marked = densest
 
     described = []
     for (text, holder, runs), plain in zip(blocks, prose):
@@ -70,7 +75,7 @@ def describe_blocks(elements: Sequence[Element], blocks: Sequence[Block]) -> lis
                 link_share=1 - plain / total,
                 in_marked_article=holder in marked,
                 outside_marked_article=has_article and holder not in marked,
-                in_densest_container=holder in densest,
+                in_densest_container=holder in densest or (holder in sections) / 2,
                 is_headline=holder is headline,
                 length=min(math.log2(1 + len(text) / 20) / 4, 1),
                 ends_sentence=text[-1] in ".!?。！？",
@@ -113,20 +118,22 @@ def _furniture(
 
     A wrapper around the whole page is none of them, whatever it is called, and neither is an article's own header.
     """
-    held, landmarks = Counter(), set()
+    held, titled, around_main = Counter(), set(), set()
     for block, length in zip(blocks, prose):
         held[block.holder] += length
     for element in reversed(elements):
         held[element.parent] += held[element]
-        if element in landmarks or element.tag in ("h1", "main"):
-            landmarks.update((element, element.parent))
+        for holders, tag in ((titled, "h1"), (around_main, "main")):
+            if element.tag == tag or element in holders:
+                holders.update((element, element.parent))
 
     def is_furniture(element: Element) -> bool:
         words = names[element]
         if words.isdisjoint(FURNITURE_NAMES):
             return not words.isdisjoint(HEADER_NAMES) and element not in marked and words.isdisjoint(ARTICLE_NAMES)
         share = held[element] / max(held[None], 1)
-        return not (share > 0.5 and element in landmarks or share > 0.9 and element.tag == "form" and held[None] > 500)
+        page_form = element.tag == "form" and share > 0.9 and held[element] > _SMALL_PRINT_LENGTH
+        return not (element in around_main or element in titled and share > 0.5 or page_form)
 
     return _with_descendants(elements, is_furniture)
 
@@ -136,8 +143,11 @@ def _densest_container(
     candidates: Sequence[tuple[Block, int]],
     headline: Element | None,
     names: dict[Element, set[str]],
-) -> set[Element]:
-    """The elements inside the container that holds the most prose directly, and inside its like-named siblings."""
+) -> tuple[Element, set[Element]]:
+    """The container that holds the most prose directly, or the article around it.
+
+    Also the pieces of the containers beside it under the same headline, which may be further sections.
+    """
     credit: Counter[Element] = Counter()
     containers = {}
     for element in elements:
@@ -150,7 +160,7 @@ def _densest_container(
             # Text that stands directly in a container makes that container a paragraph of the one around it.
             credit[containers[container.parent]] += length + 1 if container is block.holder else length / 2
     if not credit:
-        return set()
+        return elements[0], set()
 
     titled = containers[headline] if headline else None
     if titled and titled.parent and not names[titled].isdisjoint(HEADER_NAMES):
@@ -163,11 +173,13 @@ def _densest_container(
     best = enclosing = max(credit, key=standing)
     while enclosing and enclosing.tag != "article":
         enclosing = enclosing.parent
-    if enclosing or best.parent is titled and titled is not None and _marks_article(titled):
-        return _with_descendants(elements, lambda element: element is (enclosing or titled))
+    # A headline directly in the body heads the whole page, and says nothing about what stands beside the article.
+    if enclosing or titled is not best.parent or titled in (None, elements[0]):
+        return enclosing or best, set()
+    return best, {element for element in elements if titled in (containers[element], containers[element].parent)}
 
-    def is_alike(element: Element) -> bool:
-        alike = element.parent is best.parent and names[element] == names[best]
-        return element is best or alike and names[best] != {"div"} and names[best] != {"td"}
 
-    return _with_descendants(elements, is_alike)
+def _is_alike(element: Element, best: Element, names: dict[Element, set[str]]) -> bool:
+    """Whether an element is the best container, or a sibling with the same telling names."""
+    alike = element.parent is best.parent and names[element] == names[best]
+    return element is best or alike and names[best] not in ({"div"}, {"td"})

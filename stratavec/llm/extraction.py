@@ -28,11 +28,11 @@ from stratavec.options import DEFAULT_SEED, require_sizes
 DEFAULT_WEIGHTS = Features(
     constant=-2.5,
     furniture_share=-11.0,
-    link_share=-5.0,
-    in_marked_article=1.5,
+    link_share=-4.5,
+    in_marked_article=0.25,
     outside_marked_article=-3.0,
-    in_densest_container=4.0,
-    is_headline=7.0,
+    in_densest_container=5.0,
+    is_headline=6.0,
     length=2.0,
     ends_sentence=0.5,
     small_print=-2.0,

@@ -38,6 +38,13 @@ LAYOUTS = {
     "wrapped": f"<form><div class='content-sidebar-wrap'><div class='entry tag-social'>{ARTICLE}</div>"
     f"{MENU}</div></form>",
     "headline apart": f"<div>{MENU}</div><h1>{TITLE}</h1><div>{FIRST}<br><br>{SECOND}<br>{THIRD}</div>",
+    "sections": f"<div>{MENU}</div><div class=k1><h1>{TITLE}</h1><div class=z><p>{FIRST}</div><div class=q><p>{SECOND}"
+    f"</div><p>{THIRD}</div><div class=w><h3>More</h3><p>{prose(4, 20)}.</p>{MENU}</div>",
+    "remarks in main": f"<main><article>{ARTICLE}</article><section>{f'<article>{REMARK}</article>' * 3}</section>",
+    "remarks without article": f"<main><div>{ARTICLE}</div><div>{f'<div><b>Ann</b>{REMARK}</div>' * 4}</div></main>",
+    "main beside a sidebar": f"<div class=sidebar-layout><main>{ARTICLE}</main></div><footer>{REMARK * 9}</footer>",
+    "linked logo": f"<div><h1><a href=/>Site</a></h1>{MENU}</div><div>{ARTICLE.replace('h1', 'h2')}</div>",
+    "marked teasers": f"<div>{ARTICLE}</div><div><article><a href=/>Next</a><p>{prose(5, 15)}.</article></div>",
     "hidden": f"<article>{ARTICLE}<p hidden>a</p><p style='display: none'>b</p><noscript><p>c</p></noscript></article>",
 }
 
@@ -64,6 +71,13 @@ def test_only_the_article_is_left(layout):
     assert main_text(LAYOUTS[layout]) == f"{TITLE} {FIRST} {SECOND} {THIRD}"
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_lists_quotes_tables_and_code_stay(tag):
+    body = f"<p>{FIRST}<h2>Steps</h2><ol><li>One<li>See <a href=/>two</a></ol><blockquote><p>Said</blockquote>"
+    body += "<table><tr><th>n<td>3</table><pre>x  =  1 <span class=comment>#</span></pre><p>End"
+    assert main_text(f"<div>{MENU}</div><{tag}>{body}</{tag}>") == f"{FIRST} Steps One See two Said n 3 x = 1 # End"
+
+
 def test_neighbours_rescue_a_block_that_the_classifier_would_drop():
     page = f"<article><p>{FIRST}</p><p><a href=/r>The report</a></p><p>{SECOND}</p>{MENU}</article>"
     assert main_text(page) == f"{FIRST} The report {SECOND}"
