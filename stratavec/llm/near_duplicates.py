@@ -82,7 +82,9 @@ def near_duplicate_classes(documents: DataFrame, rule: TextSimilarity = TextSimi
 def drop_near_duplicates(documents: DataFrame, rule: TextSimilarity = TextSimilarity()) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, with all their columns. Of rows equal in id and text one stays."""
     keepers = _classify(documents, rule).where("kept").select(F.struct("doc_id", "digest").alias("identity"))
-    rows = nested(documents, identity=F.struct(*_identity())).join(keepers, "identity", "semi")
+    # With equal types on both sides the join adds no cast, and the window can reuse its shuffle of the texts.
+    identity = F.struct(*_identity()).cast(keepers.schema["identity"].dataType)
+    rows = nested(documents, identity=identity).join(keepers, "identity", "semi")
     return unnested(top_per_group(rows, ["identity"], ["identity.doc_id"], 1, "copy"))
 
 
