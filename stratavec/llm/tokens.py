@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +22,9 @@ ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 2_000_000
 
 _PORTION_BYTES = 4 << 20
-_TOKENIZER_BYTES = 256 << 10
+_TOKENIZER_BYTES = 64 << 10
+# A word that hardly any text has.
+_DIVIDER = b" \x01 "
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -74,13 +75,14 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
-        probe = " It's 12  3 o'clock ,\tin New\r\nYork\x0b. .\x0cÉté "
-        whole, *words = self._tokenize(pa.array([probe, *probe.split()]))
-        self._by_word = whole == b"".join(words)
+        probe = " It's 12  3 o'clock ,\tin New\r\nYork\x0b. .\x0cÉté ".encode()
+        self._by_word = self._tokenize(probe) == b"".join(map(self._tokenize, probe.split()))
+        divider = np.frombuffer(self._tokenize(_DIVIDER), ID_TYPE).tolist()
+        self._divider_id = divider[0] if len(divider) == 1 else -1
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return list(self._tokenize(texts))
+            return list(map(self._tokenize, to_bytes(texts)))
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = pc.dictionary_encode(split.flatten())
         ids = self._word_ids(words.dictionary).take(words.indices)
@@ -89,15 +91,22 @@ class TextEncoder:
     def _word_ids(self, words: pa.Array) -> pa.Array:
         old = self._known.filter(pc.is_in(self._known["word"], words))
         new = words.filter(pc.invert(pc.is_in(words, old["word"])))
-        learned = pa.table([new, list(self._tokenize(new))], schema=old.schema)
+        parts = [self._tokenize_words(to_bytes(new[rows])) for rows in portions(_TOKENIZER_BYTES, new)]
+        learned = pa.table([new, pa.chunked_array(parts, pa.binary()).combine_chunks()], schema=old.schema)
         needed = pa.concat_tables([old, learned])
         self._known = pa.concat_tables([self._known, learned]) if len(self._known) < CACHED_WORDS else needed
         return needed["ids"].combine_chunks().take(pc.index_in(words, needed["word"]))
 
-    def _tokenize(self, texts: pa.Array) -> Iterator[bytes]:
-        for rows in portions(_TOKENIZER_BYTES, texts):
-            decoded = [text.decode(errors="replace") for text in to_bytes(texts[rows])]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-            packed = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-            bounds = np.cumsum([0, *map(len, ids)]) * ID_TYPE.itemsize
-            yield from (packed[start:stop] for start, stop in pairwise(bounds.tolist()))
+    def _tokenize_words(self, words: list[bytes]) -> pa.Array:
+        """One call for all words is much faster than one for each. It serves if the dividers can be told apart."""
+        ids = np.frombuffer(self._tokenize(_DIVIDER.join([*words, b""])), ID_TYPE)
+        ends = np.flatnonzero(ids == self._divider_id)
+        if len(ends) != len(words):
+            return pa.array(map(self._tokenize, words), pa.binary())
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _tokenize(self, text: bytes) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()

@@ -95,7 +95,8 @@ def test_the_encoder_agrees_with_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
     definition = Path(jobs.tokenizer_path()).with_name(name).read_text("utf-8")
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
-    parts = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\xa0", "́", "'s", "ΟΣ", "İ", "<|endoftext|>"]) | st.text()
+    tricky = [" ", "\n", "\x01", "\x0b", "\x1c", "\xa0", "́", "'s", "ΟΣ", "İ", "<|endoftext|>"]
+    parts = st.sampled_from(tricky) | st.text()
 
     @settings(deadline=None)
     @given(st.lists(st.lists(parts, max_size=8).map("".join), max_size=3))
