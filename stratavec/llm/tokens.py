@@ -44,6 +44,8 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int, end_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # Arrow's own allocator keeps what is freed, and the worker would hold on to it through all later stages.
+        pa.set_memory_pool(pa.system_memory_pool())
         for batch in batches:
             for rows in portions(_PORTION_BYTES, batch["text"]):
                 encoded = [ids + end for ids in encoder.value.encode(batch["text"][rows])]
@@ -58,6 +60,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int, end_
                         "ids": [ids[start : start + step] for ids in encoded for start in range(0, len(ids), step)],
                     }
                 )
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(documents["doc_id"].cast("bigint"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, _PIECE_SCHEMA)
