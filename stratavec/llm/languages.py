@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import to_numpy
 from stratavec.llm.learning import sample_per_label
-from stratavec.llm.records import nested, text_or_empty, unnested, use_small_batches
+from stratavec.llm.records import broadcast_with_code, nested, text_or_empty, unnested, use_small_batches
 from stratavec.llm.scripts import SCRIPT_NUMBERS, script_table, scripts_of
 from stratavec.llm.viterbi import best_spans
 from stratavec.llm.words import HASH_BASE, Words, expand, find_words, lowered_points, portions, to_bytes
@@ -95,7 +95,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     if switch_penalty <= 0:
         raise ValueError(f"switch_penalty must be positive, got {switch_penalty!r}")
     use_small_batches(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast((model, script_table()))
+    shared = broadcast_with_code(documents.sparkSession, (model, script_table()))
     limit = _PORTION_CELLS // max(len(model.languages), 4)
 
     @F.arrow_udf(_RESULT)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
+
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,16 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, TEXT_BATCH_BYTES)
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package. A plain broadcast only names its class, which executors may not have."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def nested(rows: DataFrame, **columns: Column) -> DataFrame:
     """`columns` beside the struct `row`, which holds the input row, so that no working column can clash with it."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))

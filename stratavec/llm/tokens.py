@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from stratavec.llm.records import text_or_empty, use_small_batches
+from stratavec.llm.records import broadcast_with_code, text_or_empty, use_small_batches
 from stratavec.llm.words import expand, portions, to_bytes
 from stratavec.options import require_sizes
 
@@ -38,7 +38,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int, end_
     """
     require_sizes(capacity=capacity)
     use_small_batches(documents.sparkSession)
-    encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(Path(tokenizer_file).read_text("utf-8")))
+    encoder = broadcast_with_code(documents.sparkSession, TextEncoder(Path(tokenizer_file).read_text("utf-8")))
     end, step = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
