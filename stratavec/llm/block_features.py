@@ -5,28 +5,24 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
+from stratavec.llm.furniture import (
+    ARTICLE_NAMES,
+    HEADER_NAMES,
+    HEADING_TAGS,
+    find_furniture,
+    marks_article,
+    names_of,
+    subtree_sums,
+    with_descendants,
+)
 from stratavec.llm.html_blocks import Block, Element
 
-# Words in tag, class, id and role names that mark what surrounds an article, and those that mark the article.
-FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs byline comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer "
-    "discussion disqus foot footer form gdpr legal login masthead menu menubar modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo rail recommended related replies reply respond responses search share "
-    "sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar topnav "
-    "widget".split()
-)
-HEADER_NAMES = frozenset("head header".split())
-ARTICLE_NAMES = frozenset("article content entry main post story".split())
 # Elements that are a piece of an article rather than a container for one.
 PIECE_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre tbody thead tr ul".split())
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "has-sidebar" and "tag-social" describe an element's surroundings or subject.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)-\S+")
 _SMALL_PRINT = re.compile(r"©|all rights reserved|privacy policy|terms of (?:use|service)|\bcookies\b|\bsubscribe\b")
 _SMALL_PRINT_LENGTH = 300
 
@@ -48,20 +44,21 @@ class Features(NamedTuple):
 
 def describe_blocks(elements: Sequence[Element], blocks: Sequence[Block]) -> list[Features]:
     """The features of each block that `split_blocks` found."""
-    names = {element: _names(element) for element in elements}
+    names = {element: names_of(element) for element in elements}
     prose = [sum(length for element, length in block.runs if not element.in_link) for block in blocks]
-    marked = _with_descendants(elements, _marks_article)
-    furniture = _furniture(elements, blocks, prose, names, marked)
+    marked = with_descendants(elements, marks_article)
+    furniture = find_furniture(elements, blocks, prose, names, marked)
     candidates = [(block, length) for block, length in zip(blocks, prose) if block.holder not in furniture]
     inside = [(block, length) for block, length in candidates if block.holder in marked]
     # Teasers are marked as articles too, so the marks count only if they cover a headline or much of the prose.
     covered = sum(length for _, length in inside) > sum(length for _, length in candidates) / 4
     if has_article := covered or any(block.holder.tag == "h1" for block, _ in inside):
         candidates = inside
-    headlines = [(length, block.holder) for block, length in candidates if block.holder.tag == "h1"]
-    headline = max(headlines, key=lambda pair: pair[0])[1] if headlines else None
+    headline = _headline(candidates)
     best, sections = _densest_container(elements, candidates, headline, names)
-    densest = _with_descendants(elements, lambda element: _is_alike(element, best, names))
+    if has_article and not headline:
+        headline = _headline_above(inside[0][0], blocks)
+    densest = with_descendants(elements, lambda element: _is_alike(element, best, names))
     if best.tag == "article":
         marked = densest
 
@@ -85,57 +82,21 @@ def describe_blocks(elements: Sequence[Element], blocks: Sequence[Block]) -> lis
     return described
 
 
-def _names(element: Element) -> set[str]:
-    if not element.attributes:
-        return {element.tag}
-    # The id of a heading is usually made from its text.
-    sources = ("class", "role") if element.tag in PIECE_TAGS and element.tag[0] == "h" else ("class", "role", "id")
-    given = _DESCRIPTIVE_NAME.sub("", " ".join(element.attributes.get(source, "") for source in sources))
-    return {element.tag, *(word.lower() for word in _NAME_WORD.findall(given))}
-
-
-def _marks_article(element: Element) -> bool:
-    given = element.attributes
-    return element.tag in ("article", "main") or given.get("role") == "main" or given.get("itemprop") == "articleBody"
-
-
-def _with_descendants(elements: Sequence[Element], chosen: Callable[[Element], bool]) -> set[Element]:
-    found: set[Element] = set()
-    for element in elements:
-        if element.parent in found or chosen(element):
-            found.add(element)
-    return found
-
+def _headline(candidates: Sequence[tuple[Block, int]]) -> Element | None:
+    """The top-level heading with the most prose up to the next one."""
+    headed: Counter[Element] = Counter()
+    heading = None
+    for block, length in candidates:
+        heading = block.holder if block.holder.tag == "h1" else heading
+        if heading:
+            headed[heading] += length
+    return max(headed, key=headed.get, default=None)
 
-def _furniture(
-    elements: Sequence[Element],
-    blocks: Sequence[Block],
-    prose: Sequence[int],
-    names: dict[Element, set[str]],
-    marked: set[Element],
-) -> set[Element]:
-    """The elements inside menus, adverts, comments and the like.
 
-    A wrapper around the whole page is none of them, whatever it is called, and neither is an article's own header.
-    """
-    held, titled, around_main = Counter(), set(), set()
-    for block, length in zip(blocks, prose):
-        held[block.holder] += length
-    for element in reversed(elements):
-        held[element.parent] += held[element]
-        for holders, tag in ((titled, "h1"), (around_main, "main")):
-            if element.tag == tag or element in holders:
-                holders.update((element, element.parent))
-
-    def is_furniture(element: Element) -> bool:
-        words = names[element]
-        if words.isdisjoint(FURNITURE_NAMES):
-            return not words.isdisjoint(HEADER_NAMES) and element not in marked and words.isdisjoint(ARTICLE_NAMES)
-        share = held[element] / max(held[None], 1)
-        page_form = element.tag == "form" and share > 0.9 and held[element] > _SMALL_PRINT_LENGTH
-        return not (element in around_main or element in titled and share > 0.5 or page_form)
-
-    return _with_descendants(elements, is_furniture)
+def _headline_above(opening: Block, blocks: Sequence[Block]) -> Element | None:
+    """The top-level heading just before a marked article whose `opening` block is no heading itself."""
+    before = blocks[max(blocks.index(opening) - 1, 0)].holder
+    return before if before.tag == "h1" and opening.holder.tag not in HEADING_TAGS else None
 
 
 def _densest_container(
@@ -149,8 +110,11 @@ def _densest_container(
     Also the pieces of the containers beside it under the same headline, which may be further sections.
     """
     credit: Counter[Element] = Counter()
-    containers = {}
+    sizes = subtree_sums(elements, ((block, 1) for block, _ in candidates))
+    # `around` is the nearest ancestor that is more than a wrapper.
+    containers, around = {}, {None: None}
     for element in elements:
+        around[element] = element.parent if sizes[element.parent] > sizes[element] else around[element.parent]
         passes_on = element.tag in PIECE_TAGS or element.holder is not element
         containers[element] = containers[element.parent] if passes_on else element
     for block, length in candidates:
@@ -167,16 +131,16 @@ def _densest_container(
         titled = containers[titled.parent]
 
     def standing(element: Element) -> float:
-        near_headline = titled is not None and titled in (element, element.parent)
+        near_headline = titled is not None and titled in (element, around[element])
         return credit[element] * (5 if near_headline else 1) * (1 if names[element].isdisjoint(ARTICLE_NAMES) else 2)
 
     best = enclosing = max(credit, key=standing)
     while enclosing and enclosing.tag != "article":
         enclosing = enclosing.parent
     # A headline directly in the body heads the whole page, and says nothing about what stands beside the article.
-    if enclosing or titled is not best.parent or titled in (None, elements[0]):
+    if enclosing or titled is not around[best] or titled in (None, elements[0]):
         return enclosing or best, set()
-    return best, {element for element in elements if titled in (containers[element], containers[element].parent)}
+    return best, {element for element in elements if titled in (containers[element], around[containers[element]])}
 
 
 def _is_alike(element: Element, best: Element, names: dict[Element, set[str]]) -> bool:

@@ -15,7 +15,8 @@ from tests.support import keyed, physical_plan
 
 # All pages here are made up for the test.
 TITLE, FIRST, SECOND, THIRD = "Rain returns", f"{prose(1, 60)}.", f"{prose(2, 45)}.", "It stopped."
-ARTICLE = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+ARTICLE = f"<h1>{TITLE}</h1>{BODY}"
 MENU = "<ul>" + "".join(f"<li><a href='/{index}'>Section {index}</a>" for index in range(6)) + "</ul>"
 REMARK = f"<p>{prose(3, 70)}.</p>"
 SCRAPS = '< > </ <p> </p> </a> <li> <td> <h1> <svg> </svg> <b> </b> <div> </div> x & " = <article> <header>'.split()
@@ -46,6 +47,27 @@ LAYOUTS = {
     "linked logo": f"<div><h1><a href=/>Site</a></h1>{MENU}</div><div>{ARTICLE.replace('h1', 'h2')}</div>",
     "marked teasers": f"<div>{ARTICLE}</div><div><article><a href=/>Next</a><p>{prose(5, 15)}.</article></div>",
     "hidden": f"<article>{ARTICLE}<p hidden>a</p><p style='display: none'>b</p><noscript><p>c</p></noscript></article>",
+    "comments flag": f"<article class='post comments-open'><h2>{TITLE}</h2>{BODY}</article><footer>{REMARK}</footer>",
+    "sidebar flag": f"<div class=sidebar-right><div class=post><h2>{TITLE}</h2>{BODY}</div><aside>{REMARK}</aside>",
+    "captioned comments": f"<article>{ARTICLE}<section><h3>2 Comments</h3>{f'<div><b>Ann</b>{REMARK}</div>' * 2}",
+    "captioned long comments": f"<div>{MENU}</div><div>{ARTICLE}<div><h3>Comments</h3>{REMARK * 3}</div></div>",
+    "captioned teasers": f"<article>{ARTICLE}<div><h3>Related articles</h3><div><a href=/>Other</a>{REMARK}</div>",
+    "captioned advert": f"<article><h1>{TITLE}</h1><div><span>Advertisement</span>{REMARK}</div>{BODY}</article>",
+    "caption before the text": f"<div>{MENU}</div><div><p>Advertisement</p><h2>{TITLE}</h2>{BODY}</div>",
+    "labelled comments": f"<article>{ARTICLE}<section aria-label='Reader comments'>{REMARK}</section>"
+    f"<div itemprop=comment>{REMARK}</div></article>",
+    "names run together": f"<div>{ARTICLE}<div id=commentarea>{REMARK * 2}</div></div><div id=sitefooter>{REMARK}",
+    "nested comments": f"<article>{ARTICLE}<section>{f'<article>{REMARK}</article>' * 3}</section></article>",
+    "nested body": f"<article><h1>{TITLE}</h1><article class=commentary>{BODY}</article></article>",
+    "headline above main": f"<nav>{MENU}</nav><h1>{TITLE}</h1><main>{BODY}</main>",
+    "site name above main": f"<h1>Site</h1><main><h2>{TITLE}</h2>{BODY}</main>",
+    "long site name": f"<div><h1>The long name of this site</h1>{MENU}</div><div>{ARTICLE}</div>",
+    "wrapped paragraphs": f"<div>{MENU}</div><div><h1>{TITLE}</h1>"
+    + BODY.replace("<p>", "<div><div><p>").replace("</p>", "</div></div>"),
+    "unclosed header": f"<header>{MENU}<article>{ARTICLE}</article><footer>Contact</footer>",
+    "header flag": f"<div class=fixed-header>{MENU}<div>{ARTICLE}</div></div>",
+    "header of a post": f"<div>{MENU}</div><div class=post><header><h1>{TITLE}</h1></header>{BODY}</div>",
+    "fields without a form": f"<article>{ARTICLE}<div><label>Your address</label><input><button>Go</button></div>",
 }
 
 
@@ -78,6 +100,11 @@ def test_lists_quotes_tables_and_code_stay(tag):
     assert main_text(f"<div>{MENU}</div><{tag}>{body}</{tag}>") == f"{FIRST} Steps One See two Said n 3 x = 1 # End"
 
 
+def test_a_page_of_furniture_alone_has_no_text():
+    assert main_text(f"<header><h1>Site</h1></header><nav>{MENU}</nav>") == ""
+    assert main_text(f"<nav>{MENU}</nav><div><h2>Comments</h2>{REMARK * 3}</div>") == ""
+
+
 def test_neighbours_rescue_a_block_that_the_classifier_would_drop():
     page = f"<article><p>{FIRST}</p><p><a href=/r>The report</a></p><p>{SECOND}</p>{MENU}</article>"
     assert main_text(page) == f"{FIRST} The report {SECOND}"
