@@ -5,27 +5,51 @@ from __future__ import annotations
 # Not a licence, but the statement that none is granted.
 RIGHTS_RESERVED = "LicenseRef-all-rights-reserved"
 
+# The Creative Commons licences: each set of conditions comes in each edition.
+_COMMONS_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_EDITIONS = {"3.0": "Unported", "4.0": "International"}
+
 # The names in common use, by SPDX identifier.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
     "Apache-2.0": ["Apache License, Version 2.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
-    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    **{
+        f"CC-{code}-{version}": [f"Creative Commons {conditions} {version} {edition} License"]
+        for code, conditions in _COMMONS_CONDITIONS.items()
+        for version, edition in _COMMONS_EDITIONS.items()
+    },
+    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication", "Creative Commons CC0 1.0 Universal"],
+    "CDDL-1.0": ["Common Development and Distribution License, Version 1.0"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "EUPL-1.2": ["European Union Public Licence, version 1.2"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "ODbL-1.0": ["Open Database License, version 1.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
     "Unlicense": ["The Unlicense"],
+    "Zlib": ["zlib License"],
 }
 
 _APACHE_NOTICE = """\

@@ -26,7 +26,7 @@ LICENSE_FILE_NAME = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?)
 LEGAL_WORDS = r"licen[cs]|copyright|all rights|permission|redistribut|warrant|liabil|terms of|public domain"
 # Words that only frame the name of a licence, as in "this work is released under the terms of the ...".
 FRAMING_WORDS = (
-    "a an and are available code content distributed file identifier is it of program project published released "
+    "a an and are available code content distributed file identifier is it legal of program project published released "
     "software source spdx terms the this under v version work"
 ).split()
 
@@ -37,6 +37,12 @@ _REST_OF_SENTENCE = r"(?:(?<![.!?]\s{0,2})\n.{0,120}$){0,8}"
 # Legal lines with up to four short lines between them. A longer run than the matcher's stack allows is several runs.
 _LEGAL_RUN = rf"(?imd)^{_LEGAL_LINE}(?:\n(?:.{{0,120}}\n){{0,4}}?{_LEGAL_LINE}){{0,50}}{_REST_OF_SENTENCE}"
 _SENTENCE_END = r"(?<=[.!?;])(?<!\bv\.)\s+|\n"
+_VERSION = r"\d(?:\.\d+)?"
+# The opening words of a licence file, if they end in a version.
+_TITLE = rf"(?is)\A\s*+.{{0,200}}?(?<![\w.])v?(?>{_VERSION})(?![\w-])(?: (?:international|universal|unported))?"
+_DENIAL = r"(?i)\b(?:not|no longer) (?:available|distributed|licen[cs]ed|released) under\b.*?(?=[;\r\n]|\.\s| but |$)"
+# An SPDX expression that its first licence is enough to comply with.
+_FIRST_CHOICE = r"SPDX-License-Identifier:[ (]*[\w.+-]+(?= (?:OR|WITH) (?!.* AND ))"
 
 
 def scan_licenses(
@@ -48,7 +54,10 @@ def scan_licenses(
     `evidence_path` does, and like the other results null if nothing does. `folder_license` is what the file would
     inherit in any case, so that conflicts show. Notices are looked for in the whole text, not only at its head.
 
-    Of several matches a grant beats "All rights reserved", then the most similar wins, then the first identifier.
+    A licence file's title decides if it matches, because the body often cites other licences. Of other matches a grant
+    beats "All rights reserved", then the most similar wins, then the first identifier. A passage never matches a
+    version other than one it states, "not licensed under" grants nothing, and of an SPDX choice the first counts.
+
     A licence file that reaches `min_similarity` with none of the (license, text) `templates`, an empty or null one
     included, is "NOASSERTION" and still hides the folders above it. A row without a path is in no folder. Repeated
     rows get equal results, and other columns are ignored.
@@ -87,12 +96,17 @@ def scan_licenses(
 
 
 def _passages() -> Column:
-    """What may state a licence: each run of legal lines, each legal sentence, and the whole of a licence file."""
-    runs = F.regexp_extract_all("text", F.lit(_LEGAL_RUN), 0)
-    sentences = F.filter(F.split("text", _SENTENCE_END), lambda part: part.rlike(f"(?i){LEGAL_WORDS}"))
-    whole = F.when(F.col("declares"), F.array("text")).otherwise(F.array())
+    """What may state a licence: a licence file's title and whole text, each run of legal lines, each legal sentence.
+
+    The title is always in place 0, and empty if there is none.
+    """
+    affirmed = F.regexp_replace("text", _DENIAL, "")
+    runs = F.regexp_extract_all(affirmed, F.lit(_LEGAL_RUN), 0)
+    sentences = F.filter(F.split(affirmed, _SENTENCE_END), lambda part: part.rlike(f"(?i){LEGAL_WORDS}"))
+    choices = F.regexp_extract_all("text", F.lit(_FIRST_CHOICE), 0)
+    own = F.when(F.col("declares"), F.array(F.regexp_extract(affirmed, _TITLE, 0), affirmed)).otherwise(F.lit([""]))
     worthwhile = F.col("declares") | F.col("text").rlike(f"(?i){LEGAL_WORDS}")
-    return F.when(worthwhile, F.array_distinct(F.concat(runs, sentences, whole)))
+    return F.when(worthwhile, F.array_distinct(F.concat(own, runs, sentences, choices)))
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
@@ -125,13 +139,18 @@ def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min
     terms = _term_counts(passages.repartition("wording"), "wording", "place")
     terms = terms.join(F.broadcast(rarities), "term", "left")
     weight = F.col("tf") * F.nvl("idf", F.lit(_UNSEEN_IDF))
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("wording", "place")))
-    products = terms.withColumn("share", weight / length).join(F.broadcast(vectors.drop("idf")), "term")
+    passage = Window.partitionBy("wording", "place")
+    share = weight / F.sqrt(F.sum(weight * weight).over(passage))
+    terms = terms.withColumns({"share": share, "versioned": F.max(F.col("term").rlike(f"^{_VERSION}$")).over(passage)})
+    version = F.regexp_extract("license", r"-(\d(?:\.[1-9]\d*)?)(?:\.0)?$", 1)
+    products = terms.join(F.broadcast(vectors.drop("idf").withColumn("version", version)), "term")
     cosines = products.groupBy("wording", "place", "template", "license").agg(
-        F.expr("round(sum(share * component), 6) AS similarity")
+        F.expr("round(sum(share * component), 6) AS similarity"),
+        F.expr("max(NOT versioned OR version IN ('', term)) AS version_fits"),
     )
-    best = F.min_by(F.struct("license", "similarity"), _preference()).alias("best")
-    return cosines.where(F.col("similarity") >= min_similarity).groupBy("wording").agg(best).select("wording", "best.*")
+    best = F.min_by(F.struct("license", "similarity"), F.struct(F.col("place") > 0, _preference())).alias("best")
+    matches = cosines.where(F.col("version_fits") & (F.col("similarity") >= min_similarity))
+    return matches.groupBy("wording").agg(best).select("wording", "best.*")
 
 
 def _preference(*tie_breakers: str) -> Column:
