@@ -20,6 +20,7 @@ _COMMONS_EDITIONS = {"3.0": "Unported", "4.0": "International"}
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
     "Apache-2.0": ["Apache License, Version 2.0"],
+    "Artistic-1.0": ["Artistic License 1.0", "The Artistic License"],
     "Artistic-2.0": ["Artistic License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
