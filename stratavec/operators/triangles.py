@@ -19,18 +19,24 @@ def closed_steps(pairs: DataFrame) -> DataFrame:
 
     Each link is filed under its end of lower degree. No list then exceeds sqrt(2m) entries for m links,
     however large the hubs, and each triangle is found once, where the lists of two linked vertices meet.
+    A list travels to its neighbours as ids alone, and only the links of a triangle fetch their tags.
     """
     scope = level_keys(pairs)
     lists = _filed_links(pairs)
-    sides = lists.selectExpr(*scope, "a", "links AS a_links", "inline(links) AS (b, ab, ba)")
-    met = lookup(sides, lists.selectExpr(*scope, "a AS b", "links AS b_links"), [*scope, "b"], "inner")
-    met = met.selectExpr("*", "a_links.id AS a_ids", "b_links.id AS b_ids")
+    sides = lists.where("size(links) > 1").selectExpr(*scope, "a", "links.id AS a_ids")
+    sides = sides.selectExpr("*", "posexplode(a_ids) AS (b_place, b)")
+    theirs = lists.selectExpr(*scope, "a AS b", "links.id AS b_ids", "links AS b_links")
+    met = lookup(sides, theirs, [*scope, "b"], "inner")
     corners = met.selectExpr("*", "explode(array_intersect(a_ids, b_ids)) AS c").selectExpr(
         *scope,
-        *("a", "b", "c", "ab", "ba"),
-        *(f"{end}_links[int(array_position({end}_ids, c)) - 1] AS {end}_link" for end in "ab"),
+        *("a", "b", "c", "b_place"),
+        "int(array_position(a_ids, c)) - 1 AS c_place",
+        "b_links[int(array_position(b_ids, c)) - 1] AS far_link",
     )
-    tags = dict(ab="ab", ba="ba", ac="a_link.there", ca="a_link.back", bc="b_link.there", cb="b_link.back")
+    corners = corners.join(lists, [*scope, "a"])
+    tags = {}
+    for ends, link in dict(ab="links[b_place]", ac="links[c_place]", bc="far_link").items():
+        tags[ends], tags[ends[::-1]] = f"{link}.there", f"{link}.back"
     routes = ", ".join(f"{x}, {y}, {z}, {tags[x + y]}, {tags[y + z]}" for x, y, z in permutations("abc"))
     steps = corners.selectExpr(*scope, f"stack(6, {routes}) AS (prev, cur, nxt, tag_in, tag_out)")
     return steps.where("tag_in IS NOT NULL AND tag_out IS NOT NULL")
