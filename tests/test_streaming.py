@@ -9,13 +9,13 @@ from stratavec.jobs import streams
 from stratavec.sources.tables import SCHEMAS
 from stratavec.sources.versioned import VersionedTable
 from stratavec.streaming.base import read_stream
-from stratavec.streaming.edges import EdgeIngest
+from stratavec.streaming.edges import EdgeIngest, EdgeScores
 from stratavec.streaming.successors import SuccessorIndex
 from stratavec.streaming.walks import WalkRefresh
 from tests.checks import check_uniform_hops, check_walk
 from tests.odd_tables import odd_rows
 from tests.plain import PlainGraph, closer_share, published_units, unit
-from tests.support import arrow_table, assert_matches_sql, edge_frame, keyed, label_frame, scratch_tables
+from tests.support import arrow_table, assert_matches_sql, edge_frame, keyed, label_frame, scratch_tables, vector_frame
 from tests.test_sql_agreement import STATEMENTS
 
 SOURCES = {
@@ -85,6 +85,18 @@ def test_bad_rows_are_quarantined_and_batches_leave_no_scratch(spark, tmp_path):
     assert scratch_tables(spark) == before
 
 
+def test_twenty_batches_store_each_scored_edge_once(spark, tmp_path):
+    for vertex in range(1, 21):
+        deliver_edges(tmp_path, [(0, vertex), (0, 1)])
+    before = scratch_tables(spark)
+    job = EdgeScores(vector_frame(spark, {0: [1.0, 0.0], 1: [2.0, 0.0]}), 2, f"{tmp_path}/output")
+    scores = keyed(job.catch_up(edge_stream(spark, tmp_path, files_per_batch=1)), 2)
+    assert scores == {(0, vertex): 1.0 if vertex == 1 else None for vertex in range(1, 21)}
+    assert job.scores.latest_version() >= 18
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "output/scores").rglob("*.parquet")) == 20
+    assert scratch_tables(spark) == before
+
+
 def test_new_edges_take_the_next_slots_and_no_edge_is_written_again(spark, tmp_path):
     index = SuccessorIndex(spark, str(tmp_path))
     for version, edges in [(0, [(1, 9), (1, 7), (2, 1)]), (1, [(1, 3), (5, 1)]), (1, [(1, 3), (5, 1)]), (2, [(1, 8)])]:
