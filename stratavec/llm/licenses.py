@@ -73,7 +73,7 @@ def scan_licenses(
     scanned = materialize(located.withColumn("passages", _passages()).drop("text"))
     keyed = scanned.withColumn("wording", F.when(F.col("passages").isNotNull(), digest(F.col("passages"))))
     wordings = keyed.where("wording IS NOT NULL").select("wording", F.posexplode("passages").alias("place", "text"))
-    matches = materialize(_best_matches(wordings.distinct(), templates, min_similarity))
+    matches = materialize(_best_matches(wordings, templates, min_similarity))
     own = materialize(lookup(keyed.drop("passages"), matches, ["wording"]).drop("wording"))
 
     declared = own.where("declares").fillna({"license": UNRECOGNIZED})
@@ -133,24 +133,36 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
 
 
 def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """(wording, license, similarity) for the wordings in which some (wording, place, text) passage matches."""
+    """(wording, license, similarity) for the wordings in which some (wording, place, text) passage matches.
+
+    Wordings mostly differ in a copyright line alone, so each distinct passage is scored once for all of them.
+    """
+    keyed = passages.withColumn("passage", digest(F.col("text")))
+    scored = materialize(_match_passages(keyed.select("passage", "text"), templates, min_similarity))
+    matches = lookup(keyed.drop("text").distinct(), scored, ["passage"], "inner")
+    best = F.min_by(F.struct("license", "similarity"), F.struct(F.col("place") > 0, _preference())).alias("best")
+    return matches.groupBy("wording").agg(best).select("wording", "best.*")
+
+
+def _match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """(passage, license, similarity): the preferred template of each distinct (passage, text) that matches any."""
     vectors = _template_vectors(passages.sparkSession, templates)
     rarities = vectors.groupBy("term").agg(F.max("idf").alias("idf"))
-    terms = _term_counts(passages.repartition("wording"), "wording", "place")
+    terms = _term_counts(passages.distinct().repartition("passage"), "passage")
     terms = terms.join(F.broadcast(rarities), "term", "left")
     weight = F.col("tf") * F.nvl("idf", F.lit(_UNSEEN_IDF))
-    passage = Window.partitionBy("wording", "place")
+    passage = Window.partitionBy("passage")
     share = weight / F.sqrt(F.sum(weight * weight).over(passage))
     terms = terms.withColumns({"share": share, "versioned": F.max(F.col("term").rlike(f"^{_VERSION}$")).over(passage)})
     version = F.regexp_extract("license", r"-(\d(?:\.[1-9]\d*)?)(?:\.0)?$", 1)
     products = terms.join(F.broadcast(vectors.drop("idf").withColumn("version", version)), "term")
-    cosines = products.groupBy("wording", "place", "template", "license").agg(
+    cosines = products.groupBy("passage", "template", "license").agg(
         F.expr("round(sum(share * component), 6) AS similarity"),
         F.expr("max(NOT versioned OR version IN ('', term)) AS version_fits"),
     )
-    best = F.min_by(F.struct("license", "similarity"), F.struct(F.col("place") > 0, _preference())).alias("best")
+    best = F.min_by(F.struct("license", "similarity"), _preference()).alias("best")
     matches = cosines.where(F.col("version_fits") & (F.col("similarity") >= min_similarity))
-    return matches.groupBy("wording").agg(best).select("wording", "best.*")
+    return matches.groupBy("passage").agg(best).select("passage", "best.*")
 
 
 def _preference(*tie_breakers: str) -> Column:
