@@ -92,6 +92,11 @@ def align_region_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.align_region_vectors(tables.read("region_vectors"), tables.stored_labels, tables.edges, REGION_DIM)
 
 
+def merge_region_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stitch the models of overlapping regions together at the vertices they share, into one vector per vertex."""
+    return alignment.merge_region_models(GraphTables(spark, data_dir).read("region_models"), REGION_DIM)
+
+
 def save_embeddings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "published_embedding"
 ) -> DataFrame:

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import from_matrix, run_starts, to_matrix, to_numpy
 from stratavec.functions.draws import double
-from stratavec.functions.vectors import dot
+from stratavec.functions.vectors import divide, dot, norm, vector_sum
+from stratavec.operators.components import connected_components
 from stratavec.operators.embeddings import sound_vectors, unit_vectors
 from stratavec.operators.graph import edge_ends
-from stratavec.operators.joins import lookup, with_ends
+from stratavec.operators.joins import lookup, with_ends, with_group_totals
 from stratavec.operators.regions import cut_edges, label_edges
-from stratavec.workspace import discard, materialize, row_count
+from stratavec.workspace import discard, materialize, row_count, scratch_scope
 
 # The weight with which a region holds on to its present orientation where the evidence says little.
 INERTIA = 0.3
@@ -44,28 +45,68 @@ def align_region_vectors(learned: DataFrame, labels: DataFrame, edges: DataFrame
     evidence = materialize(_evidence(unit_vectors(learned, dim), labels, edges))
     if not row_count(evidence):
         return members.selectExpr("vertex", "region_id", "false AS aligned", "vector")
-    return _rotate(members, _rotations(evidence, dim), dim)
+    support = evidence.selectExpr("explode(array(one, other)) AS region_id").groupBy("region_id").count()
+    root = support.orderBy(F.desc("count"), "region_id").limit(1)
+    return _rotate(members, _rotations(evidence, root, dim), dim)
 
 
-def _evidence(units: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """(one, other, weight, one_unit, other_unit): directions in two regions that should coincide."""
-    own = materialize(units.join(labels, ["region_id", "vertex"]))
-    twice = own.selectExpr("vertex", "region_id AS one", "unit AS one_unit").join(units, "vertex")
-    twice = twice.where("one != region_id").selectExpr(
+def merge_region_models(models: DataFrame, dim: int) -> DataFrame:
+    """(vertex, space_id, models, agreement, vector): one direction per vertex from the models of overlapping regions.
+
+    Regions that a chain of shared vertices ties together are turned into the axes of the largest among them, the
+    larger id in a tie, whose id becomes the `space_id`. Only vectors of one space can be compared. A region that
+    shares fewer than `dim` vertices is placed only in the directions that those span.
+
+    `vector` is the mean of the vertex's turned unit vectors, so the scale of a model has no bearing. Its length is the
+    `agreement`: 1 if all its `models` point the same way. Damaged and all-zero vectors are ignored, and a repeated
+    (region_id, vertex, vector) row counts once.
+    """
+    largest = F.expr("max_by(region_id, struct(size, region_id))")
+    with scratch_scope() as keep:
+        units = materialize(unit_vectors(models.select("region_id", "vertex", "vector"), dim).distinct())
+        sizes = materialize(units.groupBy("region_id").agg(F.count("*").alias("size")))
+        # Each model is tied to the largest one that has the vertex, so a hub gives a row per model and not per pair.
+        sized = lookup(units.drop("unit"), sizes, ["region_id"], "inner")
+        homes = sized.groupBy("vertex").agg(largest.alias("region_id"), F.count("*").alias("models"))
+        shared = units.join(homes.where("models > 1"), ["region_id", "vertex"], "semi")
+        evidence = materialize(_learned_twice(shared, units))
+
+        ties = evidence.selectExpr("one AS src", "other AS dst").distinct()
+        groups = connected_components(sizes.selectExpr("region_id AS vertex"), ties)
+        groups = sizes.join(groups.withColumnRenamed("vertex", "region_id"), "region_id")
+        spaces = with_group_totals(groups, ["component"], largest.alias("space_id"))
+        spaces = materialize(spaces.select("region_id", "space_id"))
+
+        rotations = _rotations(evidence, spaces.where("region_id = space_id"), dim)
+        turned = _rotate(units.withColumnRenamed("unit", "vector"), rotations, dim)
+        copies = lookup(turned, spaces, ["region_id"], "inner").groupBy("vertex", "space_id")
+        pooled = copies.agg(F.count("*").alias("models"), vector_sum("vector", dim).alias("total"))
+        agreement = F.least(norm("total") / F.col("models"), F.lit(1.0)).alias("agreement")
+        return keep(pooled.select("vertex", "space_id", "models", agreement, divide("total", "models").alias("vector")))
+
+
+def _learned_twice(own: DataFrame, units: DataFrame) -> DataFrame:
+    """Evidence that pairs each vertex's `own` direction with those that other models have for it."""
+    both = lookup(units, own.selectExpr("vertex", "region_id AS one", "unit AS one_unit"), ["vertex"], "inner")
+    return both.where("one != region_id").selectExpr(
         "one", "region_id AS other", "1D AS weight", "one_unit", "unit AS other_unit"
     )
 
+
+def _evidence(units: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """(one, other, weight, one_unit, other_unit): directions in two regions that should coincide."""
+    own = materialize(units.join(labels, ["region_id", "vertex"]))
     # An edge counts less the more cut edges its ends have, so that hubs do not decide the rotation.
     cut = materialize(cut_edges(label_edges(edges, labels)).select("src", "dst"))
     ends = own.join(edge_ends(cut).groupBy("vertex").count(), "vertex")
     linked = with_ends(cut, ends, "inner").selectExpr(
         "src_region_id", "dst_region_id", "1 / sqrt(double(src_count) * dst_count)", "src_unit", "dst_unit"
     )
-    return twice.union(linked)
+    return _learned_twice(own, units).union(linked)
 
 
-def _rotations(evidence: DataFrame, dim: int) -> DataFrame:
-    """(region_id, rotation). In each sweep every region turns to fit its neighbours that have a rotation."""
+def _rotations(evidence: DataFrame, fixed: DataFrame, dim: int) -> DataFrame:
+    """(region_id, rotation). In each sweep all but the `fixed` regions turn to fit their neighbours that have one."""
     both_ways = evidence.selectExpr(
         "stack(2, one, other, other_unit, one_unit, other, one, one_unit, other_unit) AS (region_id, other, x, y)",
         "weight",
@@ -74,9 +115,8 @@ def _rotations(evidence: DataFrame, dim: int) -> DataFrame:
     ranged = both_ways.repartitionByRange("region_id", "other", F.expr("xxhash64(x[0], y[0])"))
     weighted = ranged.selectExpr("region_id", "other", "transform(x, value -> value * weight) AS x", "y")
     ties = materialize(_sum_products(weighted, ["region_id", "other"], dim).withColumnRenamed("total", "x"))
-    support = both_ways.groupBy("region_id").count().orderBy(F.desc("count"), "region_id").limit(1)
     identity = f"transform(sequence(0, {dim * dim - 1}), i -> double(i % {dim + 1} = 0))"
-    rotations = root = materialize(support.selectExpr("region_id", f"{identity} AS rotation", "0D AS agreement"))
+    rotations = root = materialize(fixed.selectExpr("region_id", f"{identity} AS rotation", "0D AS agreement"))
 
     @F.arrow_udf("array<double>")
     def nearest_rotation(totals: pa.Array) -> pa.Array:

@@ -19,6 +19,7 @@ SCHEMAS = {
     "vertex_regions": "vertex bigint, depth bigint, region_id bigint",
     "walk_log": "walk_id bigint, region_id bigint, path array<bigint>",
     "region_vectors": "vertex bigint, region_id bigint, vector array<double>",
+    "region_models": "vertex bigint, region_id bigint, vector array<double>",
     "level_blocks": "vertex bigint, depth bigint, vector array<double>",
     "vertex_vectors": "vertex bigint, vector array<double>",
     "vector_updates": "update_id bigint, vertex bigint, vector array<double>, written_at timestamp",

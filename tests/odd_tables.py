@@ -78,6 +78,7 @@ def odd_rows():
         "vertex_regions": labels,
         "walk_log": walks,
         "region_vectors": models + models[:6],
+        "region_models": models + models[:6],
         "level_blocks": blocks + blocks[:6],
         "vertex_vectors": list(published.items()),
         "vector_updates": updates + updates[:9],
