@@ -1,7 +1,9 @@
 """Exact link counts in crowds of mutually close vectors, without listing their pairs.
 
 The vectors within half the linking angle of a crowd's centre are all linked with each other, so they are only
-counted. The others are compared with the whole crowd in bounded tiles, which return a row per vector.
+counted. The others are compared with the whole crowd in bounded tiles, which return a row per vector. So are
+its visitors: the outside vectors within the linking angle plus the crowd's radius of its centre. By the triangle
+inequality, no vector beyond that is linked with a member.
 """
 
 from __future__ import annotations
@@ -14,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import to_numpy
+from stratavec.llm.probes import probe_vectors
 from stratavec.llm.vectors import unit_rows
 from stratavec.operators.joins import lookup, with_group_totals
 from stratavec.operators.tiles import assign_tiles
 from stratavec.workspace import materialize, row_count
 
 _ROUNDING = 1e-9
+# The arc cosine magnifies the rounding of a cosine near 1.
+_ANGLE_ROUNDING = 1e-6
 
 
 def exact_cosine(left: str, right: str, width: int) -> Column:
@@ -33,16 +38,18 @@ def exact_cosine(left: str, right: str, width: int) -> Column:
 def count_crowd_links(members: DataFrame, width: int, threshold: float) -> DataFrame:
     """(vertex, links, reaches) from (vertex, copies, vector, component) rows, in which a crowd is named by a member.
 
-    A vertex has several rows. Their `links` add up to the copies of all others in its crowd that it is linked with,
+    A vertex has several rows. Their `links` add up to the copies of all others, in any crowd, that it is linked with,
     and the pairs (vertex, reaches) connect the same vertices as those links do.
     """
     centres = members.where("vertex = component").selectExpr("component", "vector AS centre")
-    inner = exact_cosine("vector", "centre", width) >= math.cos(math.acos(threshold) / 2) + _ROUNDING
-    placed = materialize(lookup(members, centres, ["component"]).withColumn("core", inner).drop("centre"))
+    inner = F.col("cosine") >= math.cos(math.acos(threshold) / 2) + _ROUNDING
+    placed = lookup(members, centres, ["component"]).withColumn("cosine", exact_cosine("vector", "centre", width))
+    placed = materialize(placed.select("component", "vertex", "copies", "cosine", inner.alias("core")))
+    visitors = materialize(_visitors(placed, members, width, threshold))
     core = placed.where("core").select("component", "vertex", "copies")
     counted = with_group_totals(core, ["component"], F.sum("copies").alias("total"))
     counted = counted.selectExpr("vertex", "total - copies AS links", "component AS reaches")
-    if row_count(placed) == core.count():
+    if row_count(placed) == core.count() and not row_count(visitors):
         return counted
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -50,18 +57,34 @@ def count_crowd_links(members: DataFrame, width: int, threshold: float) -> DataF
         rows, columns = to_numpy(seekers["vertex"]), to_numpy(others["vertex"])
         cosines = unit_rows(seekers["vector"], width) @ unit_rows(others["vector"], width).T
         linked = (cosines >= threshold) & (rows[:, None] != columns)
-        # An outer vector counts its links where it seeks, and a vector of the core where it is found.
-        found = np.einsum("ij,i->j", linked, to_numpy(seekers["copies"])) * to_numpy(others["core"])
+        # A vector counts its links where it seeks. A link that it does not seek, it counts where it is found.
+        one_way = to_numpy(seekers["visitor"])[:, None] | to_numpy(others["core"])
+        found = np.einsum("ij,i->j", linked & one_way, to_numpy(seekers["copies"]))
         links = np.concatenate([np.einsum("ij,j->i", linked, to_numpy(others["copies"])), found])
         roots = _connected_parts(linked)
         used = roots >= 0
         return pa.table({"vertex": np.append(rows, columns)[used], "links": links[used], "reaches": rows[roots[used]]})
 
-    roles = placed.selectExpr("component AS group_id", "vertex", "explode(IF(core, array(NULL), array(NULL, 1))) keep")
-    tiles = assign_tiles(roles).join(placed, "vertex").groupBy("group_id", "seeker_block", "candidate_block")
+    sides = "explode(IF(core, array(NULL), array(NULL, 1))) AS keep"
+    roles = placed.selectExpr("component AS group_id", "vertex", "core", "false AS visitor", sides)
+    roles = roles.union(visitors.selectExpr("component", "vertex", "false", "true", "1"))
+    seated = assign_tiles(roles).join(members.select("vertex", "copies", "vector"), "vertex")
+    tiles = seated.groupBy("group_id", "seeker_block", "candidate_block")
     return counted.union(tiles.applyInArrow(compare, "vertex bigint, links bigint, reaches bigint"))
 
 
+def _visitors(placed: DataFrame, vectors: DataFrame, width: int, threshold: float) -> DataFrame:
+    """(component, vertex): the `vectors` outside each crowd that may be linked with a member.
+
+    Of two crowds only the later one visits the other, so that a link between them is counted once.
+    """
+    radius = F.acos(F.greatest(F.least(F.min("cosine"), F.lit(1.0)), F.lit(-1.0)))
+    bar = F.cos(F.least(radius + math.acos(threshold) + _ANGLE_ROUNDING, F.lit(math.pi))) - _ROUNDING
+    centres = placed.groupBy(F.col("component").alias("vertex")).agg(bar.alias("bar")).join(vectors, "vertex")
+    near = probe_vectors(centres, vectors, width).join(placed, "vertex", "left")
+    return near.where("component IS NULL OR component > probe").selectExpr("probe AS component", "vertex")
+
+
 def _connected_parts(linked: np.ndarray) -> np.ndarray:
     """For the rows and then the columns of a bipartite graph, the first row of their component; -1 without a link."""
     row_roots, column_roots = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)

@@ -1,0 +1,46 @@
+"""Exact search for all the vectors that lie close to some probes."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from stratavec.functions.arrays import to_numpy
+from stratavec.llm.vectors import unit_rows
+from stratavec.workspace import materialize, row_count, scratch_scope
+
+# The probes pass over the vectors in slices of about this many components, so that the vectors need no shuffle.
+SLICE_COMPONENTS = 1 << 20
+
+_COSINES_AT_ONCE = 1 << 21
+
+
+def probe_vectors(probes: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
+    """(probe, vertex): for each (vertex, vector, bar) probe, all other (vertex, vector) rows at a cosine >= `bar`."""
+    with scratch_scope() as keep:
+        probes = materialize(probes.select("vertex", "vector", "bar"))
+        count = max(math.ceil(row_count(probes) * width / SLICE_COMPONENTS), 1)
+        slices = (probes.where(f"pmod(xxhash64(vertex), {count}) = {index}").toArrow() for index in range(count))
+        return keep(reduce(DataFrame.union, [materialize(_scan(part, vectors, width)) for part in slices]))
+
+
+def _scan(probes: pa.Table, vectors: DataFrame, width: int) -> DataFrame:
+    schema = "probe bigint, vertex bigint"
+    if not len(probes):
+        return vectors.sparkSession.createDataFrame([], schema)
+    ids, units, bars = to_numpy(probes["vertex"]), unit_rows(probes["vector"], width), to_numpy(probes["bar"])
+    step = max(_COSINES_AT_ONCE // len(ids), 1)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others, matrix = to_numpy(batch["vertex"]), unit_rows(batch["vector"], width)
+            for start in range(0, len(batch), step):
+                rows, columns = np.nonzero(matrix[start : start + step] @ units.T >= bars)
+                yield pa.record_batch({"probe": ids[columns], "vertex": others[start + rows]})
+
+    return vectors.select("vertex", "vector").mapInArrow(compare, schema).where("probe != vertex")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,9 +16,6 @@ from stratavec.operators.components import connected_components
 from stratavec.operators.joins import lookup, with_ends
 from stratavec.workspace import materialize, scratch_scope
 
-# Two crowds may touch, and are compared as one, if listed members are within this multiple of the linking angle.
-CROWD_REACH = 1.25
-
 
 class VectorDuplicates(NamedTuple):
     """`vectors` has (vec_id, n_links, component_id, kept). `recall` and `rounds` are those of the neighbour graph.
@@ -74,10 +70,8 @@ def find_vector_duplicates(embeddings: DataFrame, rule: Descent = Descent()) ->
 
 
 def _checked_pairs(lists: DataFrame, originals: DataFrame, crowded: DataFrame, width: int, rule: Descent) -> DataFrame:
-    """The listed pairs that may be links or may tie two crowds, each once, with their exact `cosine`."""
-    reach = min(math.cos(CROWD_REACH * math.acos(rule.threshold)), rule.bar)
-    bar = F.when(F.col("links") >= rule.max_links, reach).otherwise(rule.bar)
-    close = lists.selectExpr("vertex", "links", "inline(entries)").where(F.col("cosine") >= bar)
+    """The listed pairs that may be links, each once, with their exact `cosine`."""
+    close = lists.selectExpr("vertex", "inline(entries)").where("NOT near")
     pairs = close.selectExpr("least(vertex, dst) AS src", "greatest(vertex, dst) AS dst").distinct()
     ends = originals.drop("digest").join(crowded.withColumn("crowded", F.lit(True)), "vertex", "left")
     return with_ends(pairs, ends, "inner").select(
