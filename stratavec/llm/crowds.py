@@ -35,17 +35,19 @@ def exact_cosine(left: str, right: str, width: int) -> Column:
     return cosine(left, right)
 
 
-def count_crowd_links(members: DataFrame, width: int, threshold: float) -> DataFrame:
-    """(vertex, links, reaches) from (vertex, copies, vector, component) rows, in which a crowd is named by a member.
+def count_crowd_links(crowds: DataFrame, vectors: DataFrame, width: int, threshold: float) -> DataFrame:
+    """(vertex, links, reaches) for all links among the (vertex, copies, vector) rows that have an end in a crowd.
 
-    A vertex has several rows. Their `links` add up to the copies of all others, in any crowd, that it is linked with,
-    and the pairs (vertex, reaches) connect the same vertices as those links do.
+    `crowds` has (vertex, component), and a crowd is named by a member. A vertex has several rows in the result. Their
+    `links` add up to the copies at the other ends of these links, and the pairs (vertex, reaches) connect the same
+    vertices as the links do.
     """
+    members = materialize(crowds.select("vertex", "component").join(vectors, "vertex"))
     centres = members.where("vertex = component").selectExpr("component", "vector AS centre")
     inner = F.col("cosine") >= math.cos(math.acos(threshold) / 2) + _ROUNDING
     placed = lookup(members, centres, ["component"]).withColumn("cosine", exact_cosine("vector", "centre", width))
     placed = materialize(placed.select("component", "vertex", "copies", "cosine", inner.alias("core")))
-    visitors = materialize(_visitors(placed, members, width, threshold))
+    visitors = materialize(_visitors(placed, vectors, width, threshold))
     core = placed.where("core").select("component", "vertex", "copies")
     counted = with_group_totals(core, ["component"], F.sum("copies").alias("total"))
     counted = counted.selectExpr("vertex", "total - copies AS links", "component AS reaches")
@@ -68,8 +70,7 @@ def count_crowd_links(members: DataFrame, width: int, threshold: float) -> DataF
     sides = "explode(IF(core, array(NULL), array(NULL, 1))) AS keep"
     roles = placed.selectExpr("component AS group_id", "vertex", "core", "false AS visitor", sides)
     roles = roles.union(visitors.selectExpr("component", "vertex", "false", "true", "1"))
-    seated = assign_tiles(roles).join(members.select("vertex", "copies", "vector"), "vertex")
-    tiles = seated.groupBy("group_id", "seeker_block", "candidate_block")
+    tiles = assign_tiles(roles).join(vectors, "vertex").groupBy("group_id", "seeker_block", "candidate_block")
     return counted.union(tiles.applyInArrow(compare, "vertex bigint, links bigint, reaches bigint"))
 
 

@@ -52,10 +52,11 @@ def find_vector_duplicates(embeddings: DataFrame, rule: Descent = Descent()) ->
         pairs = materialize(_checked_pairs(graph.lists, originals, crowded, width, rule))
         links = pairs.where(F.col("cosine") >= rule.threshold)
         ends = "stack(2, src, dst_copies, dst, dst, src_copies, src) AS (vertex, links, reaches)"
-        counts = links.where("NOT in_crowd").selectExpr(ends)
+        counts = links.where("crowded_ends = 0").selectExpr(ends)
         if not crowded.isEmpty():
-            crowds = materialize(connected_components(crowded, pairs.where("in_crowd")).join(originals, "vertex"))
-            counts = materialize(counts.union(count_crowd_links(crowds.drop("digest"), width, rule.threshold)))
+            crowds = connected_components(crowded, pairs.where("crowded_ends = 2"))
+            exact = count_crowd_links(crowds, originals.drop("digest"), width, rule.threshold)
+            counts = materialize(counts.union(exact))
 
         totals = materialize(counts.groupBy("vertex").agg(F.sum("links").alias("links")))
         components = connected_components(totals.select("vertex"), counts.selectExpr("vertex AS src", "reaches AS dst"))
@@ -79,6 +80,6 @@ def _checked_pairs(lists: DataFrame, originals: DataFrame, crowded: DataFrame, w
         "dst",
         "src_copies",
         "dst_copies",
-        F.expr("(src_crowded AND dst_crowded) IS TRUE AS in_crowd"),
+        F.expr("int(src_crowded IS TRUE) + int(dst_crowded IS TRUE) AS crowded_ends"),
         exact_cosine("src_vector", "dst_vector", width).alias("cosine"),
     )
