@@ -2,11 +2,12 @@
 
 Leaves of random projection trees give each vector a first list of neighbours. Every round then lets the neighbours
 of a vector meet each other, since a neighbour's neighbour is likely to be one too. A list that links have filled is
-doubled, and an audit against brute force decides whether more trees are needed.
+doubled. The number of vectors sets the fewest trees, and an audit against brute force decides whether more are needed.
 """
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,21 +19,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import from_matrix, pack_rows, run_starts, to_numpy, unpack_rows
-from stratavec.functions.draws import draw
+from stratavec.functions.draws import draw, fraction
+from stratavec.llm.probes import probe_vectors
 from stratavec.llm.vectors import unit_rows
 from stratavec.operators.joins import lookup
 from stratavec.operators.ranking import number_rows, top_per_group
 from stratavec.operators.sizing import spread
 from stratavec.operators.tiles import whole_groups
 from stratavec.options import DEFAULT_SEED, require_sizes
-from stratavec.workspace import discard, materialize, scratch_scope
+from stratavec.workspace import discard, materialize, row_count, scratch_scope
 
 # The search runs on half-precision unit vectors, whose cosines are off by less than this.
 SKETCH_ERROR = 1.1e-3
 # How many neighbours below the threshold one meeting proposes to each of its members.
 PROPOSALS = 3
-# The graph has settled when a round adds no more than this share of its links.
+# The graph has settled when a round adds no more than this share of its links outside crowds.
 SETTLED_SHARE = 0.01
+# The audit's sample grows until this many of its vectors have links, or it is the whole table.
+AUDIT_LINKED = 200
 
 _SKETCH = "<f2"
 _TREE_DEPTH = 62
@@ -45,8 +49,9 @@ class Descent:
 
     A link is a cosine of at least `threshold`. A list starts with `neighbors` places and doubles whenever links fill
     it. A vector with `max_links` links is in a crowd, whose links are counted exactly instead of being listed. Each
-    batch of `trees` has leaves of `leaf_size` vectors. The audit compares `audit_vectors` sampled vectors with all
-    others; the search goes on until they have found `min_recall` of their links, and warns after `max_rounds`.
+    batch of `trees` has leaves of `leaf_size` vectors. The audit compares a sample of the vectors outside crowds,
+    `audit_vectors` at first, with all of them; the search goes on until the sample has found `min_recall` of its links,
+    and warns after `max_rounds`.
     """
 
     threshold: float = 0.9
@@ -72,18 +77,22 @@ class Descent:
 
 
 class NeighborGraph(NamedTuple):
-    """`lists` has (vertex, links, entries), with a dst and an approximate cosine in each entry."""
+    """`lists` has (vertex, links, entries), with a dst and an approximate cosine in each entry.
+
+    `audited` has (vertex, dst) for the links that the audit found by brute force, whether they are listed or not.
+    """
 
     lists: DataFrame
-    recall: float
+    recall: float | None
     rounds: int
+    audited: DataFrame
 
 
 def build_neighbor_graph(vectors: DataFrame, width: int, rule: Descent) -> NeighborGraph:
     """The graph of (vertex, vector) rows, which must be finite, not zero and at most `width` wide.
 
-    `recall` is the mean share of its links that an audited vector lists, counting up to `max_links` of them. It is 1
-    if no audited vector has a link.
+    `recall` is the mean share of its links that an audited vector lists. Links with an end in a crowd are left out,
+    since they are to be counted exactly. It is None if brute force shows that there are no others.
     """
 
     @F.arrow_udf("binary")
@@ -91,28 +100,38 @@ def build_neighbor_graph(vectors: DataFrame, width: int, rule: Descent) -> Neigh
         return pack_rows(unit_rows(column, width), _SKETCH)
 
     points = materialize(vectors.select("vertex", sketch("vector").alias("sketch")))
-    due = _links_by_brute_force(points, width, rule)
+    audit, fewest_trees = _Audit(vectors, width, rule), _fewest_trees(row_count(points), rule)
     with scratch_scope() as keep:
         unlisted = points.withColumns({"links": F.lit(0), "floor": F.lit(_NO_FLOOR)})
         lists = keep(_best_entries(_meet(_tree_leaves(points, width, rule, 0), unlisted, width, rule), rule))
-    recall, _ = _audit(lists, due)
+    enough = rule.trees >= fewest_trees and audit.passes(lists)
 
     for rounds in range(1, rule.max_rounds + 1):
         with scratch_scope() as keep:
             members = points.join(lists.drop("entries"), "vertex", "left").fillna({"links": 0, "floor": _NO_FLOOR})
             proposals = _meet(_neighborhoods(lists, rule), members, width, rule)
-            if recall < rule.min_recall:
+            if not enough:
                 proposals = proposals.union(_meet(_tree_leaves(points, width, rule, rounds), members, width, rule))
             known = lists.selectExpr("vertex", "inline(entries)").selectExpr("vertex", "dst", "cosine", "false")
             spent, lists = lists, keep(_best_entries(proposals.union(known), rule))
         discard(spent)
-        recall, settled = _audit(lists, due)
-        if settled and recall >= rule.min_recall:
+        enough = audit.passes(lists) and (rounds + 1) * rule.trees >= fewest_trees
+        if enough and _has_settled(lists, rule):
             break
     else:
-        warnings.warn(f"the neighbour graph is unfinished after {rounds} rounds, at recall {recall:.3f}", stacklevel=2)
+        recall = "unknown" if audit.recall is None else f"{audit.recall:.3f}"
+        warnings.warn(f"the neighbour graph is unfinished after {rounds} rounds, at recall {recall}", stacklevel=2)
     discard(points)
-    return NeighborGraph(lists, recall, rounds)
+    return NeighborGraph(lists, audit.recall, rounds, audit.links)
+
+
+def _fewest_trees(count: int, rule: Descent) -> int:
+    """How many trees over `count` vectors put a pair at the threshold in one leaf with a chance of `min_recall`."""
+    if count <= rule.leaf_size:
+        return 1
+    # Leaves are cut evenly and not at the planes, which is reckoned as one more plane.
+    together = (1 - math.acos(rule.threshold) / math.pi) ** (math.log2(count / rule.leaf_size) + 1)
+    return math.ceil(math.log(max(1 - rule.min_recall, 1 / count)) / math.log1p(-together))
 
 
 def _tree_leaves(points: DataFrame, width: int, rule: Descent, batch: int) -> DataFrame:
@@ -202,28 +221,49 @@ def _best_entries(proposals: DataFrame, rule: Descent) -> DataFrame:
     return gathered.select("vertex", "links", floor, F.expr(f"slice(entries, 1, {places}) AS entries"))
 
 
-def _links_by_brute_force(points: DataFrame, width: int, rule: Descent) -> dict[int, int]:
-    """For the audited vectors that have links, how many of them their lists should hold."""
-    sample = points.orderBy(F.expr(draw(rule.seed, "audit", "vertex"))).limit(rule.audit_vectors).toArrow()
-    audited, units = to_numpy(sample["vertex"]), unpack_rows(sample["sketch"], width, _SKETCH)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(audited), np.int64)
-        for batch in batches:
-            for block in np.array_split(unpack_rows(batch["sketch"], width, _SKETCH), len(batch) // 512 + 1):
-                totals += np.count_nonzero(units @ block.T >= rule.bar, axis=1)
-        yield pa.record_batch({"vertex": audited[totals > 0], "close": totals[totals > 0]})
-
-    counted = points.mapInArrow(count, "vertex bigint, close bigint").groupBy("vertex").sum("close").collect()
-    return {vertex: min(close - 1, rule.max_links) for vertex, close in counted if close > 1}
-
-
-def _audit(lists: DataFrame, due: dict[int, int]) -> tuple[float, bool]:
-    """The recall on the audited vectors, and whether the last round added next to no links."""
-    audited, gained, total = lists.select(
-        F.collect_list(F.when(F.col("vertex").isin(list(due)), F.struct("vertex", "links"))),
-        F.expr("nvl(sum(array_size(filter(entries, entry -> entry.fresh AND NOT entry.near))), 0)"),
-        F.expr("nvl(sum(links), 0)"),
+def _has_settled(lists: DataFrame, rule: Descent) -> bool:
+    """Whether the last round added next to no links outside crowds."""
+    outside = lists.where(F.col("links") < rule.max_links)
+    gained, total = outside.selectExpr(
+        "nvl(sum(array_size(filter(entries, entry -> entry.fresh AND NOT entry.near))), 0)", "nvl(sum(links), 0)"
     ).first()
-    found = sum(min(links / due[vertex], 1) for vertex, links in audited)
-    return found / len(due) if due else 1.0, gained <= SETTLED_SHARE * total
+    return gained <= SETTLED_SHARE * total
+
+
+class _Audit:
+    """All (vertex, dst) `links` outside crowds of a random `share` of the vectors, and the `recall` last measured."""
+
+    def __init__(self, vectors: DataFrame, width: int, rule: Descent) -> None:
+        self.vectors, self.width, self.rule = vectors.select("vertex", "vector"), width, rule
+        self.links: DataFrame | None = None
+        self.recall: float | None = None
+        self.share = 0.0
+
+    def passes(self, lists: DataFrame) -> bool:
+        crowded = lists.where(F.col("links") >= self.rule.max_links).select("vertex")
+        linked = self._measure(lists, crowded) if self.share else 0
+        while linked < AUDIT_LINKED and self.share < 1:
+            self._enlarge(crowded, linked)
+            linked = self._measure(lists, crowded)
+        return self.recall is None or self.recall >= self.rule.min_recall
+
+    def _measure(self, lists: DataFrame, crowded: DataFrame) -> int:
+        """Set `recall`, and return the number of vectors that it rests on."""
+        due = self.links.join(crowded, "vertex", "left_anti").join(crowded.toDF("dst"), "dst", "left_anti")
+        listed = due.join(lists.selectExpr("vertex", "entries.dst AS listed"), "vertex", "left")
+        shares = listed.groupBy("vertex").agg(F.expr("avg(int(array_contains(listed, dst) IS TRUE)) AS share"))
+        linked, self.recall = shares.selectExpr("count(*)", "avg(share)").first()
+        return linked
+
+    def _enlarge(self, crowded: DataFrame, linked: int) -> None:
+        """Add to a sample that has `linked` vectors with links so many that it will probably have enough."""
+        with scratch_scope() as keep:
+            outside = materialize(spread(self.vectors.join(crowded, "vertex", "left_anti"), "vertex"))
+            first = self.rule.audit_vectors / max(row_count(outside), 1)
+            share = min(max(first, self.share * 1.5 * AUDIT_LINKED / (linked + 3)), 1.0)
+            lot = F.expr(fraction(draw(self.rule.seed, "audit", "vertex")))
+            added = outside.where((lot >= self.share) & (lot < share)).withColumn("bar", F.lit(self.rule.threshold))
+            found = probe_vectors(added, outside, self.width).toDF("vertex", "dst")
+            spent, self.links = self.links, keep(found if self.links is None else found.union(self.links))
+        discard(spent)
+        self.share = share
