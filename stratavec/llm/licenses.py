@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from stratavec.workspace import materialize
 UNRECOGNIZED = "NOASSERTION"
 
 LICENSE_FILE_NAME = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
-# A line that holds one of these may belong to a notice.
+# Nearby lines that hold one of these are also read as one passage. A notice is found without them too.
 LEGAL_WORDS = r"licen[cs]|copyright|all rights|permission|redistribut|warrant|liabil|terms of|public domain"
 # Words that only frame the name of a licence, as in "this work is released under the terms of the ...".
 FRAMING_WORDS = (
@@ -32,15 +33,18 @@ FRAMING_WORDS = (
 
 # A word that no template has weighs as much as one that half of the licences use.
 _UNSEEN_IDF = math.log(2)
-_LEGAL_LINE = f".*(?:{LEGAL_WORDS}).*"
+_DECIMALS = 6
+# Put before a line that holds a key term. It is no part of any word.
+_KEY_MARK = "\x01"
 _REST_OF_SENTENCE = r"(?:(?<![.!?]\s{0,2})\n.{0,120}$){0,8}"
-# Legal lines with up to four short lines between them. A longer run than the matcher's stack allows is several runs.
-_LEGAL_RUN = rf"(?imd)^{_LEGAL_LINE}(?:\n(?:.{{0,120}}\n){{0,4}}?{_LEGAL_LINE}){{0,50}}{_REST_OF_SENTENCE}"
-_SENTENCE_END = r"(?<=[.!?;])(?<!\bv\.)\s+|\n"
+_SENTENCE_END = r"(?<=[.!?;])(?<!\bv\.)\s+"
+# A file's first words, up to the next line that has none.
+_HEADER = r"(?s)\A[^\p{L}\d]*+.*?(?=\n[^\p{L}\d\n]*+\n|\z)"
 _VERSION = r"\d(?:\.\d+)?"
 # The opening words of a licence file, if they end in a version.
 _TITLE = rf"(?is)\A\s*+.{{0,200}}?(?<![\w.])v?(?>{_VERSION})(?![\w-])(?: (?:international|universal|unported))?"
 _DENIAL = r"(?i)\b(?:not|no longer) (?:available|distributed|licen[cs]ed|released) under\b.*?(?=[;\r\n]|\.\s| but |$)"
+_CITATION = rf"(?i)\bunder\b|{LEGAL_WORDS}"
 # An SPDX expression that its first licence is enough to comply with.
 _FIRST_CHOICE = r"SPDX-License-Identifier:[ (]*[\w.+-]+(?= (?:OR|WITH) (?!.* AND ))"
 
@@ -53,10 +57,12 @@ def scan_licenses(
     `origin` is "license_file" or "notice" if the file's own text decides, "inherited" if the licence file at
     `evidence_path` does, and like the other results null if nothing does. `folder_license` is what the file would
     inherit in any case, so that conflicts show. Notices are looked for in the whole text, not only at its head.
+    A passage goes unscored only if its terms rule out that it reaches `min_similarity`.
 
     A licence file's title decides if it matches, because the body often cites other licences. Of other matches a grant
     beats "All rights reserved", then the most similar wins, then the first identifier. A passage never matches a
     version other than one it states, "not licensed under" grants nothing, and of an SPDX choice the first counts.
+    A match on one word alone, like the German "mit", needs a licence file, a legal word or "under" to count.
 
     A licence file that reaches `min_similarity` with none of the (license, text) `templates`, an empty or null one
     included, is "NOASSERTION" and still hides the folders above it. A row without a path is in no folder. Repeated
@@ -70,11 +76,13 @@ def scan_licenses(
         F.expr("array_join(slice(parts, 1, greatest(array_size(parts) - 1, 0)), '/') AS folder"),
         F.coalesce(F.try_element_at("parts", F.lit(-1)).rlike(LICENSE_FILE_NAME), F.lit(False)).alias("declares"),
     )
-    scanned = materialize(located.withColumn("passages", _passages()).drop("text"))
+    vectors = _template_vectors(files.sparkSession, templates)
+    scanned = materialize(located.withColumn("passages", _passages(_key_terms(vectors, min_similarity))).drop("text"))
     keyed = scanned.withColumn("wording", F.when(F.col("passages").isNotNull(), digest(F.col("passages"))))
-    wordings = keyed.where("wording IS NOT NULL").select("wording", F.posexplode("passages").alias("place", "text"))
-    matches = materialize(_best_matches(wordings, templates, min_similarity))
-    own = materialize(lookup(keyed.drop("passages"), matches, ["wording"]).drop("wording"))
+    wordings = keyed.select("wording", "declares", F.posexplode("passages").alias("place", "text"))
+    wordings = wordings.withColumn("cites", F.col("declares") | F.col("text").rlike(_CITATION))
+    matches = materialize(_best_matches(wordings, vectors, min_similarity))
+    own = materialize(lookup(keyed.drop("passages"), matches, ["wording", "declares"]).drop("wording"))
 
     declared = own.where("declares").fillna({"license": UNRECOGNIZED})
     verdict = F.struct("license", "similarity", "path")
@@ -95,28 +103,77 @@ def scan_licenses(
     )
 
 
-def _passages() -> Column:
-    """What may state a licence: a licence file's title and whole text, each run of legal lines, each legal sentence.
+def _key_terms(vectors: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which a passage must hold one to reach `min_similarity` with any of the template `vectors`.
 
-    The title is always in place 0, and empty if there is none.
+    The cosine of a passage without a template's key terms is at most the length of the rest of its unit vector. So
+    terms are taken until that rest is too short, first those least likely in other text: pairs, and long rare ones.
     """
+    rows = sorted(vectors.collect(), key=lambda row: (" " not in row.term, -row.idf * (len(row.term) + 1), row.term))
+    bound = max(min_similarity - 10**-_DECIMALS, 0) ** 2
+    keys, rest = set(), defaultdict(lambda: 1.0)
+    for row in rows:
+        if rest[row.template] >= bound:
+            keys.add(row.term)
+            rest[row.template] -= row.component**2
+    return sorted(keys)
+
+
+def _passages(key_terms: Sequence[str]) -> Column:
+    """What may state a licence: a licence file's title and whole text, any file's header, runs of lines and sentences.
+
+    The title is always in place 0, and empty if there is none. A sentence is read both whole and line by line.
+    """
+
+    def may_match(text: Column) -> Column:
+        # As a lambda's argument, the words are split once and not again for each pair.
+        return F.exists(F.array(_words(text)), lambda words: F.exists(_terms(words), lambda term: term.isin(key_terms)))
+
+    def mark(line: Column) -> Column:
+        return F.when(may_match(line), F.concat(F.lit(_KEY_MARK), line)).otherwise(line)
+
     affirmed = F.regexp_replace("text", _DENIAL, "")
-    runs = F.regexp_extract_all(affirmed, F.lit(_LEGAL_RUN), 0)
-    sentences = F.filter(F.split(affirmed, _SENTENCE_END), lambda part: part.rlike(f"(?i){LEGAL_WORDS}"))
+    marked = F.array_join(F.transform(F.split(affirmed, "\n"), mark), "\n")
+    parts = F.concat(
+        F.array(F.regexp_extract(affirmed, _HEADER, 0)),
+        _runs(affirmed, LEGAL_WORDS),
+        F.transform(_runs(marked, _KEY_MARK), lambda run: F.replace(run, F.lit(_KEY_MARK))),
+        F.split(affirmed, _SENTENCE_END),
+        F.split(affirmed, rf"{_SENTENCE_END}|\n"),
+    )
     choices = F.regexp_extract_all("text", F.lit(_FIRST_CHOICE), 0)
     own = F.when(F.col("declares"), F.array(F.regexp_extract(affirmed, _TITLE, 0), affirmed)).otherwise(F.lit([""]))
-    worthwhile = F.col("declares") | F.col("text").rlike(f"(?i){LEGAL_WORDS}")
-    return F.when(worthwhile, F.array_distinct(F.concat(own, runs, sentences, choices)))
+    worthwhile = F.col("declares") | may_match(affirmed) | (F.array_size(choices) > 0)
+    return F.when(worthwhile, F.array_distinct(F.concat(own, F.filter(parts, may_match), choices)))
 
 
-def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """(keys, term, tf): the words and word pairs of each `text`. "v3", "3.0" and "version 3" are all "3"."""
-    plain = F.regexp_replace(F.lower("text"), r"licen[cs]e[ds]?\b", "license")
+def _runs(text: Column, sign: str) -> Column:
+    """The lines that match `sign`, with up to four short lines between them.
+
+    A longer run than the matcher's stack allows is several runs.
+    """
+    line = f".*(?:{sign}).*"
+    run = rf"(?imd)^{line}(?:\n(?:.{{0,120}}\n){{0,4}}?{line}){{0,50}}{_REST_OF_SENTENCE}"
+    return F.regexp_extract_all(text, F.lit(run), 0)
+
+
+def _words(text: Column) -> Column:
+    """The words of `text` without the framing ones. "v3", "3.0" and "version 3" are all "3"."""
+    plain = F.regexp_replace(F.lower(text), r"licen[cs]e[ds]?\b", "license")
     plain = F.regexp_replace(plain, r"v(?=\d)|(?<=\d)\.0\b", " ")
     words = F.regexp_extract_all(plain, F.lit(r"\d+(?:\.\d+)?|[\p{L}\d]+"), 0)
-    split = texts.select(*keys, F.filter(words, lambda word: ~word.isin(FRAMING_WORDS)).alias("words"))
-    pairs = "array_compact(transform(words, (word, place) -> concat(word, ' ', get(words, place + 1))))"
-    terms = split.selectExpr(*keys, f"explode(concat(words, {pairs})) AS term")
+    return F.filter(words, lambda word: ~word.isin(FRAMING_WORDS))
+
+
+def _terms(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
+    """(keys, term, tf): the words and word pairs of each `text`."""
+    split = texts.select(*keys, _words(F.col("text")).alias("words"))
+    terms = split.select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
     return terms.groupBy(*keys, "term").agg(F.expr("1 + ln(count(*)) AS tf"))
 
 
@@ -132,23 +189,22 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     return materialize(weighted.withColumn("component", weight / length).drop("tf"))
 
 
-def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """(wording, license, similarity) for the wordings in which some (wording, place, text) passage matches.
+def _best_matches(passages: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """(wording, declares, license, similarity) where some (wording, declares, place, text, cites) passage matches.
 
     Wordings mostly differ in a copyright line alone, so each distinct passage is scored once for all of them.
     """
-    keyed = passages.withColumn("passage", digest(F.col("text")))
-    scored = materialize(_match_passages(keyed.select("passage", "text"), templates, min_similarity))
-    matches = lookup(keyed.drop("text").distinct(), scored, ["passage"], "inner")
+    keyed = passages.withColumn("passage", digest(F.concat(F.col("cites").cast("string"), "text")))
+    scored = materialize(_match_passages(keyed.select("passage", "text", "cites"), vectors, min_similarity))
+    matches = lookup(keyed.drop("text", "cites").distinct(), scored, ["passage"], "inner")
     best = F.min_by(F.struct("license", "similarity"), F.struct(F.col("place") > 0, _preference())).alias("best")
-    return matches.groupBy("wording").agg(best).select("wording", "best.*")
+    return matches.groupBy("wording", "declares").agg(best).select("wording", "declares", "best.*")
 
 
-def _match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """(passage, license, similarity): the preferred template of each distinct (passage, text) that matches any."""
-    vectors = _template_vectors(passages.sparkSession, templates)
+def _match_passages(passages: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """(passage, license, similarity): the preferred template of each distinct (passage, text, cites) that has one."""
     rarities = vectors.groupBy("term").agg(F.max("idf").alias("idf"))
-    terms = _term_counts(passages.distinct().repartition("passage"), "passage")
+    terms = _term_counts(passages.distinct().repartition("passage"), "passage", "cites")
     terms = terms.join(F.broadcast(rarities), "term", "left")
     weight = F.col("tf") * F.nvl("idf", F.lit(_UNSEEN_IDF))
     passage = Window.partitionBy("passage")
@@ -157,11 +213,12 @@ def _match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]], m
     version = F.regexp_extract("license", r"-(\d(?:\.[1-9]\d*)?)(?:\.0)?$", 1)
     products = terms.join(F.broadcast(vectors.drop("idf").withColumn("version", version)), "term")
     cosines = products.groupBy("passage", "template", "license").agg(
-        F.expr("round(sum(share * component), 6) AS similarity"),
+        F.expr(f"round(sum(share * component), {_DECIMALS}) AS similarity"),
         F.expr("max(NOT versioned OR version IN ('', term)) AS version_fits"),
+        F.expr("count(*) > 1 OR max(cites OR component = 1) AS meant"),
     )
     best = F.min_by(F.struct("license", "similarity"), _preference()).alias("best")
-    matches = cosines.where(F.col("version_fits") & (F.col("similarity") >= min_similarity))
+    matches = cosines.where(F.col("version_fits") & F.col("meant") & (F.col("similarity") >= min_similarity))
     return matches.groupBy("passage").agg(best).select("passage", "best.*")
 
 
