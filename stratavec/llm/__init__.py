@@ -1,5 +1,5 @@
 """Operators that turn raw pages and documents into training data for language models.
 
-Nothing else in the library imports this package. Beyond the library's own needs, it uses `tokenizers` and
+Nothing else in the library imports this package. Beyond the library's own needs, it uses `regex`, `tokenizers` and
 `zstandard`.
 """

@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder with the Parquet tables `documents`, `labels`, `pages` and `embeddings`."""
+"""Ready-made jobs over a folder with the Parquet tables documents, labels, pages, embeddings and benchmark."""
 
 from __future__ import annotations
 
@@ -7,20 +7,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratavec.llm.byte_pairs import Vocabulary, decode_ids, encode_texts
 from stratavec.llm.extraction import extract_main_text
 from stratavec.llm.inner_products import top_inner_products
 from stratavec.llm.languages import fit_language_model, identify_languages
+from stratavec.llm.lexical_search import search
 from stratavec.llm.mixing import cycled_weights, plan_mix, word_count
 from stratavec.llm.near_duplicates import near_duplicate_classes
 from stratavec.llm.packing import pack_pieces
 from stratavec.llm.quality import fit_quality_model, score_quality
 from stratavec.llm.records import text_or_empty
 from stratavec.llm.sharding import SlotMap, record_size
+from stratavec.llm.term_index import build_index
 from stratavec.llm.tokens import cut_documents
 from stratavec.llm.vector_duplicates import find_vector_duplicates
 from stratavec.workspace import materialize, new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
@@ -44,14 +48,38 @@ FROM scores
 QUALIFY rank <= 20
 """
 
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+))"""
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH words AS (SELECT doc_id, {_TERMS} AS term FROM documents),
+asked AS (SELECT item_id, {_TERMS} AS term FROM benchmark),
+postings AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS n, count(*) AS l FROM words),
+norms AS (SELECT doc_id, 75 + 25 * count(*) * n // l AS m FROM words, corpus GROUP BY doc_id, n, l),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n + 2) / (2 * count(*) + 1)))::BIGINT AS w FROM postings, corpus GROUP BY term, n
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 20
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The jobs' vocabulary in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    """A vocabulary in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -122,5 +150,22 @@ def quantized_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, 20)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents that BM25 ranks highest: the likeliest places for it to have leaked."""
+    return search(build_index(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of their ids and of the bytes that these decode to."""
+    vocabulary = Vocabulary.from_file(tokenizer_path(tokenizer_dir, RANKS_FILE))
+    round_trip = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return round_trip.selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
