@@ -25,6 +25,10 @@ PIECE_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6
 
 _SMALL_PRINT = re.compile(r"©|all rights reserved|privacy policy|terms of (?:use|service)|\bcookies\b|\bsubscribe\b")
 _SMALL_PRINT_LENGTH = 300
+_RIGHTS_LINE = re.compile(r"©|(?:copyright|\(c\)) *(?:©|\(c\)|\d{4})", re.I)
+_SOURCES_HEADING = re.compile(r"references|sources|bibliography|works cited", re.I)
+# The characters outside links that make a block a paragraph of running prose.
+_PARAGRAPH_LENGTH = 40
 
 
 class Features(NamedTuple):
@@ -32,7 +36,9 @@ class Features(NamedTuple):
 
     constant: float
     furniture_share: float
+    doubtful_name: float
     link_share: float
+    cited_link_share: float
     in_marked_article: float
     outside_marked_article: float
     in_densest_container: float
@@ -40,6 +46,7 @@ class Features(NamedTuple):
     length: float
     ends_sentence: float
     small_print: float
+    is_rights_line: float
 
 
 def describe_blocks(elements: Sequence[Element], blocks: Sequence[Block]) -> list[Features]:
@@ -47,7 +54,7 @@ def describe_blocks(elements: Sequence[Element], blocks: Sequence[Block]) -> lis
     names = {element: names_of(element) for element in elements}
     prose = [sum(length for element, length in block.runs if not element.in_link) for block in blocks]
     marked = with_descendants(elements, marks_article)
-    furniture = find_furniture(elements, blocks, prose, names, marked)
+    furniture, doubtful = find_furniture(elements, blocks, prose, names, marked)
     candidates = [(block, length) for block, length in zip(blocks, prose) if block.holder not in furniture]
     inside = [(block, length) for block, length in candidates if block.holder in marked]
     # Teasers are marked as articles too, so the marks count only if they cover a headline or much of the prose.
@@ -61,6 +68,7 @@ def describe_blocks(elements: Sequence[Element], blocks: Sequence[Block]) -> lis
     densest = with_descendants(elements, lambda element: _is_alike(element, best, names))
     if best.tag == "article":
         marked = densest
+    citing = _within_argument([(block, length) for block, length in candidates if block.holder in densest])
 
     described = []
     for (text, holder, runs), plain in zip(blocks, prose):
@@ -69,7 +77,9 @@ def describe_blocks(elements: Sequence[Element], blocks: Sequence[Block]) -> lis
             Features(
                 constant=1,
                 furniture_share=sum(length for element, length in runs if element in furniture) / total,
+                doubtful_name=holder in doubtful,
                 link_share=1 - plain / total,
+                cited_link_share=(1 - plain / total) * (holder in citing),
                 in_marked_article=holder in marked,
                 outside_marked_article=has_article and holder not in marked,
                 in_densest_container=holder in densest or (holder in sections) / 2,
@@ -77,11 +87,25 @@ def describe_blocks(elements: Sequence[Element], blocks: Sequence[Block]) -> lis
                 length=min(math.log2(1 + len(text) / 20) / 4, 1),
                 ends_sentence=text[-1] in ".!?。！？",
                 small_print=len(text) < _SMALL_PRINT_LENGTH and bool(_SMALL_PRINT.search(text.lower())),
+                is_rights_line=len(text) < _SMALL_PRINT_LENGTH and bool(_RIGHTS_LINE.match(text)),
             )
         )
     return described
 
 
+def _within_argument(article: Sequence[tuple[Block, int]]) -> set[Element]:
+    """The holders of the blocks whose links are citations: those between paragraphs, or under a heading for sources."""
+    paragraphs = [index for index, (_, length) in enumerate(article) if length >= _PARAGRAPH_LENGTH]
+    paragraphs = [index for index in paragraphs if article[index][0].holder.tag not in HEADING_TAGS] or [0]
+    found, under_sources = set(), False
+    for index, ((text, holder, _), _) in enumerate(article):
+        if holder.tag in HEADING_TAGS:
+            under_sources = bool(_SOURCES_HEADING.fullmatch(text))
+        if under_sources or paragraphs[0] < index < paragraphs[-1]:
+            found.add(holder)
+    return found
+
+
 def _headline(candidates: Sequence[tuple[Block, int]]) -> Element | None:
     """The top-level heading with the most prose up to the next one."""
     headed: Counter[Element] = Counter()

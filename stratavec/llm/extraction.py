@@ -28,7 +28,9 @@ from stratavec.options import DEFAULT_SEED, require_sizes
 DEFAULT_WEIGHTS = Features(
     constant=-2.5,
     furniture_share=-11.0,
+    doubtful_name=-1.0,
     link_share=-4.5,
+    cited_link_share=1.4,
     in_marked_article=0.25,
     outside_marked_article=-3.0,
     in_densest_container=5.0,
@@ -36,6 +38,7 @@ DEFAULT_WEIGHTS = Features(
     length=2.0,
     ends_sentence=0.5,
     small_print=-2.0,
+    is_rights_line=-7.0,
 )
 # The cost in log odds of labelling two blocks differently: if they follow each other, and if they are siblings.
 ADJACENCY_COST = 0.3
@@ -51,8 +54,9 @@ def extract_main_text(pages: DataFrame, weights: Features = DEFAULT_WEIGHTS, smo
 
     `blocks` lists (text, odds, content) for all visible blocks: the classifier's log odds and the label that the cut
     gave. `smoothness` scales the edges between blocks; with 0 the classifier decides alone. A block on the fence is
-    boilerplate. A page that is null, empty or without content has the text "". Repeated rows get equal results,
-    and the two results replace columns of their names.
+    boilerplate. A page that is null, empty or without content has the text "". A very long page is read whole, in one
+    task. Repeated rows get equal results, an empty table gives an empty one, and the two results replace columns of
+    their names.
     """
     if smoothness < 0:
         raise ValueError(f"smoothness must not be negative, got {smoothness!r}")

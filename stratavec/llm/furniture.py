@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from stratavec.llm.html_blocks import Block, Element
 
@@ -17,10 +18,16 @@ FURNITURE_NAMES = frozenset(
     "sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar topnav "
     "widget".split()
 )
+# Those that are just as likely to be a word from the title of an article's section.
+EVERYDAY_NAMES = frozenset(
+    "advertising alert complementary consent dialog discussion foot form head legal rail recommended related respond "
+    "responses search sharing side social".split()
+)
 HEADER_NAMES = frozenset("head header".split())
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FORM_PART_TAGS = frozenset("fieldset label".split())
+LISTING_TAGS = frozenset("code pre".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Furniture names that are unmistakable even when they are run together with another word, as in "sitefooter".
@@ -36,6 +43,15 @@ _CAPTION = re.compile(
 )
 # A form or a header with more characters of prose than this may be a wrapper around the page.
 _WRAPPER_LENGTH = 300
+# The share of a section's text that is running prose, as opposed to links and nested boxes.
+_SECTION_DENSITY = 0.75
+
+
+class Furniture(NamedTuple):
+    """The elements that are `certain` to surround the article, and the `doubtful` ones, which only a name suggests."""
+
+    certain: set[Element]
+    doubtful: set[Element]
 
 
 def names_of(element: Element) -> set[str]:
@@ -49,7 +65,7 @@ def names_of(element: Element) -> set[str]:
     if element.holder is element and element.attributes.get("aria-label", "").count(" ") < 2:
         sources.append("aria-label")
     given = _DESCRIPTIVE_NAME.sub("", " ".join(element.attributes.get(source, "") for source in sources))
-    return {element.tag, *(word.lower() for word in _NAME_WORD.findall(given)), *_RUN_TOGETHER.findall(given)}
+    return {element.tag, *_words(given), *_RUN_TOGETHER.findall(given)}
 
 
 def marks_article(element: Element) -> bool:
@@ -81,10 +97,11 @@ def find_furniture(
     prose: Sequence[int],
     names: dict[Element, set[str]],
     marked: set[Element],
-) -> set[Element]:
+) -> Furniture:
     """The elements inside menus, adverts, comments and the like.
 
     A wrapper around the whole page is none of them, whatever it is called, and neither is an article's own header.
+    The names inside a listing are those of its syntax. A box that reads like a section of the article is only doubtful.
     """
     held = subtree_sums(elements, zip(blocks, prose))
     titles = [element for element in elements if element.tag == "h1"] or [
@@ -94,9 +111,14 @@ def find_furniture(
     around_main = _with_ancestors(element for element in elements if element.tag == "main")
     spared = titled | around_main | {element for element in elements if names[element] & ARTICLE_NAMES}
     unnamed = _captioned(blocks, held, spared) | _remarks(elements, titled)
+    listings = with_descendants(elements, lambda element: element.tag in LISTING_TAGS)
+    hosts = marked | {title.parent for title in titles} - {elements[0]}
+    sections = _sections(elements, blocks, prose, names, hosts) - unnamed
 
     def is_furniture(element: Element) -> bool:
         words = names[element]
+        if element in listings or element in sections:
+            return False
         if element in unnamed or element.tag in FORM_PART_TAGS:
             return True
         if words.isdisjoint(FURNITURE_NAMES):
@@ -109,7 +131,50 @@ def find_furniture(
         wrapper = element in titled and share > 0.5 and (held[element] > _WRAPPER_LENGTH or words & FURNITURE_NAMES)
         return not (element in around_main or wrapper or page_form)
 
-    return with_descendants(elements, is_furniture)
+    return Furniture(with_descendants(elements, is_furniture), with_descendants(elements, sections.__contains__))
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
+def _sections(
+    elements: Sequence[Element],
+    blocks: Sequence[Block],
+    prose: Sequence[int],
+    names: dict[Element, set[str]],
+    hosts: set[Element],
+) -> set[Element]:
+    """The boxes inside the article's `hosts` that have a furniture name, but by their heading and prose are sections.
+
+    The name must be explained as a title: either an id of everyday words, or several words that the heading has too.
+    """
+    telling, inside = FURNITURE_NAMES | HEADER_NAMES, with_descendants(elements, hosts.__contains__)
+    named = [box for box in elements if box.tag in ("div", "section") and box.parent in inside and names[box] & telling]
+    if not named:
+        return set()
+    openings, running = {None: None}, Counter()
+    for block, length in zip(blocks, prose):
+        running[block.holder] += length
+        element = block.holder
+        while element not in openings:
+            openings[element], element = block, element.parent
+    headed = {element for element, block in openings.items() if block and block.holder.tag in HEADING_TAGS}
+    boxes = Counter(element.parent for element in openings if element and element.tag in ("article", "div"))
+    for element in reversed(elements):
+        # Remarks and teasers come as rows of boxes without a heading.
+        if element in headed or element.tag not in ("article", "div") or boxes[element.parent] == 1:
+            running[element.parent] += running[element] * (element in headed or names[element].isdisjoint(telling))
+    total = subtree_sums(elements, ((block, sum(length for _, length in block.runs)) for block in blocks))
+
+    def is_title(box: Element) -> bool:
+        suspect, given = names[box] & telling, box.attributes
+        anchored = suspect <= _words(given.get("id", "")) & EVERYDAY_NAMES - _words(given.get("class", ""))
+        heading = _words(openings[box].text) if box in headed else set()
+        slugs = map(_words, f"{given.get('id', '')} {given.get('class', '')}".split())
+        return anchored and (box in headed or box.tag == "section") or any(suspect < slug <= heading for slug in slugs)
+
+    return {box for box in named if running[box] > _SECTION_DENSITY * total[box] and is_title(box)}
 
 
 def _with_ancestors(elements: Iterable[Element]) -> set[Element]:

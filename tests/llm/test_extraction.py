@@ -100,6 +100,42 @@ def test_lists_quotes_tables_and_code_stay(tag):
     assert main_text(f"<div>{MENU}</div><{tag}>{body}</{tag}>") == f"{FIRST} Steps One See two Said n 3 x = 1 # End"
 
 
+@pytest.mark.parametrize("frame", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "heading", ["Discussion", "Related work", "Side effects", "Legal background", "Social impact", "Search strategy"]
+)
+def test_sections_whose_names_sound_like_furniture_stay(frame, heading):
+    section = f"<section id={heading.lower().replace(' ', '-')}><h2>{heading}</h2><p>{SECOND}</p></section>"
+    page = f"<nav>{MENU}</nav><{frame}><h1>{TITLE}</h1><p>{FIRST}</p>{section}</{frame}>"
+    assert main_text(page) == f"{TITLE} {FIRST} {heading} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "box",
+    [
+        f"<section id=discussion><h2>Discussion</h2>{f'<div><b>Ann</b>{REMARK}</div>' * 3}</section>",
+        f"<section id=discussion><h2>Discussion</h2><div class=comment>{REMARK}</div></section>",
+        f"<section id=related-links><h2>Related links</h2>{MENU}</section>",
+        f"<section id=comments><h2>Your views</h2>{REMARK}</section>",
+        f"<div class=sidebar><h3>About us</h3>{REMARK}</div>",
+        f"<div id=newsletter><h3>Newsletter</h3>{REMARK}</div>",
+        "<p>© 2024 Example Media</p>",
+        "<p>Copyright 2024 Example Media. Do not copy.</p>",
+    ],
+    ids=range(8),
+)
+def test_true_furniture_among_the_paragraphs_still_goes(box):
+    assert main_text(f"<article><h1>{TITLE}</h1><p>{FIRST}</p>{box}<p>{SECOND}") == f"{TITLE} {FIRST} {SECOND}"
+
+
+def test_commented_listings_and_linked_references_stay():
+    listing = "<pre><code><span class=hljs-comment># add up all the rain</span> sum(rain)</code></pre>"
+    cited = "<ul>" + "".join(f"<li><a href=/{year}>Survey of {year}</a>" for year in (2001, 2002, 2003)) + "</ul>"
+    page = f"<article><h1>{TITLE}</h1><p>{FIRST}{listing}{cited}<p>{SECOND}<h2>References</h2>{cited}</article>"
+    surveys = "Survey of 2001 Survey of 2002 Survey of 2003"
+    assert main_text(page) == f"{TITLE} {FIRST} # add up all the rain sum(rain) {surveys} {SECOND} References {surveys}"
+
+
 def test_a_page_of_furniture_alone_has_no_text():
     assert main_text(f"<header><h1>Site</h1></header><nav>{MENU}</nav>") == ""
     assert main_text(f"<nav>{MENU}</nav><div><h2>Comments</h2>{REMARK * 3}</div>") == ""
