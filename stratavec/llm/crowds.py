@@ -2,8 +2,8 @@
 
 The vectors within half the linking angle of a crowd's centre are all linked with each other, so they are only
 counted. The others are compared with the whole crowd in bounded tiles, which return a row per vector. So are
-its visitors: the outside vectors within the linking angle plus the crowd's radius of its centre. By the triangle
-inequality, no vector beyond that is linked with a member.
+its visitors: the vectors that the neighbour graph puts beside it and the members of nearby crowds, as far as they lie
+within the linking angle plus the crowd's radius of its centre. No vector beyond that can be linked with a member.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import to_numpy
-from stratavec.llm.probes import probe_vectors
+from stratavec.llm.nn_descent import Descent, leaf_mates
 from stratavec.llm.vectors import unit_rows
-from stratavec.operators.joins import lookup, with_group_totals
+from stratavec.operators.joins import lookup, with_ends, with_group_totals
 from stratavec.operators.tiles import assign_tiles
 from stratavec.workspace import materialize, row_count
 
@@ -35,19 +35,19 @@ def exact_cosine(left: str, right: str, width: int) -> Column:
     return cosine(left, right)
 
 
-def count_crowd_links(crowds: DataFrame, vectors: DataFrame, width: int, threshold: float) -> DataFrame:
-    """(vertex, links, reaches) for all links among the (vertex, copies, vector) rows that have an end in a crowd.
+def count_crowd_links(crowds: DataFrame, vectors: DataFrame, lists: DataFrame, width: int, rule: Descent) -> DataFrame:
+    """(vertex, links, reaches) for the links among the (vertex, copies, vector) rows that have an end in a crowd.
 
     `crowds` has (vertex, component), and a crowd is named by a member. A vertex has several rows in the result. Their
     `links` add up to the copies at the other ends of these links, and the pairs (vertex, reaches) connect the same
-    vertices as the links do.
+    vertices as the links do. `lists` are those of the neighbour graph.
     """
     members = materialize(crowds.select("vertex", "component").join(vectors, "vertex"))
     centres = members.where("vertex = component").selectExpr("component", "vector AS centre")
-    inner = F.col("cosine") >= math.cos(math.acos(threshold) / 2) + _ROUNDING
+    inner = F.col("cosine") >= math.cos(math.acos(rule.threshold) / 2) + _ROUNDING
     placed = lookup(members, centres, ["component"]).withColumn("cosine", exact_cosine("vector", "centre", width))
     placed = materialize(placed.select("component", "vertex", "copies", "cosine", inner.alias("core")))
-    visitors = materialize(_visitors(placed, vectors, width, threshold))
+    visitors = materialize(_visitors(placed, vectors, lists, width, rule))
     core = placed.where("core").select("component", "vertex", "copies")
     counted = with_group_totals(core, ["component"], F.sum("copies").alias("total"))
     counted = counted.selectExpr("vertex", "total - copies AS links", "component AS reaches")
@@ -58,7 +58,7 @@ def count_crowd_links(crowds: DataFrame, vectors: DataFrame, width: int, thresho
         seekers, others = tile.filter(tile["keep"].is_valid()), tile.filter(tile["keep"].is_null())
         rows, columns = to_numpy(seekers["vertex"]), to_numpy(others["vertex"])
         cosines = unit_rows(seekers["vector"], width) @ unit_rows(others["vector"], width).T
-        linked = (cosines >= threshold) & (rows[:, None] != columns)
+        linked = (cosines >= rule.threshold) & (rows[:, None] != columns)
         # A vector counts its links where it seeks. A link that it does not seek, it counts where it is found.
         one_way = to_numpy(seekers["visitor"])[:, None] | to_numpy(others["core"])
         found = np.einsum("ij,i->j", linked & one_way, to_numpy(seekers["copies"]))
@@ -74,16 +74,43 @@ def count_crowd_links(crowds: DataFrame, vectors: DataFrame, width: int, thresho
     return counted.union(tiles.applyInArrow(compare, "vertex bigint, links bigint, reaches bigint"))
 
 
-def _visitors(placed: DataFrame, vectors: DataFrame, width: int, threshold: float) -> DataFrame:
+def _visitors(placed: DataFrame, vectors: DataFrame, lists: DataFrame, width: int, rule: Descent) -> DataFrame:
     """(component, vertex): the `vectors` outside each crowd that may be linked with a member.
 
     Of two crowds only the later one visits the other, so that a link between them is counted once.
     """
-    radius = F.acos(F.greatest(F.least(F.min("cosine"), F.lit(1.0)), F.lit(-1.0)))
-    bar = F.cos(F.least(radius + math.acos(threshold) + _ANGLE_ROUNDING, F.lit(math.pi))) - _ROUNDING
-    centres = placed.groupBy(F.col("component").alias("vertex")).agg(bar.alias("bar")).join(vectors, "vertex")
-    near = probe_vectors(centres, vectors, width).join(placed, "vertex", "left")
-    return near.where("component IS NULL OR component > probe").selectExpr("probe AS component", "vertex")
+    radius = F.acos(F.greatest(F.least(F.min("cosine"), F.lit(1.0)), F.lit(-1.0))) + _ANGLE_ROUNDING
+    centres = placed.groupBy(F.col("component").alias("vertex")).agg(radius.alias("radius")).join(vectors, "vertex")
+    centres, homes = materialize(centres), placed.selectExpr("vertex", "component AS home")
+
+    beside = with_ends(lists.selectExpr("vertex AS src", "explode(entries.dst) AS dst"), homes)
+    both_ways = "stack(2, src_home, nvl(dst_home, dst), dst_home, dst_home, nvl(src_home, src), src_home)"
+    contacts = beside.selectExpr(f"{both_ways} AS (component, guest, home)")
+    contacts = contacts.where("component IS NOT NULL AND (home IS NULL OR home > component)").drop("home")
+    contacts = materialize(contacts.union(_nearby_crowds(centres, width, rule)).distinct())
+
+    # A guest is a whole crowd, or a vector that is in none.
+    parties = vectors.join(homes, "vertex", "left").selectExpr("vertex", "vector", "nvl(home, vertex) AS guest")
+    hosts = centres.selectExpr("vertex AS component", "vector AS centre", "radius")
+    invited = lookup(lookup(parties, contacts, ["guest"], "inner"), hosts, ["component"], "inner")
+    bar = F.cos(F.least(F.col("radius") + math.acos(rule.threshold), F.lit(math.pi))) - _ROUNDING
+    return invited.where(exact_cosine("vector", "centre", width) >= bar).select("component", "vertex")
+
+
+def _nearby_crowds(centres: DataFrame, width: int, rule: Descent) -> DataFrame:
+    """(component, guest): crowds whose `centres` share a leaf and lie within the linking angle plus both radii.
+
+    The lists cannot show these, because a crowd fills its members' lists by itself.
+    """
+
+    def compare(leaf: pa.Table) -> pa.Table:
+        ids, radii, units = to_numpy(leaf["vertex"]), to_numpy(leaf["radius"]), unit_rows(leaf["vector"], width)
+        gaps = np.arccos((units @ units.T).clip(-1, 1)) - radii - radii[:, None]
+        earlier, later = np.nonzero((gaps <= math.acos(rule.threshold)) & (ids[:, None] < ids))
+        return pa.table({"component": ids[earlier], "guest": ids[later]})
+
+    leaves = leaf_mates(centres, width, rule).join(centres, "vertex")
+    return leaves.groupBy("meeting").applyInArrow(compare, "component bigint, guest bigint")
 
 
 def _connected_parts(linked: np.ndarray) -> np.ndarray:

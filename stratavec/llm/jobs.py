@@ -92,7 +92,8 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector, its links at a cosine of 0.9, its component and whether it stays, with the search's own audit."""
     found = find_vector_duplicates(read_table(spark, data_dir, "embeddings"))
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))
+    audit = {"audited_recall": found.recall.sampled, "planted_recall": found.recall.planted}
+    return found.vectors.withColumns({name: F.lit(share).cast("double") for name, share in audit.items()})
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

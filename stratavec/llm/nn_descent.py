@@ -8,9 +8,8 @@ doubled. The number of vectors sets the fewest trees, and an audit against brute
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import from_matrix, pack_rows, run_starts, to_numpy, unpack_rows
-from stratavec.functions.draws import draw, fraction
-from stratavec.llm.probes import probe_vectors
+from stratavec.functions.draws import draw
+from stratavec.llm.recall_audit import Recall, measure_recall, plant_partners, sampled_links
 from stratavec.llm.vectors import unit_rows
 from stratavec.operators.joins import lookup
 from stratavec.operators.ranking import number_rows, top_per_group
@@ -35,8 +34,8 @@ SKETCH_ERROR = 1.1e-3
 PROPOSALS = 3
 # The graph has settled when a round adds no more than this share of its links outside crowds.
 SETTLED_SHARE = 0.01
-# The audit's sample grows until this many of its vectors have links, or it is the whole table.
-AUDIT_LINKED = 200
+# A search fails after this many times the rounds that its trees should take, and the spare rounds.
+PATIENCE, SPARE_ROUNDS = 4, 12
 
 _SKETCH = "<f2"
 _TREE_DEPTH = 62
@@ -49,9 +48,11 @@ class Descent:
 
     A link is a cosine of at least `threshold`. A list starts with `neighbors` places and doubles whenever links fill
     it. A vector with `max_links` links is in a crowd, whose links are counted exactly instead of being listed. Each
-    batch of `trees` has leaves of `leaf_size` vectors. The audit compares a sample of the vectors outside crowds,
-    `audit_vectors` at first, with all of them; the search goes on until the sample has found `min_recall` of its links,
-    and warns after `max_rounds`.
+    batch of `trees` has leaves of `leaf_size` vectors.
+
+    The audit compares `audit_vectors` vectors outside crowds with all of them, and plants up to `planted_partners`.
+    These two bound all that reaches Spark's driver. The search goes on until the audit shows `min_recall`, and raises
+    a RuntimeError if `max_rounds` are not enough. By default those follow from the number of vectors.
     """
 
     threshold: float = 0.9
@@ -60,13 +61,16 @@ class Descent:
     trees: int = 8
     leaf_size: int = 256
     audit_vectors: int = 2000
+    planted_partners: int = 500
     min_recall: float = 0.98
-    max_rounds: int = 12
+    max_rounds: int | None = None
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
         require_sizes(neighbors=self.neighbors, max_links=self.max_links, trees=self.trees, leaf_size=self.leaf_size)
-        require_sizes(audit_vectors=self.audit_vectors, max_rounds=self.max_rounds)
+        require_sizes(audit_vectors=self.audit_vectors, planted_partners=self.planted_partners)
+        if self.max_rounds is not None:
+            require_sizes(max_rounds=self.max_rounds)
         if not (0 < self.threshold < 1 and 0 <= self.min_recall <= 1 and self.neighbors <= self.max_links):
             raise ValueError("threshold must be in (0, 1), min_recall in [0, 1], and neighbors at most max_links")
 
@@ -79,50 +83,71 @@ class Descent:
 class NeighborGraph(NamedTuple):
     """`lists` has (vertex, links, entries), with a dst and an approximate cosine in each entry.
 
-    `audited` has (vertex, dst) for the links that the audit found by brute force, whether they are listed or not.
+    `crowded` has the vertices whose lists are full. Their links are to be counted, and are no part of `recall`.
     """
 
     lists: DataFrame
-    recall: float | None
+    crowded: DataFrame
+    recall: Recall
     rounds: int
-    audited: DataFrame
 
 
 def build_neighbor_graph(vectors: DataFrame, width: int, rule: Descent) -> NeighborGraph:
     """The graph of (vertex, vector) rows, which must be finite, not zero and at most `width` wide.
 
-    `recall` is the mean share of its links that an audited vector lists. Links with an end in a crowd are left out,
-    since they are to be counted exactly. It is None if brute force shows that there are no others.
+    It holds only what the search found. The audit adds no link, and no vector ever lists a planted partner.
     """
-
-    @F.arrow_udf("binary")
-    def sketch(column: pa.Array) -> pa.Array:
-        return pack_rows(unit_rows(column, width), _SKETCH)
-
-    points = materialize(vectors.select("vertex", sketch("vector").alias("sketch")))
-    audit, fewest_trees = _Audit(vectors, width, rule), _fewest_trees(row_count(points), rule)
+    planted = plant_partners(vectors, width, rule.planted_partners, rule.threshold, rule.seed)
+    real, made_up = _sketches(vectors, width), _sketches(planted.coalesce(1), width)
+    points = materialize(real.selectExpr("*", "true AS real").union(made_up.selectExpr("*", "false")))
+    fewest_trees = _fewest_trees(row_count(points), rule)
     with scratch_scope() as keep:
         unlisted = points.withColumns({"links": F.lit(0), "floor": F.lit(_NO_FLOOR)})
         lists = keep(_best_entries(_meet(_tree_leaves(points, width, rule, 0), unlisted, width, rule), rule))
-    enough = rule.trees >= fewest_trees and audit.passes(lists)
-
-    for rounds in range(1, rule.max_rounds + 1):
+    outside = vectors.join(_crowded(lists, rule), "vertex", "left_anti")
+    links = sampled_links(outside, width, rule.audit_vectors, rule.threshold, rule.seed)
+
+    def audit(batches: int) -> Recall | None:
+        """The recall of the lists, once enough batches of trees have gone into them and it reaches the target."""
+        if batches * rule.trees < fewest_trees:
+            return None
+        measured = measure_recall(lists, _crowded(lists, rule), links, planted)
+        return measured if measured.reaches(rule.min_recall) else None
+
+    recall, most_rounds = audit(1), rule.max_rounds or PATIENCE * math.ceil(fewest_trees / rule.trees) + SPARE_ROUNDS
+    for rounds in range(1, most_rounds + 1):
         with scratch_scope() as keep:
             members = points.join(lists.drop("entries"), "vertex", "left").fillna({"links": 0, "floor": _NO_FLOOR})
             proposals = _meet(_neighborhoods(lists, rule), members, width, rule)
-            if not enough:
+            if recall is None:
                 proposals = proposals.union(_meet(_tree_leaves(points, width, rule, rounds), members, width, rule))
             known = lists.selectExpr("vertex", "inline(entries)").selectExpr("vertex", "dst", "cosine", "false")
             spent, lists = lists, keep(_best_entries(proposals.union(known), rule))
         discard(spent)
-        enough = audit.passes(lists) and (rounds + 1) * rule.trees >= fewest_trees
-        if enough and _has_settled(lists, rule):
-            break
-    else:
-        recall = "unknown" if audit.recall is None else f"{audit.recall:.3f}"
-        warnings.warn(f"the neighbour graph is unfinished after {rounds} rounds, at recall {recall}", stacklevel=2)
-    discard(points)
-    return NeighborGraph(lists, audit.recall, rounds, audit.links)
+        recall = audit(rounds + 1)
+        if recall is not None and _has_settled(lists, rule):
+            discard(points, links)
+            lists = lists.join(F.broadcast(planted.select("vertex")), "vertex", "left_anti")
+            return NeighborGraph(lists, _crowded(lists, rule), recall, rounds)
+    raise RuntimeError(f"the neighbour graph is unfinished after {most_rounds} rounds; allow more rounds or trees")
+
+
+def leaf_mates(vectors: DataFrame, width: int, rule: Descent) -> DataFrame:
+    """(meeting, vertex): the leaves of so many trees that two linked vectors all but surely share one."""
+    thorough = replace(rule, trees=_fewest_trees(row_count(vectors), replace(rule, min_recall=1)))
+    return _tree_leaves(_sketches(vectors, width), width, thorough, 0).drop("fresh")
+
+
+def _sketches(vectors: DataFrame, width: int) -> DataFrame:
+    @F.arrow_udf("binary")
+    def sketch(column: pa.Array) -> pa.Array:
+        return pack_rows(unit_rows(column, width), _SKETCH)
+
+    return vectors.select("vertex", sketch("vector").alias("sketch"))
+
+
+def _crowded(lists: DataFrame, rule: Descent) -> DataFrame:
+    return lists.where(F.col("links") >= rule.max_links).select("vertex")
 
 
 def _fewest_trees(count: int, rule: Descent) -> int:
@@ -171,7 +196,7 @@ def _meet(meetings: DataFrame, members: DataFrame, width: int, rule: Descent) ->
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ["meeting"]):
-            columns = [to_numpy(rows[name]) for name in ("vertex", "fresh", "links", "floor")]
+            columns = [to_numpy(rows[name]) for name in ("vertex", "real", "fresh", "links", "floor")]
             columns.append(unpack_rows(rows["sketch"], width, _SKETCH))
             starts = run_starts(to_numpy(rows["meeting"]))
             sizes = np.diff(starts, append=len(rows))
@@ -184,11 +209,18 @@ def _meet(meetings: DataFrame, members: DataFrame, width: int, rule: Descent) ->
 
 
 def _propose(
-    ids: np.ndarray, fresh: np.ndarray, links: np.ndarray, floors: np.ndarray, units: np.ndarray, rule: Descent
+    ids: np.ndarray,
+    real: np.ndarray,
+    fresh: np.ndarray,
+    links: np.ndarray,
+    floors: np.ndarray,
+    units: np.ndarray,
+    rule: Descent,
 ) -> pa.RecordBatch:
     """For meetings of one size, a row each: the pairs that could enter the list of their first member."""
     cosines = units @ units.transpose(0, 2, 1)
-    cosines[~(fresh[:, :, None] | fresh[:, None, :]) | (ids[:, :, None] == ids[:, None, :])] = _NO_FLOOR
+    eligible = (fresh[:, :, None] | fresh[:, None, :]) & (ids[:, :, None] != ids[:, None, :]) & real[:, None, :]
+    cosines[~eligible] = _NO_FLOOR
     linked = cosines >= rule.bar
     near = np.where(linked, _NO_FLOOR, cosines)
     last = max(ids.shape[1] - PROPOSALS, 0)
@@ -228,42 +260,3 @@ def _has_settled(lists: DataFrame, rule: Descent) -> bool:
         "nvl(sum(array_size(filter(entries, entry -> entry.fresh AND NOT entry.near))), 0)", "nvl(sum(links), 0)"
     ).first()
     return gained <= SETTLED_SHARE * total
-
-
-class _Audit:
-    """All (vertex, dst) `links` outside crowds of a random `share` of the vectors, and the `recall` last measured."""
-
-    def __init__(self, vectors: DataFrame, width: int, rule: Descent) -> None:
-        self.vectors, self.width, self.rule = vectors.select("vertex", "vector"), width, rule
-        self.links: DataFrame | None = None
-        self.recall: float | None = None
-        self.share = 0.0
-
-    def passes(self, lists: DataFrame) -> bool:
-        crowded = lists.where(F.col("links") >= self.rule.max_links).select("vertex")
-        linked = self._measure(lists, crowded) if self.share else 0
-        while linked < AUDIT_LINKED and self.share < 1:
-            self._enlarge(crowded, linked)
-            linked = self._measure(lists, crowded)
-        return self.recall is None or self.recall >= self.rule.min_recall
-
-    def _measure(self, lists: DataFrame, crowded: DataFrame) -> int:
-        """Set `recall`, and return the number of vectors that it rests on."""
-        due = self.links.join(crowded, "vertex", "left_anti").join(crowded.toDF("dst"), "dst", "left_anti")
-        listed = due.join(lists.selectExpr("vertex", "entries.dst AS listed"), "vertex", "left")
-        shares = listed.groupBy("vertex").agg(F.expr("avg(int(array_contains(listed, dst) IS TRUE)) AS share"))
-        linked, self.recall = shares.selectExpr("count(*)", "avg(share)").first()
-        return linked
-
-    def _enlarge(self, crowded: DataFrame, linked: int) -> None:
-        """Add to a sample that has `linked` vectors with links so many that it will probably have enough."""
-        with scratch_scope() as keep:
-            outside = materialize(spread(self.vectors.join(crowded, "vertex", "left_anti"), "vertex"))
-            first = self.rule.audit_vectors / max(row_count(outside), 1)
-            share = min(max(first, self.share * 1.5 * AUDIT_LINKED / (linked + 3)), 1.0)
-            lot = F.expr(fraction(draw(self.rule.seed, "audit", "vertex")))
-            added = outside.where((lot >= self.share) & (lot < share)).withColumn("bar", F.lit(self.rule.threshold))
-            found = probe_vectors(added, outside, self.width).toDF("vertex", "dst")
-            spent, self.links = self.links, keep(found if self.links is None else found.union(self.links))
-        discard(spent)
-        self.share = share

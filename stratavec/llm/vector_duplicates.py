@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratavec.functions.vectors import is_zero
 from stratavec.llm.crowds import count_crowd_links, exact_cosine
 from stratavec.llm.nn_descent import Descent, NeighborGraph, build_neighbor_graph
+from stratavec.llm.recall_audit import Recall
 from stratavec.llm.records import digest
 from stratavec.llm.vectors import sound_vectors, widest
 from stratavec.operators.components import connected_components
@@ -26,7 +27,7 @@ class VectorDuplicates(NamedTuple):
 
     vectors: DataFrame
     links: DataFrame
-    recall: float | None
+    recall: Recall
     rounds: int
 
 
@@ -34,12 +35,12 @@ def find_vector_duplicates(embeddings: DataFrame, rule: Descent = Descent()) ->
     """Link the (vec_id, embedding) rows whose cosine, in double precision, is at least the rule's threshold.
 
     `n_links` counts the other vectors that one is linked with. A component is named by its smallest id, and that
-    vector is `kept`. No link is false, and none with an end in a crowd is missed. Of the others, the audit estimates
-    the share that the search finds; those that only the audit finds count too.
+    vector is `kept`. No link is false. Those inside a crowd are all counted, and so are those between a crowd and
+    whatever the search finds near it. Of the others, the audit estimates the share that is found.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Narrower vectors
     count as padded with zeros. Rows without an id are left out, a repeated id counts once as in `sound_vectors`, and
-    other columns are ignored.
+    other columns are ignored. An empty table gives empty results.
     """
     with scratch_scope() as keep:
         usable = F.when(~is_zero("vector"), digest(F.col("vector")))
@@ -49,14 +50,13 @@ def find_vector_duplicates(embeddings: DataFrame, rule: Descent = Descent()) ->
         width = widest(originals)
         graph = build_neighbor_graph(originals, width, rule)
 
-        crowded = graph.lists.where(F.col("links") >= rule.max_links).select("vertex")
-        pairs = materialize(_checked_pairs(graph, originals, crowded, width))
+        pairs = materialize(_checked_pairs(graph, originals, width))
         links = pairs.where(F.col("cosine") >= rule.threshold)
         ends = "stack(2, src, dst_copies, dst, dst, src_copies, src) AS (vertex, links, reaches)"
         counts = links.where("crowded_ends = 0").selectExpr(ends)
-        if not crowded.isEmpty():
-            crowds = connected_components(crowded, pairs.where("crowded_ends = 2"))
-            exact = count_crowd_links(crowds, originals.drop("digest"), width, rule.threshold)
+        if not graph.crowded.isEmpty():
+            crowds = connected_components(graph.crowded, pairs.where("crowded_ends = 2"))
+            exact = count_crowd_links(crowds, originals.drop("digest"), graph.lists, width, rule)
             counts = materialize(counts.union(exact))
 
         totals = materialize(counts.groupBy("vertex").agg(F.sum("links").alias("links")))
@@ -71,12 +71,11 @@ def find_vector_duplicates(embeddings: DataFrame, rule: Descent = Descent()) ->
         return VectorDuplicates(result, keep(links.select("src", "dst", "cosine")), graph.recall, graph.rounds)
 
 
-def _checked_pairs(graph: NeighborGraph, originals: DataFrame, crowded: DataFrame, width: int) -> DataFrame:
-    """The listed or audited pairs that may be links, each once, with their exact `cosine`."""
+def _checked_pairs(graph: NeighborGraph, originals: DataFrame, width: int) -> DataFrame:
+    """The listed pairs that may be links, each once, with their exact `cosine`."""
     listed = graph.lists.selectExpr("vertex", "inline(entries)").where("NOT near")
-    close = listed.select("vertex", "dst").union(graph.audited)
-    pairs = close.selectExpr("least(vertex, dst) AS src", "greatest(vertex, dst) AS dst").distinct()
-    ends = originals.drop("digest").join(crowded.withColumn("crowded", F.lit(True)), "vertex", "left")
+    pairs = listed.selectExpr("least(vertex, dst) AS src", "greatest(vertex, dst) AS dst").distinct()
+    ends = originals.drop("digest").join(graph.crowded.withColumn("crowded", F.lit(True)), "vertex", "left")
     return with_ends(pairs, ends, "inner").select(
         "src",
         "dst",
