@@ -8,65 +8,58 @@ from __future__ import annotations
 
 import json
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratavec.llm.license_passages import HEADER, VERSION, find_passages
+from stratavec.llm.license_terms import CITATION, Gate, term_counts
 from stratavec.llm.license_texts import RIGHTS_RESERVED, TEMPLATES
 from stratavec.llm.records import digest, text_or_empty
 from stratavec.operators.joins import lookup
 from stratavec.workspace import materialize
 
-# The licence of a licence file that matches no template.
+# The licence of a licence file or an SPDX tag that matches no template.
 UNRECOGNIZED = "NOASSERTION"
 
 LICENSE_FILE_NAME = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
-# Nearby lines that hold one of these are also read as one passage. A notice is found without them too.
-LEGAL_WORDS = r"licen[cs]|copyright|all rights|permission|redistribut|warrant|liabil|terms of|public domain"
-# Words that only frame the name of a licence, as in "this work is released under the terms of the ...".
-FRAMING_WORDS = (
-    "a an and are available code content distributed file identifier is it legal of program project published released "
-    "software source spdx terms the this under v version work"
-).split()
+# Wording by which a passage applies a licence rather than just names it.
+GRANT_WORDS = r"(?i)\b(?:under|licen[cs]ed|licen[cs]e(?=\s*[:=])|subject to|governed by|all rights reserved)\b"
+# A passage also applies a licence if it shares this many terms, four words in a row, with the template.
+SPELLED_OUT_TERMS = 7
 
 # A word that no template has weighs as much as one that half of the licences use.
 _UNSEEN_IDF = math.log(2)
 _DECIMALS = 6
-# Put before a line that holds a key term. It is no part of any word.
-_KEY_MARK = "\x01"
-_REST_OF_SENTENCE = r"(?:(?<![.!?]\s{0,2})\n.{0,120}$){0,8}"
-_SENTENCE_END = r"(?<=[.!?;])(?<!\bv\.)\s+"
-# A file's first words, up to the next line that has none.
-_HEADER = r"(?s)\A[^\p{L}\d]*+.*?(?=\n[^\p{L}\d\n]*+\n|\z)"
-_VERSION = r"\d(?:\.\d+)?"
-# The opening words of a licence file, if they end in a version.
-_TITLE = rf"(?is)\A\s*+.{{0,200}}?(?<![\w.])v?(?>{_VERSION})(?![\w-])(?: (?:international|universal|unported))?"
-_DENIAL = r"(?i)\b(?:not|no longer) (?:available|distributed|licen[cs]ed|released) under\b.*?(?=[;\r\n]|\.\s| but |$)"
-_CITATION = rf"(?i)\bunder\b|{LEGAL_WORDS}"
-# An SPDX expression that its first licence is enough to comply with.
-_FIRST_CHOICE = r"SPDX-License-Identifier:[ (]*[\w.+-]+(?= (?:OR|WITH) (?!.* AND ))"
+_QUOTED_OR_LISTED = r"""\A[^\p{L}\d]*?(?<!["'-])(?:["']|[-|] )[\p{L}\d]"""
 
 
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.7
 ) -> DataFrame:
-    """(doc_id, path, license, origin, similarity, evidence_path, folder_license) for every (doc_id, path, text) row.
-
-    `origin` is "license_file" or "notice" if the file's own text decides, "inherited" if the licence file at
-    `evidence_path` does, and like the other results null if nothing does. `folder_license` is what the file would
-    inherit in any case, so that conflicts show. Notices are looked for in the whole text, not only at its head.
-    A passage goes unscored only if its terms rule out that it reaches `min_similarity`.
-
-    A licence file's title decides if it matches, because the body often cites other licences. Of other matches a grant
-    beats "All rights reserved", then the most similar wins, then the first identifier. A passage never matches a
-    version other than one it states, "not licensed under" grants nothing, and of an SPDX choice the first counts.
-    A match on one word alone, like the German "mit", needs a licence file, a legal word or "under" to count.
-
-    A licence file that reaches `min_similarity` with none of the (license, text) `templates`, an empty or null one
-    included, is "NOASSERTION" and still hides the folders above it. A row without a path is in no folder. Repeated
-    rows get equal results, and other columns are ignored.
+    """The licence of every (doc_id, path, text) row, going by the (license, text) `templates`.
+
+    The result has (doc_id, path, license, origin, similarity, evidence_path, folder_license, other_licenses). `origin`
+    is "license_file" or "notice" if the file's own text decides, "inherited" if the licence file at `evidence_path`
+    does, and null if nothing does. So that conflicts show, `folder_license` is what the file would inherit in any
+    case, and `other_licenses` lists all else that its text matches.
+
+    The whole text is read, and a passage goes unscored only if its terms rule out `min_similarity`. Passages are
+    sentences, the header (the opening comments, or else the first paragraph), a licence file's whole text and its
+    title (up to a version that starts within 200 characters), and runs of lines about rights. A run bridges four
+    lines of up to 120 characters, and after 51 such lines a new run begins.
+
+    A licence file's title or another file's header decides if it matches. Otherwise the body does, but only by a
+    passage that grants a licence: a bare, quoted or listed name does not. Among equals, an SPDX tag comes first,
+    then a grant, "All rights reserved", a bare name, the greater similarity and the first identifier. Of an SPDX
+    choice the first counts, and all sides of an AND are reported, sorted. A passage never matches a version other
+    than one it states, and "not licensed under" grants nothing. A match without a shared word pair, like the German
+    "mit", needs a licence file, a legal word or "under".
+
+    A licence file or tag that matches nothing, an empty or null file included, is "NOASSERTION" and still hides the
+    folders above it. A row without a path is in no folder. Repeated rows get equal results, an empty table gives an
+    empty one, and other columns are ignored.
     """
     parts = F.filter(F.split(F.col("path").cast("string"), "/"), lambda part: ~part.isin("", "."))
     located = files.select("doc_id", "path", parts.alias("parts"), text_or_empty().alias("text")).select(
@@ -76,13 +69,7 @@ def scan_licenses(
         F.expr("array_join(slice(parts, 1, greatest(array_size(parts) - 1, 0)), '/') AS folder"),
         F.coalesce(F.try_element_at("parts", F.lit(-1)).rlike(LICENSE_FILE_NAME), F.lit(False)).alias("declares"),
     )
-    vectors = _template_vectors(files.sparkSession, templates)
-    scanned = materialize(located.withColumn("passages", _passages(_key_terms(vectors, min_similarity))).drop("text"))
-    keyed = scanned.withColumn("wording", F.when(F.col("passages").isNotNull(), digest(F.col("passages"))))
-    wordings = keyed.select("wording", "declares", F.posexplode("passages").alias("place", "text"))
-    wordings = wordings.withColumn("cites", F.col("declares") | F.col("text").rlike(_CITATION))
-    matches = materialize(_best_matches(wordings, vectors, min_similarity))
-    own = materialize(lookup(keyed.drop("passages"), matches, ["wording", "declares"]).drop("wording"))
+    own = materialize(_own_licenses(located, _template_vectors(files.sparkSession, templates), min_similarity))
 
     declared = own.where("declares").fillna({"license": UNRECOGNIZED})
     verdict = F.struct("license", "similarity", "path")
@@ -100,136 +87,101 @@ def scan_licenses(
         F.when(decided, F.col("similarity")).otherwise(F.col("above.similarity")).alias("similarity"),
         F.when(decided, F.col("path")).otherwise(F.col("above.path")).alias("evidence_path"),
         F.col("above.license").alias("folder_license"),
+        F.expr("nvl(array_except(matched, split(nvl(license, ''), ' AND ')), array()) AS other_licenses"),
     )
 
 
-def _key_terms(vectors: DataFrame, min_similarity: float) -> list[str]:
-    """Terms of which a passage must hold one to reach `min_similarity` with any of the template `vectors`.
-
-    The cosine of a passage without a template's key terms is at most the length of the rest of its unit vector. So
-    terms are taken until that rest is too short, first those least likely in other text: pairs, and long rare ones.
-    """
-    rows = sorted(vectors.collect(), key=lambda row: (" " not in row.term, -row.idf * (len(row.term) + 1), row.term))
-    bound = max(min_similarity - 10**-_DECIMALS, 0) ** 2
-    keys, rest = set(), defaultdict(lambda: 1.0)
-    for row in rows:
-        if rest[row.template] >= bound:
-            keys.add(row.term)
-            rest[row.template] -= row.component**2
-    return sorted(keys)
-
-
-def _passages(key_terms: Sequence[str]) -> Column:
-    """What may state a licence: a licence file's title and whole text, any file's header, runs of lines and sentences.
-
-    The title is always in place 0, and empty if there is none. A sentence is read both whole and line by line.
-    """
-
-    def may_match(text: Column) -> Column:
-        # As a lambda's argument, the words are split once and not again for each pair.
-        return F.exists(F.array(_words(text)), lambda words: F.exists(_terms(words), lambda term: term.isin(key_terms)))
-
-    def mark(line: Column) -> Column:
-        return F.when(may_match(line), F.concat(F.lit(_KEY_MARK), line)).otherwise(line)
-
-    affirmed = F.regexp_replace("text", _DENIAL, "")
-    marked = F.array_join(F.transform(F.split(affirmed, "\n"), mark), "\n")
-    parts = F.concat(
-        F.array(F.regexp_extract(affirmed, _HEADER, 0)),
-        _runs(affirmed, LEGAL_WORDS),
-        F.transform(_runs(marked, _KEY_MARK), lambda run: F.replace(run, F.lit(_KEY_MARK))),
-        F.split(affirmed, _SENTENCE_END),
-        F.split(affirmed, rf"{_SENTENCE_END}|\n"),
-    )
-    choices = F.regexp_extract_all("text", F.lit(_FIRST_CHOICE), 0)
-    own = F.when(F.col("declares"), F.array(F.regexp_extract(affirmed, _TITLE, 0), affirmed)).otherwise(F.lit([""]))
-    worthwhile = F.col("declares") | may_match(affirmed) | (F.array_size(choices) > 0)
-    return F.when(worthwhile, F.array_distinct(F.concat(own, F.filter(parts, may_match), choices)))
-
-
-def _runs(text: Column, sign: str) -> Column:
-    """The lines that match `sign`, with up to four short lines between them.
+def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """(template, license, term, idf, component, telling) of unit vectors. A term is rare if few licences use it.
 
-    A longer run than the matcher's stack allows is several runs.
+    A word pair is `telling`, and so is a word that is a whole template.
     """
-    line = f".*(?:{sign}).*"
-    run = rf"(?imd)^{line}(?:\n(?:.{{0,120}}\n){{0,4}}?{line}){{0,50}}{_REST_OF_SENTENCE}"
-    return F.regexp_extract_all(text, F.lit(run), 0)
-
-
-def _words(text: Column) -> Column:
-    """The words of `text` without the framing ones. "v3", "3.0" and "version 3" are all "3"."""
-    plain = F.regexp_replace(F.lower(text), r"licen[cs]e[ds]?\b", "license")
-    plain = F.regexp_replace(plain, r"v(?=\d)|(?<=\d)\.0\b", " ")
-    words = F.regexp_extract_all(plain, F.lit(r"\d+(?:\.\d+)?|[\p{L}\d]+"), 0)
-    return F.filter(words, lambda word: ~word.isin(FRAMING_WORDS))
-
-
-def _terms(words: Column) -> Column:
-    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
-    return F.concat(words, F.array_compact(pairs))
-
-
-def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """(keys, term, tf): the words and word pairs of each `text`."""
-    split = texts.select(*keys, _words(F.col("text")).alias("words"))
-    terms = split.select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
-    return terms.groupBy(*keys, "term").agg(F.expr("1 + ln(count(*)) AS tf"))
-
-
-def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """(template, license, term, idf, component) of unit vectors. A term is rare if few licences use it."""
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     texts = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "pair"))
-    terms = _term_counts(texts.selectExpr("template", "pair[0] AS license", "pair[1] AS text"), "template", "license")
+    terms = term_counts(texts.selectExpr("template", "pair[0] AS license", "pair[1] AS text"), "template", "license")
     users = F.array_size(F.collect_set("license").over(Window.partitionBy("term")))
     weighted = terms.withColumn("idf", F.log((len(dict(templates)) + 1) / users))
     weight = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    return materialize(weighted.withColumn("component", weight / length).drop("tf"))
+    units = weighted.withColumn("component", weight / length)
+    return materialize(units.selectExpr("* EXCEPT (tf)", "contains(term, ' ') OR component = 1 AS telling"))
 
 
-def _best_matches(passages: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """(wording, declares, license, similarity) where some (wording, declares, place, text, cites) passage matches.
+def _own_licenses(located: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """Replace `text` by the `license` that it states, that match's `similarity`, and all licences that it `matched`.
 
-    Wordings mostly differ in a copyright line alone, so each distinct passage is scored once for all of them.
+    Files with the same passages are judged once. Wordings mostly differ in a copyright line alone, so each distinct
+    passage is also scored once for all of them.
     """
-    keyed = passages.withColumn("passage", digest(F.concat(F.col("cites").cast("string"), "text")))
-    scored = materialize(_match_passages(keyed.select("passage", "text", "cites"), vectors, min_similarity))
-    matches = lookup(keyed.drop("text", "cites").distinct(), scored, ["passage"], "inner")
-    best = F.min_by(F.struct("license", "similarity"), F.struct(F.col("place") > 0, _preference())).alias("best")
-    return matches.groupBy("wording", "declares").agg(best).select("wording", "declares", "best.*")
+    gate = Gate.for_templates(vectors, min_similarity - 10**-_DECIMALS)
+    found = find_passages(F.col("text"), F.col("declares"), gate)
+    scanned = materialize(located.withColumn("passages", found).drop("text"))
+    keyed = scanned.withColumn("wording", F.when(F.col("passages").isNotNull(), digest(F.col("passages"))))
+
+    cites = F.col("declares") | F.col("tagged") | F.col("text").rlike(CITATION)
+    passages = keyed.selectExpr("wording", "declares", "inline(passages)").withColumn("cites", cites)
+    passages = passages.withColumn("passage", digest(F.concat(F.col("cites").cast("string"), "text")))
+    scored = materialize(_match_passages(passages.select("passage", "text", "cites"), vectors, min_similarity))
+    verdicts = materialize(_decide(lookup(passages.drop("text").distinct(), scored, ["passage"])))
+    return lookup(keyed.drop("passages"), verdicts, ["wording"]).drop("wording")
 
 
 def _match_passages(passages: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """(passage, license, similarity): the preferred template of each distinct (passage, text, cites) that has one."""
+    """(passage, license, similarity, grants) by the preferred template of each distinct (passage, text, cites)."""
+    wording = {"worded": F.col("text").rlike(GRANT_WORDS), "quoted": F.col("text").rlike(_QUOTED_OR_LISTED)}
+    distinct = passages.distinct().repartition("passage").withColumns(wording)
     rarities = vectors.groupBy("term").agg(F.max("idf").alias("idf"))
-    terms = _term_counts(passages.distinct().repartition("passage"), "passage", "cites")
-    terms = terms.join(F.broadcast(rarities), "term", "left")
+    terms = term_counts(distinct, "passage", "cites", *wording).join(F.broadcast(rarities), "term", "left")
     weight = F.col("tf") * F.nvl("idf", F.lit(_UNSEEN_IDF))
     passage = Window.partitionBy("passage")
     share = weight / F.sqrt(F.sum(weight * weight).over(passage))
-    terms = terms.withColumns({"share": share, "versioned": F.max(F.col("term").rlike(f"^{_VERSION}$")).over(passage)})
+    terms = terms.withColumns({"share": share, "versioned": F.max(F.col("term").rlike(f"^{VERSION}$")).over(passage)})
     version = F.regexp_extract("license", r"-(\d(?:\.[1-9]\d*)?)(?:\.0)?$", 1)
     products = terms.join(F.broadcast(vectors.drop("idf").withColumn("version", version)), "term")
     cosines = products.groupBy("passage", "template", "license").agg(
         F.expr(f"round(sum(share * component), {_DECIMALS}) AS similarity"),
         F.expr("max(NOT versioned OR version IN ('', term)) AS version_fits"),
-        F.expr("count(*) > 1 OR max(cites OR component = 1) AS meant"),
+        F.expr("max(telling OR cites) AS meant"),
+        F.expr(f"max(worded) OR count(*) >= {SPELLED_OUT_TERMS} AND NOT max(quoted) AS grants"),
     )
-    best = F.min_by(F.struct("license", "similarity"), _preference()).alias("best")
+    best = F.min_by(F.struct("license", "similarity", "grants"), _preference("template")).alias("best")
     matches = cosines.where(F.col("version_fits") & F.col("meant") & (F.col("similarity") >= min_similarity))
     return matches.groupBy("passage").agg(best).select("passage", "best.*")
 
 
+def _decide(passages: DataFrame) -> DataFrame:
+    """(wording, license, similarity, matched) from the scored passages of each wording."""
+    matches = passages.where("license IS NOT NULL OR tagged").fillna({"license": UNRECOGNIZED})
+    standing = f"""CASE
+        WHEN tagged THEN 0
+        WHEN declares OR grants THEN IF(license = '{RIGHTS_RESERVED}', 2, 1)
+        WHEN cites AND zone = {HEADER} THEN 3
+    END"""
+    required = "array_join(array_sort(collect_set(license)), ' AND ')"
+    every = F.expr(f"named_struct('license', {required}, 'similarity', min(similarity))")
+    best = F.when(F.max("tagged"), every).otherwise(F.min_by(F.struct("license", "similarity"), _preference()))
+    claims = matches.groupBy("wording", "zone", F.expr(standing).alias("standing")).agg(
+        best.alias("best"), F.collect_set("license").alias("matched")
+    )
+    verdicts = claims.groupBy("wording").agg(
+        F.expr("min_by(best, IF(standing IS NULL, NULL, struct(zone, standing))) AS best"),
+        F.expr("array_sort(array_distinct(flatten(collect_list(matched)))) AS matched"),
+    )
+    return verdicts.select("wording", "best.*", "matched")
+
+
 def _preference(*tie_breakers: str) -> Column:
     no_grant = F.col("license").isin(RIGHTS_RESERVED, UNRECOGNIZED)
     return F.struct(no_grant, -F.nvl("similarity", F.lit(0.0)), "license", *tie_breakers)
 
 
 def _nearest_above(folders: DataFrame, governing: DataFrame) -> DataFrame:
-    """(folder, above) from the deepest of the `governing` folders that is the folder itself or one that holds it."""
-    prefixes = "transform(sequence(0, array_size(split(folder, '/'))), depth -> substring_index(folder, '/', depth))"
+    """(folder, above) from the deepest of the `governing` folders that is the folder itself or one that holds it.
+
+    The root holds all folders, so its licence is attached as a single value rather than joined.
+    """
+    prefixes = "transform(split(folder, '/'), (name, depth) -> substring_index(folder, '/', depth + 1))"
     ancestors = folders.selectExpr("folder", f"posexplode({prefixes}) AS (depth, ancestor)")
-    found = lookup(ancestors, governing.withColumnRenamed("folder", "ancestor"), ["ancestor"], "inner")
-    return found.groupBy("folder").agg(F.max_by("above", "depth").alias("above"))
+    found = lookup(ancestors, governing.withColumnRenamed("folder", "ancestor"), ["ancestor"])
+    nearest = found.groupBy("folder").agg(F.expr("max_by(above, IF(above IS NULL, NULL, depth)) AS above"))
+    return nearest.withColumn("above", F.coalesce("above", governing.where("folder = ''").select("above").scalar()))
