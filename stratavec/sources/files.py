@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -13,8 +15,9 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def absolute(self) -> str:
-        return self._system.makeQualified(self._path).toString()
+    def literal(self) -> str:
+        """The absolute path as an SQL string."""
+        return json.dumps(self._system.makeQualified(self._path).toString(), ensure_ascii=False)
 
     def is_file(self) -> bool:
         return self._system.isFile(self._path)

@@ -3,13 +3,15 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stratavec.jobs import graphs
 from stratavec.operators.graph import clean_edges
-from stratavec.sources import rmat, versioned
+from stratavec.sources import catalog, rmat, versioned
 from stratavec.sources.catalog import open_table, save_embeddings, save_table
 from stratavec.sources.edge_lists import parse_edge_lines
+from stratavec.sources.files import SharedPath
 from stratavec.sources.versioned import VersionedTable, newest_version, running_totals
 from tests.support import frame, keyed, read_rows, tuples, vector_frame
 
@@ -101,6 +103,37 @@ def test_a_failed_save_leaves_the_earlier_table(spark, partition_by):
     assert tuples(spark.table("safely_saved")) == tuples(open_table(spark, "safely_saved")) == [("a", 1)]
 
 
+@pytest.mark.parametrize("step", ["final copy", "switch"])
+def test_a_partitioned_table_survives_a_failure_at_its_last_steps(spark, tmp_path, monkeypatch, step):
+    def save(*rows):
+        return tuples(save_table(frame(spark, rows, COUNTS), "staged", str(tmp_path), ["total"]))
+
+    def die(*_):
+        raise RuntimeError("power cut")
+
+    def write_and_die(writer, path, *arguments, write=DataFrameWriter.parquet, **named):
+        write(writer, path, *arguments, **named)
+        if path.startswith(str(tmp_path)):
+            die()
+
+    faults = {"final copy": (DataFrameWriter, "parquet", write_and_die), "switch": (SharedPath, "touch", die)}
+    save(("a", 1))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(*faults[step])
+        save(("b", 1), ("b", 2))
+    assert tuples(spark.table("staged")) == tuples(open_table(spark, "staged", str(tmp_path))) == [("a", 1)]
+    assert save(("c", 3)) == tuples(open_table(spark, "staged", str(tmp_path))) == [("c", 3)]
+
+
+def test_partitioned_saves_free_only_the_copies_of_their_own_run(spark, tmp_path, monkeypatch):
+    for number, rows in enumerate([[("a", 1)], [("b", 2)], [], [("c", 2)]]):
+        assert tuples(save_table(frame(spark, rows, COUNTS), "switched", str(tmp_path), ["total"])) == rows
+        assert tuples(open_table(spark, "switched", str(tmp_path))) == rows
+        if not number:
+            monkeypatch.setattr(catalog, "_own_copies", set())
+    assert sorted(pq.read_table(file)["name"][0].as_py() for file in tmp_path.rglob("*.parquet")) == ["a", "c"]
+
+
 def test_twenty_appends_store_each_row_once_and_folds_free_old_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_CHANGE_VERSIONS", 3)
     log = VersionedTable(spark, f"{tmp_path}/log", COUNTS)
