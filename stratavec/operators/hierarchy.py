@@ -10,11 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratavec.operators.buckets import PLACE, EdgeBuckets
 from stratavec.operators.graph import edge_ends, vertex_set
 from stratavec.operators.growth import grow_from, sample_seeds, single_partition
 from stratavec.operators.joins import with_ends
 from stratavec.operators.levels import Level, at_levels, level_value, levels_table, total_width
-from stratavec.operators.regions import UNASSIGNED, border_share, cut_edges, label_edges
+from stratavec.operators.regions import UNASSIGNED, border_share, label_edges
 from stratavec.options import Options
 from stratavec.workspace import discard, materialize, row_count, scratch_scope
 
@@ -58,28 +59,30 @@ def partition_hierarchy(vertices: DataFrame, edges: DataFrame, options: Options
 
     A level grows `options.regions` regions from random starts and passes its cut edges down. A level with
     few vertices or little width is not split and is the last; if width alone ended it, it is flagged.
+    The edges are put in buckets once, and every level grows its regions in the buckets of the level above.
     """
     all_vertices = vertices = materialize(vertices)
-    edges = materialize(edges)
+    buckets = EdgeBuckets.store(edges)
     levels: list[Level] = []
     border = None
     # The empty heads give an empty graph tables of the right shape.
     all_labels = [_at_depth(single_partition(vertices), 0).limit(0)]
-    all_edges = [_at_depth(label_edges(edges, all_labels[0]), 0).limit(0)]
+    all_edges = [_at_depth(label_edges(buckets.rows.drop(PLACE), all_labels[0]), 0).limit(0)]
 
     while row_count(vertices) and (width := options.dim - total_width(levels)):
         depth, size = len(levels) + 1, row_count(vertices)
         few, narrow = size <= options.vertex_limit, width < options.min_dim
         with scratch_scope() as keep:
-            labels = keep(single_partition(vertices) if few or narrow else _split(vertices, edges, depth, options))
-            labelled = keep(label_edges(edges, labels))
+            labels = keep(single_partition(vertices) if few or narrow else _split(vertices, buckets, depth, options))
+            buckets = buckets.labelled(labels)
+            keep(buckets.rows)
         all_labels.append(_at_depth(labels, depth))
-        all_edges.append(_at_depth(labelled, depth))
+        all_edges.append(_at_depth(buckets.rows.drop(PLACE), depth))
         if not (few or narrow):
-            edges = cut_edges(labelled).select("src", "dst")
+            buckets = buckets.cut()
             if options.border == "endpoints":
                 discard(border)
-                vertices = border = materialize(vertex_set(edges))
+                vertices = border = materialize(vertex_set(buckets.rows))
             width -= next_width(size, row_count(vertices), width)
         regions = 1 if few or narrow else min(options.regions, size)
         levels.append(Level(depth, width, total_width(levels), narrow and not few, regions))
@@ -89,7 +92,7 @@ def partition_hierarchy(vertices: DataFrame, edges: DataFrame, options: Options
     return Hierarchy(levels, all_vertices, labels, labelled)
 
 
-def _split(vertices: DataFrame, edges: DataFrame, depth: int, options: Options) -> DataFrame:
+def _split(vertices: DataFrame, edges: EdgeBuckets, depth: int, options: Options) -> DataFrame:
     seed = options.seed ^ ((depth - 1) << 32)
     starts = sample_seeds(vertices, options.regions, seed).selectExpr("vertex", "vertex AS region_id")
     return grow_from(vertices, edges, starts, seed, options.max_hops)

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Buckets are stored sorted; this spares merge joins from sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Graph loops repeat the same stage many times; these let it be compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",

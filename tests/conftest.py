@@ -7,9 +7,7 @@ from stratavec.operators import joins
 from stratavec.session import build_session
 from tests.odd_tables import odd_rows
 from tests.plain import PlainGraph
-from tests.support import session_settings, write_tables
-
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support import NO_BROADCAST, session_settings, write_tables
 
 
 def pytest_addoption(parser):

@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,8 @@ import pyarrow.parquet as pq
 from stratavec.sources.tables import SCHEMAS
 from stratavec.workspace import shared_folder
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -133,6 +136,39 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Work(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+    bytes_shuffled: int
+
+
+def work_of(result):
+    """Compute a result and add up its plan's own counters."""
+
+    def total(node, kind, metric):
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(kind) else 0
+        return own + sum(total(node.children().apply(i), kind, metric) for i in range(node.children().size()))
+
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = result.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    shuffled = (total(plan, "Exchange", metric) for metric in ("shuffleRecordsWritten", "shuffleBytesWritten"))
+    return Work(total(plan, "Scan parquet", "numOutputRows"), *shuffled)
+
+
+def watch_work(monkeypatch, owner, name):
+    """A list that gets the `work_of` each DataFrame that the named function returns from now on."""
+    seen, function = [], getattr(owner, name)
+
+    def watched(*arguments, **named):
+        result = function(*arguments, **named)
+        seen.append(work_of(result))
+        return result
+
+    monkeypatch.setattr(owner, name, watched)
+    return seen
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -3,20 +3,34 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stratavec.jobs import partitions
 from stratavec.operators import growth, hierarchy
 from stratavec.operators.balance import balanced_partitions
+from stratavec.operators.buckets import EdgeBuckets
 from stratavec.operators.components import connected_components
 from stratavec.operators.levels import Level
 from stratavec.options import Options
 from stratavec.plans.maintain import label_store
 from tests.checks import check_growth, check_hierarchy
 from tests.plain import PlainGraph, both_ways
-from tests.support import edge_frame, keyed, read_rows, scratch_tables, tuples, vertex_frame
+from tests.support import (
+    NO_BROADCAST,
+    edge_frame,
+    keyed,
+    label_frame,
+    read_rows,
+    scratch_tables,
+    session_settings,
+    tuples,
+    vertex_frame,
+    watch_work,
+)
 
 
 def grow(spark, graph, starts, **arguments):
@@ -60,12 +74,10 @@ def test_regions_grow_breadth_first(spark, data_dir, sample):
     check_growth(sample, keyed(partitions.grow_partitions(spark, data_dir)), starts)
 
 
-def test_growth_is_the_same_on_every_plan(spark, odd_dir, odd, request, monkeypatch):
-    monkeypatch.setattr(growth, "PRUNE_SHARE", math.inf)
+def test_growth_is_the_same_on_every_plan(spark, odd_dir, odd, request):
     labels = keyed(partitions.grow_partitions(spark, odd_dir))
     check_growth(odd, labels, {0: 0, 21: 21, 70: 70})
     request.getfixturevalue("as_if_large")
-    monkeypatch.setattr(growth, "PRUNE_SHARE", 0)
     assert keyed(partitions.grow_partitions(spark, odd_dir)) == labels
 
 
@@ -80,13 +92,43 @@ def test_ties_are_fair_wherever_a_sweep_ends(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("limit", [None, 2, 9])
-def test_growth_follows_a_long_chain_without_rewriting_the_rest(spark, monkeypatch, limit):
-    monkeypatch.delattr(growth, "_open_routes")
+def test_growth_follows_a_long_chain_without_rewriting_the_rest(spark, limit):
     graph, before = PlainGraph([*pairwise(range(66)), *pairwise(range(100, 3000))]), scratch_tables(spark)
     check_growth(graph, grow(spark, graph, [5], max_hops=limit), {5: 5}, limit)
     assert len(scratch_tables(spark) - before) == 3
 
 
+def test_a_thin_frontier_shuffles_no_edges_and_reads_only_its_buckets(spark, monkeypatch):
+    graph = PlainGraph([*pairwise(range(4)), *pairwise(range(100, 20_000))])
+    sweeps = watch_work(monkeypatch, growth, "_sweep")
+    with session_settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "20"}):
+        check_growth(graph, grow(spark, graph, [0], max_hops=2), {0: 0}, 2)
+    [work] = sweeps
+    assert work.rows_shuffled <= 4 and work.rows_read < 2.5 * len(graph.edges) / 20
+
+
+def test_a_hub_is_spread_over_the_buckets_at_every_level(spark, as_if_large):
+    star = [(0, leaf) for leaf in range(1, 2000)]
+    first = EdgeBuckets.store(edge_frame(spark, star))
+    second = first.labelled(label_frame(spark, {vertex: vertex % 2 for vertex in range(2000)})).cut()
+    for level in (first, second):
+        assert max(pq.read_metadata(name).num_rows for name in level.rows.inputFiles()) < 0.6 * len(star)
+    reached = second.follow(vertex_frame(spark, [0]), F.lit(True)).dropna()
+    assert sorted(tuples(reached)) == star[::2]
+    assert not [table for table in spark.catalog.listTables() if "scratch" in table.name]
+
+
+def test_deep_levels_grow_in_the_buckets_of_the_first(spark, monkeypatch):
+    # Every vertex of one side leads to all of the other, so there are many edges but few vertices.
+    graph = PlainGraph([(src, dst) for src in range(80) for dst in range(80) if (src + dst) % 2])
+    sweeps, options = watch_work(monkeypatch, growth, "_sweep"), Options(dim=20)
+    monkeypatch.setattr(growth, "HOPS_PER_SWEEP", 3)
+    with session_settings(spark, NO_BROADCAST):
+        built = split(spark, graph, options)
+    levels = check_vertex_levels(graph, hierarchy.vertex_levels(built), options)
+    assert len(sweeps) == 2 and all(work.rows_shuffled < len(levels[1][0].edges) / 4 for work in sweeps)
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.sets(st.tuples(st.integers(0, 15), st.integers(0, 15)), max_size=40), st.sets(st.integers(0, 15), max_size=4))
 def test_growth_on_arbitrary_graphs(spark, edges, starts):
