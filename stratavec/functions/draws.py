@@ -6,6 +6,8 @@ partitioning and a retried task repeats them exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 
 def draw(seed: int, purpose: str, *keys: str) -> str:
     """A random bigint per value of `keys`. Draws for different purposes are independent."""
@@ -17,6 +19,25 @@ def fraction(hashed: str) -> str:
     return f"(shiftrightunsigned({hashed}, 11) * {double(2.0**-53)})"
 
 
+def successes(hashed: str, runs: Sequence[tuple[str, str, str]]) -> str:
+    """The numbers that pass independent trials, for disjoint (first, stop, chance) `runs` and a random bigint.
+
+    The geometric gaps between successes are drawn until one passes the stop, so the cost follows the successes and not
+    the trials. Each doubling draws as many gaps again, and there are enough of them for every trial to succeed.
+    """
+    last = "element_at(found, -1)"
+    luck = fraction(f"xxhash64({hashed}, {last}, run.stop)")
+    # The logarithm is null for a chance of 1, which leaves no gap.
+    gap = f"least(nvl(floor(log1p(-{luck}) / log1p(-run.chance)), 0), run.stop - {last})"
+    draw_one = f"(found, _) -> IF({last} >= run.stop, found, found || array({last} + 1 + {gap}))"
+    doubling = f"(known, _) -> IF(element_at(known, -1) >= run.stop, known, aggregate(known, known, {draw_one}))"
+    doublings = "sequence(0, length(bin(run.stop - run.first)))"
+    inside = "known -> slice(known, 2, size(known) - 2)"
+    passed = f"IF(run.first < run.stop, aggregate({doublings}, array(run.first - 1), {doubling}, {inside}), array())"
+    listed = ", ".join(f"struct({first} AS first, {stop} AS stop, {chance} AS chance)" for first, stop, chance in runs)
+    return f"flatten(transform(array({listed}), run -> {passed}))"
+
+
 def double(value: float) -> str:
     """A double literal; a bare 0.25 would be a decimal."""
     return f"{float(value)!r}D"

@@ -14,14 +14,15 @@ the swaps are {0: 4, 4: 0}: slots 0 and 1 give e and b, and slots 2 to 4 give c,
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratavec.operators.buckets import PLACE, copy_to_places, deal_to_places, store_by_place
 from stratavec.operators.graph import links
-from stratavec.operators.joins import lane_join, level_keys, lookup
+from stratavec.operators.joins import level_keys, lookup
 from stratavec.operators.ranking import number_rows
 from stratavec.operators.sizing import fits_broadcast, fits_hash_join, table_bytes, task_count
 from stratavec.operators.triangles import closed_steps
@@ -43,6 +44,7 @@ NO_EDGE = "coalesce(-1 - shiftrightunsigned(walker, 2), -1)"
 _UNIFORM_EDGE_BYTES = table_bytes(rows=1, columns=4)
 _BIASED_EDGE_BYTES = table_bytes(rows=1, columns=12)
 _SWAP_BYTES = 32
+_UNREAD_BY_STEPS = ("depth", "region_id", "src")
 
 
 @dataclass(frozen=True)
@@ -55,12 +57,16 @@ class WalkGraph:
             `back`, the number of the opposite edge if there is one, `common`, and the map `swaps`.
         size: an upper bound on the bytes of `edges` that a step joins.
         overflow: (edge_no, slot, swapped), the swaps of edges with too many for one row; None if none has.
+        buckets: what a step joins, stored by edge number; see `laid_out`.
+        lanes: the crowded edges, which `buckets` holds several times.
     """
 
     spans: DataFrame
     edges: DataFrame
     size: int
     overflow: DataFrame | None = None
+    buckets: DataFrame | None = None
+    lanes: DataFrame | None = None
 
     @property
     def biased(self) -> bool:
@@ -74,10 +80,18 @@ class WalkGraph:
         if options.biased and not self.biased:
             raise ValueError("walks with p or q other than 1 need a biased walk graph")
 
-    def cross(self, walkers: DataFrame, how: str, hot: DataFrame | None = None) -> DataFrame:
-        """Give each walker the `dst` of its `edge_no` and what it needs to choose the step after."""
+    def laid_out(self, lanes: DataFrame | None = None) -> WalkGraph:
+        """The index, ready for many steps. One too large to broadcast is put in buckets, so no step shuffles it."""
+        if self.broadcast:
+            return self
+        places = copy_to_places(self.edges.drop(*_UNREAD_BY_STEPS), "edge_no", lanes).drop("edge_no")
+        return replace(self, buckets=store_by_place(places), lanes=lanes)
+
+    def cross(self, walkers: DataFrame, how: str) -> DataFrame:
+        """Give each walker the `dst` of its `edge_no` and what it needs to choose the step after, once `laid_out`."""
         if not self.broadcast:
-            return lane_join(walkers, self._steps, ["edge_no"], how, hot)
+            placed = deal_to_places(walkers, "edge_no", self.lanes, by="walker")
+            return placed.join(self._steps, PLACE, how).drop(PLACE)
         # coalesce moves no rows. It keeps the steps from fusing into a method too long for the JVM to compile.
         return walkers.join(self._steps, "edge_no", how).coalesce(task_count(walkers.sparkSession))
 
@@ -98,10 +112,9 @@ class WalkGraph:
 
     @cached_property
     def _steps(self) -> DataFrame:
-        steps = self.edges.drop("depth", "region_id", "src")
         if self.broadcast:
-            return F.broadcast(steps)
-        return steps.hint("shuffle_hash") if fits_hash_join(steps.sparkSession, self.size) else steps
+            return F.broadcast(self.edges.drop(*_UNREAD_BY_STEPS))
+        return self.buckets.hint("shuffle_hash" if fits_hash_join(self.edges.sparkSession, self.size) else "merge")
 
 
 def index_walkable(walkable: DataFrame, biased: bool = False) -> WalkGraph:
