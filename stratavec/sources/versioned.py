@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,10 @@ from stratavec.sources.files import SharedPath
 # After this many versions of changes, the next write to a table that merges folds them all into a full version.
 MAX_CHANGE_VERSIONS = 16
 
+# Up to this many keys of a sorted table are looked up in Parquet's page index. More are picked out of a scan.
+MAX_LOOKUP_KEYS = 256
+PAGE_ROWS = 2048
+
 _MARKER = "_COMMITTED"
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -38,10 +42,14 @@ class VersionedTable:
 
     An upsert removes the versions that a fold has replaced once no replay can ask for them, but only those that this
     object wrote. What earlier runs left before the newest full version may be deleted at leisure.
+
+    If the versions are `sorted_by` integer columns, reading a few keys costs a page per key and version, not a scan.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None) -> None:
-        self._spark, self._path, self._merge = spark, path, merge
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None, sorted_by: Sequence[str] = ()
+    ) -> None:
+        self._spark, self._path, self._merge, self._sorted_by = spark, path, merge, sorted_by
         self._schema = StructType.fromDDL(schema)
         self._written: list[_Version] = []
 
@@ -57,13 +65,12 @@ class VersionedTable:
         versions = self._current(before)
         merges = self._merge is not None and len(versions) > 1
         rows = reduce(DataFrame.unionByName, map(self._rows_of, versions)) if merges else self._scan(versions)
-        if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "left_semi")
+        rows = self._narrow(rows, only)
         return self._fold([rows]) if merges else self._conform(rows)
 
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        """The rows of `read` along with outdated ones, as a plain scan."""
-        return self._scan(self._current(before))
+    def unmerged(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows of `read` along with outdated ones. Here `only` may have any of the table's columns."""
+        return self._narrow(self._scan(self._current(before)), only)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -85,6 +92,14 @@ class VersionedTable:
         while current and self._written[0].number < current[0].number:
             SharedPath(self._spark, self._written.pop(0).folder).delete()
 
+    def _narrow(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
+        if only is None:
+            return rows
+        wanted = only.dropna().distinct()
+        if self._sorted_by and len(keys := wanted.take(MAX_LOOKUP_KEYS + 1)) <= MAX_LOOKUP_KEYS:
+            return rows.where(_is_one_of(keys))
+        return rows.join(wanted, only.columns, "left_semi")
+
     def _next_version(self) -> int:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
@@ -102,8 +117,12 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int, full: bool) -> None:
         folder = f"{self._path}/{number:012d}-{'full' if full else 'changes'}-{uuid.uuid4().hex}"
+        rows, layout = self._conform(rows), {}
+        if self._sorted_by:
+            rows = rows.repartitionByRange(*self._sorted_by).sortWithinPartitions(*self._sorted_by)
+            layout = {"parquet.page.row.count.limit": PAGE_ROWS}
         try:
-            self._conform(rows).write.parquet(folder)
+            rows.write.options(**layout).parquet(folder)
         except BaseException:
             SharedPath(self._spark, folder).delete()
             raise
@@ -126,6 +145,13 @@ class VersionedTable:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema))
 
 
+def _is_one_of(keys: Sequence[Row]) -> str:
+    """A balanced tree of alternatives for integer keys. Parquet's index would reduce an IN list to its range."""
+    if len(keys) > 1:
+        return f"({_is_one_of(keys[::2])} OR {_is_one_of(keys[1::2])})"
+    return " AND ".join(f"{name} = {value:d}L" for key in keys for name, value in key.asDict().items()) or "false"
+
+
 def newest_version(keys: Sequence[str]) -> Merge:
     """A merge in which a version replaces all earlier rows that have one of its keys."""
 

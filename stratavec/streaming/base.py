@@ -67,8 +67,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The outcome of all batches so far."""
 
-    def table(self, name: str, schema: str, merge: Merge | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge)
+    def table(self, name: str, schema: str, merge: Merge | None = None, *sorted_by: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge, sorted_by)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the query, with arguments for `DataStreamWriter.trigger` if any."""

@@ -44,7 +44,8 @@ class WalkRefresh(StreamJob):
 
     A walk is kept up to its first visit of a vertex that gained a successor, and drawn anew from there. Up to
     that point the old and the new graph offer the same choices, so the result is distributed exactly like a
-    walk on the new graph. Walks that meet no such vertex are not written again.
+    walk on the new graph. Walks that meet no such vertex are neither read nor written again: the table `visits`
+    leads from a vertex to the walks that depart from it.
     """
 
     def __init__(
@@ -58,7 +59,9 @@ class WalkRefresh(StreamJob):
         self._labels, self._options = labels, Options(walk_length=walk_length, seed=seed)
         self.graph = SuccessorIndex(self.spark, f"{self.folder}/graph")
         schema = "start_vertex bigint, region_id bigint, path array<bigint>"
-        self.walks = self.table("walks", schema, newest_version(["start_vertex"]))
+        self.walks = self.table("walks", schema, newest_version(["start_vertex"]), "start_vertex")
+        schema = "src bigint, start_vertex bigint"
+        self.visits = self.table("visits", schema, newest_version(["start_vertex"]), "src", "start_vertex")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return new_edges(stream)
@@ -71,20 +74,25 @@ class WalkRefresh(StreamJob):
         changed = materialize(walkable_edges(labelled).select("src").distinct())
         starts = connected_members(labelled).selectExpr("vertex AS start_vertex", "region_id", "array(vertex) AS path")
 
-        # A scan of all versions finds the walks that may be affected. Only those are merged and copied.
-        suspects = self._first_visits(self.walks.unmerged(batch_id), changed).select("start_vertex")
+        # Outdated visits only add suspects, which their current walks then clear.
+        suspects = self.visits.unmerged(batch_id, only=changed).select("start_vertex")
         suspects = materialize(suspects.union(starts.select("start_vertex")))
         stored = materialize(self.walks.read(batch_id, only=suspects))
         cut = stored.join(self._first_visits(stored, changed), "start_vertex")
         heads = cut.selectExpr("start_vertex", "region_id", "slice(path, 1, place + 1) AS path")
         heads = heads.union(starts.join(stored, "start_vertex", "left_anti")).withColumn("rep", F.lit(batch_id))
-        self.walks.upsert(self.graph.continue_walks(heads, self._options), batch_id)
+        redrawn = self.graph.continue_walks(heads, self._options)
+        self.visits.upsert(self._departures(redrawn), batch_id)
+        self.walks.upsert(redrawn, batch_id)
 
     def result(self) -> DataFrame:
         return self.walks.read()
 
     def _first_visits(self, walks: DataFrame, changed: DataFrame) -> DataFrame:
         """(start_vertex, place) where each walk first stands on a `changed` src with a step still to take."""
-        departures = f"posexplode(slice(path, 1, {self._options.walk_length - 1})) AS (place, src)"
-        affected = lookup(walks.selectExpr("start_vertex", departures), changed, ["src"], "inner")
+        affected = lookup(self._departures(walks), changed, ["src"], "inner")
         return affected.groupBy("start_vertex").agg(F.min("place").alias("place"))
+
+    def _departures(self, walks: DataFrame) -> DataFrame:
+        places = f"posexplode(slice(path, 1, {self._options.walk_length - 1})) AS (place, src)"
+        return walks.selectExpr("start_vertex", places)

@@ -15,7 +15,16 @@ from stratavec.streaming.walks import WalkRefresh
 from tests.checks import check_uniform_hops, check_walk
 from tests.odd_tables import odd_rows
 from tests.plain import PlainGraph, closer_share, published_units, unit
-from tests.support import arrow_table, assert_matches_sql, edge_frame, keyed, label_frame, scratch_tables, vector_frame
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    edge_frame,
+    keyed,
+    label_frame,
+    scratch_tables,
+    vector_frame,
+    watch_work,
+)
 from tests.test_sql_agreement import STATEMENTS
 
 SOURCES = {
@@ -134,6 +143,18 @@ def test_late_edges_are_walked_as_often_as_early_ones(spark, tmp_path):
     assert check_uniform_hops(graph, [path for _, path in walks.values()]) == 6
 
 
+def test_a_batch_of_one_edge_reads_a_small_share_of_the_stored_rows(spark, tmp_path, monkeypatch):
+    size, job = 100_000, WalkRefresh(label_frame(spark, {}), str(tmp_path), walk_length=3)
+    job.apply(spark.range(size).selectExpr("id AS src", "id + 1 AS dst"), 0)
+    with monkeypatch.context() as patch:
+        reads = [watch_work(patch, VersionedTable, name) for name in ("read", "unmerged")]
+        job.apply(edge_frame(spark, [(size, 5)]), 1)
+    stored = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert 0 < sum(work.rows_read for listed in reads for work in listed) < stored / 15
+    paths = keyed(job.result().where(f"start_vertex >= {size - 1}").drop("region_id"))
+    assert paths == {size - 1: [size - 1, size, 5], size: [size, 5, 6]}
+
+
 def test_the_sample_stream_places_new_vertices_near_their_neighbours(spark, data_dir, sample):
     rows, published = keyed(streams.stream_embedding_update(spark, data_dir)), published_units(data_dir)
     linked = {vertex for edge in sample.edges if edge[0] != edge[1] for vertex in edge}
