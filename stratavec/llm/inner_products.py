@@ -56,6 +56,7 @@ def top_inner_products(
 
     A vector that is null or has a null or non-finite component takes no part, nor does a row without an id. Narrower
     vectors count as padded with zeros. A repeated id counts once as in `sound_vectors`; other columns are ignored.
+    If either table is empty, so is the result.
     """
     require_sizes(count=count, block_rows=block_rows)
     kinds = [table.schema["embedding"].dataType.elementType for table in (queries, candidates)]

@@ -90,7 +90,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     language must gain `switch_penalty` in log odds. `lang_pred` is the language with the largest expected share
     of the letters, the more frequent one in a tie, and `score` is that share. Letters of a script that no language
     uses count for none. A text that is null or has no letter gets "und", 0 and no spans. Repeated rows get equal
-    results, and the three results replace columns of their names.
+    results, and the three results replace columns of their names. A very long text is decoded whole, in one task. An
+    empty table gives an empty one.
     """
     if switch_penalty <= 0:
         raise ValueError(f"switch_penalty must be positive, got {switch_penalty!r}")

@@ -50,7 +50,8 @@ def plan_mix(
     A document gets target / source_size copies, rounded up or down. The documents are lined up by size, ties in an
     order drawn from `seed`, so the size taken from a source misses its target by less than its largest document.
     Null is a source like any other. One without a positive weight or without any size gets no copies. Every row is
-    a document of its own, even if its id is null or repeated.
+    a document of its own, even if its id is null or repeated; rows that tie in id and size too follow each other in
+    no set order. A very long text is taken whole or not at all. An empty table gives an empty one.
     """
     mixed = _draw_copies(documents, weights, volume, max_repeats, size, seed)
     return unnested(mixed, "size", "source_size", "target", "copies")

@@ -74,7 +74,8 @@ def near_duplicate_classes(documents: DataFrame, rule: TextSimilarity = TextSimi
     A class is a chain of near duplicates. It is named by its smallest id, and that document is `kept`. A text of
     fewer words than a shingle is one shingle, so null, empty and blank texts form one class. Rows that repeat an id
     are each classed by their text; texts that have the same smallest id count as one document. A row without an id
-    joins the class of an equal text that has one. Failing that, its class is null and it is kept.
+    joins the class of an equal text that has one. Failing that, its class is null and it is kept. A very long text
+    is shingled whole, in one task. An empty table gives an empty one.
     """
     return _classify(documents, rule).drop("digest")
 

@@ -27,7 +27,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = DEFAULT_SEED) -> D
     Sets of up to three pieces that provably belong to an optimal packing are fixed first, and the remainder is
     packed by best fit decreasing. Sequences are numbered from 0 and filled without gaps. Pieces of equal length
     take their seats in an order drawn from `seed`, and a repeated row takes a seat of its own. A row whose length
-    is null or not from 1 to `capacity` gets no seat: both results are null.
+    is null or not from 1 to `capacity` gets no seat: both results are null. An empty table gives an empty one.
     """
     require_sizes(capacity=capacity)
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("bigint")

@@ -74,7 +74,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the chance that the whole `text` is good, and `predicted`: 1 from a score of 0.5, else 0.
 
     It needs no shuffle. A null text scores as an empty one does, which is like a very short one. Equal texts score
-    equally, and the two results replace columns of their names.
+    equally, and the two results replace columns of their names. A very long text is compressed whole, chunk by chunk.
+    An empty table gives an empty one.
     """
     use_small_batches(documents.sparkSession)
 

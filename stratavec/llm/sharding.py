@@ -6,6 +6,8 @@ each slot. Rebalancing edits that map, so that only the slots which must move do
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ PATIENCE = 3
 
 _ID_BYTES = 8
 
+logger = logging.getLogger(__name__)
+
 
 def record_size(text: str = "text") -> Column:
     """The bytes of a record's id and UTF-8 text. A null text has none."""
@@ -57,8 +61,9 @@ class SlotMap:
     def rebalance(self, records: DataFrame, shards: int, size: Column | None = None, tolerance: float = 0.005) -> int:
         """Save a version that spreads `records` over shards 0 to `shards` - 1, and return its number.
 
-        Slots move until every shard is within `tolerance` of the mean size, or no nearer can be got, as when one
-        record outweighs a shard. `size` defaults to `record_size`, and counts as 0 where it is null or negative.
+        Slots move until every shard is within `tolerance` of the mean size. If that is not reached, as when one record
+        outweighs a shard, the best map is saved and a warning logged. An empty table still gives a whole map.
+        `size` defaults to `record_size`, and counts as 0 where it is null or negative.
         """
         require_sizes(shards=shards)
         size = F.greatest((record_size() if size is None else size).cast("bigint"), F.lit(0))
@@ -80,7 +85,8 @@ class SlotMap:
         """Add `virtual_slot`, `shard` and `position` to every row, replacing columns of these names.
 
         `position` counts a shard's rows from 0 by slot and key. Rows with equal keys follow each other in no set
-        order. Each slot is numbered in a task of its own, so no task sees a whole shard.
+        order. Each slot is numbered in a task of its own, so no task sees a whole shard. A null text weighs as an
+        empty one, a very long one is never split, and an empty table gives an empty one.
         """
         rows = nested(records, virtual_slot=self._slot(), key=F.col(self._key))
         counted = rows.groupBy("virtual_slot").count().join(F.broadcast(self.read(version)), "virtual_slot")
@@ -111,6 +117,8 @@ def _balanced(slots: DataFrame, shards: int, tolerance: float) -> DataFrame:
         slots = materialize(_move_surplus(slots, shards, share, tolerance))
         imbalance = _imbalance(slots, shards, share)
         best, least, idle = (slots, imbalance, 0) if imbalance < least else (best, least, idle + 1)
+    if least[1] > tolerance * share:
+        logger.warning("a shard stays %.1f%% off the mean size, beyond the tolerance", 100 * least[1] / share)
     return best
 
 

@@ -30,6 +30,13 @@ def stored(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def rewritten(folder, **tables):
+    """A data folder with the given rows."""
+    for name, rows in tables.items():
+        pq.write_table(pa.Table.from_pylist(rows), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def prose(seed, words, language="aa"):
     chance = random.Random(seed)
     return " ".join("".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 3))) for _ in range(words))

@@ -91,3 +91,12 @@ def test_the_sample_corpus_meets_its_targets(spark, data_dir):
     assert {row["source"]: row["target"] for row in found} == pytest.approx(targets)
     assert all(row["taken"] == row["copies"] * row["size"] <= 2 * row["size"] for row in found)
     assert_systematic(found)
+
+    draws = "xxhash64(42, doc_id)", "doc_id", "source", f"pmod(xxhash64(42, 'offset', source), {10**12})"
+    lined_up = sorted(tuples(jobs.read_table(spark, data_dir, "documents").selectExpr(*draws)))
+    reached, copies = {}, {}
+    for _, doc_id, source, offset in sorted(lined_up, key=lambda row: words[row[1]]):
+        start = reached.get(source, offset)
+        reached[source] = start + round(targets[source] / sizes[source] * 10**12)
+        copies[doc_id] = reached[source] // 10**12 - start // 10**12
+    assert {row["doc_id"]: row["copies"] for row in found} == copies

@@ -76,3 +76,16 @@ def test_the_sample_corpus_fills_even_shards(spark, data_dir):
     totals = keyed(result.groupBy("shard").sum("size"))
     assert totals == pytest.approx(dict.fromkeys(range(24), sum(totals.values()) / 24), rel=0.01)
     assert_gapless(records(result), "slot")
+
+
+def test_shards_and_places_follow_from_the_stored_map_alone(spark, data_dir, tmp_path):
+    found = keyed(jobs.shard_documents(spark, data_dir, map_dir=str(tmp_path)).select("doc_id", "shard", "slot"))
+    slot_map = keyed(SlotMap(spark, str(tmp_path)).read())
+    hashed = tuples(jobs.read_table(spark, data_dir, "documents").selectExpr("xxhash64(doc_id)", "doc_id", "text"))
+    expected, filled, loads = {}, Counter(), Counter()
+    for slot, doc_id, text in sorted((value % 8192, *rest) for value, *rest in hashed):
+        shard, _ = slot_map[slot]
+        expected[doc_id] = shard, filled[shard]
+        filled[shard] += 1
+        loads[slot] += len((text or "").encode()) + 8
+    assert found == expected and Counter({slot: size for slot, (_, size) in slot_map.items()}) == loads
