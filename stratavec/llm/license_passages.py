@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stratavec.llm.license_terms import LEGAL_WORDS, Gate
+from stratavec.llm.license_terms import CITATION, LEGAL_WORDS, Gate
 
 # Where a passage stands, from the most to the least binding.
 TITLE, HEADER, BODY = range(3)
 
+# Leave out what cannot match by its terms. This saves most of the work and changes no result.
+SKIP_HOPELESS = True
 TITLE_LENGTH = 200
 # A run of lines bridges this many short lines. The length of a run is limited by the matcher's stack.
 GAP_LINES, SHORT_LINE, RUN_LINES = 4, 120, 50
@@ -19,7 +23,7 @@ VERSION = r"\d(?:\.\d+)?"
 _TAG = "SPDX-License-Identifier:"
 # The first identifier on each side of an AND. Complying with these is enough for any SPDX expression.
 _REQUIRED = r"(?:^| AND )[ (]*+(\w[\w.-]*?)(?:-only|-or-later|\.|-{2,})?(?![\w.-])"
-# Put before a line that holds a key term. It is no part of any word.
+# Put before each key term. It is no part of any word.
 _KEY_MARK = "\x01"
 _REST_OF_SENTENCE = rf"(?:(?<![.!?]\s{{0,2}})\n.{{0,{SHORT_LINE}}}$){{0,{2 * GAP_LINES}}}"
 _SENTENCE_END = r"(?<=[.!?;])(?<!\bv\.)\s+"
@@ -44,7 +48,9 @@ def find_passages(text: Column, declares: Column, gate: Gate) -> Column:
         return F.transform(F.array_distinct(texts), lambda part: F.struct(*fields, part.alias("text")))
 
     def within(zone: int, part: Column, wholes: Column) -> Column:
-        scored = F.filter(F.concat(wholes, _parts(part, gate)), lambda found: _may_match(found, declares, gate))
+        runs = F.concat(wholes, F.regexp_extract_all(part, F.lit(_run(LEGAL_WORDS)), 0))
+        keyed = F.filter(runs, lambda run: _gated(gate.has_key(run)))
+        scored = F.concat(keyed, _once(gate.marked(part, _KEY_MARK), lambda marked: _marked_parts(marked, declares)))
         return F.concat(placed(zone, scored), placed(zone, _required_by_tags(part), tagged=True))
 
     def of_file(affirmed: Column) -> Column:
@@ -55,29 +61,26 @@ def find_passages(text: Column, declares: Column, gate: Gate) -> Column:
         head = F.when(declares, title).otherwise(within(HEADER, header, F.array_compact(F.array(header, opening))))
         return F.concat(head, within(BODY, affirmed, F.array_repeat(affirmed, declares.cast("int"))))
 
-    # As a lambda's argument, the text is cleared of denials once and not again for each use.
-    found = F.transform(F.array(F.regexp_replace(text, _DENIAL, "denied")), of_file)[0]
-    return F.when(declares | text.contains(_TAG) | _may_match(text, declares, gate), found)
+    hopeful = declares | text.contains(_TAG) | _gated(gate.admits(text))
+    return F.when(hopeful, _once(F.regexp_replace(text, _DENIAL, "denied"), of_file))
 
 
-def _may_match(text: Column, declares: Column, gate: Gate) -> Column:
-    return F.when(declares, F.lower(text).rlike(gate.any_key)).otherwise(gate.admits(text))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. As a lambda's argument, the value is computed once and not again for each mention."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _parts(text: Column, gate: Gate) -> Column:
-    """Runs of lines with legal words, runs of lines with key terms, and sentences both whole and line by line."""
+def _gated(may_match: Column) -> Column:
+    return may_match if SKIP_HOPELESS else F.lit(True)
 
-    def mark(line: Column) -> Column:
-        return F.when(gate.admits(line), F.concat(F.lit(_KEY_MARK), line)).otherwise(line)
 
-    marked = F.array_join(F.transform(F.split(text, "\n"), mark), "\n")
-    key_runs = F.regexp_extract_all(marked, F.lit(_run(_KEY_MARK)), 0)
-    return F.concat(
-        F.regexp_extract_all(text, F.lit(_run(LEGAL_WORDS)), 0),
-        F.transform(key_runs, lambda run: F.replace(run, F.lit(_KEY_MARK))),
-        F.split(text, _SENTENCE_END),
-        F.split(text, rf"{_SENTENCE_END}|\n"),
-    )
+def _marked_parts(marked: Column, declares: Column) -> Column:
+    """The runs of lines with marks, and the sentences that have a mark or a citation, both whole and line by line."""
+    sentences = F.split(marked, _SENTENCE_END)
+    hopeful = F.filter(sentences, lambda part: _gated(declares | part.contains(_KEY_MARK) | part.rlike(CITATION)))
+    lines = F.flatten(F.transform(hopeful, lambda sentence: F.split(sentence, "\n")))
+    parts = F.concat(F.regexp_extract_all(marked, F.lit(_run(_KEY_MARK)), 0), hopeful, lines)
+    return F.transform(parts, lambda part: F.replace(part, F.lit(_KEY_MARK)))
 
 
 def _run(sign: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from string import ascii_lowercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,9 @@ FRAMING_WORDS = (
 
 _LICENSE = "licen[cs]e[ds]?"
 _WORD_END = r"(?:(?![\p{L}\d])|(?=v\d))"
-# All that `term_counts` skips between two words of a pair.
-_GAP = rf"(?:[^\p{{L}}\d]++|(?:{'|'.join(FRAMING_WORDS)}){_WORD_END}|v(?=\d)|(?<=\d\.)0\b)*+"
+# A number may follow a "v" directly. Matching this character is much faster than looking behind for it.
+_BEFORE_WORD = f"[^{ascii_lowercase.replace('v', '')}]"
+_BRANCHES_PER_TEST = 5
 
 
 def term_counts(texts: DataFrame, *keys: str) -> DataFrame:
@@ -65,30 +67,52 @@ class Gate(NamedTuple):
 
     def admits(self, text: Column) -> Column:
         """False only if no part of `text` can match. Most texts are turned away after one pass."""
-        lowered = F.lower(text)
-        return lowered.rlike(self.any_key) & (lowered.rlike(self.telling) | text.rlike(CITATION))
+        return self.has_key(text) & (text.rlike(CITATION) | _padded(text).rlike(_BEFORE_WORD + self.telling))
+
+    def has_key(self, text: Column) -> Column:
+        return _padded(text).rlike(_BEFORE_WORD + self.any_key)
+
+    def marked(self, text: Column, mark: str) -> Column:
+        """The text with `mark` before each telling term, so that its parts need not be searched again."""
+        return F.regexp_replace(_padded(text), f"{_BEFORE_WORD}(?={self.telling})", f"$0{mark}")
+
+
+def _padded(text: Column) -> Column:
+    return F.concat(F.lit(" "), text)
 
 
 def _any_term(terms: Iterable[str]) -> str:
-    """A pattern that matches every lower-case text in which `term_counts` finds one of `terms`."""
-    spellings = [_spelling(term) for term in sorted(set(terms))]
-    return rf"(?<![a-uw-z])(?<!v(?!\d)){_trie(spellings)}" if spellings else "(?!)"
+    """A pattern that matches wherever `term_counts` finds one of `terms`."""
+    framing = _trie([[*word, _WORD_END] for word in FRAMING_WORDS]).replace(_WORD_END, "")
+    skipped = rf"(?:[^\p{{L}}\d]++|{framing}{_WORD_END}|v(?=\d)|(?<=\d\.)0\b)*+"
+    spellings = [[atom for word in term.split() for atom in (skipped, *_spelling(word))][1:] for term in sorted(terms)]
+    return f"(?i){_trie(spellings)}" if spellings else "(?!)"
 
 
-def _spelling(term: str) -> list[str]:
-    atoms = []
-    for word in term.split():
-        stem = word.removesuffix("license")
-        atoms += [_GAP, *map(re.escape, stem), *[_LICENSE] * (stem != word), *[_WORD_END] * word[0].isalpha()]
-    return atoms[1:]
+def _spelling(word: str) -> list[str]:
+    stem = word.removesuffix("license")
+    letters = (re.escape(letter) if letter.isascii() else f"(?u:{letter})" for letter in stem)
+    return [*letters, *[_LICENSE] * (stem != word), *[_WORD_END] * word[0].isalpha()]
 
 
 def _trie(spellings: Sequence[Sequence[str]]) -> str:
-    """The alternatives with their common beginnings factored out, so that a failed attempt costs one character."""
+    """The alternatives with their common beginnings factored out.
+
+    The matcher tries branches one by one, so where there are many, one look at the next letter skips several of them.
+    """
     if not all(spellings):
         return ""
     tails = defaultdict(list)
     for head, *tail in spellings:
         tails[head].append(tail)
     branches = [head + _trie(rest) for head, rest in tails.items()]
+    lettered = [branch for branch in branches if branch[0].isalnum()]
+    if len(lettered) > 2 * _BRANCHES_PER_TEST:
+        groups = (lettered[start:][:_BRANCHES_PER_TEST] for start in range(0, len(lettered), _BRANCHES_PER_TEST))
+        branches = [branch for branch in branches if branch not in lettered]
+        branches += [f"(?=[{''.join(branch[0] for branch in group)}]){_either(group)}" for group in groups]
+    return _either(branches)
+
+
+def _either(branches: Sequence[str]) -> str:
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
