@@ -32,7 +32,10 @@ DECODING_FAN_IN = 64
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each token's rank, which is also its id, and the `pattern` whose matches are encoded one by one."""
+    """Each token's rank, which is also its id, and the `pattern` whose matches are encoded one by one.
+
+    The pattern's classes of letters and numbers follow the Unicode version of the installed `regex` package.
+    """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN

@@ -15,7 +15,7 @@ FURNITURE_NAMES = frozenset(
     "commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer "
     "discussion disqus foot footer form gdpr legal login masthead menu menubar modal nav navbar navigation newsletter "
     "notice pager pagination popup promo rail recommended related replies reply respond responses search share "
-    "sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar topnav "
+    "sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toc toolbar topbar topnav "
     "widget".split()
 )
 # Those that are just as likely to be a word from the title of an article's section.
@@ -23,6 +23,8 @@ EVERYDAY_NAMES = frozenset(
     "advertising alert complementary consent dialog discussion foot form head legal rail recommended related respond "
     "responses search sharing side social".split()
 )
+# Of these, the ones that title a section even when they stand alone.
+SECTION_TITLES = frozenset(["discussion"])
 HEADER_NAMES = frozenset("head header".split())
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -169,7 +171,8 @@ def _sections(
 
     def is_title(box: Element) -> bool:
         suspect, given = names[box] & telling, box.attributes
-        anchored = suspect <= _words(given.get("id", "")) & EVERYDAY_NAMES - _words(given.get("class", ""))
+        anchor = _words(given.get("id", "")) - _words(given.get("class", ""))
+        anchored = suspect <= anchor & EVERYDAY_NAMES and (suspect < anchor or suspect <= SECTION_TITLES)
         heading = _words(openings[box].text) if box in headed else set()
         slugs = map(_words, f"{given.get('id', '')} {given.get('class', '')}".split())
         return anchored and (box in headed or box.tag == "section") or any(suspect < slug <= heading for slug in slugs)

@@ -119,10 +119,12 @@ def test_sections_whose_names_sound_like_furniture_stay(frame, heading):
         f"<section id=comments><h2>Your views</h2>{REMARK}</section>",
         f"<div class=sidebar><h3>About us</h3>{REMARK}</div>",
         f"<div id=newsletter><h3>Newsletter</h3>{REMARK}</div>",
+        f"<section id=related><h3>More stories</h3>{REMARK}</section>",
+        f"<div class=toc>{MENU}</div>",
         "<p>© 2024 Example Media</p>",
         "<p>Copyright 2024 Example Media. Do not copy.</p>",
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_true_furniture_among_the_paragraphs_still_goes(box):
     assert main_text(f"<article><h1>{TITLE}</h1><p>{FIRST}</p>{box}<p>{SECOND}") == f"{TITLE} {FIRST} {SECOND}"
