@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. All but the last return rows
-of `docs` unchanged, with any extra columns. An empty table gives an empty table.
+of `docs` unchanged, with any extra columns. Every stage reads very long texts whole, and turns an empty table into an
+empty one.
 """
 
 from __future__ import annotations
@@ -57,7 +58,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, piece, start, length, ids, ids_crc32, sequence_id, offset) for the tokens of every row, repeats too.
 
-    A null or empty text is the end token alone. `assemble_sequences` turns the result into a row per sequence.
+    A null or empty text is the end token alone, a very long one is cut into full pieces, and pieces that tie in length
+    are seated in a seeded order. `assemble_sequences` turns the result into a row per sequence.
     """
     pieces = cut_documents(docs, jobs.tokenizer_path(), jobs.SEQUENCE_TOKENS, jobs.END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), jobs.SEQUENCE_TOKENS)
