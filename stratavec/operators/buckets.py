@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from stratavec.operators.joins import hot_keys, lookup
 from stratavec.operators.regions import UNASSIGNED, cut_edges
-from stratavec.operators.sizing import is_small, reusable
-from stratavec.workspace import bucket_count, materialize_by, scratch_scope
+from stratavec.operators.sizing import bucket_count, is_small, reusable
+from stratavec.workspace import materialize_by, scratch_scope
 
 PLACE = "_place"
 # The places of lanes start at the lowest bigint, far from any key.
@@ -39,7 +39,7 @@ def copy_to_places(rows: DataFrame, key: str, lanes: DataFrame | None) -> DataFr
 
 def store_by_place(rows: DataFrame) -> DataFrame:
     """Shuffle `rows` into their buckets and store them, one sorted file each."""
-    return materialize_by(_by_place(rows), PLACE)
+    return materialize_by(_by_place(rows), PLACE, bucket_count(rows))
 
 
 @dataclass(frozen=True)
@@ -76,15 +76,15 @@ class EdgeBuckets:
         half = _by_place(lookup(self.rows.select(PLACE, "src", "dst"), targets, ["dst"]))
         regions = (f"coalesce({end}_region, {UNASSIGNED}) AS {end}_region" for end in ("src", "dst"))
         both = half.join(sources.drop("vertex"), PLACE, "left").selectExpr("src", "dst", *regions, PLACE)
-        return replace(self, rows=materialize_by(both, PLACE))
+        return replace(self, rows=materialize_by(both, PLACE, bucket_count(half)))
 
     def cut(self) -> EdgeBuckets:
-        """The labelled edges between regions. They stay where they are, so the next level needs no layout of its own."""
+        """The labelled edges between regions. They stay put, so the next level needs no layout of its own."""
         return replace(self, rows=cut_edges(self.rows))
 
 
 def _by_place(rows: DataFrame) -> DataFrame:
-    return rows.repartition(bucket_count(rows.sparkSession), PLACE)
+    return rows.repartition(bucket_count(rows), PLACE)
 
 
 def _with_place(rows: DataFrame, key: str, lanes: DataFrame | None, place: str) -> DataFrame:

@@ -34,6 +34,16 @@ def is_small(rows: DataFrame) -> bool:
     return all(int(str(leaves.apply(i).stats().sizeInBytes())) <= threshold for i in range(leaves.size()))
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """One bucket per shuffle partition, so that shuffled rows land in the task that reads their bucket.
+
+    Buckets are never merged for being small, so a small table gets no more of them than there are cores.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_small(rows) else partitions
+
+
 def table_bytes(rows: int, columns: int) -> int:
     """The memory that a join's hash table needs for rows of fixed-width columns."""
     return rows * (8 * columns + 16)

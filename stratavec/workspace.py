@@ -22,7 +22,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _written: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 _counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
-_buckets: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -57,20 +56,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _register(spark.read.schema(rows.schema).parquet(folder.uri), folder)
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """One bucket per shuffle partition, so that shuffled rows land in the task that reads their bucket."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def materialize_by(rows: DataFrame, key: str, onto: DataFrame | None = None) -> DataFrame:
+def materialize_by(rows: DataFrame, key: str, buckets: int, onto: DataFrame | None = None) -> DataFrame:
     """`materialize` in sorted buckets by `key`, so that no join on it shuffles the table again.
 
     Each task writes a file per bucket that it has rows for, so `rows` should come from a shuffle by `key`. With `onto`,
-    an earlier result, they are added to its files, and the table that is returned takes its place.
+    an earlier result with as many `buckets`, they are added to its files, and the returned table takes its place.
     """
     spark, name = rows.sparkSession, f"stratavec_scratch_{uuid.uuid4().hex}"
     folder = SharedPath(spark, new_folder(spark, "scratch")) if onto is None else _written[onto]
-    buckets = bucket_count(spark) if onto is None else _buckets[onto]
     columns = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
     layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
     # Only the catalog can tell Spark of buckets. A DataFrame remembers them, so the entry can go at once.
@@ -83,7 +76,6 @@ def materialize_by(rows: DataFrame, key: str, onto: DataFrame | None = None) ->
     folder.delete_on_exit()
     if onto is not None:
         del _written[onto]
-    _buckets[stored] = buckets
     return _register(stored, folder)
 
 
