@@ -1,14 +1,14 @@
 """Classes of near-duplicate texts, found by banding DartMinHash signatures and checking the candidates exactly.
 
 Equal texts collapse first. The texts of a band bucket are then compared with its most central one only, which
-settles most buckets, however large. For the buckets that still hold several classes, exact bounds on the
-similarity decide which further pairs need a look. No pair that shares a bucket is given up on.
+settles most buckets, however large. Buckets that are still crowded with different classes give way to those of longer
+bands. In the buckets that remain, exact bounds on the similarity decide which further pairs need a look.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,58 +16,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import from_matrix
-from stratavec.llm.darts import WeightedSets, dart_signatures, shingle_sets, weighted_jaccard
+from stratavec.llm.darts import dart_signatures, weighted_jaccard
+from stratavec.llm.long_bands import open_seats, pair_count, thin_crowds
 from stratavec.llm.records import digest, nested, text_or_empty, unnested, use_small_batches
-from stratavec.llm.words import portions, to_bytes
+from stratavec.llm.text_similarity import ROUNDING, TextSimilarity
+from stratavec.llm.words import portions
 from stratavec.operators.components import connected_components
+from stratavec.operators.graph import vertex_set
 from stratavec.operators.joins import lookup, with_ends, with_group_totals
 from stratavec.operators.ranking import top_per_group
 from stratavec.operators.sizing import fits_broadcast, table_bytes
-from stratavec.options import DEFAULT_SEED, require_sizes
 from stratavec.workspace import materialize, row_count, scratch_scope
 
 # How many times more pivots each round takes from a bucket than the round before.
-PIVOT_GROWTH = 1000
+PIVOT_GROWTH = 64
 # The size of the bitmap that bounds how many shingles two texts do not share, in 64-bit words.
 BITMAP_WORDS = 16
 
 _PORTION_BYTES = 64 << 10
-# Sums of square roots are not exact, and a pair right at the threshold is to count.
-_ROUNDING = 1e-9
 _BITMAP = [f"bits_{word}" for word in range(BITMAP_WORDS)]
 
 
-@dataclass(frozen=True)
-class TextSimilarity:
-    """When two texts are near duplicates, and how they are looked for.
-
-    Their weighted Jaccard similarity over runs of `shingle_words` lower-case words is at least `threshold`. A run
-    that occurs n times weighs n ** `repeat_power`: 0 compares plain sets, 1 compares counts, and the default keeps
-    an oft-repeated line from outweighing the rest. A pair with similarity s shares none of the `bands` buckets
-    with the chance (1 - s ** band_rows) ** bands, which by default is 6 in 100,000 at the threshold.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    repeat_power: float = 0.5
-    bands: int = 32
-    band_rows: int = 6
-    seed: int = DEFAULT_SEED
-
-    def __post_init__(self) -> None:
-        require_sizes(shingle_words=self.shingle_words, bands=self.bands, band_rows=self.band_rows)
-        if not (0 < self.threshold <= 1 and 0 <= self.repeat_power <= 1):
-            raise ValueError("threshold must be in (0, 1] and repeat_power in [0, 1]")
-
-    @property
-    def overlap_share(self) -> float:
-        """The share of their summed weights that the overlap of two near duplicates reaches."""
-        return self.threshold / (1 + self.threshold) - _ROUNDING
-
-    def shingles(self, texts: pa.Array) -> WeightedSets:
-        return shingle_sets(to_bytes(texts), self.shingle_words, self.repeat_power)
-
-
 def near_duplicate_classes(documents: DataFrame, rule: TextSimilarity = TextSimilarity()) -> DataFrame:
     """(doc_id, class_id, kept) for every (doc_id, text) row. Other columns are ignored.
 
@@ -140,42 +109,66 @@ def _fetch_suspects(texts: DataFrame, originals: DataFrame, members: DataFrame)
 
 
 def _connect(members: DataFrame, suspects: DataFrame, rule: TextSimilarity) -> DataFrame:
-    """(vertex, component): what checking all pairs in each bucket of `members` would connect.
+    """(vertex, component): the classes that the near duplicates in the buckets of `members` form.
 
-    Each round compares a bucket's pivots with its members of other classes, and then takes the pivots out. `shared`
-    bounds a text's overlap with any such member, and a text needs enough of it to be the lighter one of a pair.
+    Each round compares a bucket's pivots with its members of other classes, and then takes the pivots out. The first
+    pivot is the centre. Later ones are drawn by lot from the bucket's pool, so no bucket has to be sorted.
     """
-    vertices, links = suspects.select("vertex").distinct(), None
-    alone = suspects.drop("text").selectExpr("*", "mass AS shared", "vertex AS component", "1 AS component_size")
-    seats, limit = materialize(members.join(alone, "vertex")), 1
-    while True:
-        eligible = seats.where(F.col("shared") >= 2 * rule.overlap_share * F.col("mass"))
-        order = ["component_size", F.desc("pull"), "vertex"]
-        pivots = materialize(top_per_group(eligible, ["bucket"], order, limit, "turn"))
-        found = materialize(_verify(_candidates(seats, pivots, rule), suspects, rule))
-        if links is None or row_count(found):
-            links = found if links is None else links.union(found)
-            classes = materialize(connected_components(vertices, links))
-        if pivots.where(F.col("turn") == limit).isEmpty():
-            return classes
-
-        waiting = seats.select("bucket", "vertex", "mass", "pull").join(pivots, ["bucket", "vertex"], "anti")
+    vertices = suspects.select("vertex").distinct()
+    alone = suspects.drop("text").selectExpr("*", "mass AS shared", "vertex AS component", "false AS drawn")
+    seats = materialize(members.join(alone, "vertex"))
+    centres = materialize(top_per_group(seats, ["bucket"], [F.desc("pull"), "vertex"], 1, "turn"))
+    links = materialize(_verify(_candidates(seats, centres, rule), suspects, rule))
+    classes = materialize(connected_components(vertices, links))
+    waiting = members.join(centres, ["bucket", "vertex"], "anti")
+    for turn in count(1):
         mixed = F.expr("min(component) < max(component) AS mixed")
         waiting = materialize(with_group_totals(waiting.join(classes, "vertex"), ["bucket"], mixed).where("mixed"))
-        outlines = _outline(suspects.join(waiting.select("vertex", "component").distinct(), "vertex"), rule)
-        hopeful = F.col("shared") >= (rule.threshold - _ROUNDING) * F.col("mass")
-        seats, limit = materialize(waiting.join(outlines, "vertex").where(hopeful)), limit * PIVOT_GROWTH
+        if not row_count(waiting):
+            break
+        unsettled = suspects.join(waiting.select("vertex", "component").distinct(), "vertex")
+        outlines = materialize(_outline(unsettled, rule))
+        roles = outlines.select("vertex", "component", "eligible")
+        seats = open_seats(waiting.select("bucket", "vertex").join(roles, "vertex"))
+        if turn == 1:
+            seats = thin_crowds(seats, suspects.join(roles, "vertex"), rule)
+
+        last = pair_count(seats) <= PIVOT_GROWTH**turn * row_count(seats)
+        lot = "true" if last else f"pmod(xxhash64(vertex, {turn}), pool) < {PIVOT_GROWTH**turn}"
+        seats = seats.selectExpr("bucket", "vertex", f"pooled AND {lot} AS drawn")
+        outlined = seats.join(outlines.drop("eligible"), "vertex")
+        found = materialize(_verify(_candidates(outlined, outlined.where("drawn"), rule), suspects, rule))
+        if row_count(found):
+            classes = materialize(_merge_classes(classes, found))
+        if last:
+            break
+        waiting = seats.where("NOT drawn").drop("drawn")
+    return classes
+
+
+def _merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """(vertex, component) once further `links` are added. Only the classes that they tie are connected anew."""
+    ends = with_ends(links, classes.select("vertex", "component"), "inner")
+    ties = materialize(ends.selectExpr("src_component AS src", "dst_component AS dst").distinct())
+    merged = connected_components(vertex_set(ties), ties).selectExpr("vertex AS component", "component AS merged")
+    renamed = lookup(classes, materialize(merged), ["component"])
+    return renamed.selectExpr("vertex", "nvl(merged, component) AS component")
+
+
+def _meetings(seats: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Each seat with every `pivot` of another class in its bucket. Two `drawn` seats meet only once."""
+    theirs = pivots.select("bucket", F.struct(*seats.drop("bucket").columns).alias("pivot"))
+    pairs = lookup(seats, theirs, ["bucket"], "inner")
+    return pairs.where("component != pivot.component AND (NOT drawn OR vertex > pivot.vertex)")
 
 
 def _candidates(seats: DataFrame, pivots: DataFrame, rule: TextSimilarity) -> DataFrame:
     """The distinct (src, dst) of a pivot and a member of its bucket whose overlap can be large enough."""
-    theirs = pivots.select("bucket", F.struct(*seats.drop("bucket").columns).alias("pivot"))
     masses = F.col("mass") + F.col("pivot.mass")
     unshared = sum(F.expr(f"bit_count({word} ^ pivot.{word})") for word in _BITMAP if word in seats.columns)
     overlap = F.least("shared", "pivot.shared", (masses - unshared) / 2)
-    pairs = lookup(seats, theirs, ["bucket"], "inner").where("component != pivot.component")
     ends = "least(vertex, pivot.vertex) AS src", "greatest(vertex, pivot.vertex) AS dst"
-    return pairs.where(overlap >= rule.overlap_share * masses).selectExpr(*ends).distinct()
+    return _meetings(seats, pivots).where(overlap >= rule.overlap_share * masses).selectExpr(*ends).distinct()
 
 
 def _verify(pairs: DataFrame, suspects: DataFrame, rule: TextSimilarity) -> DataFrame:
@@ -185,13 +178,14 @@ def _verify(pairs: DataFrame, suspects: DataFrame, rule: TextSimilarity) -> Data
         return pa.array(np.concatenate([weighted_jaccard(*map(rule.shingles, part)) for part in parts]))
 
     both = with_ends(pairs, suspects.select("vertex", "text"), "inner")
-    return both.where(similarity("src_text", "dst_text") >= rule.threshold - _ROUNDING).select("src", "dst")
+    return both.where(similarity("src_text", "dst_text") >= rule.threshold - ROUNDING).select("src", "dst")
 
 
 def _outline(texts: DataFrame, rule: TextSimilarity) -> DataFrame:
     """Per vertex, the `shared` weight of the shingles that other classes have too, and a bitmap of all its shingles.
 
-    Texts that merely have a passage in common share too little, and so leave their bucket without being paired.
+    Texts that merely have a passage in common share too little, and get no row. A text that shares enough to be the
+    lighter one of a pair is `eligible`.
     Each shingle flips one bit, so every bit in which two bitmaps differ proves a shingle that only one text has.
     """
 
@@ -207,4 +201,6 @@ def _outline(texts: DataFrame, rule: TextSimilarity) -> DataFrame:
     marked = with_group_totals(shingles, ["shingle"], F.expr("min(component) < max(component) AS mixed"))
     flip = f"IF(shingle DIV 64 % {BITMAP_WORDS} = {{}}, shiftleft(1L, int(shingle % 64)), 0L)"
     bitmap = (F.expr(f"bit_xor({flip.format(word)}) AS {name}") for word, name in enumerate(_BITMAP))
-    return marked.groupBy("vertex").agg(F.expr("sum(IF(mixed, weight, 0)) AS shared"), *bitmap)
+    outlines = marked.groupBy("vertex").agg(F.expr("sum(IF(mixed, weight, 0)) AS shared"), *bitmap)
+    outlines, share = outlines.join(texts.select("vertex", "component", "mass"), "vertex"), F.expr("shared / mass")
+    return outlines.where(share >= rule.threshold - ROUNDING).withColumn("eligible", share >= 2 * rule.overlap_share)
