@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratavec.functions.arrays import to_numpy
+from stratavec.llm.late_characters import hide_late_characters
 from stratavec.llm.pair_merges import Memo, TreeEncoder
 from stratavec.llm.records import broadcast_with_code, nested, text_or_empty, unnested, use_small_batches
 from stratavec.llm.words import expand, to_bytes
@@ -34,7 +35,7 @@ DECODING_FAN_IN = 64
 class Vocabulary:
     """Each token's rank, which is also its id, and the `pattern` whose matches are encoded one by one.
 
-    The pattern's classes of letters and numbers follow the Unicode version of the installed `regex` package.
+    The pattern's classes of letters and numbers are those of Unicode 16, as in tiktoken.
     """
 
     ranks: dict[bytes, int]
@@ -112,11 +113,12 @@ class _TextEncoder:
         return b"".join([b"".join(map(self._pieces.__getitem__, pieces)) for pieces in batches])
 
     def _split(self, text: str) -> Iterator[Iterable[str]]:
-        if len(text) <= PIECES_AT_ONCE:
+        shown = hide_late_characters(text)
+        if len(text) <= PIECES_AT_ONCE and shown == text:
             yield self._pattern.findall(text)
             return
-        matches = self._pattern.finditer(text)
-        while pieces := [match[0] for match in islice(matches, PIECES_AT_ONCE)]:
+        matches = self._pattern.finditer(shown)
+        while pieces := [text[slice(*match.span())] for match in islice(matches, PIECES_AT_ONCE)]:
             yield pieces
 
     def _encode_piece(self, piece: str) -> bytes:

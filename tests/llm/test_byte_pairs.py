@@ -4,12 +4,14 @@ import random
 from itertools import product
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stratavec.llm import byte_pairs, jobs, pair_merges
 from stratavec.llm.byte_pairs import Vocabulary, decode_ids, encode_texts
+from stratavec.llm.late_characters import LATE_CHARACTERS, hide_late_characters
 from stratavec.llm.pair_merges import TreeEncoder
 from tests.llm.support import prose, records, stored, table
 from tests.support import keyed, physical_plan
@@ -98,3 +100,18 @@ def test_the_sample_corpus_equals_tiktoken(spark, data_dir):
     result = jobs.document_tokens(spark, data_dir)
     assert keyed(result) == {row["doc_id"]: summary(row["text"] or "") for row in stored(data_dir, "documents")}
     assert "Exchange" not in physical_plan(result) and physical_plan(result).count("encode(") == 1
+
+
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_tiktoken_classes_it(kind):
+    points = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    peer = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    assert set(regex.findall(kind, hide_late_characters(points))) == set(bytes(peer.encode_ordinary(points)).decode())
+
+
+def test_letters_newer_than_tiktoken_are_split_as_it_splits_them(spark):
+    vocabulary, peer = vocabulary_and_peer("byte_bpe_50k.tiktoken")
+    late = [chr(int(point, 16)) for span in LATE_CHARACTERS for point in span.split("-")]
+    texts = dict(enumerate(f"the{letter}'s 1{letter}2 {letter}'ll" for letter in late))
+    found = records(encode_texts(table(spark, texts.items()), vocabulary))
+    assert {row["doc_id"]: row["ids"] for row in found} == {doc_id: peer(text) for doc_id, text in texts.items()}
