@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratavec.llm.postorder_log import EMPTY_PROOF, Shape, attach_proofs, write_log
+from stratavec.llm.postorder_log import EMPTY_PROOF, Shape, attach_proofs, extend_log, write_log
 from stratavec.operators.joins import lookup
 from stratavec.operators.ranking import number_rows
 from stratavec.workspace import materialize, row_count, scratch_scope
@@ -86,6 +86,52 @@ class Manifest:
         checked = proved.select("doc_id", "leaf", "subroot", root, "proof", folded.alias("folded_root"))
         return checked.withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
+    def append(self, records: DataFrame) -> Manifest:
+        """The manifest once `records` follow the rows of their sources. No earlier text is needed.
+
+        Earlier leaves keep their index, and full subtrees their digests and positions. If the new ids lie above the
+        earlier ones of their source, the result equals `build_manifest` on all rows; otherwise it verifies the same
+        rows under another root. Odd rows are treated as there, and an empty table changes nothing. The result reads
+        this manifest's tables, so `save` and reopen it between appends to keep its plan short.
+        """
+        known = self.sources.selectExpr("struct(source) AS group", "tree AS earlier", "size AS kept")
+        with scratch_scope() as keep:
+            numbered, sizes = _number_leaves(records, self.fields)
+            both = known.join(sizes, "group", "full").fillna(0, ["kept", "size"])
+            trees = keep(number_rows(both.withColumn("size", F.expr("kept + size")), ["group.source"], "tree"))
+            placed = lookup(numbered, trees, ["group"], "inner")
+            added = keep(placed.selectExpr("doc_id", "tree", "size", "kept + number - first AS index", "digest"))
+
+        def renumbered(rows: DataFrame) -> DataFrame:
+            moved = rows.drop("size").withColumnRenamed("tree", "earlier")
+            return lookup(moved, trees.select("earlier", "tree", "size"), ["earlier"], "inner").select(*rows.columns)
+
+        sources = trees.select("group.source", "tree", "size")
+        shape, top_shape = _shapes(sources, self.arity)
+        log = extend_log(renumbered(self.log), added, trees.select("tree", "kept", "size"), shape)
+        log = log.union(write_log(_top_leaves(log, sources), top_shape))
+        return Manifest(renumbered(self.leaves).union(added), sources, log, self.fields, self.arity)
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """(source, doc_id, change) of each id whose rows were "added", "removed" or "changed" within a source.
+
+        Only the leaves of sources whose subroots differ are compared. A row that moved to another source is removed
+        from one and added to the other, and one that is now repeated more or less often has changed.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError("manifests of different fields cannot be compared")
+        ours = self._leaves_unlike(earlier).withColumn("current", F.lit(True))
+        both = ours.union(earlier._leaves_unlike(self).withColumn("current", F.lit(False)))
+        copies = F.expr("count_if(current) AS now"), F.expr("count_if(NOT current) AS before")
+        change = F.expr("CASE WHEN sum(before) = 0 THEN 'added' WHEN sum(now) = 0 THEN 'removed' ELSE 'changed' END")
+        ids = both.groupBy("source", "doc_id", "digest").agg(*copies).groupBy("source", "doc_id")
+        return ids.agg(change.alias("change"), F.expr("any(now != before) AS differs")).where("differs").drop("differs")
+
+    def _leaves_unlike(self, other: Manifest) -> DataFrame:
+        unlike = self.subroots().subtract(other.subroots()).selectExpr("source AS unlike")
+        trees = materialize(self.sources.join(unlike, F.expr("source <=> unlike"), "semi").drop("size"))
+        return lookup(self.leaves, trees, ["tree"], "inner").select("source", "doc_id", "digest")
+
     def save(self, folder: str) -> None:
         """Write the manifest to a new `folder`. Its settings go last, so an unfinished copy cannot be opened."""
         for name in _TABLES:
@@ -110,13 +156,8 @@ def build_manifest(records: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS,
     """
     if not 2 <= arity <= MAX_ARITY:
         raise ValueError(f"arity must be between 2 and {MAX_ARITY}, got {arity!r}")
-    # Unlike the source itself, a struct around it can be joined on when it is null.
-    group = F.struct(F.col("source").cast("string").alias("source")).alias("group")
     with scratch_scope() as keep:
-        hashed = records.select(group, "doc_id", leaf_digest(fields).alias("digest"))
-        hashed = materialize(hashed.withColumn("copy", F.monotonically_increasing_id()))
-        numbered = number_rows(hashed, ["group.source", "doc_id", "digest", "copy"], "number")
-        sizes = materialize(numbered.groupBy("group").agg(F.min("number").alias("first"), F.count("*").alias("size")))
+        numbered, sizes = _number_leaves(records, fields)
         trees = number_rows(sizes, ["group.source"], "tree")
         placed = lookup(numbered, trees, ["group"], "inner")
         leaves = keep(placed.selectExpr("doc_id", "tree", "size", "number - first AS index", "digest"))
@@ -127,6 +168,17 @@ def build_manifest(records: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS,
     return Manifest(leaves, sources, log.union(write_log(_top_leaves(log, sources), top_shape)), fields, arity)
 
 
+def _number_leaves(records: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored (group, doc_id, digest, number) of all leaves in order, and each source's (group, first, size)."""
+    # Unlike the source itself, a struct around it can be joined on when it is null.
+    group = F.struct(F.col("source").cast("string").alias("source")).alias("group")
+    hashed = records.select(group, "doc_id", leaf_digest(fields).alias("digest"))
+    hashed = materialize(hashed.withColumn("copy", F.monotonically_increasing_id()))
+    numbered = number_rows(hashed, ["group.source", "doc_id", "digest", "copy"], "number")
+    sizes = numbered.groupBy("group").agg(F.min("number").alias("first"), F.count("*").alias("size"))
+    return numbered, materialize(sizes)
+
+
 def _id_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("key")
 

@@ -55,11 +55,16 @@ class Shape(NamedTuple):
         return f"{' + '.join(full_subtrees)} + {level}"
 
 
-def write_log(leaves: DataFrame, shape: Shape) -> DataFrame:
-    """The stored `Node` rows of all trees, from their (tree, size, index, digest) leaves."""
+def write_log(leaves: DataFrame, shape: Shape, resumed: DataFrame | None = None) -> DataFrame:
+    """The stored `Node` rows of all trees, from their (tree, size, index, digest) leaves.
+
+    Where the leaves start within a block, the `resumed` nodes must fill that block from its start, at every tier.
+    """
     position = f"{shape.position('index', '0')} AS position"
     nodes, tiers = leaves.selectExpr("tree", position, "0L AS level", "index", "size AS width", "digest"), []
     for level in range(0, shape.height, BUILDER_LEVELS):
+        if resumed is not None:
+            nodes = nodes.union(resumed.where(f"level = {level}"))
         blocks = nodes.withColumn("block", F.expr(f"index DIV {shape.arity**BUILDER_LEVELS}"))
         ordered = spread(blocks, "tree", "block").sortWithinPartitions("tree", "index").select(*Node._fields)
         written = ordered.mapInArrow(lambda batches: _build(batches, shape.arity), _NODE_SCHEMA)
@@ -68,6 +73,21 @@ def write_log(leaves: DataFrame, shape: Shape) -> DataFrame:
     return reduce(DataFrame.union, tiers)
 
 
+def extend_log(log: DataFrame, leaves: DataFrame, trees: DataFrame, shape: Shape) -> DataFrame:
+    """The `Node` rows once `leaves` follow the `kept` ones in (tree, kept, size) `trees`, given their earlier `log`.
+
+    Whatever lies before the first new leaf is a full subtree and stays as it is. The ragged right edge behind it gives
+    way, and only the builder of each tier's last block has to see earlier nodes again.
+    """
+    span = f"array({', '.join(f'{shape.arity**level}L' for level in range(shape.height + 1))})[int(level)]"
+    settled, block = f"position < {shape.position('kept', '0')}", shape.arity**BUILDER_LEVELS
+    earlier = lookup(log, trees, ["tree"], "inner").where(f"size = kept OR {settled}")
+    earlier = earlier.withColumn("width", F.expr(f"(size - 1) DIV {span} + 1"))
+    resumed = earlier.where(f"size > kept AND index DIV {block} = kept DIV {span} DIV {block}").select(*Node._fields)
+    written = lookup(write_log(leaves, shape, resumed), trees, ["tree"], "inner").where(f"NOT {settled}")
+    return earlier.unionByName(written).select(*Node._fields)
+
+
 def _build(batches: Iterator[pa.RecordBatch], arity: int) -> Iterator[pa.RecordBatch]:
     """Append each node, then the parents that it completes. An aligned block leaves no run open for the next."""
     open_runs: list[list[str]] = [[] for _ in range(BUILDER_LEVELS)]
