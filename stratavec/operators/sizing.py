@@ -10,6 +10,8 @@ from stratavec.workspace import materialize
 # A loop joins the same table many times, which repays a larger broadcast than Spark allows one join.
 LOOP_BROADCAST_FACTOR = 24
 MAX_BROADCAST_BYTES = 256 << 20
+# The driver holds the side of a join several times over while it builds it: as rows, as a hash table and serialized.
+MAX_JOIN_BROADCAST_BYTES = 32 << 20
 # The most of a table that one task is asked to hold in memory.
 MAX_TASK_TABLE_BYTES = 64 << 20
 
@@ -51,7 +53,7 @@ def table_bytes(rows: int, columns: int) -> int:
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether a loop may broadcast a table of `size` bytes. Never so in a session that forbids broadcasts."""
-    return size <= min(LOOP_BROADCAST_FACTOR * _broadcast_threshold(spark), MAX_BROADCAST_BYTES)
+    return size <= min(LOOP_BROADCAST_FACTOR * _broadcast_threshold(spark), MAX_JOIN_BROADCAST_BYTES)
 
 
 def fits_hash_join(spark: SparkSession, size: int) -> bool:
