@@ -2,11 +2,14 @@
 
 import numpy as np
 
-from stratavec.operators import triangles
+from stratavec.operators import range_search, triangles
 from stratavec.operators.walk_graph import WalkGraph, index_walkable
+from stratavec.workspace import materialize
 from tests.support import (
     frame,
+    keyed,
     session_settings,
+    work_of,
 )
 
 WALKABLE = "region_id bigint, src bigint, dst bigint"
@@ -35,3 +38,15 @@ def test_an_index_of_millions_of_edges_is_not_built_on_the_driver(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert WalkGraph(index.spans, index.edges, 100_000 * index.size).broadcast
         assert not WalkGraph(index.spans, index.edges, 4_800_000 * index.size).broadcast
+
+
+def test_a_seeker_travels_once_per_block_however_many_ranges_it_searches(spark, monkeypatch):
+    monkeypatch.setattr(range_search, "BLOCK_CANDIDATES", 102)
+    units, rows = random_units(spark, range(200), 256)
+    seekers = rows.selectExpr("*", "transform(sequence(0L, 195, 5), i -> struct(i AS start, i + 4 AS stop)) AS ranges")
+    found = range_search.best_in_ranges(seekers, materialize(rows.selectExpr("vertex AS place", "*")), 3)
+    assert keyed(found.select("vertex", "found.neighbor")) == {
+        vertex: sorted((v for v in units if v % 5 < 4 and v != vertex), key=lambda v: -(own @ units[v]))[:3]
+        for vertex, own in units.items()
+    }
+    assert work_of(found.drop("unit")).bytes_shuffled < 200 * 40 * 256 * 8 / 5
