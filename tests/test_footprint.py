@@ -1,5 +1,7 @@
 """What large jobs shuffle, keep on disk and hold in memory, measured on small graphs that take the same plans."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -65,3 +67,15 @@ def test_a_vector_travels_once_per_task_however_many_pairs_name_it(spark, as_if_
         assert near == pytest.approx(units[src] @ units[dst])
         assert far == (pytest.approx(units[src] @ units[decoy]) if decoy in units else None)
     assert work_of(scored).bytes_shuffled < len(trials) * 128 * 8 / 4
+
+
+def test_storing_a_table_leaves_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, settings = shuffle_files(), spark.conf.getAll
+    stored = materialize(spark.range(1000).repartition(3, "id"))
+    assert shuffle_files() <= before and spark.conf.getAll == settings
+    assert stored.count() == 1000
