@@ -5,9 +5,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from stratavec.operators import range_search, triangles
+from stratavec.operators import range_search, triangles, walk_blocks
 from stratavec.operators.shared_vectors import pair_cosines
 from stratavec.operators.walk_graph import WalkGraph, index_walkable
+from stratavec.operators.walks import random_walks
+from stratavec.options import Options
 from stratavec.workspace import materialize
 from tests.support import (
     frame,
@@ -79,3 +81,15 @@ def test_storing_a_table_leaves_no_shuffle_files(spark):
     stored = materialize(spark.range(1000).repartition(3, "id"))
     assert shuffle_files() <= before and spark.conf.getAll == settings
     assert stored.count() == 1000
+
+
+@pytest.mark.parametrize("p, q, block_bytes", [(1, 1, 10_000), (0.5, 3, 200_000)])
+def test_regions_beyond_a_block_are_walked_by_joins_beside_the_others(spark, request, monkeypatch, p, q, block_bytes):
+    walkable, options = frame(spark, dense_regions([9, 40, 5, 12]), WALKABLE), Options(walk_length=5, p=p, q=q)
+    expected = keyed(random_walks(index_walkable(walkable, options.biased), None, options, keep_short=False), 2)
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(walk_blocks, "BLOCK_BYTES", block_bytes)
+    index = index_walkable(walkable, options.biased)
+    plan = walk_blocks.BlockPlan.of(index)
+    assert plan.tasks and not plan.complete
+    assert keyed(random_walks(index, None, options, keep_short=False), 2) == expected
