@@ -1,10 +1,12 @@
 """What large jobs shuffle, keep on disk and hold in memory, measured on small graphs that take the same plans."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from stratavec.functions import skipgram
 from stratavec.operators import range_search, triangles, walk_blocks
 from stratavec.operators.shared_vectors import pair_cosines
 from stratavec.operators.walk_graph import WalkGraph, index_walkable
@@ -93,3 +95,14 @@ def test_regions_beyond_a_block_are_walked_by_joins_beside_the_others(spark, req
     plan = walk_blocks.BlockPlan.of(index)
     assert plan.tasks and not plan.complete
     assert keyed(random_walks(index, None, options, keep_short=False), 2) == expected
+
+
+def test_a_shard_is_trained_without_a_second_copy_of_its_vectors():
+    chance, vectors = np.random.default_rng(0), skipgram.initial_vectors(np.arange(200_000), 128, salt=1)
+    paths, unvisited = chance.integers(199_999, size=(100, 20)), vectors[-1].copy()
+    paths[::2, 15:] = skipgram.PADDING
+    tracemalloc.start()
+    trained = skipgram.descend(vectors, paths, np.zeros(100, int), (0.8, 0.08), Options(), chance)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < vectors.nbytes / 4 and (trained[-1] == unvisited).all()
