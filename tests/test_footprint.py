@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from stratavec.functions import skipgram
-from stratavec.operators import range_search, triangles, walk_blocks
+from stratavec.operators import range_search, training, triangles, walk_blocks
 from stratavec.operators.shared_vectors import pair_cosines
 from stratavec.operators.walk_graph import WalkGraph, index_walkable
 from stratavec.operators.walks import random_walks
@@ -97,6 +97,23 @@ def test_regions_beyond_a_block_are_walked_by_joins_beside_the_others(spark, req
     assert keyed(random_walks(index, None, options, keep_short=False), 2) == expected
 
 
+def test_a_wave_in_passes_shuffles_less_at_once_and_learns_the_same(spark, monkeypatch):
+    monkeypatch.setattr(training, "SHARD_COMPONENTS", 64 * 100)
+    paths = np.random.default_rng(0).integers(60, size=(250, 20)).tolist()
+    walks = frame(spark, [(0, path) for path in paths], "region_id bigint, path array<bigint>")
+    train_shards, sizes = training._train_shards, []
+
+    def watched(pieces, *rest):
+        sizes.append(pieces.count())
+        return train_shards(pieces, *rest)
+
+    monkeypatch.setattr(training, "_train_shards", watched)
+    in_passes = keyed(training.fit_partition_vectors(walks, 8), 2)
+    assert sum(sizes) == 250 and max(sizes) < 70
+    monkeypatch.setattr(training, "MAX_PASSES", 1)
+    assert keyed(training.fit_partition_vectors(walks, 8), 2) == in_passes
+
+
 def test_a_shard_is_trained_without_a_second_copy_of_its_vectors():
     chance, vectors = np.random.default_rng(0), skipgram.initial_vectors(np.arange(200_000), 128, salt=1)
     paths, unvisited = chance.integers(199_999, size=(100, 20)), vectors[-1].copy()
