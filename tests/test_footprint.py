@@ -12,11 +12,14 @@ from stratavec.operators.shared_vectors import pair_cosines
 from stratavec.operators.walk_graph import WalkGraph, index_walkable
 from stratavec.operators.walks import random_walks
 from stratavec.options import Options
+from stratavec.streaming import successors
 from stratavec.workspace import materialize
 from tests.support import (
+    edge_frame,
     frame,
     keyed,
     session_settings,
+    watch_work,
     work_of,
 )
 
@@ -114,6 +117,21 @@ def test_a_wave_in_passes_shuffles_less_at_once_and_learns_the_same(spark, monke
     assert keyed(training.fit_partition_vectors(walks, 8), 2) == in_passes
 
 
+def test_many_walkers_do_not_scan_the_stored_graph_at_every_step(spark, tmp_path, as_if_large, monkeypatch):
+    index, edges = successors.SuccessorIndex(spark, str(tmp_path)), [row[1:] for row in dense_regions([20])]
+    for version in (0, 1):
+        index.append(edge_frame(spark, edges[version::2]), version)
+    heads = spark.range(300).selectExpr(
+        "id % 21 AS start_vertex", "int(id) AS rep", "7L AS region_id", "array_repeat(id % 21, int(id % 4) + 1) AS path"
+    )
+    with monkeypatch.context() as patch:
+        reads = watch_work(patch, index.slots, "read")
+        walks = keyed(index.continue_walks(heads, Options(walk_length=4)), 2)
+    assert len(reads) == 2
+    monkeypatch.setattr(successors, "EDGES_PER_WALKER", 0)
+    assert keyed(index.continue_walks(heads, Options(walk_length=4)), 2) == walks
+
+
 def test_a_shard_is_trained_without_a_second_copy_of_its_vectors():
     chance, vectors = np.random.default_rng(0), skipgram.initial_vectors(np.arange(200_000), 128, salt=1)
     paths, unvisited = chance.integers(199_999, size=(100, 20)), vectors[-1].copy()
