@@ -150,6 +150,12 @@ def test_further_settings_leave_no_more_scratch(spark):
     assert left[0] == left[1]
 
 
+def test_longer_walks_in_small_regions_shuffle_no_more_rows(spark, as_if_large):
+    index = index_walkable(frame(spark, dense_regions([10] * 6), WALKABLE))
+    short, long = (work_of(random_walks(index, options=Options(walk_length=length))) for length in (3, 5))
+    assert short.rows_shuffled == long.rows_shuffled
+
+
 def test_a_shard_is_trained_without_a_second_copy_of_its_vectors():
     chance, vectors = np.random.default_rng(0), skipgram.initial_vectors(np.arange(200_000), 128, salt=1)
     paths, unvisited = chance.integers(199_999, size=(100, 20)), vectors[-1].copy()
