@@ -2,14 +2,77 @@
 
 from __future__ import annotations
 
-from itertools import permutations
+from collections.abc import Iterator
+from itertools import pairwise, permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratavec.functions.arrays import run_starts, to_numpy
+from stratavec.operators.graph import links
 from stratavec.operators.joins import level_keys, lookup, with_ends
-from stratavec.operators.sizing import reusable, task_count
-from stratavec.workspace import materialize
+from stratavec.operators.sizing import reusable, spread, task_count
+from stratavec.operators.tiles import whole_groups
+from stratavec.workspace import materialize, row_count
+
+# The triangles of a region with up to this many edges are found in one task.
+REGION_EDGES = 1_500_000
+
+
+def closed_region_steps(walkable: DataFrame, tag: str = "1L") -> DataFrame:
+    """The `closed_steps` of stored, distinct walkable edges, each tagged with the expression `tag`.
+
+    A triangle lies inside a region, so the edges of a small region are shuffled only once, to one task. Larger regions
+    take the joins of `closed_steps`, and so does one that is the whole graph.
+    """
+    scope = level_keys(walkable)
+    keys = [*scope, "region_id"]
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, keys):
+            levels = run_starts(to_numpy(rows["depth"])) if scope else [0]
+            for start, end in pairwise([*levels, len(rows)]):
+                *depth, src, dst, tags = (to_numpy(rows[name][start:end]) for name in (*scope, "src", "dst", "tag"))
+                for one, two in _closed_edge_pairs(src, dst):
+                    steps = [*(column[one] for column in depth), src[one], dst[one], dst[two], tags[one], tags[two]]
+                    yield pa.record_batch(steps, schema.names)
+
+    bound = min(REGION_EDGES, row_count(walkable) - 1)
+    large = materialize(walkable.groupBy(*keys).count().where(f"count > {bound}").select(*keys))
+    small = walkable.join(F.broadcast(large), keys, "anti").selectExpr(*keys, "src", "dst", f"{tag} AS tag")
+    schema = small.selectExpr(*scope, "src AS prev", "dst AS cur", "dst AS nxt", "tag tag_in", "tag tag_out").schema
+    found = spread(small, *keys).sortWithinPartitions(*keys).mapInArrow(close, schema)
+    if not row_count(large):
+        return found
+    return found.unionByName(closed_steps(links(walkable.join(F.broadcast(large), keys, "semi"), tag)))
+
+
+def _closed_edge_pairs(src: np.ndarray, dst: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of the first and the second edge of each closed step, some of the steps at a time.
+
+    As in `closed_steps`, each link is filed under its end of lower degree, and meets the later links of that list.
+    """
+    _, ends, degrees = np.unique(np.concatenate([src, dst]), return_inverse=True, return_counts=True)
+    size, (src, dst) = len(degrees), degrees.argsort().argsort()[ends].reshape(2, -1)
+    edges, positions = np.unique(src * size + dst, return_index=True)
+    joined = np.unique((np.minimum(src, dst) * size + np.maximum(src, dst))[src != dst])
+    low, high = np.divmod(joined, size)
+
+    def find(known: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(known, one * size + other).clip(max=len(known) - 1)
+        return np.where(known[places] == one * size + other, places, -1)
+
+    rows = np.arange(len(joined))
+    later = np.searchsorted(low, low, "right") - rows - 1
+    for gap in range(1, later.max(initial=0) + 1):
+        rows = rows[later[rows] >= gap]
+        closed = rows[find(joined, high[rows], high[rows + gap]) >= 0]
+        for prev, cur, nxt in permutations([low[closed], high[closed], high[closed + gap]]):
+            one, two = find(edges, prev, cur), find(edges, cur, nxt)
+            if (both := (one >= 0) & (two >= 0)).any():
+                yield positions[one[both]], positions[two[both]]
 
 
 def closed_steps(pairs: DataFrame) -> DataFrame:

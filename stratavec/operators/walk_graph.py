@@ -25,7 +25,7 @@ from stratavec.operators.graph import links
 from stratavec.operators.joins import level_keys, lookup
 from stratavec.operators.ranking import number_rows
 from stratavec.operators.sizing import fits_broadcast, fits_hash_join, table_bytes, task_count
-from stratavec.operators.triangles import closed_steps
+from stratavec.operators.triangles import closed_region_steps
 from stratavec.options import Options
 from stratavec.workspace import materialize, row_count
 
@@ -133,10 +133,10 @@ def index_walkable(walkable: DataFrame, biased: bool = False, by: str = "dst") -
 
 def add_bias(graph: WalkGraph) -> WalkGraph:
     """Extend a uniform index by the way back and the common successors of every edge."""
-    pairs = materialize(links(graph.edges, tag="edge_no"))
-    opposite = pairs.where("up IS NOT NULL AND down IS NOT NULL")
+    opposite = links(graph.edges, tag="edge_no").where("up IS NOT NULL AND down IS NOT NULL")
     edges = graph.edges.join(opposite.selectExpr("stack(2, up, down, down, up) AS (edge_no, back)"), "edge_no", "left")
-    closed = materialize(closed_steps(pairs).selectExpr("tag_in AS edge_no", "tag_out AS successor"))
+    steps = closed_region_steps(graph.edges, tag="edge_no")
+    closed = materialize(steps.selectExpr("tag_in AS edge_no", "tag_out AS successor"))
     size = row_count(graph.edges) * _BIASED_EDGE_BYTES + row_count(closed) * _SWAP_BYTES
 
     crowded = materialize(closed.groupBy("edge_no").agg(F.expr("count(*) AS many")).where(f"many > {INLINE_SWAPS}"))

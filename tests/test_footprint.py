@@ -8,6 +8,7 @@ import pytest
 
 from stratavec.functions import skipgram
 from stratavec.operators import range_search, training, triangles, walk_blocks
+from stratavec.operators.graph import links
 from stratavec.operators.hierarchy import stored_hierarchy
 from stratavec.operators.levels import Level
 from stratavec.operators.shared_vectors import pair_cosines
@@ -23,6 +24,7 @@ from tests.support import (
     keyed,
     scratch_tables,
     session_settings,
+    tuples,
     vertex_frame,
     watch_work,
     work_of,
@@ -156,6 +158,16 @@ def test_longer_walks_in_small_regions_shuffle_no_more_rows(spark, as_if_large):
     assert short.rows_shuffled == long.rows_shuffled
 
 
+def test_small_regions_find_the_same_triangles_with_one_shuffle(spark, as_if_large, monkeypatch):
+    rows = [(depth, *row) for depth in (1, 2) for row in dense_regions([8 + depth, 3, 25, 12])]
+    walkable, tag = materialize(frame(spark, rows, f"depth bigint, {WALKABLE}")), "1000 * src + dst"
+    expected = sorted(tuples(triangles.closed_steps(links(walkable, tag))))
+    found = triangles.closed_region_steps(walkable, tag)
+    assert sorted(tuples(found)) == expected and work_of(found).rows_shuffled == len(rows)
+    monkeypatch.setattr(triangles, "REGION_EDGES", 200)
+    assert sorted(tuples(triangles.closed_region_steps(walkable, tag))) == expected
+
+
 def test_a_shard_is_trained_without_a_second_copy_of_its_vectors():
     chance, vectors = np.random.default_rng(0), skipgram.initial_vectors(np.arange(200_000), 128, salt=1)
     paths, unvisited = chance.integers(199_999, size=(100, 20)), vectors[-1].copy()
