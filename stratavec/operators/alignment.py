@@ -9,7 +9,7 @@ region do not change.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from stratavec.functions.arrays import from_matrix, run_starts, to_matrix, to_numpy
 from stratavec.functions.draws import double
 from stratavec.functions.vectors import divide, dot, norm, vector_sum
+from stratavec.operators.buckets import PLACE, copy_to_places, deal_to_places, number_lanes
 from stratavec.operators.components import connected_components
 from stratavec.operators.embeddings import sound_vectors, unit_vectors
 from stratavec.operators.graph import edge_ends
-from stratavec.operators.joins import lookup, with_ends, with_group_totals
+from stratavec.operators.joins import hot_keys, lookup, with_ends, with_group_totals
 from stratavec.operators.regions import cut_edges, label_edges
-from stratavec.workspace import discard, materialize, row_count, scratch_scope
+from stratavec.operators.shared_vectors import receive_vectors, share_vectors
+from stratavec.workspace import discard, materialize, materialize_by, row_count, scratch_scope
 
 # The weight with which a region holds on to its present orientation where the evidence says little.
 INERTIA = 0.3
@@ -32,6 +34,10 @@ INERTIA = 0.3
 MIN_GAIN = 0.02
 # Vectors that are multiplied by one copy of their region's rotation.
 ROTATION_BLOCK = 50_000
+# A task hands over its running sums once they come to this many numbers.
+SUM_COMPONENTS = 2**24
+
+_MATRICES_AT_ONCE = 256
 
 
 def align_region_vectors(learned: DataFrame, labels: DataFrame, edges: DataFrame, dim: int) -> DataFrame:
@@ -40,14 +46,14 @@ def align_region_vectors(learned: DataFrame, labels: DataFrame, edges: DataFrame
     The region with the most evidence keeps its orientation. `aligned` is false, and the vector unchanged, in
     regions that no chain of evidence ties to it.
     """
-    learned = materialize(sound_vectors(learned, dim).select("region_id", "vertex", "vector").distinct())
-    members = learned.join(labels, ["region_id", "vertex"])
-    evidence = materialize(_evidence(unit_vectors(learned, dim), labels, edges))
+    learned = _store_with_ids(sound_vectors(learned, dim).select("region_id", "vertex", "vector").distinct())
+    members, units = learned.drop("id").join(labels, ["region_id", "vertex"]), unit_vectors(learned, dim)
+    evidence = materialize(_evidence(units.drop("unit"), labels, edges))
     if not row_count(evidence):
         return members.selectExpr("vertex", "region_id", "false AS aligned", "vector")
     support = evidence.selectExpr("explode(array(one, other)) AS region_id").groupBy("region_id").count()
     root = support.orderBy(F.desc("count"), "region_id").limit(1)
-    return _rotate(members, _rotations(evidence, root, dim), dim)
+    return _rotate(members, _rotations(evidence, units, root, dim), dim)
 
 
 def merge_region_models(models: DataFrame, dim: int) -> DataFrame:
@@ -63,13 +69,14 @@ def merge_region_models(models: DataFrame, dim: int) -> DataFrame:
     """
     largest = F.expr("max_by(region_id, struct(size, region_id))")
     with scratch_scope() as keep:
-        units = materialize(unit_vectors(models.select("region_id", "vertex", "vector"), dim).distinct())
+        units = _store_with_ids(unit_vectors(models.select("region_id", "vertex", "vector"), dim).distinct())
         sizes = materialize(units.groupBy("region_id").agg(F.count("*").alias("size")))
         # Each model is tied to the largest one that has the vertex, so a hub gives a row per model and not per pair.
-        sized = lookup(units.drop("unit"), sizes, ["region_id"], "inner")
+        named = units.drop("unit")
+        sized = lookup(named, sizes, ["region_id"], "inner")
         homes = sized.groupBy("vertex").agg(largest.alias("region_id"), F.count("*").alias("models"))
-        shared = units.join(homes.where("models > 1"), ["region_id", "vertex"], "semi")
-        evidence = materialize(_learned_twice(shared, units))
+        shared = named.join(homes.where("models > 1"), ["region_id", "vertex"], "semi")
+        evidence = materialize(_learned_twice(shared, named))
 
         ties = evidence.selectExpr("one AS src", "other AS dst").distinct()
         groups = connected_components(sizes.selectExpr("region_id AS vertex"), ties)
@@ -77,44 +84,86 @@ def merge_region_models(models: DataFrame, dim: int) -> DataFrame:
         spaces = with_group_totals(groups, ["component"], largest.alias("space_id"))
         spaces = materialize(spaces.select("region_id", "space_id"))
 
-        rotations = _rotations(evidence, spaces.where("region_id = space_id"), dim)
-        turned = _rotate(units.withColumnRenamed("unit", "vector"), rotations, dim)
+        rotations = _rotations(evidence, units, spaces.where("region_id = space_id"), dim)
+        turned = _rotate(units.drop("id").withColumnRenamed("unit", "vector"), rotations, dim)
         copies = lookup(turned, spaces, ["region_id"], "inner").groupBy("vertex", "space_id")
         pooled = copies.agg(F.count("*").alias("models"), vector_sum("vector", dim).alias("total"))
         agreement = F.least(norm("total") / F.col("models"), F.lit(1.0)).alias("agreement")
         return keep(pooled.select("vertex", "space_id", "models", agreement, divide("total", "models").alias("vector")))
 
 
+def _store_with_ids(vectors: DataFrame) -> DataFrame:
+    """Give each row an `id`, by which evidence names its vector without carrying it."""
+    return materialize(vectors.withColumn("id", F.monotonically_increasing_id()))
+
+
 def _learned_twice(own: DataFrame, units: DataFrame) -> DataFrame:
     """Evidence that pairs each vertex's `own` direction with those that other models have for it."""
-    both = lookup(units, own.selectExpr("vertex", "region_id AS one", "unit AS one_unit"), ["vertex"], "inner")
+    both = lookup(units, own.selectExpr("vertex", "region_id AS one", "id AS one_id"), ["vertex"], "inner")
     return both.where("one != region_id").selectExpr(
-        "one", "region_id AS other", "1D AS weight", "one_unit", "unit AS other_unit"
+        "one", "region_id AS other", "1D AS weight", "one_id", "id AS other_id"
     )
 
 
 def _evidence(units: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """(one, other, weight, one_unit, other_unit): directions in two regions that should coincide."""
+    """(one, other, weight, one_id, other_id): directions in two regions that should coincide."""
     own = materialize(units.join(labels, ["region_id", "vertex"]))
     # An edge counts less the more cut edges its ends have, so that hubs do not decide the rotation.
     cut = materialize(cut_edges(label_edges(edges, labels)).select("src", "dst"))
     ends = own.join(edge_ends(cut).groupBy("vertex").count(), "vertex")
     linked = with_ends(cut, ends, "inner").selectExpr(
-        "src_region_id", "dst_region_id", "1 / sqrt(double(src_count) * dst_count)", "src_unit", "dst_unit"
+        "src_region_id", "dst_region_id", "1 / sqrt(double(src_count) * dst_count)", "src_id", "dst_id"
     )
     return _learned_twice(own, units).union(linked)
 
 
-def _rotations(evidence: DataFrame, fixed: DataFrame, dim: int) -> DataFrame:
-    """(region_id, rotation). In each sweep all but the `fixed` regions turn to fit their neighbours that have one."""
-    both_ways = evidence.selectExpr(
-        "stack(2, one, other, other_unit, one_unit, other, one, one_unit, other_unit) AS (region_id, other, x, y)",
+def _ties(evidence: DataFrame, units: DataFrame) -> DataFrame:
+    """(region_id, other, x): weighted sums of the outer products of `other`'s directions with the region's own.
+
+    Ranges keep a small pair of regions in one task and let a large pair span many, with a row from each.
+    """
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, matrix, places = receive_vectors(batches, ["low_id", "high_id"])
+        if not rows.num_rows:
+            return
+        low, high, weights = (to_numpy(rows[name]) for name in ("low", "high", "weight"))
+        order = np.lexsort([high, low])
+        runs = np.split(order, run_starts(low[order], high[order])[1:])
+        for start in range(0, len(runs), _MATRICES_AT_ONCE):
+            part = runs[start : start + _MATRICES_AT_ONCE]
+            sides = ((matrix[places["high_id"][run]].T * weights[run], matrix[places["low_id"][run]]) for run in part)
+            sums, heads = np.array([theirs @ own for theirs, own in sides]), [run[0] for run in part]
+            for own, other, totals in (low, high, sums), (high, low, sums.transpose(0, 2, 1)):
+                columns = [own[heads], other[heads], from_matrix(totals.reshape(len(part), -1))]
+                yield pa.record_batch(columns, ["region_id", "other", "x"])
+
+    ordered = evidence.selectExpr(
+        "bigint(least(one, other)) AS low",
+        "bigint(greatest(one, other)) AS high",
+        "IF(one < other, one_id, other_id) AS low_id",
+        "IF(one < other, other_id, one_id) AS high_id",
         "weight",
     )
-    # Ranges keep a small pair of regions in one task and let a large pair span many.
-    ranged = both_ways.repartitionByRange("region_id", "other", F.expr("xxhash64(x[0], y[0])"))
-    weighted = ranged.selectExpr("region_id", "other", "transform(x, value -> value * weight) AS x", "y")
-    ties = materialize(_sum_products(weighted, ["region_id", "other"], dim).withColumnRenamed("total", "x"))
+    by_id = units.selectExpr("id AS vertex", "unit")
+    shared = share_vectors(ordered, by_id, ["low_id", "high_id"], ["low", "high", "low_id", "high_id"])
+    return shared.mapInArrow(tie, "region_id bigint, other bigint, x array<double>")
+
+
+def _store_ties(evidence: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The ties in buckets by `other`, so that a sweep shuffles only rotations; also the lanes of much-tied regions."""
+    pairs = evidence.selectExpr("stack(2, one, other, other, one) AS (region_id, other)").distinct()
+    hot = hot_keys(pairs, ["other"])
+    lanes = None if hot is None else materialize(number_lanes(hot))
+    # Every bucket gives a sum for each region that it pulls on, so there are no more buckets than cores.
+    buckets = evidence.sparkSession.sparkContext.defaultParallelism
+    placed = deal_to_places(_ties(evidence, units), "other", lanes, by="region_id").drop("other")
+    return materialize_by(placed.repartition(buckets, PLACE), PLACE, buckets), lanes
+
+
+def _rotations(evidence: DataFrame, units: DataFrame, fixed: DataFrame, dim: int) -> DataFrame:
+    """(region_id, rotation). In each sweep all but the `fixed` regions turn to fit their neighbours that have one."""
+    ties, lanes = _store_ties(evidence, units)
     identity = f"transform(sequence(0, {dim * dim - 1}), i -> double(i % {dim + 1} = 0))"
     rotations = root = materialize(fixed.selectExpr("region_id", f"{identity} AS rotation", "0D AS agreement"))
 
@@ -126,7 +175,8 @@ def _rotations(evidence: DataFrame, fixed: DataFrame, dim: int) -> DataFrame:
     held = F.expr(f"zip_with(total, coalesce(rotation, {identity}), (pull, now) -> pull + {double(INERTIA)} * now)")
     reached, agreement = 1, 0.0
     while True:
-        pulls = lookup(ties, rotations.selectExpr("region_id AS other", "rotation AS y"), ["other"], "inner")
+        theirs = copy_to_places(rotations.selectExpr("bigint(region_id) AS other", "rotation AS y"), "other", lanes)
+        pulls = ties.join(theirs.hint("shuffle_hash"), PLACE)
         totals = _sum_products(pulls, ["region_id"], dim).join(root, "region_id", "left_anti")
         turned = totals.join(rotations, "region_id", "left").withColumn("rotation", nearest_rotation(held))
         turned = materialize(root.union(turned.select("region_id", "rotation", dot("total", "rotation"))))
@@ -141,7 +191,7 @@ def _rotations(evidence: DataFrame, fixed: DataFrame, dim: int) -> DataFrame:
 def _sum_products(rows: DataFrame, keys: list[str], dim: int) -> DataFrame:
     """Per key, the `total` of x' y, where `x` and `y` are flattened matrices with `dim` columns.
 
-    Each task first adds up its own rows, so a key reaches the shuffle once per task.
+    Each task first adds up its own rows, so a key reaches the shuffle about once per task.
     """
     schema = ", ".join([*(f"{key} bigint" for key in keys), "total array<double>"])
 
@@ -156,14 +206,19 @@ def _sum_products(rows: DataFrame, keys: list[str], dim: int) -> DataFrame:
                 yield key, x[start:end].reshape(-1, dim).T @ y[start:end].reshape(-1, dim)
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, run in groupby(products(batches), key=lambda item: item[0]):
-            yield as_row(key, sum(product for _, product in run))
+        sums: dict[tuple[int, ...], np.ndarray] = {}
+        for key, product in products(batches):
+            sums[key] = sums.get(key, 0) + product
+            if len(sums) * dim * dim >= SUM_COMPONENTS:
+                yield from starmap(as_row, sums.items())
+                sums = {}
+        yield from starmap(as_row, sums.items())
 
     def across_tasks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(to_matrix(batch["total"]).sum(axis=0) for batch in batches)
         yield as_row(tuple(part.as_py() for part in key), total)
 
-    partial = rows.select(*keys, "x", "y").sortWithinPartitions(*keys).mapInArrow(within_task, schema)
+    partial = rows.select(*keys, "x", "y").mapInArrow(within_task, schema)
     return partial.groupBy(*keys).applyInArrow(across_tasks, schema)
 
 

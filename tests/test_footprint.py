@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from stratavec.functions import skipgram
-from stratavec.operators import range_search, training, triangles, walk_blocks, walk_graph
+from stratavec.operators import alignment, range_search, training, triangles, walk_blocks, walk_graph
 from stratavec.operators.branching import branching_walks
 from stratavec.operators.graph import links
 from stratavec.operators.hierarchy import stored_hierarchy
@@ -20,6 +20,7 @@ from stratavec.plans.tune import tune_walk_bias
 from stratavec.streaming import successors
 from stratavec.workspace import materialize
 from tests.support import (
+    NO_BROADCAST,
     edge_frame,
     frame,
     keyed,
@@ -189,3 +190,15 @@ def test_forking_paths_are_the_same_on_every_plan(spark, request, monkeypatch, p
     monkeypatch.setattr(walk_blocks, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(walk_graph, "INLINE_SWAPS", 4)
     assert sorted(tuples(branching_walks(index_walkable(walkable, options.biased), options))) == expected
+
+
+def test_a_sweep_of_alignment_shuffles_rotations_and_not_ties(spark, monkeypatch):
+    regions, chance = 30, np.random.default_rng(0)
+    rows = [(vertex, vertex, chance.normal(size=3)) for vertex in range(regions)]
+    learned = frame(spark, rows, "region_id bigint, vertex bigint, vector array<double>")
+    edges = edge_frame(spark, [(src, dst) for src in range(regions) for dst in range(src)])
+    sweeps = watch_work(monkeypatch, alignment, "_sum_products")
+    with session_settings(spark, NO_BROADCAST):
+        aligned = alignment.align_region_vectors(learned, learned.drop("vector"), edges, 3)
+    assert aligned.where("aligned").count() == regions
+    assert max(work.rows_shuffled for work in sweeps) < regions * regions / 4
