@@ -13,6 +13,7 @@ from stratavec.operators.graph import links
 from stratavec.operators.hierarchy import stored_hierarchy
 from stratavec.operators.levels import Level
 from stratavec.operators.shared_vectors import pair_cosines
+from stratavec.operators.similarity import recommend_links
 from stratavec.operators.walk_graph import WalkGraph, index_walkable
 from stratavec.operators.walks import random_walks
 from stratavec.options import Options
@@ -208,3 +209,10 @@ def test_longer_forking_paths_in_small_regions_shuffle_no_more_rows(spark, as_if
     index = index_walkable(frame(spark, dense_regions([10] * 6), WALKABLE))
     short, long = (work_of(branching_walks(index, Options(walk_length=length))) for length in (3, 5))
     assert short.rows_shuffled == long.rows_shuffled
+
+
+def test_suggestions_do_not_ship_a_vector_per_edge(spark, as_if_large):
+    rows = dense_regions([40] * 4)
+    _, units = random_units(spark, sorted({dst for *_, dst in rows}), 1024)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert work_of(recommend_links(frame(spark, rows, WALKABLE), units)).bytes_shuffled < len(rows) * 1024 * 8 / 4
