@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratavec.operators.joins import hot_keys, with_group_totals
-from stratavec.operators.sizing import is_small, reusable
-from stratavec.workspace import materialize
+from stratavec.operators.sizing import is_small, reusable, task_count
+from stratavec.workspace import materialize, row_count
 
+# Rows that one task sorts for a window. Spark sizes tasks by compressed bytes, which says little for narrow rows.
+WINDOW_ROWS = 500_000
 # monotonically_increasing_id() keeps a row's position in its lower 33 bits and its task above them.
 _POSITION_BITS = 33
 
@@ -63,6 +65,8 @@ def consecutive_pairs(rows: DataFrame, group: str, order: Sequence[str]) -> Data
     items = reusable(rows.select(group, F.struct(*order).alias("earlier")))
     hot = None if is_small(items) else hot_keys(items, [group])
     ordinary = items if hot is None else items.join(F.broadcast(hot), group, "left_anti")
+    if not is_small(items):
+        ordinary = ordinary.repartition(max(task_count(rows.sparkSession), row_count(items) // WINDOW_ROWS + 1), group)
     following = F.lead("earlier").over(Window.partitionBy(group).orderBy("earlier"))
     pairs = ordinary.withColumn("later", following).where("earlier != later")
     if hot is None:

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stratavec.functions import skipgram
-from stratavec.operators import alignment, range_search, training, triangles, walk_blocks, walk_graph
+from stratavec.operators import alignment, range_search, ranking, training, triangles, walk_blocks, walk_graph
 from stratavec.operators.branching import branching_walks
 from stratavec.operators.graph import links
 from stratavec.operators.hierarchy import stored_hierarchy
@@ -216,3 +217,10 @@ def test_suggestions_do_not_ship_a_vector_per_edge(spark, as_if_large):
     _, units = random_units(spark, sorted({dst for *_, dst in rows}), 1024)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         assert work_of(recommend_links(frame(spark, rows, WALKABLE), units)).bytes_shuffled < len(rows) * 1024 * 8 / 4
+
+
+def test_the_rows_that_a_task_pairs_up_do_not_grow_with_the_table(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 500)
+    pairs = ranking.consecutive_pairs(spark.range(10_000).selectExpr("id DIV 4 AS key", "id"), "key", ["id"])
+    sizes = keyed(pairs.groupBy(F.spark_partition_id()).count()).values()
+    assert sum(sizes) == 7500 and max(sizes) < 500
