@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratavec.functions import skipgram
 from stratavec.operators import alignment, range_search, ranking, training, triangles, walk_blocks, walk_graph
 from stratavec.operators.branching import branching_walks
+from stratavec.operators.evaluation import region_cohesion
 from stratavec.operators.graph import links
 from stratavec.operators.hierarchy import stored_hierarchy
 from stratavec.operators.levels import Level
@@ -26,6 +27,7 @@ from tests.support import (
     edge_frame,
     frame,
     keyed,
+    label_frame,
     scratch_tables,
     session_settings,
     tuples,
@@ -224,3 +226,12 @@ def test_the_rows_that_a_task_pairs_up_do_not_grow_with_the_table(spark, as_if_l
     pairs = ranking.consecutive_pairs(spark.range(10_000).selectExpr("id DIV 4 AS key", "id"), "key", ["id"])
     sizes = keyed(pairs.groupBy(F.spark_partition_id()).count()).values()
     assert sum(sizes) == 7500 and max(sizes) < 500
+
+
+def test_cohesion_does_not_ship_a_vector_per_edge(spark, as_if_large):
+    rows = dense_regions([90] * 2)
+    regions = {dst: region for region, _, dst in rows}
+    _, units = random_units(spark, list(regions), 64)
+    report = region_cohesion(edge_frame(spark, [row[1:] for row in rows]), label_frame(spark, regions), units, 64)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert work_of(report).bytes_shuffled < len(rows) * 64 * 8 / 6
