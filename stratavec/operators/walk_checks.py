@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratavec.functions.paths import is_well_formed
-from stratavec.operators.graph import links
 from stratavec.operators.joins import lookup
 from stratavec.operators.regions import UNASSIGNED
 from stratavec.operators.sizing import reusable
 from stratavec.operators.transitions import step_choices
-from stratavec.operators.triangles import closed_steps
+from stratavec.operators.triangles import closed_region_steps
 from stratavec.workspace import materialize
 
 
@@ -57,7 +56,7 @@ def walk_step_mix(walks: DataFrame, walkable: DataFrame) -> DataFrame:
     before they meet the graph.
     """
     walkable = materialize(walkable)
-    closed = materialize(closed_steps(links(walkable)).select("prev", "cur", "nxt"))
+    closed = materialize(closed_region_steps(walkable).select("prev", "cur", "nxt"))
     visits = walks.selectExpr("path", "posexplode(path) AS (place, nxt)").where("place > 1")
     steps = visits.groupBy(F.expr("get(path, place - 2) AS prev"), F.expr("get(path, place - 1) AS cur"), "nxt").count()
     steps = steps.join(closed.selectExpr("*", "true AS joined"), ["prev", "cur", "nxt"], "left")
