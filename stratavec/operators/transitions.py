@@ -13,7 +13,7 @@ from stratavec.functions.draws import double
 from stratavec.operators.graph import link_sides, links
 from stratavec.operators.joins import lookup, with_ends
 from stratavec.operators.sizing import task_count
-from stratavec.operators.triangles import closed_steps, triangle_counts
+from stratavec.operators.triangles import closed_region_steps, triangle_counts
 from stratavec.options import require_positive
 from stratavec.workspace import materialize
 
@@ -74,7 +74,7 @@ def transition_probs(walkable: DataFrame, p: float, q: float) -> DataFrame:
     pages = walkable.groupBy(F.expr("src AS vertex")).agg(F.expr(f"ceil(count(*) / {SUCCESSORS_PER_PAGE}) AS pages"))
     paged = with_ends(walkable, pages, "inner", ends=["src"]).selectExpr("*", "pmod(xxhash64(dst), src_pages) AS page")
     paged = materialize(paged)
-    closed = materialize(closed_steps(links(paged, tag="page")).selectExpr("prev", "cur", "nxt", "tag_out AS page"))
+    closed = materialize(closed_region_steps(paged, tag="page").selectExpr("prev", "cur", "nxt", "tag_out AS page"))
     successors = paged.groupBy(F.expr("src AS cur"), "page").agg(F.collect_list("dst").alias("successors"))
     shared = closed.groupBy("prev", "cur", "page").agg(F.collect_list("nxt").alias("shared"))
 
