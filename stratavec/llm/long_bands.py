@@ -22,7 +22,7 @@ from stratavec.functions.arrays import scramble
 from stratavec.llm.darts import dart_signatures
 from stratavec.llm.text_similarity import TextSimilarity
 from stratavec.llm.words import HASH_BASE, portions
-from stratavec.operators.joins import lookup, with_group_totals
+from stratavec.operators.joins import lookup
 from stratavec.operators.sizing import spread
 from stratavec.workspace import materialize, row_count, scratch_scope
 
@@ -97,15 +97,15 @@ def thin_crowds(seats: DataFrame, texts: DataFrame, rule: TextSimilarity) -> Dat
         movers = materialize(seats.where(f"pool > {CROWDED_POOL}").selectExpr("vertex", "true AS moves").distinct())
         if not row_count(movers):
             break
-        stays = F.expr("any(moves IS NULL) AS stays")
-        marked = materialize(with_group_totals(seats.join(movers, "vertex", "left"), ["bucket"], stays))
-        pairs, banding = pair_count(marked.where("NOT stays")), LongBands.at_step(step, rule)
+        totals = F.expr("any(moves IS NULL) AS stays"), F.expr("sum(double(pool)) AS pool")
+        buckets = materialize(seats.join(movers, "vertex", "left").groupBy("bucket").agg(*totals))
+        pairs, banding = pair_count(buckets.where("NOT stays")), LongBands.at_step(step, rule)
         if row_count(movers) * banding.bands >= pairs:
             break
         thinned = open_seats(_band(texts.join(movers, "vertex", "semi"), banding, rule))
         if pair_count(thinned) > (1 - LEAST_GAIN) * pairs:
             break
-        settled.append(marked.where("stays").select(*seats.columns))
+        settled.append(lookup(seats, buckets.where("stays").select("bucket"), ["bucket"], "inner"))
         seats = thinned
     return materialize(reduce(DataFrame.union, settled, seats))
 
