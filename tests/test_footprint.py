@@ -101,7 +101,7 @@ def test_storing_a_table_leaves_no_shuffle_files(spark):
     assert stored.count() == 1000
 
 
-@pytest.mark.parametrize("p, q, block_bytes", [(1, 1, 10_000), (0.5, 3, 200_000)])
+@pytest.mark.parametrize("p, q, block_bytes", [(1, 1, 10_000), (0.5, 3, 20_000)])
 def test_regions_beyond_a_block_are_walked_by_joins_beside_the_others(spark, request, monkeypatch, p, q, block_bytes):
     walkable, options = frame(spark, dense_regions([9, 40, 5, 12]), WALKABLE), Options(walk_length=5, p=p, q=q)
     expected = keyed(random_walks(index_walkable(walkable, options.biased), None, options, keep_short=False), 2)
