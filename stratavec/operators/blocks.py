@@ -31,6 +31,12 @@ def fill_missing(rows: DataFrame, dim: int | Column, missing: str) -> DataFrame:
     return rows.withColumn("vector", F.coalesce("vector", zeros(dim) if missing == "zero" else failure))
 
 
+def join_learned(rows: DataFrame, learned: DataFrame) -> DataFrame:
+    """Add the freshly trained `vector` of each vertex, or null. It travels in the single precision of its model."""
+    narrow = learned.selectExpr("vertex", "CAST(vector AS array<float>) AS vector")
+    return rows.join(narrow, "vertex", "left").withColumn("vector", F.expr("CAST(vector AS array<double>)"))
+
+
 def lookup_vectors(labels: DataFrame, learned: DataFrame, dim: int | Column, missing: str = "zero") -> DataFrame:
     """Give each label the vector from its own region's model, and say in `found` whether there was one.
 

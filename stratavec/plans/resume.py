@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratavec.functions.vectors import zeros
+from stratavec.operators.blocks import join_learned
 from stratavec.operators.hierarchy import Hierarchy
 from stratavec.operators.levels import Level
 from stratavec.options import Options
@@ -47,9 +48,9 @@ class ResumableRun:
     def train(self, max_levels: int | None = None) -> None:
         """Train and store the pending levels, or only the first `max_levels` of them."""
         for level in self.pending_levels()[:max_levels]:
-            learned = train_blocks(self._hierarchy.edges, [level], self._options).drop("depth")
+            learned = train_blocks(self._hierarchy.edges, [level], self._options)
             self._store(level.depth).replace(
-                self._hierarchy.vertices.join(learned, "vertex", "left").select(
+                join_learned(self._hierarchy.vertices, learned).select(
                     F.lit(level.depth).alias("depth"),
                     "vertex",
                     F.lit(self.run_no).alias("run_no"),
@@ -67,7 +68,8 @@ class ResumableRun:
         """(vertex, vector), the same as `embed_hierarchy` gives in one go. All levels must be finished."""
         if pending := self.pending_levels():
             raise ValueError(f"levels {[level.depth for level in pending]} are not trained yet")
-        learned = self.blocks().where("learned").withColumnRenamed("block", "vector")
+        # The blocks were learned in single precision, so they lose nothing by being shuffled in it.
+        learned = self.blocks().where("learned").withColumn("vector", F.expr("CAST(block AS array<float>)"))
         return assemble(self._hierarchy, learned, self._options)
 
     def _store(self, depth: int) -> VersionedTable:

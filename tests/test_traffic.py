@@ -4,8 +4,11 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from stratavec.operators import training, walk_packs
+from stratavec.operators.hierarchy import stored_hierarchy
+from stratavec.operators.levels import Level
 from stratavec.options import Options
-from tests.support import frame, keyed, watch_work
+from stratavec.plans import resume
+from tests.support import edge_frame, frame, keyed, vertex_frame, watch_work, work_of
 
 
 def test_small_regions_train_with_one_shuffle_and_learn_the_same(spark, monkeypatch):
@@ -31,3 +34,19 @@ def test_packs_give_back_their_pieces_in_order_of_lot(spark):
     vertices, paths, overlaps = walk_packs.unpack_pieces(walk_packs.pack_pieces(pieces.withColumns(plan)).toArrow())
     found = [(overlap, vertices[path[path >= 0]].tolist()) for overlap, path in zip(overlaps, paths)]
     assert found == [row[1:] for row in sorted(rows)]
+
+
+def trained_vectors(spark, count, dim):
+    """Vectors as a model gives them: doubles that hold single-precision values."""
+    matrix = np.random.default_rng(0).normal(size=(count, dim)).astype(np.float32).tolist()
+    return dict(enumerate(matrix)), frame(spark, list(enumerate(matrix)), "vertex bigint, vector array<double>")
+
+
+def test_stored_levels_are_merged_in_the_precision_of_their_models(spark, tmp_path, monkeypatch):
+    vectors, learned = trained_vectors(spark, 100, 256)
+    monkeypatch.setattr(resume, "train_blocks", lambda *_: learned)
+    labels = frame(spark, [(1, 0, 0)], "depth bigint, vertex bigint, region_id bigint")
+    graph = vertex_frame(spark, list(vectors)), edge_frame(spark, [(0, 1)])
+    run = resume.ResumableRun(stored_hierarchy(*graph, labels, [Level(1, 256, 0, False)]), str(tmp_path))
+    run.train()
+    assert keyed(run.vectors()) == vectors and work_of(run.vectors()).bytes_shuffled < 100 * 256 * 4.5
