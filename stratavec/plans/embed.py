@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stratavec.operators import corpus
-from stratavec.operators.blocks import fill_missing, merge_levels
+from stratavec.operators.blocks import fill_missing, join_learned, merge_levels
 from stratavec.operators.branching import branching_walks
 from stratavec.operators.embeddings import PREVIEW_ROWS, preview_embeddings
 from stratavec.operators.graph import clean_edges, invalid_sightings, vertex_set
@@ -131,8 +131,8 @@ def embed_level(labels: DataFrame, edges: DataFrame, options: Options = Options(
 
 def embed_regions(labels: DataFrame, labelled: DataFrame, options: Options = Options()) -> DataFrame:
     """`embed_level` for edges that carry their regions already."""
-    learned = learn_vectors(labelled, options.dim, options).select("vertex", "vector")
-    return fill_missing(labels.join(learned, "vertex", "left"), options.dim, options.missing)
+    learned = learn_vectors(labelled, options.dim, options)
+    return fill_missing(join_learned(labels, learned), options.dim, options.missing)
 
 
 def embed_with_visits(labels: DataFrame, labelled: DataFrame, options: Options = Options()) -> DataFrame:

@@ -7,7 +7,7 @@ from stratavec.operators import training, walk_packs
 from stratavec.operators.hierarchy import stored_hierarchy
 from stratavec.operators.levels import Level
 from stratavec.options import Options
-from stratavec.plans import resume
+from stratavec.plans import embed, resume
 from tests.support import edge_frame, frame, keyed, vertex_frame, watch_work, work_of
 
 
@@ -50,3 +50,10 @@ def test_stored_levels_are_merged_in_the_precision_of_their_models(spark, tmp_pa
     run = resume.ResumableRun(stored_hierarchy(*graph, labels, [Level(1, 256, 0, False)]), str(tmp_path))
     run.train()
     assert keyed(run.vectors()) == vectors and work_of(run.vectors()).bytes_shuffled < 100 * 256 * 4.5
+
+
+def test_retrained_vectors_reach_their_labels_in_the_precision_of_their_models(spark, as_if_large, monkeypatch):
+    vectors, learned = trained_vectors(spark, 100, 256)
+    monkeypatch.setattr(embed, "learn_vectors", lambda *_: learned)
+    joined = embed.embed_regions(vertex_frame(spark, [*vectors, 100]), None, Options(dim=256))
+    assert keyed(joined) == vectors | {100: [0.0] * 256} and work_of(joined).bytes_shuffled < 100 * 256 * 4.5
