@@ -3,12 +3,14 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from stratavec.operators import training, walk_packs
+from stratavec.operators import branching, training, walk_blocks, walk_packs
 from stratavec.operators.hierarchy import stored_hierarchy
 from stratavec.operators.levels import Level
+from stratavec.operators.walk_graph import index_walkable
 from stratavec.options import Options
 from stratavec.plans import embed, resume
-from tests.support import edge_frame, frame, keyed, vertex_frame, watch_work, work_of
+from tests.support import edge_frame, frame, keyed, tuples, vertex_frame, watch_work, work_of
+from tests.test_footprint import WALKABLE, dense_regions
 
 
 def test_small_regions_train_with_one_shuffle_and_learn_the_same(spark, monkeypatch):
@@ -57,3 +59,14 @@ def test_retrained_vectors_reach_their_labels_in_the_precision_of_their_models(s
     monkeypatch.setattr(embed, "learn_vectors", lambda *_: learned)
     joined = embed.embed_regions(vertex_frame(spark, [*vectors, 100]), None, Options(dim=256))
     assert keyed(joined) == vectors | {100: [0.0] * 256} and work_of(joined).bytes_shuffled < 100 * 256 * 4.5
+
+
+def test_forking_paths_are_listed_by_opening_without_being_shuffled(spark, as_if_large, monkeypatch):
+    rows, options = dense_regions([9, 20, 5]), Options(walk_length=4, paths_per_edge=2)
+    index, expected = index_walkable(frame(spark, rows, WALKABLE)), {row: [] for row in rows}
+    single, listed = (branching.branching_walks(index, options, by_opening) for by_opening in (False, True))
+    for *opening, path in sorted(tuples(single)):
+        expected[tuple(opening)].append(list(path))
+    assert keyed(listed, 3) == expected and work_of(listed).rows_shuffled == work_of(single).rows_shuffled
+    monkeypatch.setattr(walk_blocks, "BLOCK_BYTES", 15_000)
+    assert keyed(branching.branching_walks(index, options, by_opening=True), 3) == expected
