@@ -81,7 +81,7 @@ class WalkRefresh(StreamJob):
         cut = stored.join(self._first_visits(stored, changed), "start_vertex")
         heads = cut.selectExpr("start_vertex", "region_id", "slice(path, 1, place + 1) AS path")
         heads = heads.union(starts.join(stored, "start_vertex", "left_anti")).withColumn("rep", F.lit(batch_id))
-        redrawn = self.graph.continue_walks(heads, self._options)
+        redrawn = self.graph.continue_walks(heads, self._options, self._labels)
         self.visits.upsert(self._departures(redrawn), batch_id)
         self.walks.upsert(redrawn, batch_id)
 

@@ -3,13 +3,14 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from stratavec.operators import branching, training, walk_blocks, walk_packs
+from stratavec.operators import branching, training, walk_blocks, walk_packs, walks
 from stratavec.operators.hierarchy import stored_hierarchy
 from stratavec.operators.levels import Level
 from stratavec.operators.walk_graph import index_walkable
 from stratavec.options import Options
 from stratavec.plans import embed, resume
-from tests.support import edge_frame, frame, keyed, tuples, vertex_frame, watch_work, work_of
+from stratavec.streaming.successors import SuccessorIndex
+from tests.support import edge_frame, frame, keyed, label_frame, tuples, vertex_frame, watch_work, work_of
 from tests.test_footprint import WALKABLE, dense_regions
 
 
@@ -70,3 +71,19 @@ def test_forking_paths_are_listed_by_opening_without_being_shuffled(spark, as_if
     assert keyed(listed, 3) == expected and work_of(listed).rows_shuffled == work_of(single).rows_shuffled
     monkeypatch.setattr(walk_blocks, "BLOCK_BYTES", 15_000)
     assert keyed(branching.branching_walks(index, options, by_opening=True), 3) == expected
+
+
+def test_walks_are_continued_inside_their_regions_without_a_shuffle_per_step(spark, tmp_path, request, monkeypatch):
+    rows, index, options = dense_regions([9, 20, 5]), SuccessorIndex(spark, str(tmp_path)), Options(walk_length=4)
+    index.append(edge_frame(spark, [row[1:] for row in rows]), 0)
+    starts = spark.range(300).selectExpr("id % 3 * 100 + id % 11 AS start_vertex", "int(id) AS rep", "7L AS region_id")
+    heads = starts.selectExpr("*", "array_repeat(start_vertex, rep % 5 + 1) AS path")
+    expected, regions = keyed(index.continue_walks(heads, options), 2), {src: region for region, src, _ in rows}
+    request.getfixturevalue("as_if_large")
+    joins = watch_work(monkeypatch, walks, "_walk_by_joins")
+    assert keyed(index.continue_walks(heads, options, label_frame(spark, regions)), 2) == expected and not joins
+
+    outdated = label_frame(spark, {vertex: vertex % 2 for vertex in regions})
+    assert keyed(index.continue_walks(heads, options, outdated), 2) == expected
+    monkeypatch.setattr(walk_blocks, "BLOCK_BYTES", 2_000)
+    assert keyed(index.continue_walks(heads, options, label_frame(spark, regions)), 2) == expected and len(joins) == 2
