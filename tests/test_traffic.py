@@ -1,6 +1,9 @@
 """What training, walks, alignment and sketches send between tasks, and that the cheaper plans change no result."""
 
+import tracemalloc
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from stratavec.operators import branching, training, walk_blocks, walk_packs, walks
@@ -87,3 +90,22 @@ def test_walks_are_continued_inside_their_regions_without_a_shuffle_per_step(spa
     assert keyed(index.continue_walks(heads, options, outdated), 2) == expected
     monkeypatch.setattr(walk_blocks, "BLOCK_BYTES", 2_000)
     assert keyed(index.continue_walks(heads, options, label_frame(spark, regions)), 2) == expected and len(joins) == 2
+
+
+def test_a_region_that_fits_a_block_fits_it_for_forking_paths_of_any_length(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(walk_blocks, "BLOCK_BYTES", 40_000)
+    monkeypatch.delattr(branching, "_fork_by_joins")
+    index = index_walkable(frame(spark, dense_regions([20, 20]), WALKABLE))
+    assert branching.branching_walks(index, Options(walk_length=20)).count()
+
+
+def test_a_block_never_holds_the_past_of_all_its_forking_paths(monkeypatch):
+    monkeypatch.setattr(branching, "WALKS_PER_BATCH", 2_000)
+    size, chance = 100_000, np.random.default_rng(0)
+    block, edges = walk_blocks.Block(size, False), np.arange(size, dtype=np.int32)
+    block.degree[:], block.first[:], walkers = 10, chance.integers(size // 10, size=size) * 10, edges.astype(np.int64)
+    tracemalloc.start()
+    complete = sum(len(owners) for _, owners, _ in branching._descendants(block, edges, walkers, False, Options()))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert complete == pytest.approx(size, rel=0.1) and peak < 48 * size
