@@ -120,7 +120,8 @@ def _evidence(units: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFram
 def _ties(evidence: DataFrame, units: DataFrame) -> DataFrame:
     """(region_id, other, x): weighted sums of the outer products of `other`'s directions with the region's own.
 
-    Ranges keep a small pair of regions in one task and let a large pair span many, with a row from each.
+    Ranges keep a small pair of regions in one task and let a large pair span many, with a row from each. Most pairs
+    have little evidence. Where it is smaller than the sum, `x` holds the directions themselves; see `_tie_matrix`.
     """
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,10 +134,10 @@ def _ties(evidence: DataFrame, units: DataFrame) -> DataFrame:
         for start in range(0, len(runs), _MATRICES_AT_ONCE):
             part = runs[start : start + _MATRICES_AT_ONCE]
             sides = ((matrix[places["high_id"][run]].T * weights[run], matrix[places["low_id"][run]]) for run in part)
-            sums, heads = np.array([theirs @ own for theirs, own in sides]), [run[0] for run in part]
-            for own, other, totals in (low, high, sums), (high, low, sums.transpose(0, 2, 1)):
-                columns = [own[heads], other[heads], from_matrix(totals.reshape(len(part), -1))]
-                yield pa.record_batch(columns, ["region_id", "other", "x"])
+            there, back = zip(*starmap(_both_ways, sides))
+            heads = [run[0] for run in part]
+            for own, other, ties in (low, high, there), (high, low, back):
+                yield pa.record_batch([own[heads], other[heads], pa.array(ties)], ["region_id", "other", "x"])
 
     ordered = evidence.selectExpr(
         "bigint(least(one, other)) AS low",
@@ -150,6 +151,20 @@ def _ties(evidence: DataFrame, units: DataFrame) -> DataFrame:
     return shared.mapInArrow(tie, "region_id bigint, other bigint, x array<double>")
 
 
+def _both_ways(theirs: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`theirs @ own` and its transpose, flattened; or the two factors of each, if those are fewer numbers."""
+    if 2 * len(own) < len(theirs):
+        return np.vstack([theirs.T, own]).ravel(), np.vstack([own, theirs.T]).ravel()
+    total = theirs @ own
+    return total.ravel(), total.T.ravel()
+
+
+def _tie_matrix(tie: np.ndarray, dim: int) -> np.ndarray:
+    """The square matrix that a result of `_both_ways` stands for."""
+    rows = tie.reshape(-1, dim)
+    return rows if len(rows) == dim else rows[: len(rows) // 2].T @ rows[len(rows) // 2 :]
+
+
 def _store_ties(evidence: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The ties in buckets by `other`, so that a sweep shuffles only rotations; also the lanes of much-tied regions."""
     pairs = evidence.selectExpr("stack(2, one, other, other, one) AS (region_id, other)").distinct()
@@ -189,7 +204,7 @@ def _rotations(evidence: DataFrame, units: DataFrame, fixed: DataFrame, dim: int
 
 
 def _sum_products(rows: DataFrame, keys: list[str], dim: int) -> DataFrame:
-    """Per key, the `total` of x' y, where `x` and `y` are flattened matrices with `dim` columns.
+    """Per key, the `total` of x' y, where `x` is a tie and `y` a flattened matrix with `dim` columns.
 
     Each task first adds up its own rows, so a key reaches the shuffle about once per task.
     """
@@ -200,10 +215,10 @@ def _sum_products(rows: DataFrame, keys: list[str], dim: int) -> DataFrame:
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, ...], np.ndarray]]:
         for batch in batches:
-            ids, x, y = [to_numpy(batch[key]) for key in keys], to_matrix(batch["x"]), to_matrix(batch["y"])
+            ids, x, y = [to_numpy(batch[key]) for key in keys], to_numpy(batch["x"]), to_matrix(batch["y"])
             for start, end in pairwise([*run_starts(*ids), len(x)]):
                 key = tuple(int(column[start]) for column in ids)
-                yield key, x[start:end].reshape(-1, dim).T @ y[start:end].reshape(-1, dim)
+                yield key, np.vstack([_tie_matrix(tie, dim) for tie in x[start:end]]).T @ y[start:end].reshape(-1, dim)
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[int, ...], np.ndarray] = {}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratavec.operators import branching, training, walk_blocks, walk_packs, walks
+from stratavec.operators import alignment, branching, training, walk_blocks, walk_packs, walks
 from stratavec.operators.hierarchy import stored_hierarchy
 from stratavec.operators.levels import Level
 from stratavec.operators.walk_graph import index_walkable
@@ -14,7 +14,7 @@ from stratavec.options import Options
 from stratavec.plans import embed, resume
 from stratavec.streaming.successors import SuccessorIndex
 from tests.support import edge_frame, frame, keyed, label_frame, tuples, vertex_frame, watch_work, work_of
-from tests.test_footprint import WALKABLE, dense_regions
+from tests.test_footprint import WALKABLE, dense_regions, random_units
 
 
 def test_small_regions_train_with_one_shuffle_and_learn_the_same(spark, monkeypatch):
@@ -109,3 +109,16 @@ def test_a_block_never_holds_the_past_of_all_its_forking_paths(monkeypatch):
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert complete == pytest.approx(size, rel=0.1) and peak < 48 * size
+
+
+def test_a_tie_is_no_larger_than_the_evidence_for_it(spark):
+    units, rows = random_units(spark, range(40), 16)
+    listed = [(0, 1, 2.0, 0, 1), *((2, 0, 1.0, one, one + 1) for one in range(2, 30))]
+    evidence = frame(spark, listed, "one bigint, other bigint, weight double, one_id bigint, other_id bigint")
+    sums, sizes = {}, {}
+    for region, other, tie in tuples(alignment._ties(evidence, rows.withColumnRenamed("vertex", "id"))):
+        sums[region, other] = sums.get((region, other), 0) + alignment._tie_matrix(np.array(tie), 16)
+        sizes[region, other] = len(tie)
+    assert sizes[0, 1] == sizes[1, 0] == 2 * 16
+    assert np.allclose(sums[0, 1], 2 * np.outer(units[1], units[0])) and np.allclose(sums[1, 0], sums[0, 1].T)
+    assert np.allclose(sums[2, 0], sum(np.outer(units[one + 1], units[one]) for one in range(2, 30)))
