@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratavec.functions.times import utc_day
 from stratavec.operators.graph import link_sides, links, reverse
-from stratavec.operators.joins import LoopEdges, with_ends
+from stratavec.operators.joins import LoopEdges, hot_keys, with_ends
 from stratavec.operators.ranking import top_per_group
 from stratavec.operators.sizing import spread
 from stratavec.options import require_sizes
@@ -16,6 +16,8 @@ from stratavec.workspace import materialize
 # HyperLogLog sketches have 2^bits registers and a standard error of about 1.04 / sqrt(2^bits).
 REACH_BITS = 9
 GROWTH_BITS = 14
+# Sketches that one task sorts and unites. Spark sizes tasks by compressed bytes, which are several times fewer.
+SKETCHES_PER_TASK = 250_000
 
 
 def approx_neighbor_overlap(edges: DataFrame, sketch_size: int = 256) -> DataFrame:
@@ -49,11 +51,31 @@ def approx_reach(vertices: DataFrame, edges: DataFrame, hops: int = 3) -> DataFr
     routes = LoopEdges(backward.union(vertices.selectExpr("vertex", "vertex")))
     owner = F.expr("dst AS vertex")
     sketches = routes.edges.groupBy(owner).agg(F.hll_sketch_agg("src", REACH_BITS).alias("sketch"))
+    large = routes.count > SKETCHES_PER_TASK
+    hubs = hot_keys(routes.edges, ["dst"]) if large else None
     for _ in range(hops - 1):
-        sketches = routes.carry(sketches).groupBy(owner).agg(F.hll_union_agg("sketch").alias("sketch"))
+        sketches = _hand_on(sketches, routes, hubs) if large else _unite(routes.carry(sketches))
     return sketches.selectExpr("vertex", "hll_sketch_estimate(sketch) AS reach")
 
 
+def _unite(carried: DataFrame) -> DataFrame:
+    return carried.groupBy(F.expr("dst AS vertex")).agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def _hand_on(sketches: DataFrame, routes: LoopEdges, hubs: DataFrame | None) -> DataFrame:
+    """One hop in a large graph, where a task seldom has two sketches for the same vertex.
+
+    Uniting them before the shuffle would sort and spill them all for nothing, so only those for `hubs` are. The others
+    go straight to their vertex, in tasks that can sort them in memory.
+    """
+    tasks = max(sketches.sparkSession.sparkContext.defaultParallelism, routes.count // SKETCHES_PER_TASK + 1)
+    if hubs is None:
+        return _unite(routes.carry(sketches).repartition(tasks, "dst"))
+    carried = routes.carry(materialize(sketches))
+    direct, crowded = (carried.join(F.broadcast(hubs), "dst", how) for how in ("left_anti", "left_semi"))
+    return _unite(direct.repartition(tasks, "dst")).union(_unite(crowded))
+
+
 def approx_graph_growth(sightings: DataFrame) -> DataFrame:
     """(seen_day, sightings, vertices, edges) up to each UTC day: rows exactly, distinct ends and edges about."""
     dated = sightings.where("seen_at IS NOT NULL")

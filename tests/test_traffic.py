@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratavec.operators import alignment, branching, training, walk_blocks, walk_packs, walks
+from stratavec.operators import alignment, branching, sketches, training, walk_blocks, walk_packs, walks
 from stratavec.operators.hierarchy import stored_hierarchy
 from stratavec.operators.levels import Level
 from stratavec.operators.walk_graph import index_walkable
 from stratavec.options import Options
 from stratavec.plans import embed, resume
 from stratavec.streaming.successors import SuccessorIndex
+from stratavec.workspace import materialize
 from tests.support import edge_frame, frame, keyed, label_frame, tuples, vertex_frame, watch_work, work_of
 from tests.test_footprint import WALKABLE, dense_regions, random_units
 
@@ -122,3 +123,14 @@ def test_a_tie_is_no_larger_than_the_evidence_for_it(spark):
     assert sizes[0, 1] == sizes[1, 0] == 2 * 16
     assert np.allclose(sums[0, 1], 2 * np.outer(units[1], units[0])) and np.allclose(sums[1, 0], sums[0, 1].T)
     assert np.allclose(sums[2, 0], sum(np.outer(units[one + 1], units[one]) for one in range(2, 30)))
+
+
+@pytest.mark.parametrize("fans", [0, 20])
+def test_sketches_are_united_in_tasks_of_bounded_size(spark, as_if_large, monkeypatch, fans):
+    edges = [(vertex, (vertex + 1) % 200) for vertex in range(200)] + [(200, vertex) for vertex in range(fans)]
+    monkeypatch.setattr(sketches, "SKETCHES_PER_TASK", 40)
+    reach = sketches.approx_reach(vertex_frame(spark, list(range(201))), materialize(edge_frame(spark, edges)))
+    found = keyed(reach.withColumn("task", F.spark_partition_id()))
+    expected = dict.fromkeys(range(200), 4) | {200: fans + 3 if fans else 1}
+    assert {vertex: count for vertex, (count, _) in found.items()} == expected
+    assert np.bincount([task for _, task in found.values()]).max() < 40
